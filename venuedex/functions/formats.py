@@ -24,14 +24,16 @@ _MINUTE_WITHOUT_SECONDS = literal(r"\A(.{16})(?!:)")
 def json_object(document: str, fields: str) -> str:
     """A struct of the given fields, or null unless the whole text is exactly one valid JSON object.
 
-    ``from_json`` alone accepts a readable beginning and ignores what follows it. Here the text is
-    parsed inside a frame whose last field is reached only if the text ends where the object does.
+    ``from_json`` alone accepts a readable beginning and ignores what follows it. Here the text is parsed as
+    the first element of an array whose second element is reached only if the text ends where the object does.
     A value of an unexpected type is no syntax error: it leaves only its own field null.
     """
-    framed = f"""concat('{{"body":[', {document}, '],"closed":true}}')"""
-    schema = literal(f"body array<struct<{fields}>>, closed boolean, corrupt string")
-    is_valid = f"_json.closed AND size(_json.body) = 1 AND (_json.corrupt IS NULL OR isnotnull(try_parse_json({framed})))"
-    return let("_json", f"from_json({framed}, {schema}, {_STRICT_JSON})", f"IF({is_valid}, _json.body[0], NULL)")
+    size = f"octet_length({document})"
+    framed = f"""concat('{{"frame":[', {document}, ',{{"end_of_text":', {size}, '}}]}}')"""
+    schema = literal(f"frame array<struct<{fields}, end_of_text int>>, corrupt string")
+    is_valid = f"""size(_json.frame) = 2 AND get(_json.frame, 1).end_of_text = {size}
+        AND (_json.corrupt IS NULL OR try_parse_json({framed}) IS NOT NULL)"""
+    return let("_json", f"from_json({framed}, {schema}, {_STRICT_JSON})", f"IF({is_valid}, _json.frame[0], NULL)")
 
 
 def json_string(variant: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuedex import schemas
 from venuedex.jobs.directory import DirectoryJob
+from venuedex.jobs.listing_files import read_records
 from venuedex.operators import listings, master, summaries
 from venuedex.operators.columns import assign
 from venuedex.session import concurrently
@@ -15,6 +16,8 @@ from venuedex.sources.files import Location
 from venuedex.sources.stored_table import StoredTable
 from venuedex.sources.warehouse import Warehouse
 
+_SEARCHES = ("map", "web", "market")
+
 
 def combined_listings(warehouse: Warehouse) -> DataFrame:
     """The stored rows of the six datasets that feed the master. A missing table counts as empty."""
@@ -41,18 +44,22 @@ def build_master(warehouse: Warehouse, out_dir: str) -> DataFrame:
 
 def build_master_from_files(warehouse: Warehouse, files: DataFrame, out_dir: str) -> DataFrame:
     """Build the master from a table of CSV files. Their broken records go to ``<out_dir>/master/quarantine``."""
-    records = read_listing_files(files.where(master.IS_FEED), f"{out_dir}/master")
+    records = read_records(files.where(master.IS_FEED), f"{out_dir}/master")
     combined = master.align_feeds(records, ["file_id", "record_no"])
     venues = master.latest_per_venue(candidates(warehouse, combined), tie_break="file_id, record_no")
     return _publish(warehouse, combined, venues, out_dir)
 
 
-def read_listing_files(files: DataFrame, out_dir: str) -> DataFrame:
-    """Parse CSV files once into the typed table ``records``, and set broken records aside in ``quarantine``."""
-    parsed = exports.save_table(listings.parse_records(files), f"{out_dir}/records")
-    broken = parsed.where("fault IS NOT NULL").selectExpr("file_id", "record_no", "fault", "record")
-    exports.save_table(broken, f"{out_dir}/quarantine")
-    return parsed.where("fault IS NULL").drop("fault", "record")
+def build_master_from_searches(warehouse: Warehouse, out_dir: str) -> DataFrame:
+    """Build the master from the datasets as the search jobs left them in ``out_dir``.
+
+    At equal times a stored row beats a newly found one. Empty text becomes null, as in the jobs' CSV files.
+    """
+    from_map, from_web, from_market = (DirectoryJob(warehouse, source, out_dir).table.read() for source in _SEARCHES)
+    stacked = listings.stack_listings(from_map, from_web.unionByName(from_market))
+    combined = master.align_feeds(stacked, ["row_id", "response_id", "position AS page_position"])
+    venues = master.latest_per_venue(candidates(warehouse, combined), "row_id NULLS LAST, response_id, page_position")
+    return _publish(warehouse, combined, _without_empty_text(venues, master.COLUMNS), out_dir)
 
 
 def search_and_build_master(warehouse: Warehouse, out_dir: str, run_name: str) -> DataFrame:
@@ -60,12 +67,8 @@ def search_and_build_master(warehouse: Warehouse, out_dir: str, run_name: str) -
 
     Starting again under the same ``run_name`` skips the search jobs that had finished.
     """
-    searches = [partial(_run_once, warehouse, source, out_dir, run_name) for source in ("map", "web", "market")]
-    from_map, from_web, from_market = concurrently(warehouse.spark, *searches)
-    stacked = listings.stack_listings(from_map, from_web.unionByName(from_market))
-    combined = master.align_feeds(stacked, ["row_id", "response_id", "position AS page_position"])
-    venues = master.latest_per_venue(candidates(warehouse, combined), "row_id NULLS LAST, response_id, page_position")
-    return _publish(warehouse, combined, _without_empty_text(venues, master.COLUMNS), out_dir)
+    concurrently(warehouse.spark, *(partial(_run_once, warehouse, source, out_dir, run_name) for source in _SEARCHES))
+    return build_master_from_searches(warehouse, out_dir)
 
 
 def master_table(spark: SparkSession, path: str) -> StoredTable:
@@ -89,13 +92,11 @@ def upsert_master(table: StoredTable, increment: DataFrame) -> DataFrame:
     return with_action(table.read())
 
 
-def _run_once(warehouse: Warehouse, source: str, out_dir: str, run_name: str) -> DataFrame:
-    job = DirectoryJob(warehouse, source, out_dir)
-    finished = Location(warehouse.spark, f"{job.folder}/finished/{run_name}")
+def _run_once(warehouse: Warehouse, source: str, out_dir: str, run_name: str) -> None:
+    finished = Location(warehouse.spark, f"{out_dir}/finished/{run_name}/{source}")
     if not finished.exists():
-        job.run()
+        DirectoryJob(warehouse, source, out_dir).run()
         finished.touch()
-    return job.table.read()
 
 
 def _without_empty_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,10 +19,10 @@ WEB_KEY = ("url_key", "source", "dataset")
 ARRIVAL_ORDER = ("scraped_at", "response_id", "position")
 
 
-def map_sightings(pages: DataFrame) -> DataFrame:
+def map_sightings(pages: DataFrame, *page_columns: str) -> DataFrame:
     """The named places on parsed map pages, under their key."""
     places = explode_results(pages).selectExpr(
-        f"{text.trim('result.title')} AS name_key", "query_type AS dataset", *ARRIVAL_ORDER, "result"
+        f"{text.trim('result.title')} AS name_key", "query_type AS dataset", *ARRIVAL_ORDER, "result", *page_columns
     )
     return places.where("name_key != ''")
 
@@ -39,12 +39,12 @@ def with_datasets(pages: DataFrame, terms: DataFrame | None) -> DataFrame:
     return assign(joined, dataset="IF(source = 'free', dataset, query_type)").where("dataset IS NOT NULL")
 
 
-def web_sightings(pages: DataFrame, domains: PatternLists) -> DataFrame:
+def web_sightings(pages: DataFrame, domains: PatternLists, *page_columns: str) -> DataFrame:
     """The hits on parsed web pages with a dataset, under their key. Blank URLs and aggregators are dropped."""
     hits = assign_once(explode_results(pages), url_key=text.trim("result.url"))
     flagged = flag_aggregators(hits, domains, "is_aggregator", "url_key", "source")
     venues = flagged.where("url_key != '' AND NOT is_aggregator")
-    return venues.selectExpr(*WEB_KEY, *ARRIVAL_ORDER, "neighborhood", "label", "result")
+    return venues.selectExpr(*WEB_KEY, *ARRIVAL_ORDER, "neighborhood", "label", "result", *page_columns)
 
 
 def stored_map_keys(listings: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         from_leaders = join_lookup(edges, merge.toDF("a", "leader_a"), ["a"])
         between_leaders = join_lookup(from_leaders, merge.toDF("b", "leader_b"), ["b"])
         edges = scratch_table(_undirected(between_leaders.selectExpr("leader_a AS a", "leader_b AS b")))
-    return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges)).toDF("node", "component")
+    components = reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
+    return scratch_table(components.toDF("node", "component"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -87,8 +88,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to the node with the least hash around it, and on to that node's choice."""
     pick = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
     choices = edges.selectExpr("explode(array(a, b)) AS node", f"{pick} AS pick")
-    leaders = scratch_table(summarize(choices, ["node"], leader=f"min_by(pick, xxhash64({seed}, pick))"))
-    return _follow(leaders, leaders)
+    leaders = summarize(choices.where("node IS NOT NULL"), ["node"], leader=f"min_by(pick, xxhash64({seed}, pick))")
+    return scratch_table(_follow(leaders, leaders))
 
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:

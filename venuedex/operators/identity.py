@@ -25,7 +25,8 @@ def shared_marks(listings: DataFrame, holder: str, city: City) -> DataFrame:
     marks = f"array_compact(array({phone}, concat('//', {urls.site('website_url')})))"
     held = listings.selectExpr(f"explode({marks}) AS mark", f"{holder} AS holder")
     enough = top_per_group(held, ["mark"], "holder", MAX_HOLDERS + 1)
-    return summarize(enough, ["mark"], holders="collect_list(holder)").where(f"size(holders) BETWEEN 2 AND {MAX_HOLDERS}")
+    gathered = summarize(enough, ["mark"], holders="collect_list(holder)")
+    return gathered.where(f"size(holders) BETWEEN 2 AND {MAX_HOLDERS}")
 
 
 def identity_clusters(listings: DataFrame, city: City) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from venuedex.operators.columns import assign, summarize
+from venuedex.session import shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
 
@@ -25,7 +26,7 @@ def with_group_values(
     the salts that its rows have. A hot group thus spreads over all tasks and a small one costs nothing
     extra. Rows with a null key match no group.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = assign(rows, _salt=f"pmod(hash({spread_by}), {salts})")
     groups = extend(summarize(salted, keys, _salt="collect_set(_salt)", **aggregates))
     return salted.join(assign(groups, _salt="explode(_salt)"), [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ EMPTY_FILE_BYTES = 10
 # For each listing column, the header names it goes by in stored files and how its text is read.
 _FILE_COLUMNS = {
     "name": (["name"], text.missing_to_null),
+    "description": (["description"], text.missing_to_null),
     "category": (["category"], text.missing_to_null),
     "neighborhood": (["neighborhood"], text.missing_to_null),
     "full_address": (["full_address", "address"], text.missing_to_null),

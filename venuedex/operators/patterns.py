@@ -34,9 +34,9 @@ class PatternLists:
             self._lists[list_name].append(pattern)
 
     @classmethod
-    def of(cls, domain_rules: DataFrame, areas: DataFrame | None = None, inline_limit: int = INLINE_LIMIT) -> PatternLists:
+    def of(cls, rules: DataFrame, areas: DataFrame | None = None, inline_limit: int = INLINE_LIMIT) -> PatternLists:
         """The domain lists and, as the list ``AREAS`` in order of priority, the gazetteer."""
-        entries = domain_rules.selectExpr("list_name", "0L AS rank", "pattern")
+        entries = rules.selectExpr("list_name", "0L AS rank", "pattern")
         if areas is not None:
             entries = entries.union(areas.selectExpr(literal(AREAS), "priority", "lower(name)"))
         return cls(entries, inline_limit)
@@ -54,24 +54,22 @@ class PatternLists:
         return rows.selectExpr("*", f"{patterns} AS {name}")
 
     def _join_candidates(self, rows: DataFrame, name: str, list_name: str, haystack: str) -> DataFrame:
-        patterns = self._entries.selectExpr(
-            "list_name AS _list",
-            "rank",
-            "pattern",
-            f"left(regexp_extract(pattern, '[^.]+', 0), {_ANCHOR_LENGTH}) AS anchor",
+        """Join each pattern's first dot-free piece to the beginning of every stretch of each distinct text."""
+        anchor = f"left(regexp_extract(pattern, '[^.]+', 0), {_ANCHOR_LENGTH}) AS anchor"
+        patterns = self._entries.selectExpr("list_name", "rank", "pattern", anchor)
+        widths, longest = patterns.selectExpr("collect_set(length(anchor))", "max(length(pattern))").first()
+
+        keyed = assign(rows, _text_id=f"sha2(to_json(array({list_name}, {haystack})), 256)")
+        texts = keyed.selectExpr("_text_id", f"{list_name} AS list_name", f"{haystack} AS text").distinct()
+        every_stretch = f"array_distinct(regexp_extract_all(text, '(?s)(?=(.{{0,{longest}}}))', 1))"
+        beginnings = ", ".join(f"left(stretch, {width})" for width in widths)
+        stretches = texts.selectExpr("_text_id", "list_name", f"explode({every_stretch}) AS stretch")
+        anchored = stretches.selectExpr("*", f"explode(array({beginnings})) AS anchor")
+        matches = anchored.join(patterns, ["list_name", "anchor"]).where(
+            "forall(split(pattern, '[.]'), piece -> contains(stretch, piece))"
         )
-        widths = patterns.selectExpr("collect_set(length(anchor))").first()[0]
-        pieces = f"""array_distinct(flatten(transform(array({', '.join(map(str, widths))}), width ->
-            transform(sequence(1, greatest(length(_haystack) - width + 1, 1)), at -> substring(_haystack, at, width)))))"""
-
-        keys = ["_list", "_haystack"]
-        keyed = assign(rows, _list=list_name, _haystack=haystack)
-        anchors = keyed.select(*keys).distinct().selectExpr(*keys, f"explode({pieces}) AS anchor")
-        matches = anchors.join(patterns, ["_list", "anchor"]).where(
-            "forall(split(pattern, '[.]'), piece -> contains(_haystack, piece))"
-        )
-        found = summarize(matches, keys, _found="sort_array(collect_set(struct(rank, pattern))).pattern")
-        joined = join_lookup(keyed, found, keys, "left")
+        found = summarize(matches, ["_text_id"], _found="sort_array(collect_set(struct(rank, pattern))).pattern")
+        joined = join_lookup(keyed, found, ["_text_id"], "left")
         return joined.selectExpr(*rows.columns, f"coalesce(_found, {_NO_PATTERNS}) AS {name}")
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuedex.operators.columns import assign, summarize
+from venuedex.session import shuffle_partitions
 from venuedex.sources.scratch import checkpoint
 
 # Up to this rank Spark applies a rank filter in every map task, before the shuffle (WindowGroupLimit).
 _MAP_SIDE_RANK_LIMIT = 1000
-_TOP_SALTS = 1024
+_MAX_SHARES = 1024
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -19,13 +20,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int, position: str = "position") -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: str, limit: int, position: str = "position"
+) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 
     A limit too large for Spark's map-side cut is first applied to salted shares of each group.
     """
     if limit > _MAP_SIDE_RANK_LIMIT:
-        salted = assign(rows, _share=f"pmod(xxhash64(*), {_TOP_SALTS})")
+        shares = min(shuffle_partitions(rows.sparkSession), _MAX_SHARES)
+        salted = assign(rows, _share=f"pmod(xxhash64(*), {shares})")
         rows = _ranked(salted, [*keys, "_share"], order, limit, position).drop("_share", position)
     return _ranked(rows, keys, order, limit, position)
 

@@ -87,6 +87,15 @@ def unusable_responses(responses: DataFrame, api: SearchApi) -> DataFrame:
     return with_defect(responses, api).where("reason IS NOT NULL").dropDuplicates(["response_id"])
 
 
+def narrow_searches(responses: DataFrame, condition: str) -> DataFrame:
+    """Drop responses that fail a condition before they are parsed, if that cannot change how the others are judged.
+
+    That is so when every search lies wholly on one side of the condition, as it should for a run's source and type.
+    """
+    sides = summarize(responses, SEARCH, is_split=f"bool_or({condition}) != bool_and({condition})")
+    return responses.where(condition) if sides.where("is_split").isEmpty() else responses
+
+
 def parse_pages(responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None) -> DataFrame:
     """Replace the payload by ``results``, ``result_count`` and ``has_next``, all null if it is unreadable.
 
@@ -123,12 +132,16 @@ def follow_searches(pages: DataFrame, api: SearchApi, window_depth: int = WINDOW
     )
 
 
+def with_status(pages: DataFrame, api: SearchApi) -> DataFrame:
+    """All the pages with their ``status``; a later answer to the same page is a 'repeat'."""
+    judged = follow_searches(pages, api).selectExpr("response_id", "status")
+    return assign(pages.join(judged, "response_id", "left"), status="coalesce(status, 'repeat')")
+
+
 def page_statuses(responses: DataFrame, api: SearchApi) -> DataFrame:
-    """Every distinct response with its ``status``; later answers to the same page are a 'repeat'."""
+    """Every distinct response with its ``status`` and what that follows from."""
     pages = parse_pages(responses, api, fields=())
-    distinct = pages.selectExpr("response_id", *SEARCH, "page", "result_count", "has_next").distinct()
-    judged = follow_searches(distinct, api).selectExpr("response_id", "status")
-    return assign(distinct.join(judged, "response_id", "left"), status="coalesce(status, 'repeat')")
+    return with_status(pages.selectExpr("response_id", *SEARCH, "page", "result_count", "has_next").distinct(), api)
 
 
 def accepted_pages(responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None) -> DataFrame:

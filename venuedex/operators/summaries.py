@@ -41,7 +41,8 @@ def neighborhood_counts(venues: DataFrame) -> DataFrame:
     """Each web dataset's venues per searched district, largest first. The window sees one row per district."""
     placed = venues.where(f"NOT {text.is_missing('neighborhood')}")
     counts = summarize(placed, ["source", "dataset", "neighborhood"], venues="count(*)")
-    return assign(counts, position="row_number() OVER (PARTITION BY source, dataset ORDER BY venues DESC, neighborhood)")
+    position = "row_number() OVER (PARTITION BY source, dataset ORDER BY venues DESC, neighborhood)"
+    return assign(counts, position=position)
 
 
 def top_counts(master: DataFrame) -> DataFrame:

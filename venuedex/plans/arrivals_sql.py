@@ -7,7 +7,8 @@ from venuedex.plans.terms_sql import TERM_NORMALIZE
 _NAMED_LISTINGS = f"SELECT *, {trim('name')} AS name_key FROM map_listings WHERE name_key != ''"
 
 MAP_FIRST_ARRIVALS = f"""
-SELECT dataset, name_key, response_id, position, scraped_at, count(*) OVER (PARTITION BY dataset, name_key) AS sightings,
+SELECT dataset, name_key, response_id, position, scraped_at,
+    count(*) OVER (PARTITION BY dataset, name_key) AS sightings,
     NOT EXISTS (SELECT 1 FROM ({_NAMED_LISTINGS}) m WHERE m.dataset = p.dataset AND m.name_key = p.name_key) AS is_new
 FROM ({ACCEPTED_PLACES}) p
 QUALIFY row_number() OVER (PARTITION BY dataset, name_key ORDER BY scraped_at, response_id, position) = 1"""

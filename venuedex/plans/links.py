@@ -77,10 +77,7 @@ def link_enrichment_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the link crawl per dataset: rows pending and done, and URLs that still need a good visit."""
     warehouse = Warehouse(spark, data_dir)
-    stored = stack_listings(warehouse["map_listings"], warehouse["web_venues"])
-    rows = links.with_pending(stored, "website_url", "source", warehouse.domains)
-    wanted = assign(rows, url="IF(pending, website_url, NULL)")
-    per_url = summarize(wanted, ["url", "source", "dataset"], listings="count(*)")
+    per_url = summarize(_wanted_urls(warehouse), ["url", "source", "dataset"], listings="count(*)")
     fetched = assign(warehouse["site_pages"].where(GOOD_FETCH).select("url").distinct(), is_fetched="true")
     return summarize(
         per_url.join(fetched, "url", "left"),
@@ -93,6 +90,21 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for the crawler: each URL that pending rows wait for, once, with its failed visits so far."""
+    warehouse = Warehouse(spark, data_dir)
+    wanted = summarize(_wanted_urls(warehouse).where("pending"), ["url"], waiting_rows="count(*)")
+    visits = summarize(
+        warehouse["site_pages"],
+        ["url"],
+        is_fetched=f"bool_or({GOOD_FETCH})",
+        visits="count(DISTINCT fetch_id)",
+        last_visit_at="max(fetched_at)",
+    )
+    unfetched = wanted.join(visits, "url", "left").where("NOT coalesce(is_fetched, false)")
+    return unfetched.selectExpr("url", "waiting_rows", "coalesce(visits, 0) AS failed_visits", "last_visit_at")
+
+
 def social_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The social platforms and handles that each home page links to, and how many pages share each profile."""
     warehouse = Warehouse(spark, data_dir)
@@ -139,7 +151,8 @@ def site_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that each home page gained or lost between its last two good visits."""
     visits = Warehouse(spark, data_dir)["site_pages"].where(GOOD_FETCH).dropDuplicates(["fetch_id"])
     earlier = f"lead(struct(fetched_at, html)) OVER (PARTITION BY url ORDER BY {LATEST_FETCH_FIRST})"
-    edited = assign(top_per_group(visits, ["url"], LATEST_FETCH_FIRST, 2), earlier=earlier).where("html != earlier.html")
+    last_two = top_per_group(visits, ["url"], LATEST_FETCH_FIRST, 2)
+    edited = assign(last_two, earlier=earlier).where("html != earlier.html")
     read = assign_once(edited, old=markup.page_links("earlier.html", "url"), new=markup.page_links("html", "url"))
     changes = read.selectExpr(
         "url",
@@ -159,3 +172,10 @@ def site_authority_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _home_pages(warehouse: Warehouse) -> DataFrame:
     return links.with_links(links.latest_pages(warehouse["site_pages"]))
+
+
+def _wanted_urls(warehouse: Warehouse) -> DataFrame:
+    """All stored rows, with the ``url`` whose links they wait for if they are ``pending``."""
+    stored = stack_listings(warehouse["map_listings"], warehouse["web_venues"])
+    rows = links.with_pending(stored, "website_url", "source", warehouse.domains)
+    return assign(rows, url="IF(pending, website_url, NULL)")

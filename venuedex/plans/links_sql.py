@@ -19,7 +19,8 @@ WITH tags AS (
     SELECT url, fetch_id, unnest(regexp_extract_all(regexp_replace(html, '{_HIDDEN}', ' ', 'g'), '{_TAG}')) AS tag
     FROM ({_GOOD_FETCHES}) WHERE age = {age}
 ), attributes AS (
-    SELECT *, list_filter(regexp_extract_all(tag, '{_ATTRIBUTE}'), lambda a: a SIMILAR TO '(?is)href(\s*=.*)?')[1] AS pair
+    SELECT *,
+        list_filter(regexp_extract_all(tag, '{_ATTRIBUTE}'), lambda a: a SIMILAR TO '(?is)href(\s*=.*)?')[1] AS pair
     FROM tags WHERE regexp_matches(tag, '(?i)^<a[\s/]')
 ), written AS (
     SELECT *, regexp_extract(pair, '(?s)=\s*(.*)', 1) AS quoted,
@@ -94,6 +95,13 @@ SELECT source, dataset, count(*) AS total_rows, count(*) FILTER (pending) AS pen
 FROM ({_WITH_PENDING}) LEFT JOIN ({LATEST_GOOD_FETCHES}) USING (url)
 GROUP BY source, dataset"""
 
+OPEN_SITE_VISITS = f"""
+SELECT url, waiting_rows, count(DISTINCT fetch_id) AS failed_visits, max(fetched_at) AS last_visit_at
+FROM (SELECT url, count(*) AS waiting_rows FROM ({_WITH_PENDING}) WHERE pending GROUP BY url)
+    LEFT JOIN site_pages USING (url)
+WHERE url NOT IN (SELECT url FROM ({LATEST_GOOD_FETCHES}))
+GROUP BY url, waiting_rows"""
+
 SOCIAL_PROFILES = f"""
 WITH sited AS (
     SELECT url, {site('link')} AS site, lower(split_part(regexp_extract(link, '^[^?#]*'), '/', 4)) AS handle

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.functions import text, urls
 from venuedex.functions.sql import literal
-from venuedex.jobs.master import read_listing_files
+from venuedex.jobs.listing_files import import_datasets, read_records
 from venuedex.operators import summaries
 from venuedex.operators.columns import assign, assign_once, summarize
 from venuedex.operators.identity import identity_clusters
@@ -22,7 +22,14 @@ QUANTILE_ACCURACY = 1000
 
 def listing_files_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of stored CSV files of several layouts as one typed table. Broken records are quarantined."""
-    return read_listing_files(Warehouse(spark, data_dir)["listing_files"], out_dir or scratch_folder(spark))
+    files = Warehouse(spark, data_dir)["listing_files"]
+    return read_records(files, out_dir or scratch_folder(spark)).drop("description")
+
+
+def listing_files_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn stored CSV files into the two tables that the search jobs resume from, and report their coverage."""
+    tables = import_datasets(Warehouse(spark, data_dir)["listing_files"], out_dir or scratch_folder(spark))
+    return summaries.coverage(stack_listings(*tables), ["source", "dataset"], "website_url")
 
 
 def listing_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

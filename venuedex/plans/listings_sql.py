@@ -35,9 +35,9 @@ WHERE is_broken"""
 
 CSV_EXPORT_ROUNDTRIP = f"""
 SELECT nullif(dataset, '') AS dataset, row_id, nullif(name, '') AS name, nullif(category, '') AS category,
-    nullif(neighborhood, '') AS neighborhood, nullif(full_address, '') AS full_address, {unless_nan('rating')} AS rating,
-    review_count, nullif(phone, '') AS phone, nullif(website, '') AS website, nullif(links_on_site, '') AS links_on_site,
-    nullif(google_maps_url, '') AS google_maps_url, scraped_at
+    nullif(neighborhood, '') AS neighborhood, nullif(full_address, '') AS full_address,
+    {unless_nan('rating')} AS rating, review_count, nullif(phone, '') AS phone, nullif(website, '') AS website,
+    nullif(links_on_site, '') AS links_on_site, nullif(google_maps_url, '') AS google_maps_url, scraped_at
 FROM map_listings"""
 
 JSON_EXPORT_ROUNDTRIP = f"""

@@ -33,8 +33,9 @@ def master_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each feeding dataset's rows: dropped for their domain, nameless, duplicate or kept."""
     warehouse = Warehouse(spark, data_dir)
     checked = master.with_faults(combined_listings(warehouse), warehouse.domains_and_areas)
-    placed = assign(master.resolve_neighborhoods(checked, warehouse.domains_and_areas, warehouse.city), name_key="lower(name)")
-    entries = summarize(placed, [*_VENUE, "fault", "source_rank"], listings="count(*)", newest="max(scraped_at)")
+    placed = master.resolve_neighborhoods(checked, warehouse.domains_and_areas, warehouse.city)
+    keyed = assign(placed, name_key="lower(name)")
+    entries = summarize(keyed, [*_VENUE, "fault", "source_rank"], listings="count(*)", newest="max(scraped_at)")
     # A venue now has at most one entry per dataset, so its window is tiny.
     place = "row_number() OVER (PARTITION BY name_key, neighborhood, fault ORDER BY newest DESC, source_rank)"
     return summarize(
@@ -146,8 +147,9 @@ def similar_venue_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighborhood_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested gazetteer area for each master venue without one, spread along shared phones and sites."""
     warehouse = Warehouse(spark, data_dir)
-    lists = warehouse.domains_and_areas
-    venues = lists.with_candidates(current_master(warehouse), "areas", literal(AREAS), "lower(neighborhood)").selectExpr(
+    rows = current_master(warehouse)
+    listed = warehouse.domains_and_areas.with_candidates(rows, "areas", literal(AREAS), "lower(neighborhood)")
+    venues = listed.selectExpr(
         "struct(source_rank, row_id) AS member",
         "IF(array_contains(areas, lower(neighborhood)), neighborhood, NULL) AS area",
         "phone",

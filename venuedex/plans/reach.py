@@ -26,7 +26,7 @@ def domain_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     hits = assign(_hits_with_site(warehouse), host=urls.host("url"))
     hosts = summarize(hits, ["source", "site", "host"], hits="count(*)")
-    listed = warehouse.domains.with_candidates(hosts, "rules", "concat('aggregator_', source)", "concat(host, ' ', site)")
+    listed = warehouse.domains.with_candidates(hosts, "rules", "'aggregator_' || source", "host || ' ' || site")
     disputed = f"contains(_rule, '.') AND contains(host, _rule) != {urls.is_within_domain('site', '_rule')}"
     cases = listed.selectExpr("* EXCEPT (rules)", f"explode(filter(rules, _rule -> {disputed})) AS pattern")
     verdicts = assign(cases, verdict="IF(contains(host, pattern), 'wrongly_rejected', 'wrongly_passed')")

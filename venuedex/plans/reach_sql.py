@@ -3,7 +3,8 @@
 from venuedex.plans.common_sql import host, is_aggregator, site, trim
 from venuedex.plans.responses_sql import ACCEPTED_HITS, WEB_HITS_PARSE
 
-HITS_WITH_SITE = f"SELECT *, {trim('url')} AS url_key, {site('url')} AS site FROM ({WEB_HITS_PARSE}) WHERE url_key != ''"
+HITS_WITH_SITE = f"""
+SELECT *, {trim('url')} AS url_key, {site('url')} AS site FROM ({WEB_HITS_PARSE}) WHERE url_key != ''"""
 
 DOMAIN_RULE_AUDIT = f"""
 WITH tested AS (

@@ -6,7 +6,8 @@ BOTH_APIS = "SELECT DISTINCT 'map' AS api, * FROM map_responses UNION ALL SELECT
 
 
 def _with_body(table: str) -> str:
-    return f"SELECT DISTINCT *, CASE WHEN error IS NULL AND {is_object('payload')} THEN payload END AS body FROM {table}"
+    body = f"CASE WHEN error IS NULL AND {is_object('payload')} THEN payload END"
+    return f"SELECT DISTINCT *, {body} AS body FROM {table}"
 
 
 def _acceptance(table: str, results: str, has_next: str) -> str:

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuedex.city import City
 from venuedex.functions import times
 from venuedex.functions.sql import literal, literals
 from venuedex.operators import responses
@@ -32,42 +33,23 @@ def run_request_validation(spark: SparkSession, data_dir: str, out_dir: str | No
 def search_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that each valid run may make: ten result pages for every searched district."""
     warehouse = Warehouse(spark, data_dir)
-    city = warehouse.city
-    place = f"concat_ws(IF(source = 'map', ', ', ' '), neighborhood, {literal(city.name)}, {literal(city.country)})"
     pages = _searches(warehouse).selectExpr("*", f"explode(sequence(0, {responses.WEB_PAGES - 1})) AS page")
-    return pages.selectExpr(
-        "run_id",
-        "neighborhood",
-        "page",
-        "source",
-        f"concat(term, ' in ', {place}) AS query",
-        f"IF(source = 'map', page * {responses.PAGE_SIZE}, page) AS request_offset",
-        f"district_no * {responses.WEB_PAGES} + page + 1 AS request_no",
-    )
+    request_no = f"district_no * {responses.WEB_PAGES} + page + 1 AS request_no"
+    return pages.selectExpr(*_request_columns(warehouse.city), request_no)
 
 
 def run_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid run and district, whether its search is complete, and if not the page to go on from."""
-    warehouse = Warehouse(spark, data_dir)
+    searches = _search_states(Warehouse(spark, data_dir))
+    next_page = "IF(state = 'complete', NULL, accepted_pages) AS next_page"
+    return searches.selectExpr(*responses.SEARCH, "accepted_pages", "state", next_page)
 
-    def judged_pages(api: responses.SearchApi) -> DataFrame:
-        pages = responses.follow_searches(responses.parse_pages(warehouse[api.table], api, fields=()), api)
-        return pages.selectExpr(f"'{api.name}' AS api", *responses.SEARCH, "status", "has_next")
 
-    progress = summarize(
-        reduce(DataFrame.union, map(judged_pages, responses.APIS)),
-        ["api", *responses.SEARCH],
-        pages="int(count_if(status = 'accepted'))",
-        is_complete="bool_or(status = 'empty' OR (status = 'accepted' AND NOT has_next))",
-        has_failed="bool_or(status = 'failed')",
-    )
-    searches = assign(_searches(warehouse), api="IF(source = 'map', 'map', 'web')")
-    return searches.join(progress, ["api", *responses.SEARCH], "left").selectExpr(
-        *responses.SEARCH,
-        "coalesce(pages, 0) AS accepted_pages",
-        "CASE WHEN is_complete THEN 'complete' WHEN has_failed THEN 'failed' ELSE 'missing' END AS state",
-        "IF(is_complete, NULL, coalesce(pages, 0)) AS next_page",
-    )
+def open_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for whatever calls the search services: the next request of every unfinished search."""
+    warehouse = Warehouse(spark, data_dir)
+    unfinished = _search_states(warehouse).where("state != 'complete'").withColumnRenamed("accepted_pages", "page")
+    return unfinished.selectExpr(*_request_columns(warehouse.city), "state = 'failed' AS has_failed")
 
 
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +85,37 @@ def _searches(warehouse: Warehouse) -> DataFrame:
     districts = f"CAST(array({literals(area.name for area in areas)}) AS array<string>)"
     valid = _validated_runs(warehouse).where("status = 'ok'")
     return valid.selectExpr("*", f"posexplode({districts}) AS (district_no, neighborhood)")
+
+
+def _search_states(warehouse: Warehouse) -> DataFrame:
+    """The searches with their ``accepted_pages`` and ``state``: 'complete', 'failed' or 'missing'."""
+
+    def judged_pages(api: responses.SearchApi) -> DataFrame:
+        pages = responses.follow_searches(responses.parse_pages(warehouse[api.table], api, fields=()), api)
+        return pages.selectExpr(f"'{api.name}' AS api", *responses.SEARCH, "status", "has_next")
+
+    progress = summarize(
+        reduce(DataFrame.union, map(judged_pages, responses.APIS)),
+        ["api", *responses.SEARCH],
+        pages="int(count_if(status = 'accepted'))",
+        is_complete="bool_or(status = 'empty' OR (status = 'accepted' AND NOT has_next))",
+        has_failed="bool_or(status = 'failed')",
+    )
+    searches = assign(_searches(warehouse), api="IF(source = 'map', 'map', 'web')")
+    return searches.join(progress, ["api", *responses.SEARCH], "left").selectExpr(
+        "* EXCEPT (pages, is_complete, has_failed)",
+        "coalesce(pages, 0) AS accepted_pages",
+        "CASE WHEN is_complete THEN 'complete' WHEN has_failed THEN 'failed' ELSE 'missing' END AS state",
+    )
+
+
+def _request_columns(city: City) -> list[str]:
+    """What to send for a search's ``page``. The map service counts results, the web service pages."""
+    place = f"concat_ws(IF(source = 'map', ', ', ' '), neighborhood, {literal(city.name)}, {literal(city.country)})"
+    return [
+        *responses.SEARCH,
+        "page",
+        "source",
+        f"concat(term, ' in ', {place}) AS query",
+        f"IF(source = 'map', page * {responses.PAGE_SIZE}, page) AS request_offset",
+    ]

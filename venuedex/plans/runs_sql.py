@@ -50,6 +50,12 @@ SELECT run_id, neighborhood, accepted_pages,
 FROM answers
 GROUP BY run_id, neighborhood, accepted_pages"""
 
+OPEN_SEARCH_REQUESTS = f"""
+SELECT run_id, neighborhood, next_page AS page, source, query,
+    next_page * CASE source WHEN 'map' THEN 20 ELSE 1 END AS request_offset, state = 'failed' AS has_failed
+FROM ({RUN_RESTART_POINTS}) JOIN ({SEARCH_REQUEST_PLAN}) p USING (run_id, neighborhood)
+WHERE p.page = 0 AND next_page IS NOT NULL"""
+
 API_QUOTA_USAGE = f"""
 WITH numbered AS (
     SELECT *, date_trunc('month', make_timestamp(epoch_us(fetched_at)))::DATE AS month,

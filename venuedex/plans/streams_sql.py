@@ -35,8 +35,8 @@ FROM ({BOTH_APIS})
 GROUP BY api, hour_start"""
 
 STREAM_RUN_PROGRESS = f"""
-SELECT r.run_id, count(response_id) AS responses, count(error) AS failed, count(DISTINCT neighborhood)::INT AS districts,
-    max(fetched_at) AS last_fetched_at,
+SELECT r.run_id, count(response_id) AS responses, count(error) AS failed,
+    count(DISTINCT neighborhood)::INT AS districts, max(fetched_at) AS last_fetched_at,
     CASE WHEN responses = 0 THEN 'silent' WHEN districts < 10 THEN 'partial' ELSE 'covered' END AS state
 FROM search_runs r
     LEFT JOIN ({BOTH_APIS}) a ON a.run_id = r.run_id AND fetched_at BETWEEN started_at AND started_at + INTERVAL 1 HOUR

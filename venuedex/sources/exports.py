@@ -48,9 +48,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_CSV_READ, **_READ_BACK).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back what ``write_json`` wrote."""
-    return spark.read.schema(schema).options(**_TIMES, **_READ_BACK).json(path)
+def read_json(spark: SparkSession, path: str, schema: StructType | str, *, as_array: bool = False) -> DataFrame:
+    """Read back what ``write_json`` wrote, or with ``as_array`` files that each hold one array of records."""
+    return spark.read.schema(schema).options(multiLine=as_array, timeZone="UTC", **_READ_BACK).json(path)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -84,7 +84,7 @@ def publish(
 def publish_empty(values: DataFrame, out_dir: str, *, split_by: str) -> None:
     """Empty the published outputs of these values, which a write without rows for them would leave stale."""
     spark = values.sparkSession
-    for (name,) in values.selectExpr(part_name(split_by)).collect():
+    for (name,) in values.selectExpr(part_name(split_by)).toLocalIterator():
         for kind, write in (("csv", write_csv), ("json", write_json)):
             path = f"{out_dir}/{kind}/{PART_COLUMN}={name}"
             if Location(spark, path).exists():

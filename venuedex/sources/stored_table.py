@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from venuedex.schemas import no_rows
 from venuedex.sources.files import Location
 
-COMPACT_AFTER = 16
+# Reading gets slower with every write, so after this many they are folded into a snapshot.
+COMPACT_AFTER = 30
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -45,14 +46,16 @@ class StoredTable:
         """A table that starts without rows."""
         return cls(path, no_rows(spark, schema), merge)
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes don't change the returned rows."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it stands now. Later writes don't change the returned rows.
+
+        ``only`` picks rows by their key. It applies before merging, so other keys are never shuffled.
+        """
         writes = self._live(self._writes())
         if not writes:
-            return self._initial
+            return only(self._initial)
         rows = self._load(writes)
-        if not writes[0].is_snapshot:
-            rows = self._initial.unionByName(rows)
+        rows = only(rows if writes[0].is_snapshot else self._initial.unionByName(rows))
         return self._merge(rows) if self._merge and not writes[-1].is_snapshot else rows
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -61,7 +64,7 @@ class StoredTable:
         write = next((write for write in writes if write.number == batch_id and not write.is_snapshot), None)
         if write is None:
             write = self._write(rows, self._next_number(writes) if batch_id is None else batch_id, is_snapshot=False)
-            if self._merge and len(self._live(writes)) >= COMPACT_AFTER:
+            if len(self._live(writes)) >= COMPACT_AFTER:
                 self._write(self.read(), write.number, is_snapshot=True)
         return self._load([write])
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from venuedex.operators import arrivals, responses, results
 from venuedex.operators.columns import assign
-from venuedex.operators.joins import join_lookup
 from venuedex.operators.ranking import first_per_group
 from venuedex.operators.responses import SEARCH
 from venuedex.operators.terms import normalize_terms
@@ -17,18 +16,20 @@ from venuedex.session import concurrently
 from venuedex.sources.scratch import scratch_table
 from venuedex.sources.stored_table import StoredTable
 from venuedex.sources.warehouse import Warehouse
-from venuedex.streaming.job import LANDING_ORDER, StreamJob
+from venuedex.streaming.job import LANDING_ORDER, StreamJob, keys_in
 
-# A stored row beats any sighting, and the bare key, which withdraws the venue, loses to both.
-_CLAIM_ORDER = "is_stored NULLS LAST, scraped_at NULLS LAST, response_id, position"
+_ARRIVAL = "is_accepted DESC, scraped_at, response_id, position"
 
 
 class VenueIngest(StreamJob):
     """Keeps ``venues``, the rows to add to the stored datasets, equal to what a batch run would add.
 
     A late response can unlock the pages after it, bring an earlier sighting, or displace a page that had
-    been accepted. Each batch therefore decides again on every key in the searches that it touches. It
-    overwrites or withdraws those rows and leaves all others alone. Payloads are parsed once, into ``pages``.
+    been accepted. A batch therefore passes through three tables, and changes only what it affects:
+
+    1. ``pages`` gets the batch's responses, parsed once.
+    2. ``claims`` gets the sightings of the searches that the batch touched, judged anew.
+    3. ``venues`` gets a new decision on each key among those claims, which may withdraw the venue.
     """
 
     api: ClassVar[responses.SearchApi]
@@ -38,15 +39,26 @@ class VenueIngest(StreamJob):
     def __init__(self, warehouse: Warehouse, out_dir: str) -> None:
         super().__init__(warehouse, out_dir)
         landed = TABLES[self.api.table]
-        self.pages = StoredTable(f"{out_dir}/pages", responses.parse_pages(no_rows(self.spark, landed), self.api))
-        self.venues = self.table("venues", f"{self.venue_schema}, batch_id bigint", merge=self._latest_decisions)
+        no_pages = responses.parse_pages(no_rows(self.spark, landed), self.api)
+        no_claims = self._claims(assign(no_pages, status="'accepted'"), batch_id=0)
+        self.pages = self.table("pages", no_pages.schema.toDDL())
+        self.claims = self.table(
+            "claims",
+            no_claims.schema.toNullable().toDDL(),
+            merge=lambda rows: first_per_group(rows, [*self.keys, *SEARCH], f"batch_id DESC, {_ARRIVAL}"),
+        )
+        self.venues = self.table(
+            "venues",
+            f"{self.venue_schema}, is_accepted boolean, batch_id bigint",
+            merge=lambda rows: first_per_group(rows, self.keys, "batch_id DESC").where("is_accepted"),
+        )
         self.quarantine = self.table(
             "quarantine", f"{landed}, reason string", merge=lambda rows: rows.dropDuplicates(["response_id"])
         )
 
     @abstractmethod
     def sightings(self, pages: DataFrame) -> DataFrame:
-        """The results on these pages that may become venues, under their keys."""
+        """The results on judged pages that may become venues, with their key, search and page ``status``."""
 
     @abstractmethod
     def stored_keys(self) -> DataFrame:
@@ -57,27 +69,27 @@ class VenueIngest(StreamJob):
         """Add the venue columns to sightings."""
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        set_aside = partial(self.quarantine.add, responses.unusable_responses(batch, self.api), batch_id)
+        unreadable = responses.with_defect(batch, self.api).where("reason IS NOT NULL")
+        set_aside = partial(self.quarantine.add, unreadable, batch_id)
         concurrently(self.spark, set_aside, partial(self._update_venues, batch, batch_id))
 
     def result(self) -> DataFrame:
-        return self.venues.read().drop("batch_id")
+        return self.venues.read().drop("is_accepted", "batch_id")
 
     def _update_venues(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.pages.add(responses.parse_pages(batch, self.api), batch_id)
-        pages = self.pages.read()
-        touched = join_lookup(pages, arrived.selectExpr(*SEARCH).distinct(), SEARCH, "left_semi")
-        affected = self.sightings(touched).selectExpr(*self.keys).distinct()
-
-        accepted = responses.follow_searches(pages, self.api).where("status = 'accepted'").select("response_id")
-        sightings = self.sightings(pages.join(accepted, "response_id", "left_semi"))
-        claims = sightings.unionByName(assign(self.stored_keys(), is_stored="true"), allowMissingColumns=True)
-        contest = join_lookup(claims, affected, self.keys, "left_semi").unionByName(affected, allowMissingColumns=True)
-        winners = first_per_group(contest, self.keys, _CLAIM_ORDER).where("is_stored IS NULL")
+        judged = responses.with_status(self.pages.read(only=keys_in(arrived, SEARCH)), self.api)
+        affected = keys_in(self.claims.add(self._claims(judged, batch_id), batch_id), self.keys)
+
+        stored = assign(affected(self.stored_keys()), is_stored="true")
+        contest = self.claims.read(only=affected).unionByName(stored, allowMissingColumns=True)
+        winners = first_per_group(contest, self.keys, f"is_stored NULLS LAST, {_ARRIVAL}").where("is_stored IS NULL")
         self.venues.add(assign(self.describe(winners), batch_id=f"{batch_id}L"), batch_id)
 
-    def _latest_decisions(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, "batch_id DESC").where("scraped_at IS NOT NULL")
+    def _claims(self, judged_pages: DataFrame, batch_id: int) -> DataFrame:
+        return self.sightings(judged_pages).selectExpr(
+            "* EXCEPT (status)", "status = 'accepted' AS is_accepted", f"{batch_id}L AS batch_id"
+        )
 
 
 class MapIngest(VenueIngest):
@@ -92,7 +104,7 @@ class MapIngest(VenueIngest):
         scraped_at timestamp"""
 
     def sightings(self, pages: DataFrame) -> DataFrame:
-        return arrivals.map_sightings(pages)
+        return arrivals.map_sightings(pages, *SEARCH, "status")
 
     def stored_keys(self) -> DataFrame:
         return arrivals.stored_map_keys(self.warehouse.optional("map_listings"))
@@ -113,11 +125,12 @@ class WebIngest(VenueIngest):
         google_maps_url string, scraped_at timestamp"""
 
     def __init__(self, warehouse: Warehouse, out_dir: str) -> None:
-        super().__init__(warehouse, out_dir)
         self._terms = scratch_table(normalize_terms(warehouse["term_requests"]))
+        super().__init__(warehouse, out_dir)
 
     def sightings(self, pages: DataFrame) -> DataFrame:
-        return arrivals.web_sightings(arrivals.with_datasets(pages, self._terms), self.warehouse.domains)
+        with_datasets = arrivals.with_datasets(pages, self._terms)
+        return arrivals.web_sightings(with_datasets, self.warehouse.domains, "run_id", "status")
 
     def stored_keys(self) -> DataFrame:
         return arrivals.stored_web_keys(self.warehouse.optional("web_venues"))

@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading landing folders, restarting, and backfilling from tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import ClassVar
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from venuedex.operators.joins import join_lookup
 from venuedex.schemas import TABLES
 from venuedex.session import concurrently
 from venuedex.sources.files import Location
@@ -95,6 +96,12 @@ class StreamJob(ABC):
         rows.write.partitionBy("delivery").parquet(f"{staging}/{table}")
 
 
+def keys_in(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose key occurs among a batch's changes."""
+    changed = changes.selectExpr(*keys).distinct()
+    return lambda rows: join_lookup(rows, changed, keys, "left_semi")
+
+
 def record_unseen(ledger: StoredTable, rows: DataFrame, keys: list[str], event_time: str, batch_id: int) -> DataFrame:
     """Enter a batch's rows into a ledger, and return those that no earlier delivery brought.
 

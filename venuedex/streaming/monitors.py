@@ -11,7 +11,7 @@ from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import join_lookup
 from venuedex.operators.ranking import first_per_group
 from venuedex.sources.warehouse import Warehouse
-from venuedex.streaming.job import LANDING_ORDER, StreamJob, record_unseen
+from venuedex.streaming.job import LANDING_ORDER, StreamJob, keys_in, record_unseen
 
 DISTRICTS_PER_RUN = 10
 
@@ -77,10 +77,9 @@ class RunProgress(StreamJob):
         return streams["search_runs"].selectExpr("run_id", "started_at").unionByName(answers, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.events.add(batch, batch_id).select("run_id").distinct()
-        events = self.events.read()
-        starts = events.where("started_at IS NOT NULL").selectExpr("run_id", "started_at AS start").distinct()
-        own_events = join_lookup(events, starts.join(touched, "run_id", "left_semi"), ["run_id"]).where(
+        events = self.events.read(only=keys_in(self.events.add(batch, batch_id), ["run_id"]))
+        starts = events.where("started_at IS NOT NULL").selectExpr("run_id", "started_at AS start")
+        own_events = join_lookup(events, starts, ["run_id"]).where(
             "fetched_at IS NULL OR fetched_at BETWEEN start AND start + INTERVAL 1 HOUR"
         )
         progress = summarize(
