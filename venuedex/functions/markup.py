@@ -11,35 +11,34 @@ from html.entities import html5
 from venuedex.functions import text, urls
 from venuedex.functions.sql import let, literal
 
+# The constructs of a page, each without its opening '<'.
 _NAME_END = r"(?=[\s/>])"
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_UP_TO_HREF = rf"<a{_NAME_END}(?:[\s/]++|(?!href[\s/>=]){_ATTRIBUTE})*+href\s*+=\s*+"
-_COMMENT = r"<!--(?:-?>|.*?--!?>)"
-_CODE = rf"<script{_NAME_END}.*?</script{_NAME_END}|<style{_NAME_END}.*?</style{_NAME_END}"
-_OPENS_HIDDEN = rf"<!--|<(?:script|style){_NAME_END}"
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_TAG_BODY = rf"(?:(?=>)|[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+)"
+_OTHER_ATTRIBUTE = rf"(?!href[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+_UP_TO_HREF = rf"a(?> href=|{_NAME_END}(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=)\s*+"
+_HIDDEN = rf"!--(?:-?>|.*?--!?>)|script{_NAME_END}.*?</script{_NAME_END}|style{_NAME_END}.*?</style{_NAME_END}"
+_OPENS_HIDDEN = rf"!--|s(?:cript|tyle){_NAME_END}"
 
 # Reads like a browser: a comment, script or style that is never closed hides the rest of the page.
 _HREF = literal(
-    rf"(?is)\G(?:[^<]++|{_COMMENT}|{_CODE}|(?:{_OPENS_HIDDEN}).*+|(?!{_UP_TO_HREF})<(?:[a-z]{_TAG_BODY})?+)*+"
-    rf"""{_UP_TO_HREF}["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)["']?+{_TAG_BODY}>"""
+    rf"(?is)\G[^<]*+(?:<(?>/|(?!{_UP_TO_HREF})(?:(?={_OPENS_HIDDEN})(?:{_HIDDEN}|.*+)|[a-z]++{_TAG_BODY}|))[^<]*+)*+"
+    rf"""<{_UP_TO_HREF}["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)["']?+{_TAG_BODY}>|\G.++"""
 )
 
 # Hides only what is properly closed, ends a value whose quote is missing at '>', and needs no end of tag.
 # A value that runs into the end of the page may be cut short, so it is not taken.
 _FORGIVING_HREF = literal(
-    rf"(?is){_COMMENT}|{_CODE}|{_UP_TO_HREF}[\"']?+"
+    rf"(?is)<(?:{_HIDDEN})|<{_UP_TO_HREF}[\"']?+"
     r"""((?<=")[^"<]*+(?=")|(?<=')[^'<]*+(?=')|[^\s<>"']++(?=[\s<>"']))"""
 )
 
-_WELL_FORMED_PREFIX = rf"\A(?:[^<]++|{_COMMENT}|{_CODE}|(?!%s)<)*+<"
-_DEFECT_STARTS = {
-    "unclosed_comment": "<!--",
+_UNCLOSED = {
+    "unclosed_comment": "!--",
     "unclosed_script": _OPENS_HIDDEN,
     "unclosed_quote": rf"""{_UP_TO_HREF}(?:"[^"<]*+<|'[^'<]*+<)""",
-    "unclosed_tag": r"""<a\s(?:[^<>"']++|"[^"]*+"|'[^']*+')*+<""",
+    "unclosed_tag": r"""a\s(?:[^<>"']++|"[^"]*+"|'[^']*+')*+<""",
 }
-_TRUNCATED = literal(r"(?is)\A(?=.*?<html)(?!.*</html\s*>)|<[a-z/!][^<>]*+\z")
 
 # HTML's named characters, and the numbers 128 to 159, which HTML reads as Windows-1252.
 _CHARACTERS = {f"&{name}": value for name, value in html5.items() if name.endswith(";")}
@@ -60,11 +59,15 @@ def salvaged_links(html: str, url: str) -> str:
 
 def defect(html: str) -> str:
     """What is wrong with a page's markup, such as 'unclosed_quote' or 'truncated'; null if nothing."""
+    any_unclosed = "|".join(_UNCLOSED.values())
+    from_first_unclosed = literal(rf"(?is)\A[^<]*+(?:<(?>(?![!sa])|{_HIDDEN}|(?!{any_unclosed}))[^<]*+)*+<(.*+)")
     cases = " ".join(
-        f"WHEN {html} RLIKE {literal('(?is)' + _WELL_FORMED_PREFIX % start)} THEN '{name}'"
-        for name, start in _DEFECT_STARTS.items()
+        f"WHEN _rest RLIKE {literal(f'(?is)^(?:{start})')} THEN '{name}'" for name, start in _UNCLOSED.items()
     )
-    return f"CASE {cases} WHEN {html} RLIKE {_TRUNCATED} THEN 'truncated' END"
+    lacks_end = f"contains(lower({html}), '<html') AND NOT contains(lower({html}), '</html')"
+    ends_in_tag = f"substring_index({html}, '>', -1) RLIKE '<[a-zA-Z/!]'"
+    verdict = f"CASE {cases} WHEN ({lacks_end}) OR {ends_in_tag} THEN 'truncated' END"
+    return let("_rest", f"regexp_extract({html}, {from_first_unclosed}, 1)", verdict)
 
 
 def decode_entities(value: str) -> str:

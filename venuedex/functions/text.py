@@ -12,9 +12,13 @@ WHITE_SPACE = (
 PLACEHOLDERS = "'nan', 'None'"
 
 _TAG = literal(r"<[^>]+>")
-_UNTIDY_SPACE = literal(r"(?U)\s(?:\s+|(?<! ))")
+_SPACES = literal(r"(?U)\s+")
 _LETTERS_OR_OTHERS = literal(r"\p{L}+|\P{L}+")
 
+# Most texts are plain ASCII words, which one cheap match recognises and spares the costly path.
+_ALREADY_TIDY = literal(r"\A(?:[!-;=-~]++ ?+)*+\z")
+_PLAIN_WORDS = literal(r"\A[a-z ]*+\z")
+
 
 def trim(text: str) -> str:
     """Remove Unicode white space from both ends."""
@@ -23,8 +27,8 @@ def trim(text: str) -> str:
 
 def clean(text: str) -> str:
     """Remove HTML tags, turn each run of white space into one space, and trim. Entities stay."""
-    untagged = f"IF(contains({text}, '<'), regexp_replace({text}, {_TAG}, ''), {text})"
-    return f"trim(regexp_replace({untagged}, {_UNTIDY_SPACE}, ' '))"
+    tidied = f"regexp_replace(regexp_replace({text}, {_TAG}, ''), {_SPACES}, ' ')"
+    return f"trim(IF({text} RLIKE {_ALREADY_TIDY}, {text}, {tidied}))"
 
 
 def is_missing(text: str) -> str:
@@ -44,7 +48,8 @@ def placeholder_to_null(text: str) -> str:
 
 def title_case(text: str) -> str:
     """Capitalise each run of letters: "o'rell 2nd" gives "O'Rell 2Nd", unlike ``initcap``."""
-    return f"array_join(transform(regexp_extract_all({text}, {_LETTERS_OR_OTHERS}, 0), _run -> initcap(_run)), '')"
+    runs = f"transform(regexp_extract_all({text}, {_LETTERS_OR_OTHERS}, 0), _run -> initcap(_run))"
+    return f"IF({text} RLIKE {_PLAIN_WORDS}, initcap({text}), array_join({runs}, ''))"
 
 
 def singular_label(plural: str) -> str:

@@ -27,7 +27,8 @@ def with_group_values(
     extra. Rows with a null key match no group.
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = assign(rows, _salt=f"pmod(hash({spread_by}), {salts})")
+    # A salt that cannot be null adds no filter to one side only, so both sides can share a shuffle of the rows.
+    salted = assign(rows, _salt=f"coalesce(pmod(hash({spread_by}), {salts}), 0)")
     groups = extend(summarize(salted, keys, _salt="collect_set(_salt)", **aggregates))
     return salted.join(assign(groups, _salt="explode(_salt)"), [*keys, "_salt"], how).drop("_salt")
 

@@ -27,6 +27,7 @@ class PatternLists:
 
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT) -> None:
         self._entries = entries
+        # One task reads no further than the first entry past the limit.
         head = entries.coalesce(1).take(inline_limit + 1)
         self._is_inline = len(head) <= inline_limit
         self._lists: dict[str, list[str]] = defaultdict(list)

@@ -53,29 +53,32 @@ def with_predecessor(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     row's ``carry`` columns. Sorting by keys and order spreads a hot group over many ranges. Only a
     range's last group can run on into the next range, so one row per range stitches them together.
     """
-    group, values = f"struct({', '.join(keys)})", f"struct({', '.join(carry)})"
-    placed = assign(_sort_into_ranges(rows, [*keys, *order]), _group=group)
-    tails = summarize(
-        placed,
-        ["_range"],
-        _group="max(_group)",
-        length="max(_slot) - max_by(_slot, struct(_group, -_slot)) + 1",
-        _last=f"max_by({values}, _slot)",
-    )
-    handovers = tails.selectExpr(
-        "lead(_range) OVER (ORDER BY _range) AS _range",
-        "_group",
-        "sum(length) OVER (PARTITION BY _group ORDER BY _range) AS _earlier",
-        "_last",
-    )
+    values = f"struct({', '.join(carry)})"
+    placed = assign(_sort_into_ranges(rows, [*keys, *order]), _group=f"struct({', '.join(keys)})")
     window = f"OVER (PARTITION BY {', '.join(keys)}, _range ORDER BY _slot)"
-    return placed.join(F.broadcast(handovers), ["_range", "_group"], "left").selectExpr(
+    return placed.join(F.broadcast(_handovers(placed, values)), ["_range", "_group"], "left").selectExpr(
         *rows.columns,
         f"row_number() {window} + coalesce(_earlier, 0L) AS sequence_no",
         f"coalesce(lag({values}) {window}, _last) AS previous",
     )
 
 
+def _handovers(placed: DataFrame, values: str) -> DataFrame:
+    """One row per range: how many rows of its first group lie in earlier ranges, and the last of them."""
+    ranges = summarize(
+        placed,
+        ["_range"],
+        head="min(_group)",
+        tail="max(_group)",
+        tail_rows="max(_slot) - max_by(_slot, struct(_group, -_slot)) + 1",
+        last_row=f"max_by({values}, _slot)",
+    )
+    ends = ranges.selectExpr("_range", "stack(2, head, 0L, NULL, tail, tail_rows, last_row) AS (_group, size, last)")
+    so_far = "OVER (PARTITION BY _group ORDER BY _range, size)"
+    totals = ends.selectExpr("*", f"sum(size) {so_far} AS _earlier", f"lag(last) {so_far} AS _last")
+    return totals.where("size = 0").drop("size", "last")
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], order: str, limit: int, position: str) -> DataFrame:
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {position}"
     return rows.selectExpr("*", rank).where(f"{position} <= {limit}")
