@@ -49,9 +49,9 @@ def sample(data_root, tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("sample"), **tables)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def query_runs(request, spark, sample, tmp_path_factory):
-    """Runs each query that a selected test is marked with, once and several at a time."""
+    """Runs each query that a selected test is marked with, once, in the background while other tests run."""
     out_root = tmp_path_factory.mktemp("queries")
 
     def execute(name: str) -> QueryRun:

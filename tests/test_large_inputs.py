@@ -38,7 +38,7 @@ def test_aggregators_by_join(warehouse, joined_lists, sample):
 
 def test_social_links_by_join(warehouse, joined_lists, sample):
     pages = links.with_links(links.latest_pages(warehouse["site_pages"]))
-    listed = links.with_link_list(pages, "free_links", "free", joined_lists).select("url", "free_links")
+    listed = links.with_link_lists(pages, ["free"], joined_lists).select("url", "free_links")
     expected = f"SELECT url, free_links FROM ({links_sql.SITE_LINK_SELECTION})"
     assert bag(records(listed)) == bag(run_sql(sample, expected))
 

@@ -1,15 +1,13 @@
-"""Every query over the sample warehouse, against its SQL, a brute-force version or its error bounds."""
+"""Every query over the sample warehouse, against its SQL or a brute-force version."""
 
 import importlib
 import importlib.util
-from collections import Counter, defaultdict
 
 import pytest
 
 from tests import brute_force
-from tests.support import bag, parquet_records, run_sql
+from tests.support import bag, run_sql
 from venuedex.catalog import QUERIES
-from venuedex.plans.reach_sql import HITS_WITH_SITE
 
 
 def sql_of(name: str) -> str | None:
@@ -47,44 +45,3 @@ def test_plan_has_no_cross_join_and_no_python(name, run):
 def test_payloads_are_scanned_once(name, run):
     final_plan = run.plan.split("== Initial Plan ==")[0]
     assert sum("FileScan" in line and "payload#" in line for line in final_plan.splitlines()) == 1
-
-
-@pytest.mark.query("approx_distinct_urls")
-def test_distinct_url_estimates_are_close(run, sample):
-    groups = defaultdict(list)
-    for hit in run_sql(sample, f"SELECT *, make_timestamp(epoch_us(scraped_at)) AS utc FROM ({HITS_WITH_SITE})"):
-        for key in ((hit["source"], f"{hit['utc']:%Y-%m}"), (hit["source"], "ALL"), ("ALL", "ALL")):
-            groups[key].append(hit)
-    assert sorted((row["source"], row["period"]) for row in run.rows) == sorted(groups)
-    for row in run.rows:
-        hits = groups[row["source"], row["period"]]
-        assert row["hits"] == len(hits)
-        assert row["urls"] == pytest.approx(len({hit["url_key"] for hit in hits}), rel=0.05, abs=2)
-        assert row["sites"] == pytest.approx(len({hit["site"] for hit in hits} - {None}), rel=0.05, abs=2)
-
-
-@pytest.mark.query("approx_frequent_sites")
-def test_frequent_sites_are_within_bounds(run, sample):
-    hits = Counter(hit["site"] for hit in run_sql(sample, HITS_WITH_SITE) if hit["site"])
-    total = hits.total()
-    assert {site for site, count in hits.items() if count >= 0.005 * total} <= {row["site"] for row in run.rows}
-    for row in run.rows:
-        assert row["total_hits"] == total
-        assert hits[row["site"]] >= 0.004 * total
-        assert abs(row["estimated_hits"] - hits[row["site"]]) <= 0.001 * total
-
-
-@pytest.mark.query("approx_review_quantiles")
-def test_quantiles_are_within_one_percentage_point(run, sample):
-    values = defaultdict(list)
-    for row in parquet_records(f"{sample}/map_listings.parquet"):
-        if row["rating"] is not None and 1 <= row["rating"] <= 5:
-            values[row["dataset"], "rating"].append(row["rating"])
-        if row["review_count"] is not None and row["review_count"] >= 0:
-            values[row["dataset"], "review_count"].append(row["review_count"])
-    assert len(run.rows) == 6 * len(values)
-    for row in run.rows:
-        group = values[row["dataset"], row["measure"]]
-        assert row["n"] == len(group) and row["estimate"] in group
-        assert 100 * sum(value < row["estimate"] for value in group) <= (row["percent"] + 1) * len(group)
-        assert 100 * sum(value <= row["estimate"] for value in group) >= (row["percent"] - 1) * len(group)

@@ -46,17 +46,17 @@ def test_batches_count_once_across_compaction(spark, tmp_path, monkeypatch):
     assert len(table.superseded_folders()) == 2
 
 
-@pytest.mark.parametrize("byte_order_mark", [False, True])
-def test_csv_survives_any_text(spark, tmp_path, byte_order_mark):
+@pytest.mark.parametrize("with_bom", [False, True])
+def test_csv_survives_any_text(spark, tmp_path, with_bom):
     rows = [(number, PARTS[number % 3], text, 0.1, at(1e-6 / 60)) for number, text in enumerate(TEXTS)]
     written = frame(spark, EXPORTED, [*rows, (99, "plain", "", float("nan"), None)])
     for _ in range(2):
-        exports.write_csv(written, str(tmp_path), split_by="part", byte_order_mark=byte_order_mark)
+        exports.write_csv(written, str(tmp_path), split_by="part", with_bom=with_bom)
     assert tuples(exports.read_csv(spark, str(tmp_path), EXPORTED)) == [*rows, (99, "plain", None, None, None)]
     assert sorted(row["text"] for row in csv_records(tmp_path)) == sorted([*TEXTS, ""])
     assert {row["time"] for row in csv_records(tmp_path)} == {"2026-04-01T00:00:00.000001+00:00", ""}
-    assert len(list(tmp_path.glob("output=*"))) == len(PARTS)
-    assert next(tmp_path.rglob("*.csv")).read_bytes().startswith(b"\xef\xbb\xbf") == byte_order_mark
+    assert len(list(tmp_path.glob("csv/output=*"))) == len(PARTS)
+    assert next(tmp_path.rglob("*.csv")).read_bytes().startswith(b"\xef\xbb\xbf") == with_bom
 
 
 def test_json_keeps_nulls_and_plain_text(spark, tmp_path):

@@ -126,7 +126,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     writes_files = "out_dir" in inspect.signature(query).parameters
     rows = query(spark, args.data, out_dir=args.out) if writes_files else query(spark, args.data)
-    (save_table(rows, f"{args.out}/result") if args.out else rows).show(SHOWN_ROWS)
+    (save_table(rows, args.out, "result") if args.out else rows).show(SHOWN_ROWS)
 
 
 def _show_reports(spark: SparkSession, folder: str) -> None:

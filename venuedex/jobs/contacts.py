@@ -38,9 +38,12 @@ def prepare_outbox(contact_list: DataFrame, template: str, log_path: str, out_di
     numbers = checkpoint(contacts.screen_numbers(one_list, read_log(spark, log_path), City.from_session(spark)))
 
     due = numbers.where("status = 'due'").selectExpr("phone", "row_id", "business_name")
-    totals = exports.report_writes(out_dir, {"totals": contacts.count_outcomes(numbers).drop("dataset")})
-    write_outbox = partial(exports.save_table, contacts.with_message(due, template), f"{out_dir}/outbox")
-    outbox, _ = concurrently(spark, write_outbox, *totals)
+    totals = contacts.count_outcomes(numbers).drop("dataset")
+    outbox, _ = concurrently(
+        spark,
+        partial(exports.save_table, contacts.with_message(due, template), out_dir, "outbox"),
+        partial(exports.write_report, totals, out_dir, "totals"),
+    )
     return outbox
 
 

@@ -13,9 +13,9 @@ from venuedex.sources.exports import save_table
 
 def read_records(files: DataFrame, out_dir: str) -> DataFrame:
     """Parse CSV files once into the typed table ``records``, and set broken records aside in ``quarantine``."""
-    parsed = save_table(parse_records(files), f"{out_dir}/records")
+    parsed = save_table(parse_records(files), out_dir, "records")
     broken = parsed.where("fault IS NOT NULL").selectExpr("file_id", "record_no", "fault", "record")
-    save_table(broken, f"{out_dir}/quarantine")
+    save_table(broken, out_dir, "quarantine")
     return parsed.where("fault IS NULL").drop("fault", "record")
 
 
@@ -30,7 +30,7 @@ def import_datasets(files: DataFrame, out_dir: str) -> list[DataFrame]:
 
     def write(table: str, condition: str) -> DataFrame:
         rows = renamed.where(condition).selectExpr(*no_rows(spark, TABLES[table]).columns)
-        return save_table(rows, f"{out_dir}/imported/{table}.parquet")
+        return save_table(rows, out_dir, f"imported/{table}.parquet")
 
     return concurrently(
         spark, partial(write, "map_listings", "source = 'map'"), partial(write, "web_venues", "source != 'map'")

@@ -1,6 +1,6 @@
 """Expressions that turn text into arrays of tokens."""
 
-from venuedex.functions.sql import let, literal
+from venuedex.functions.sql import literal
 
 _WORD = literal(r"\p{L}+")
 
@@ -13,5 +13,4 @@ def words(value: str, prefix: str = "") -> str:
 
 def letter_groups(value: str, width: int) -> str:
     """All runs of ``width`` characters in a text, with its beginning and end marked by spaces."""
-    starts = f"sequence(1, greatest(length(_padded) - {width} + 1, 1))"
-    return let("_padded", f"concat(' ', {value}, ' ')", f"transform({starts}, _at -> substring(_padded, _at, {width}))")
+    return f"regexp_extract_all(concat(' ', {value}, ' '), '(?s)(?=(.{{{width}}}))', 1)"

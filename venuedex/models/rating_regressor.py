@@ -25,12 +25,12 @@ _TOKENS = f"""concat(
 def train(rows: DataFrame, model_dir: str) -> None:
     """Learn ``label`` from a map listing's type, tags, place, review count and website, and save the model."""
     regression = LinearRegression(solver="normal", regParam=PENALTY)
-    regression.fit(_hashed(rows.where(IS_TRAINING_ROW))).write().overwrite().save(model_dir)
+    regression.fit(_hashed(rows.where(IS_TRAINING_ROW))).write().overwrite().save(f"{model_dir}/regression")
 
 
 def score(rows: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's ``predicted`` rating, kept within 1 to 5."""
-    scored = LinearRegressionModel.load(model_dir).transform(_hashed(rows))
+    scored = LinearRegressionModel.load(f"{model_dir}/regression").transform(_hashed(rows))
     return scored.selectExpr(*rows.columns, "least(greatest(prediction, 1D), 5D) AS predicted")
 
 

@@ -28,12 +28,12 @@ def train(rows: DataFrame, model_dir: str) -> None:
     model = summarize(
         votes, ["street_key"], district="min_by(label, struct(-votes, label))", share="max(votes) / (sum(votes) + 1)"
     )
-    save_table(model, model_dir)
+    save_table(model, model_dir, "streets")
 
 
 def score(rows: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's ``predicted`` district and ``confidence``. Unknown streets get the overall favourite."""
-    model = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(model_dir)
+    model = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(f"{model_dir}/streets")
     overall = model.where("street_key IS NULL").first()
     if overall is None:
         raise ValueError("The street model was trained without labelled rows")

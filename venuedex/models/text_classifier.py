@@ -19,7 +19,7 @@ _CLASSES_SCHEMA = "class string, examples bigint"
 def train(rows: DataFrame, model_dir: str, *, balance_classes: bool = False) -> None:
     """Learn ``label`` from ``tokens`` and save the model. Balancing gives a rare class the weight of a common one."""
     examples = rows.where(IS_TRAINING_ROW).selectExpr("string(label) AS class", "tokens")
-    counts = _class_counts(save_table(summarize(examples, ["class"], examples="count(*)"), f"{model_dir}/classes"))
+    counts = _class_counts(save_table(summarize(examples, ["class"], examples="count(*)"), model_dir, "classes"))
     rarest = min(counts.values())
     weights = ", ".join(f"{rarest / count if balance_classes else 1}D" for count in counts.values())
     index = f"int(array_position(array({literals(counts)}), class)) - 1"

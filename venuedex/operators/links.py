@@ -1,6 +1,6 @@
 """The links on venues' home pages, and writing them into the venues' rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from venuedex.operators.columns import assign, assign_once
 from venuedex.operators.joins import with_group_values
 from venuedex.operators.patterns import PatternLists, flag_aggregators
 from venuedex.operators.ranking import first_per_group
+from venuedex.schemas import WEB_SOURCES
 
 GOOD_FETCH = "error IS NULL AND html IS NOT NULL"
 LATEST_FETCH_FIRST = "fetched_at DESC, fetch_id DESC"
@@ -35,51 +36,66 @@ def with_social_links(pages: DataFrame, source: str, domains: PatternLists) -> D
     return assign_once(listed, social_links=social).drop("_social")
 
 
-def with_link_list(pages: DataFrame, name: str, source: str, domains: PatternLists | None) -> DataFrame:
-    """Add the text that a source stores of a page's ``links``: all of them, or social links if it prefers those."""
-    if source not in FALLBACK_LINKS:
-        return pages.selectExpr("*", f"{urls.join_links('links')} AS {name}")
-    chosen = urls.join_links(f"IF(size(social_links) > 0, social_links, slice(links, 1, {FALLBACK_LINKS[source]}))")
-    return with_social_links(pages, source, domains).selectExpr("* EXCEPT (social_links)", f"{chosen} AS {name}")
+def with_link_lists(pages: DataFrame, sources: Sequence[str], domains: PatternLists) -> DataFrame:
+    """Add ``<source>_links`` for each source that prefers social links: those if there are any, else the first few."""
+    for source in sources:
+        chosen = f"IF(size(social_links) > 0, social_links, slice(links, 1, {FALLBACK_LINKS[source]}))"
+        listed = with_social_links(pages, source, domains)
+        pages = listed.selectExpr("* EXCEPT (social_links)", f"{urls.join_links(chosen)} AS {source}_links")
+    return pages
 
 
-def with_pending(venues: DataFrame, url: str, source: str, domains: PatternLists | None) -> DataFrame:
-    """Add whether a venue's links are ``pending``: it has none yet, and a site worth visiting.
+def with_pending_map(listings: DataFrame) -> DataFrame:
+    """Add ``pending_url``: the website of a map listing that has no links yet, else null."""
+    return assign(listings, pending_url=f"IF({_lacks_links('website')}, website, NULL)")
+
+
+def with_pending_web(venues: DataFrame, domains: PatternLists) -> DataFrame:
+    """Add ``pending_url``: the URL of a web venue that has no links yet and is no aggregator, else null."""
+    flagged = flag_aggregators(venues, domains, "_is_aggregator", "url", "source")
+    pending = assign_once(flagged, pending_url=f"IF({_lacks_links('url')} AND NOT _is_aggregator, url, NULL)")
+    return pending.drop("_is_aggregator")
 
-    Aggregators are not worth visiting, except for source 'map', which needs no ``domains``.
-    """
-    lacks_links = f"{urls.is_http(url)} AND {text.is_missing('links_on_site')}"
-    if domains is None:
-        return assign(venues, pending=lacks_links)
-    flagged = flag_aggregators(venues, domains, "_is_aggregator", url, source)
-    pending = f"{lacks_links} AND ({source} = 'map' OR NOT _is_aggregator)"
-    return flagged.selectExpr("* EXCEPT (_is_aggregator)", f"{pending} AS pending")
 
+def fill_map_links(listings: DataFrame, visits: DataFrame) -> DataFrame:
+    """Give the pending map listings all links of their home page. ``pending_url`` tells which they were."""
+    return _fill(with_pending_map(listings), visits, _with_all_links, "all_links")
 
-def fill_links(
-    venues: DataFrame, visits: DataFrame, url: str, source: str, sources: Sequence[str], domains: PatternLists | None
+
+def fill_web_links(
+    venues: DataFrame, visits: DataFrame, domains: PatternLists, sources: Sequence[str] = WEB_SOURCES
 ) -> DataFrame:
-    """Set ``links_on_site`` of the ``pending`` venues from the latest good page at their ``url``.
+    """Give the pending web venues links by the policy of their source, which must be one of ``sources``."""
+    selective = [source for source in sources if source in FALLBACK_LINKS]
+    choice = " ".join(f"WHEN '{source}' THEN {source}_links" for source in selective)
+    others = "all_links" if len(selective) < len(sources) else "NULL"
+    return _fill(
+        with_pending_web(venues, domains),
+        visits,
+        lambda pages: with_link_lists(_with_all_links(pages), selective, domains),
+        f"CASE source {choice} ELSE {others} END" if selective else others,
+    )
+
+
+def _lacks_links(url: str) -> str:
+    return f"{urls.is_http(url)} AND {text.is_missing('links_on_site')}"
 
-    ``source`` is an expression for each row's source, which is one of ``sources`` and decides the link
-    policy. A venue without a good page gets '' and so stays pending. Only wanted pages are parsed, each
-    once, and the salted join spreads a portal's URL over all tasks.
+
+def _with_all_links(pages: DataFrame) -> DataFrame:
+    return assign(pages, all_links=urls.join_links("links"))
+
+
+def _fill(rows: DataFrame, visits: DataFrame, render: Callable[[DataFrame], DataFrame], choice: str) -> DataFrame:
+    """Set ``links_on_site`` of the pending rows to their ``choice`` among the lists that ``render`` adds to pages.
+
+    A row without a good page gets '' and so stays pending. Only wanted pages are parsed, each once, and
+    the salted join spreads a portal's URL over all tasks.
     """
-    selective = [name for name in sources if name in FALLBACK_LINKS]
-    needs_all_links = len(selective) < len(sources)
-
-    def link_lists(wanted: DataFrame) -> DataFrame:
-        pages = with_links(wanted.withColumnRenamed("_wanted_url", "url").join(latest_pages(visits), "url"))
-        for name in selective:
-            pages = with_link_list(pages, f"_{name}_links", name, domains)
-        return pages.selectExpr(
-            "* EXCEPT (url, fetch_id, fetched_at, links)",
-            "url AS _wanted_url",
-            f"{urls.join_links('links') if needs_all_links else 'string(NULL)'} AS _all_links",
-        )
-
-    keyed = assign_once(venues, _wanted_url=f"IF(pending, {url}, NULL)")
-    joined = with_group_values(keyed, ["_wanted_url"], spread_by="row_id, dataset, name", extend=link_lists)
-    by_policy = "".join(f"WHEN {source} = '{name}' THEN coalesce(_{name}_links, '') " for name in selective)
-    links = f"CASE WHEN NOT pending THEN links_on_site {by_policy} ELSE coalesce(_all_links, '') END"
-    return assign(joined, links_on_site=links).selectExpr(*venues.columns)
+
+    def look_up(wanted: DataFrame) -> DataFrame:
+        pages = with_links(wanted.withColumnRenamed("pending_url", "url").join(latest_pages(visits), "url"))
+        return render(pages).withColumnRenamed("url", "pending_url")
+
+    joined = with_group_values(rows, ["pending_url"], spread_by="row_id, dataset, name, scraped_at", extend=look_up)
+    filled = assign(joined, links_on_site=f"IF(pending_url IS NULL, links_on_site, coalesce({choice}, ''))")
+    return filled.selectExpr(*rows.columns)

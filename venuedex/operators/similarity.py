@@ -15,7 +15,8 @@ from venuedex.operators.columns import summarize
 from venuedex.operators.joins import join_lookup
 from venuedex.sources.scratch import scratch_table
 
-BUCKET_LIMIT = 2000
+# A bucket with more targets than this is cut up again.
+BUCKET_LIMIT = 1000
 
 
 def near_pairs(

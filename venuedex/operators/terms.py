@@ -19,7 +19,8 @@ def normalize_terms(requests: DataFrame) -> DataFrame:
     """Give each typed trade a search ``label``, a dataset ``slug`` and a verdict.
 
     ``method`` tells where they come from: the language model's reply ('model'), the typed text if the
-    reply is missing or unusable ('local'), or nowhere for a 'blank' term.
+    reply is missing or unusable ('local'), or nowhere for a 'blank' term. ``typed`` is the term trimmed
+    and lower-cased.
     """
     reply = formats.json_object("reply", _REPLY_FIELDS)
     part = let("_part", f"get(get({reply}.candidates, 0).content.parts, 0).text", formats.json_string("_part"))
@@ -39,28 +40,26 @@ def normalize_terms(requests: DataFrame) -> DataFrame:
         END""",
     )
     return judged.selectExpr(
-        "run_id",
-        "method",
+        "* EXCEPT (raw_term, reply, answer)",
         "CASE method WHEN 'model' THEN string(answer.label) WHEN 'local' THEN typed END AS label",
         f"CASE method WHEN 'model' THEN string(answer.slug) WHEN 'local' THEN {text.slug('typed')} END AS slug",
         "CASE method WHEN 'model' THEN answer.corrected WHEN 'local' THEN raw_term END AS corrected",
         "method = 'local' OR (method = 'model' AND NOT to_json(answer.is_valid) <=> 'false') AS is_valid",
-        "typed",
-        "asked_at",
     )
 
 
-def validate_runs(runs: DataFrame, terms: DataFrame) -> DataFrame:
+def validate_runs(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Check requested runs against the known sources and types, and free-text runs against their term.
 
     Adds ``status`` and, where that is 'ok', the ``dataset`` to write and the ``term`` to search for.
+    Most term requests never led to a run, so replies are parsed only after the join.
     """
     fixed_sources = " ".join(
         f"WHEN source = {literal(source)} THEN IF(query_type IN ({literals(types)}), 'ok', 'unknown_type')"
         for source, types in DATASETS.items()
     )
     judged = assign(
-        runs.join(terms, "run_id", "left"),
+        normalize_terms(runs.join(requests, "run_id", "left")),
         status=f"""CASE
             {fixed_sources}
             WHEN source != 'free' THEN 'unknown_source'

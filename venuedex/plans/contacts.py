@@ -41,7 +41,7 @@ def contact_run_resume(spark: SparkSession, data_dir: str, out_dir: str | None =
     still_open = numbers.where("status = 'due' AND NOT coalesce(was_sent, false)").selectExpr(
         "phone", "row_id", "business_name", "coalesce(attempts, 0) AS attempts", "last_attempt_at"
     )
-    return save_table(number_rows(still_open, ["row_id"], "queue_no"), f"{folder}/remaining_outbox")
+    return save_table(number_rows(still_open, ["row_id"], "queue_no"), folder, "remaining_outbox")
 
 
 def contact_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def restaurants_without_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants with no menu among their site's links, and whether they may still be contacted."""
     warehouse = Warehouse(spark, data_dir)
     restaurants = _restaurants(warehouse)
-    pending = links.with_pending(restaurants, "website", "'map'", None)
-    filled = links.fill_links(pending, warehouse["site_pages"], "website", "'map'", ["map"], None)
+    filled = links.fill_map_links(restaurants, warehouse["site_pages"])
     listed = assign_once(filled, links=urls.split_links("links_on_site"))
     without_menu = listed.where(f"NOT exists(links, _link -> _link RLIKE {_MENU_IN_PATH})").selectExpr(
         "row_id",

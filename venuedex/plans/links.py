@@ -47,31 +47,26 @@ def broken_markup_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_link_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home page's links as the sources store them: all, or social links with a fallback of ten or eight."""
     warehouse = Warehouse(spark, data_dir)
-    pages = _home_pages(warehouse)
-    policies = {"all_links": "web", "market_links": "market", "free_links": "free"}
-    for column, source in policies.items():
-        pages = links.with_link_list(pages, column, source, warehouse.domains)
-    return pages.selectExpr("url", "size(links) AS link_count", *policies)
+    pages = links.with_link_lists(_home_pages(warehouse), ["market", "free"], warehouse.domains)
+    all_links = f"{urls.join_links('links')} AS all_links"
+    return pages.selectExpr("url", "size(links) AS link_count", all_links, "market_links", "free_links")
 
 
 def link_enrichment_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write copies of both stored tables with missing links filled in, and tell what happened to each row."""
     warehouse, folder = Warehouse(spark, data_dir), out_dir or scratch_folder(spark)
+    action = "CASE WHEN pending_url IS NULL THEN 'skipped' WHEN links_on_site = '' THEN 'retry' ELSE 'filled' END"
 
-    def enrich(table: str, url: str, source: str, sources: list[str]) -> DataFrame:
-        domains = None if sources == ["map"] else warehouse.domains
-        pending = links.with_pending(warehouse[table], url, source, domains)
-        filled = links.fill_links(pending, warehouse["site_pages"], url, source, sources, domains)
-        action = "CASE WHEN NOT pending THEN 'skipped' WHEN links_on_site = '' THEN 'retry' ELSE 'filled' END"
-        written = save_table(assign(filled, action=action).drop("pending"), f"{folder}/enriched/{table}.parquet")
-        return written.selectExpr(f"{source} AS source", "row_id", f"{url} AS url", "links_on_site", "action")
+    def write(table: str, filled: DataFrame) -> DataFrame:
+        return save_table(assign(filled, action=action).drop("pending_url"), folder, f"enriched/{table}.parquet")
 
-    from_map, from_web = concurrently(
+    visits = warehouse["site_pages"]
+    copies = concurrently(
         spark,
-        partial(enrich, "map_listings", "website", "'map'", ["map"]),
-        partial(enrich, "web_venues", "url", "source", ["web", "market", "free"]),
+        partial(write, "map_listings", links.fill_map_links(warehouse["map_listings"], visits)),
+        partial(write, "web_venues", links.fill_web_links(warehouse["web_venues"], visits, warehouse.domains)),
     )
-    return from_map.union(from_web)
+    return stack_listings(*copies).selectExpr("source", "row_id", "website_url AS url", "links_on_site", "action")
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +88,7 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for the crawler: each URL that pending rows wait for, once, with its failed visits so far."""
     warehouse = Warehouse(spark, data_dir)
-    wanted = summarize(_wanted_urls(warehouse).where("pending"), ["url"], waiting_rows="count(*)")
+    wanted = summarize(_wanted_urls(warehouse).where("url IS NOT NULL"), ["url"], waiting_rows="count(*)")
     visits = summarize(
         warehouse["site_pages"],
         ["url"],
@@ -175,7 +170,7 @@ def _home_pages(warehouse: Warehouse) -> DataFrame:
 
 
 def _wanted_urls(warehouse: Warehouse) -> DataFrame:
-    """All stored rows, with the ``url`` whose links they wait for if they are ``pending``."""
-    stored = stack_listings(warehouse["map_listings"], warehouse["web_venues"])
-    rows = links.with_pending(stored, "website_url", "source", warehouse.domains)
-    return assign(rows, url="IF(pending, website_url, NULL)")
+    """All stored rows with the ``url`` whose links they wait for, null if they are not pending."""
+    from_map = links.with_pending_map(warehouse["map_listings"])
+    from_web = links.with_pending_web(warehouse["web_venues"], warehouse.domains)
+    return stack_listings(from_map, from_web).withColumnRenamed("pending_url", "url")

@@ -3,8 +3,8 @@
 from venuedex.plans.common_sql import is_aggregator, missing, site, trim
 from venuedex.plans.listings_sql import STORED_ROWS
 
-_HIDDEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
-_TAG = r"""(?i)<[a-z](?:"[^"]*"|''[^'']*''|[^>"''])*>"""
+_HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+_TAG = r"""(?i)<[a-z](?:=\s*"[^"]*"|=\s*''[^'']*''|[^>])*>"""
 _ATTRIBUTE = r"""[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|''[^'']*''|[^\s>]*))?"""
 
 _GOOD_FETCHES = """

@@ -10,6 +10,7 @@ from venuedex.operators.columns import assign, assign_once, summarize
 from venuedex.operators.identity import identity_clusters
 from venuedex.operators.joins import with_group_values
 from venuedex.operators.listings import stack_listings
+from venuedex.schemas import WEB_SOURCES
 from venuedex.sources import exports
 from venuedex.sources.scratch import scratch_folder
 from venuedex.sources.warehouse import Warehouse
@@ -53,21 +54,21 @@ def listing_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in rules.items())
     offending = assign_once(rows, rules=f"array_compact(array({broken}))").where("size(rules) > 0")
-    quarantine = exports.save_table(offending, f"{out_dir or scratch_folder(spark)}/quarantine")
+    quarantine = exports.save_table(offending, out_dir or scratch_folder(spark), "quarantine")
     return quarantine.selectExpr("source", "row_id", "explode(rules) AS rule", "dataset")
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the map listings as one CSV output per entity type, and return what the files read back as."""
-    listings, path = Warehouse(spark, data_dir)["map_listings"], f"{out_dir or scratch_folder(spark)}/csv"
-    exports.write_csv(listings, path, split_by="dataset")
+    listings = Warehouse(spark, data_dir)["map_listings"]
+    path = exports.write_csv(listings, out_dir or scratch_folder(spark), split_by="dataset", with_bom=False)
     return exports.read_csv(spark, path, listings.schema)
 
 
 def json_export_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the web venues as one JSON output per source, and return what the files read back as."""
-    venues, path = Warehouse(spark, data_dir)["web_venues"], f"{out_dir or scratch_folder(spark)}/json"
-    exports.write_json(venues, path, split_by="source")
+    venues = Warehouse(spark, data_dir)["web_venues"]
+    path = exports.write_json(venues, out_dir or scratch_folder(spark), split_by="source")
     return exports.read_json(spark, path, venues.schema)
 
 
@@ -76,7 +77,7 @@ def aggregator_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse["web_venues"].select("url").union(warehouse["map_listings"].select("website"))
     flags = assign_once(stored.where("url IS NOT NULL").distinct(), host=urls.host("url"))
-    for source in ("web", "market", "free"):
+    for source in WEB_SOURCES:
         listed = warehouse.domains.with_candidates(flags, "patterns", literal(f"aggregator_{source}"), "host")
         flags = listed.selectExpr("* EXCEPT (patterns)", f"{text.contains_any('host', 'patterns')} AS for_{source}")
     return flags

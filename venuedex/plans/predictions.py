@@ -15,7 +15,8 @@ from venuedex.operators.joins import join_lookup
 from venuedex.operators.patterns import flag_aggregators
 from venuedex.operators.responses import WEB_API
 from venuedex.operators.terms import normalize_terms
-from venuedex.sources.exports import save_table, write_json
+from venuedex.schemas import WEB_SOURCES
+from venuedex.sources.exports import save_table, write_report
 from venuedex.sources.scratch import scratch_folder, scratch_table
 from venuedex.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def aggregator_hit_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """How much each hit reads like an aggregator's page, to catch directories that no list names."""
     warehouse = Warehouse(spark, data_dir)
     hits = results.with_hit_columns(responses.all_results(warehouse[WEB_API.table], WEB_API))
-    for source in ("web", "market", "free"):
+    for source in WEB_SOURCES:
         hits = flag_aggregators(hits, warehouse.domains, f"for_{source}", "url", literal(source))
     rows = hits.where(f"{text.trim('url')} != ''").selectExpr(
         "response_id",
@@ -104,6 +105,6 @@ def _rate_yes_or_no(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _evaluate(scored: DataFrame, folder: str, metrics: dict[str, str]) -> DataFrame:
-    predictions = save_table(scored, f"{folder}/predictions")
-    write_json(summarize(predictions, [], test_rows="count_if(is_test)", **metrics), f"{folder}/reports/evaluation")
+    predictions = save_table(scored, folder, "predictions")
+    write_report(summarize(predictions, [], test_rows="count_if(is_test)", **metrics), folder, "evaluation")
     return predictions

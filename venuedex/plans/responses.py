@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venuedex.operators import responses, results
 from venuedex.operators.responses import MAP_API, WEB_API
 from venuedex.session import concurrently
+from venuedex.sources.exports import save_table
 from venuedex.sources.scratch import scratch_folder
 from venuedex.sources.warehouse import Warehouse
 
@@ -20,11 +21,10 @@ def response_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     warehouse, folder = Warehouse(spark, data_dir), out_dir or scratch_folder(spark)
 
     def sort_out(api: responses.SearchApi) -> DataFrame:
-        path = f"{folder}/responses/{api.name}"
         checked = responses.with_defect(warehouse[api.table].dropDuplicates(["response_id"]), api)
         judged = checked.selectExpr("*", "IF(reason IS NULL, 'validated', 'quarantine') AS verdict")
-        judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
-        quarantine = spark.read.schema(judged.schema).parquet(path).where("verdict = 'quarantine'")
+        written = save_table(judged, folder, f"responses/{api.name}", partition_by="verdict")
+        quarantine = written.where("verdict = 'quarantine'")
         size = "bigint(octet_length(payload)) AS payload_bytes"
         return quarantine.selectExpr(f"'{api.name}' AS api", "response_id", "run_id", "reason", "error", size)
 

@@ -10,7 +10,7 @@ from venuedex.functions.sql import literal, literals
 from venuedex.operators import responses
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.ranking import top_per_group
-from venuedex.operators.terms import normalize_terms, validate_runs
+from venuedex.operators.terms import validate_runs
 from venuedex.sources.exports import save_table
 from venuedex.sources.scratch import checkpoint, scratch_folder
 from venuedex.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ MAX_DISTRICTS = 10_000
 def run_request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every requested run with its verdict and the dataset it would write. Writes the ``refused`` ones."""
     runs = checkpoint(_validated_runs(Warehouse(spark, data_dir)).drop("term"))
-    save_table(runs.where("status != 'ok'").drop("dataset"), f"{out_dir or scratch_folder(spark)}/refused")
+    save_table(runs.where("status != 'ok'").drop("dataset"), out_dir or scratch_folder(spark), "refused")
     return runs
 
 
@@ -74,7 +74,7 @@ def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated_runs(warehouse: Warehouse) -> DataFrame:
-    return validate_runs(warehouse["search_runs"], normalize_terms(warehouse["term_requests"]))
+    return validate_runs(warehouse["search_runs"], warehouse["term_requests"])
 
 
 def _searches(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Output files for people and programs downstream."""
+"""Output files for people and programs downstream.
+
+Every writer replaces only its own subfolder of ``out_dir``, never the folder that the caller names.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -13,34 +16,31 @@ _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", **_TIMES}
 _CSV_WRITE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": "", **_CSV}
 _CSV_READ = {"multiLine": True, "enforceSchema": False, **_CSV}
+_JSON_WRITE = {"ignoreNullFields": False, **_TIMES}
 _READ_BACK = {"recursiveFileLookup": True, "mode": "FAILFAST"}
 
-PART_COLUMN = "output"
-
-
-def part_name(value: str) -> str:
-    """A folder name for any text. Typed trades give slugs that are empty or too long for a file system."""
-    shortened = f"concat(left(regexp_replace({value}, '[^a-z0-9_]', '_'), 60), '-', left(sha2({value}, 256), 16))"
-    return rf"IF({value} RLIKE '\\A[a-z0-9_]{{1,80}}\\z', {value}, {shortened})"
+_PART_COLUMN = "output"
 
 
 def write_csv(
-    rows: DataFrame, path: str, *, split_by: str | None = None, keep_others: bool = False, byte_order_mark: bool = False
-) -> None:
-    """Overwrite a UTF-8 CSV output with a header, doubled quotes and ISO-8601 times in UTC.
+    rows: DataFrame, out_dir: str, *, split_by: str | None = None, keep_others: bool = False, with_bom: bool = True
+) -> str:
+    """Overwrite ``csv`` with UTF-8 files that have a header, doubled quotes and ISO-8601 times, and return its path.
 
     ``split_by`` gives each value of a column its own subfolder, and ``keep_others`` leaves the subfolders
-    of values that don't occur. A byte order mark makes spreadsheets recognise the encoding.
+    of values that don't occur. The byte order mark makes spreadsheets recognise the encoding.
     """
     rows = _prepare(rows, split_by)
-    if byte_order_mark:
+    if with_bom:
         rows = rows.withColumnRenamed(rows.columns[0], f"\ufeff{rows.columns[0]}")
-    _writer(rows, split_by, keep_others).options(**_CSV_WRITE).csv(path)
+    _writer(rows, split_by, keep_others).options(**_CSV_WRITE).csv(f"{out_dir}/csv")
+    return f"{out_dir}/csv"
 
 
-def write_json(rows: DataFrame, path: str, *, split_by: str | None = None, keep_others: bool = False) -> None:
-    """Overwrite an output of JSON records, one per line, with explicit nulls. Options are as in ``write_csv``."""
-    _writer(_prepare(rows, split_by), split_by, keep_others).options(ignoreNullFields=False, **_TIMES).json(path)
+def write_json(rows: DataFrame, out_dir: str, *, split_by: str | None = None, keep_others: bool = False) -> str:
+    """Overwrite ``json`` with one record per line, nulls included, and return its path. See ``write_csv``."""
+    _writer(_prepare(rows, split_by), split_by, keep_others).options(**_JSON_WRITE).json(f"{out_dir}/json")
+    return f"{out_dir}/json"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -53,15 +53,21 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str, *, as_ar
     return spark.read.schema(schema).options(multiLine=as_array, timeZone="UTC", **_READ_BACK).json(path)
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet output and return its rows as written."""
-    rows.write.mode("overwrite").parquet(path)
+def save_table(rows: DataFrame, out_dir: str, name: str, *, partition_by: str | None = None) -> DataFrame:
+    """Overwrite the Parquet output ``name`` and return its rows as written."""
+    path = f"{out_dir}/{name}"
+    _writer(rows).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def report_writes(out_dir: str, reports: Mapping[str, DataFrame]) -> list[Callable[[], None]]:
-    """The actions that write a job's reports to ``reports/<name>``."""
-    return [partial(write_json, report, f"{out_dir}/reports/{name}") for name, report in reports.items()]
+def write_report(report: DataFrame, out_dir: str, name: str) -> None:
+    """Overwrite ``reports/<name>`` with JSON records."""
+    _writer(report).options(**_JSON_WRITE).json(f"{out_dir}/reports/{name}")
+
+
+def report_writes(reports: Mapping[str, DataFrame], out_dir: str) -> list[Callable[[], None]]:
+    """The actions that write these reports, to run beside a job's other writes."""
+    return [partial(write_report, report, out_dir, name) for name, report in reports.items()]
 
 
 def publish(
@@ -72,33 +78,39 @@ def publish(
     split_by: str | None = None,
     keep_others: bool = False,
 ) -> None:
-    """Write rows to ``csv`` and ``json`` under a job's folder, along with its reports."""
+    """Write rows as CSV and as JSON, along with the job's reports."""
     concurrently(
         rows.sparkSession,
-        partial(write_csv, rows, f"{out_dir}/csv", split_by=split_by, keep_others=keep_others),
-        partial(write_json, rows, f"{out_dir}/json", split_by=split_by, keep_others=keep_others),
-        *report_writes(out_dir, reports or {}),
+        partial(write_csv, rows, out_dir, split_by=split_by, keep_others=keep_others),
+        partial(write_json, rows, out_dir, split_by=split_by, keep_others=keep_others),
+        *report_writes(reports or {}, out_dir),
     )
 
 
 def publish_empty(values: DataFrame, out_dir: str, *, split_by: str) -> None:
-    """Empty the published outputs of these values, which a write without rows for them would leave stale."""
-    spark = values.sparkSession
-    for (name,) in values.selectExpr(part_name(split_by)).toLocalIterator():
-        for kind, write in (("csv", write_csv), ("json", write_json)):
-            path = f"{out_dir}/{kind}/{PART_COLUMN}={name}"
-            if Location(spark, path).exists():
-                write(values.limit(0), path, split_by=split_by)
+    """Overwrite the published outputs of these values with no rows. A write without them would leave them stale."""
+    no_rows = _prepare(values.limit(0), split_by)
+    for (name,) in values.selectExpr(_part_name(split_by)).toLocalIterator():
+        for kind in ("csv", "json"):
+            path = f"{out_dir}/{kind}/{_PART_COLUMN}={name}"
+            if Location(values.sparkSession, path).exists():
+                _writer(no_rows, split_by).format(kind).save(path)
+
+
+def _part_name(value: str) -> str:
+    """A folder name for any text. Typed trades give slugs that are empty or too long for a file system."""
+    shortened = f"concat(left(regexp_replace({value}, '[^a-z0-9_]', '_'), 60), '-', left(sha2({value}, 256), 16))"
+    return rf"IF({value} RLIKE '\\A[a-z0-9_]{{1,80}}\\z', {value}, {shortened})"
 
 
 def _prepare(rows: DataFrame, split_by: str | None) -> DataFrame:
     """Turn NaN, which neither format can hold, into null, and name each row's subfolder."""
     columns = [f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in rows.dtypes]
     if split_by:
-        columns.append(f"{part_name(split_by)} AS {PART_COLUMN}")
+        columns.append(f"{_part_name(split_by)} AS {_PART_COLUMN}")
     return rows.selectExpr(*columns)
 
 
-def _writer(rows: DataFrame, split_by: str | None, keep_others: bool) -> DataFrameWriter:
+def _writer(rows: DataFrame, split_by: str | None = None, keep_others: bool = False) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    return writer.partitionBy(PART_COLUMN) if split_by else writer
+    return writer.partitionBy(_PART_COLUMN) if split_by else writer
