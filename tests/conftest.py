@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.odd_rows import ODD_ROWS
+from tests.random_rows import RandomRows
 from tests.support import parquet_records, records, write_warehouse
 from venuedex import build_session
 from venuedex.catalog import QUERIES
@@ -44,8 +45,11 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample(data_root, tmp_path_factory) -> str:
-    """The sample warehouse: the middle-sized sample tables plus the odd rows."""
-    tables = {name: parquet_records(data_root / f"sf0.01/{name}.parquet") + ODD_ROWS.get(name, []) for name in TABLES}
+    """The sample warehouse: the middle-sized sample tables, plus hand-made and random odd rows."""
+    tables = {name: parquet_records(data_root / f"sf0.01/{name}.parquet") for name in TABLES}
+    for extra in (ODD_ROWS, RandomRows(seed=1).tables()):
+        for name, rows in extra.items():
+            tables[name] += rows
     return write_warehouse(tmp_path_factory.mktemp("sample"), **tables)
 
 

@@ -1,4 +1,4 @@
-"""Held-out quality of the models on the largest sample tables, and their independence of test labels."""
+"""Held-out quality of the models at each scale that has enough test rows, and their independence of test labels."""
 
 from math import sqrt
 from statistics import mean
@@ -14,8 +14,8 @@ from venuedex.plans import predictions
 def held_out(spark, data_root, tmp_path):
     """Runs a model query and returns its test rows, its training rows and its report."""
 
-    def run_model(query):
-        rows = records(query(spark, str(data_root / "sf0.1"), str(tmp_path)))
+    def run_model(query, scale):
+        rows = records(query(spark, str(data_root / scale), str(tmp_path)))
         assert all(row["predicted"] is not None for row in rows)
         tests = [row for row in rows if row["is_test"]]
         (report,) = json_lines(tmp_path / "reports/evaluation")
@@ -26,20 +26,30 @@ def held_out(spark, data_root, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "target"), [(predictions.venue_type_model, 0.7), (predictions.district_from_street_model, 0.8)]
+    ("query", "scale", "target"),
+    [
+        (predictions.venue_type_model, "sf0.01", 0.7),
+        (predictions.venue_type_model, "sf0.1", 0.7),
+        (predictions.district_from_street_model, "sf0.1", 0.8),
+    ],
 )
-def test_accuracy(held_out, query, target):
-    tests, _, report = held_out(query)
+def test_accuracy(held_out, query, scale, target):
+    tests, _, report = held_out(query, scale)
     assert report["accuracy"] == pytest.approx(mean(row["predicted"] == row["label"] for row in tests))
     assert report["accuracy"] >= target
     assert all(0 <= row["confidence"] <= 1 for row in tests)
 
 
 @pytest.mark.parametrize(
-    ("query", "target"), [(predictions.aggregator_hit_model, 0.75), (predictions.term_validity_model, 0.8)]
+    ("query", "scale", "target"),
+    [
+        (predictions.aggregator_hit_model, "sf0.01", 0.75),
+        (predictions.aggregator_hit_model, "sf0.1", 0.75),
+        (predictions.term_validity_model, "sf0.1", 0.8),
+    ],
 )
-def test_recall_of_both_classes(held_out, query, target):
-    tests, _, report = held_out(query)
+def test_recall_of_both_classes(held_out, query, scale, target):
+    tests, _, report = held_out(query, scale)
     recalls = [mean(row["predicted"] == label for row in tests if row["label"] == label) for label in (True, False)]
     assert [report["recall_true"], report["recall_false"]] == pytest.approx(recalls)
     assert mean(recalls) >= target
@@ -47,7 +57,7 @@ def test_recall_of_both_classes(held_out, query, target):
 
 
 def test_rating_error(held_out):
-    tests, training, report = held_out(predictions.missing_rating_model)
+    tests, training, report = held_out(predictions.missing_rating_model, "sf0.1")
     average = mean(row["label"] for row in training)
     assert report["rmse"] == pytest.approx(sqrt(mean((row["predicted"] - row["label"]) ** 2 for row in tests)))
     assert report["training_mean_rmse"] == pytest.approx(sqrt(mean((average - row["label"]) ** 2 for row in tests)))

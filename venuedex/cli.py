@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,8 @@ SHOWN_ROWS = 40
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("venuedex").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")

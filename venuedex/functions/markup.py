@@ -20,11 +20,11 @@ _UP_TO_HREF = rf"a(?> href=|{_NAME_END}(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=
 _HIDDEN = rf"!--(?:-?>|.*?--!?>)|script{_NAME_END}.*?</script{_NAME_END}|style{_NAME_END}.*?</style{_NAME_END}"
 _OPENS_HIDDEN = rf"!--|s(?:cript|tyle){_NAME_END}"
 
-# Reads like a browser: a comment, script or style that is never closed hides the rest of the page.
-_HREF = literal(
-    rf"(?is)\G[^<]*+(?:<(?>/|(?!{_UP_TO_HREF})(?:(?={_OPENS_HIDDEN})(?:{_HIDDEN}|.*+)|[a-z]++{_TAG_BODY}|))[^<]*+)*+"
-    rf"""<{_UP_TO_HREF}["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)["']?+{_TAG_BODY}>|\G.++"""
-)
+# Reads like a browser: a comment, script or style that is never closed hides the rest of the page. Each match
+# starts where the last one ended, skips to the next anchor with an href, and captures that value.
+_NOT_AN_ANCHOR = rf"(?>/|(?!{_UP_TO_HREF})(?:(?={_OPENS_HIDDEN})(?:{_HIDDEN}|.*+)|[a-z]++{_TAG_BODY}|))"
+_CAPTURED_VALUE = r"""["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)["']?+"""
+_HREF = literal(rf"(?is)\G(?:[^<]*+(?:<{_NOT_AN_ANCHOR}[^<]*+)*+<{_UP_TO_HREF}{_CAPTURED_VALUE}{_TAG_BODY}>|.++)")
 
 # Hides only what is properly closed, ends a value whose quote is missing at '>', and needs no end of tag.
 # A value that runs into the end of the page may be cut short, so it is not taken.

@@ -1,5 +1,6 @@
 """The master job: combine the stored datasets into one directory, in full or by increments."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +19,8 @@ from venuedex.sources.warehouse import Warehouse
 
 _SEARCHES = ("map", "web", "market")
 
+_log = logging.getLogger(__name__)
+
 
 def combined_listings(warehouse: Warehouse) -> DataFrame:
     """The stored rows of the six datasets that feed the master. A missing table counts as empty."""
@@ -94,9 +97,11 @@ def upsert_master(table: StoredTable, increment: DataFrame) -> DataFrame:
 
 def _run_once(warehouse: Warehouse, source: str, out_dir: str, run_name: str) -> None:
     finished = Location(warehouse.spark, f"{out_dir}/finished/{run_name}/{source}")
-    if not finished.exists():
-        DirectoryJob(warehouse, source, out_dir).run()
-        finished.touch()
+    if finished.exists():
+        _log.info("Skipping the %s job, which run %s has finished already", source, run_name)
+        return
+    DirectoryJob(warehouse, source, out_dir).run()
+    finished.touch()
 
 
 def _without_empty_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,6 +113,7 @@ def _publish(warehouse: Warehouse, combined: DataFrame, venues: DataFrame, out_d
     """Export the venues in directory order with the job's reports, unless there was no input at all."""
     ordered = master.in_directory_order(venues)
     if ordered.isEmpty() and combined.isEmpty():
+        _log.warning("No dataset has rows, so the master is not written")
         return ordered
     checked = master.with_faults(combined, warehouse.domains_and_areas)
     inputs = checked.selectExpr("1 AS read", "int(fault IS NULL) AS sound", "0 AS kept")

@@ -10,9 +10,12 @@ from venuedex.models import IS_TRAINING_ROW
 from venuedex.operators.columns import summarize
 from venuedex.sources.exports import save_table
 
-FEATURES = 1 << 15
+FEATURES = 1 << 14
 MAX_CLASSES = 200
 
+# On a small table most hash buckets are empty. Adding a whole count to each would drown the smaller classes.
+SMOOTHING = 0.1
+
 _CLASSES_SCHEMA = "class string, examples bigint"
 
 
@@ -24,7 +27,8 @@ def train(rows: DataFrame, model_dir: str, *, balance_classes: bool = False) ->
     weights = ", ".join(f"{rarest / count if balance_classes else 1}D" for count in counts.values())
     index = f"int(array_position(array({literals(counts)}), class)) - 1"
     indexed = examples.selectExpr(f"double({index}) AS label", f"array({weights})[{index}] AS weight", "tokens")
-    NaiveBayes(weightCol="weight").fit(_hashed(indexed)).write().overwrite().save(f"{model_dir}/naive_bayes")
+    model = NaiveBayes(weightCol="weight", smoothing=SMOOTHING).fit(_hashed(indexed))
+    model.write().overwrite().save(f"{model_dir}/naive_bayes")
 
 
 def score(rows: DataFrame, model_dir: str) -> DataFrame:

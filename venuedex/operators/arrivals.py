@@ -4,8 +4,6 @@ A dataset identifies a map place by its trimmed name and a web hit by its trimme
 sighting of a key stands for the venue, and a key that is stored already is never added again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from venuedex.functions import text

@@ -34,29 +34,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score``, ``in_degree`` and ``out_degree`` of each ``node`` of distinct edges from ``a`` to ``b``.
 
-    Nodes without targets share their score among all nodes. An iteration passes scores along the edges
-    and then adds the same amount to every node. The final score is therefore a weighted sum of what walks
-    of length 0, 1, 2, ... deliver when every node starts with 1. The walks need no global total in
-    between, so Spark can plan several at once, and the weights follow from scores adding up to 1.
+    An iteration passes the senders' scores along their edges and shares what is left of the total among all
+    nodes. Nodes without targets pass nothing on, so edges into them matter only in the last iteration. That
+    leaves the big platforms, which every page links to, out of all the others.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     edges = scratch_table(edges)
     ends = edges.selectExpr("stack(2, a, 0, 1, b, 1, 0) AS (node, incoming, outgoing)")
     nodes = scratch_table(summarize(ends, ["node"], in_degree="sum(incoming)", out_degree="sum(outgoing)"))
-    senders = nodes.where("out_degree > 0").selectExpr("node AS a", f"{damping!r}D / out_degree AS share")
-    walks = _walks(scratch_table(join_lookup(edges, senders, ["a"])), iterations)
-
-    delivered = nodes.selectExpr("*", "0 AS length", "1D AS weight").unionByName(walks, allowMissingColumns=True)
-    totals = dict(summarize(delivered, ["length"], weight="sum(weight)").collect())
-    top_ups: list[float] = []
-    for _ in range(iterations + 1):
-        passed_on = sum(top_up * totals.get(length, 0.0) for length, top_up in enumerate(top_ups, start=1))
-        top_ups.insert(0, (1 - passed_on) / totals.get(0, 1.0))
-    return summarize(
-        delivered,
-        ["node"],
-        score=f"sum(weight * array({', '.join(f'{top_up!r}D' for top_up in top_ups)})[length])",
-        in_degree="max(in_degree)",
-        out_degree="max(out_degree)",
+    senders = nodes.where("out_degree > 0")
+    shares = join_lookup(edges, senders.selectExpr("node AS a", f"{damping!r}D / out_degree AS share"), ["a"])
+    among_senders = scratch_table(join_lookup(shares, senders.selectExpr("node AS b"), ["b"], "left_semi"))
+
+    # A sender's score is a weighted sum of what walks of length 0, 1, 2, ... deliver to it: each iteration's
+    # equal share starts new walks. Walks need no global total, so Spark can plan several steps at once.
+    walks = _walks(senders, among_senders, iterations - 1)
+    delivered = dict(summarize(walks, ["length"], weight="sum(weight)").collect())
+    last_share, *earlier_shares = _equal_shares(delivered, max(nodes.count(), 1), iterations, damping)
+    by_length = ", ".join(f"{share!r}D" for share in earlier_shares)
+    scores = summarize(walks, ["node"], score=f"sum(weight * array({by_length})[length])").toDF("a", "score")
+
+    received = summarize(join_lookup(shares, scores, ["a"]), ["b"], received="sum(share * score)")
+    return nodes.join(received.toDF("node", "received"), "node", "left").selectExpr(
+        "node", f"{last_share!r}D + coalesce(received, 0D) AS score", "in_degree", "out_degree"
     )
 
 
@@ -98,18 +99,29 @@ def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "coalesce(next_leader, leader) AS leader")
 
 
-def _walks(shares: DataFrame, longest: int) -> DataFrame:
-    """What reaches each ``node`` over walks of each ``length`` from 1, when edges pass on their ``share``."""
-    written, planned = [], []
-    loaded = shares.selectExpr("*", "1D AS weight")
+def _walks(starts: DataFrame, shares: DataFrame, longest: int) -> DataFrame:
+    """The ``weight`` that reaches each ``node`` over walks of each ``length``, when every start sends 1."""
+    # With the filters that joins infer already in place, a step's shuffle serves its output and the next step.
+    shares = shares.where("a IS NOT NULL AND b IS NOT NULL")
+    reached = starts.selectExpr("node", "1D AS weight")
+    finished, planned = [reached.selectExpr("*", "0 AS length")], []
     for length in range(1, longest + 1):
-        reached = summarize(loaded, ["b"], weight="sum(share * weight)").toDF("node", "weight")
-        planned.append(reached.selectExpr("*", f"{length} AS length"))
-        if len(planned) == STEPS_PER_WRITE or length == longest:
-            written.append(scratch_table(reduce(DataFrame.union, planned)))
-            reached, planned = written[-1].where(f"length = {length}").drop("length"), []
         loaded = join_lookup(shares, reached.toDF("a", "weight"), ["a"])
-    return reduce(DataFrame.union, written)
+        reached = summarize(loaded, ["b"], weight="sum(share * weight)")
+        planned.append(reached.selectExpr("b AS node", "weight", f"{length} AS length"))
+        if len(planned) == STEPS_PER_WRITE or length == longest:
+            finished.append(scratch_table(reduce(DataFrame.union, planned)))
+            reached, planned = finished[-1].where(f"length = {length}").drop("length"), []
+    return reduce(DataFrame.union, finished)
+
+
+def _equal_shares(delivered: dict[int, float], node_count: int, iterations: int, damping: float) -> list[float]:
+    """What every node gets alike in each iteration, latest first and ending with the starting score."""
+    shares = [1 / node_count]
+    for _ in range(iterations):
+        held_by_senders = sum(share * delivered.get(length, 0.0) for length, share in enumerate(shares))
+        shares.insert(0, (1 - damping * held_by_senders) / node_count)
+    return shares
 
 
 def _pass_labels_on(state: DataFrame, step: int) -> DataFrame:

@@ -14,7 +14,7 @@ from venuedex.operators.listings import stack_listings
 from venuedex.operators.ranking import top_per_group
 from venuedex.session import concurrently
 from venuedex.sources.exports import save_table
-from venuedex.sources.scratch import scratch_folder
+from venuedex.sources.scratch import checkpoint, scratch_folder
 from venuedex.sources.warehouse import Warehouse
 
 RANK_ITERATIONS = 20
@@ -122,7 +122,7 @@ def crawl_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     visit = "struct(fetched_at, fetch_id, failure)"
     failing = with_group_values(
-        visits.distinct(),
+        checkpoint(visits.distinct()),
         ["url"],
         spread_by="fetch_id",
         extend=lambda sites: sites.where("latest.failure IS NOT NULL"),

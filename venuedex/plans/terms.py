@@ -9,7 +9,7 @@ from venuedex.operators.joins import join_lookup, with_group_values
 from venuedex.operators.ranking import first_per_group
 from venuedex.operators.similarity import near_pairs
 from venuedex.operators.terms import normalize_terms
-from venuedex.sources.scratch import scratch_table
+from venuedex.sources.scratch import checkpoint, scratch_table
 from venuedex.sources.warehouse import Warehouse
 
 MAX_TYPOS = 2
@@ -24,7 +24,7 @@ def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different valid labels that share a slug, and so would write into one dataset."""
     valid = _terms(spark, data_dir).where("is_valid")
     colliding = with_group_values(
-        summarize(valid, ["slug", "label"], requests="count(*)", first_asked_at="min(asked_at)"),
+        checkpoint(summarize(valid, ["slug", "label"], requests="count(*)", first_asked_at="min(asked_at)")),
         ["slug"],
         spread_by="label",
         extend=lambda slugs: slugs.where("labels > 1"),

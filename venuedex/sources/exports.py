@@ -3,6 +3,7 @@
 Every writer replaces only its own subfolder of ``out_dir``, never the folder that the caller names.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -21,6 +22,8 @@ _READ_BACK = {"recursiveFileLookup": True, "mode": "FAILFAST"}
 
 _PART_COLUMN = "output"
 
+_log = logging.getLogger(__name__)
+
 
 def write_csv(
     rows: DataFrame, out_dir: str, *, split_by: str | None = None, keep_others: bool = False, with_bom: bool = True
@@ -85,6 +88,7 @@ def publish(
         partial(write_json, rows, out_dir, split_by=split_by, keep_others=keep_others),
         *report_writes(reports or {}, out_dir),
     )
+    _log.info("Published %s", out_dir)
 
 
 def publish_empty(values: DataFrame, out_dir: str, *, split_by: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -16,6 +17,8 @@ COMPACT_AFTER = 30
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 class _Write(NamedTuple):
     number: int
@@ -95,6 +98,7 @@ class StoredTable:
         folder = f"{number:08d}-{'snapshot' if is_snapshot else 'added'}-{uuid.uuid4().hex[:8]}"
         writer = rows.selectExpr(*self._initial.columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
+        _log.info("Stored %s/%s", self.path, folder)
         return _Write(number, is_snapshot, folder)
 
     def _load(self, writes: list[_Write]) -> DataFrame:

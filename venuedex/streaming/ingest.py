@@ -14,7 +14,6 @@ from venuedex.operators.terms import normalize_terms
 from venuedex.schemas import TABLES, no_rows
 from venuedex.session import concurrently
 from venuedex.sources.scratch import scratch_table
-from venuedex.sources.stored_table import StoredTable
 from venuedex.sources.warehouse import Warehouse
 from venuedex.streaming.job import LANDING_ORDER, StreamJob, keys_in
 

@@ -7,7 +7,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from venuedex.operators.joins import join_lookup
 from venuedex.schemas import TABLES
@@ -49,39 +49,43 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Read ``<landing_dir>/<table>`` at an interval such as '1 minute', or else catch up once and stop."""
-        options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-        streams = {}
-        for table in self.inputs:
-            folder = f"{landing_dir}/{table}"
-            Location(self.spark, folder).make_folder()
-            streams[table] = self.spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
-        writer = self.combine(streams).writeStream.foreachBatch(self.merge)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.out_dir}/checkpoint").start()
+        writer = self._writer(landing_dir, files_per_batch)
+        return (writer.trigger(processingTime=every) if every else writer).start()
 
     def backfill(self, batches: int = 3) -> DataFrame:
         """Feed the warehouse's own tables through a new stream in order of arrival, and return the result.
 
-        The stream reads ``<out_dir>/landing``, where ``start`` can take it up later.
+        Each batch lands in ``<out_dir>/landing`` and is read by a restart from the checkpoint. ``start`` can
+        take the stream up there later.
         """
         if Location(self.spark, f"{self.out_dir}/checkpoint").exists():
             raise FileExistsError(f"A stream has already run in {self.out_dir}; continue it with start()")
         staging, landing = f"{self.out_dir}/staging", f"{self.out_dir}/landing"
         borders = self._batch_borders(batches)
         concurrently(self.spark, *(partial(self._stage, table, borders, staging) for table in self.inputs))
+        writer = self._writer(landing)
         for number in range(len(borders) + 1):
             for table in self.inputs:
                 delivery = Location(self.spark, f"{staging}/{table}/delivery={number}")
                 if delivery.exists():
-                    Location(self.spark, f"{landing}/{table}").make_folder()
                     delivery.move_to(f"{landing}/{table}/backfill-{number}")
-            self.start(landing).awaitTermination()
+            writer.start().awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> StoredTable:
         """One of the job's stored tables."""
         return StoredTable.empty(self.spark, f"{self.out_dir}/{name}", schema, merge)
 
+    def _writer(self, landing_dir: str, files_per_batch: int | None = None) -> DataStreamWriter:
+        options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+        streams = {}
+        for table in self.inputs:
+            folder = f"{landing_dir}/{table}"
+            Location(self.spark, folder).make_folder()
+            streams[table] = self.spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
+        writer = self.combine(streams).writeStream.foreachBatch(self.merge).trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
+
     def _batch_borders(self, batches: int) -> list[int]:
         if batches < 2:
             return []
