@@ -13,7 +13,9 @@ from venuedex.operators.similarity import near_pairs
 EDGE = "a int, b int"
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("session", ["spark", "many_tasks"])
+def test_components_of_a_long_chain_a_star_and_a_cycle(request, session):
+    spark = request.getfixturevalue(session)
     edges = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(200)]
     edges += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (2000, 2000)]
     found = defaultdict(set)

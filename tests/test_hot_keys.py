@@ -14,19 +14,6 @@ from venuedex.operators.ranking import first_per_group, number_rows, top_per_gro
 ROWS = 6000
 
 
-@pytest.fixture(scope="module")
-def session(spark):
-    """A session that treats small data as it would large data: no broadcasts and no merging of partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    return session
-
-
 @pytest.fixture(scope="module")
 def data():
     """Half of the rows share one key, and many share a time."""
@@ -35,8 +22,8 @@ def data():
 
 
 @pytest.fixture(scope="module")
-def rows(session, data):
-    return frame(session, "key string, time int, row int", data)
+def rows(many_tasks, data):
+    return frame(many_tasks, "key string, time int, row int", data)
 
 
 def largest_task_share(result) -> float:

@@ -36,7 +36,7 @@ def test_matches_brute_force(name, run, sample):
 
 
 @each_query(QUERIES)
-def test_plan_has_no_cross_join_and_no_python(name, run):
+def test_plan_has_no_cross_join_and_no_scalar_python_function(name, run):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in run.plan
 

@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     outbox.add_argument("--template", default=contacts.DEFAULT_TEMPLATE, help="{{restaurant}} stands for the name")
     outbox.set_defaults(action=_outbox)
 
-    log = commands.add_parser("log", parents=[reads], help="Append successfully contacted numbers to the log.")
+    log = commands.add_parser("log", parents=[reads], help="Bring the log of contacted numbers up to date.")
     log.add_argument("--log", required=True, help="folder of text files with the numbers contacted before")
     log.set_defaults(action=_log)
 
@@ -90,6 +90,8 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.terms:
         typed = literals(term.strip().lower() for term in args.terms)
         terms = warehouse["term_requests"].where(f"lower({text.trim('raw_term')}) IN ({typed})")
+        if terms.isEmpty():
+            raise SystemExit("No request in term_requests has one of these terms")
     job = DirectoryJob(warehouse, args.source, args.out, args.types, terms)
     job.run(args.refresh)
     _show_reports(spark, job.folder)
@@ -116,7 +118,8 @@ def _outbox(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _log(spark: SparkSession, args: argparse.Namespace) -> None:
-    added = contacts.log_successes(Warehouse(spark, args.data)["send_attempts"], args.log)
+    warehouse = Warehouse(spark, args.data)
+    added = contacts.log_successes(warehouse["send_attempts"], contacts.open_log(warehouse, args.log))
     print(f"{added.count()} numbers added")
 
 

@@ -1,6 +1,8 @@
 """Cleaning and shaping of free text."""
 
-from venuedex.functions.sql import let, literal
+from functools import reduce
+
+from venuedex.functions.sql import let, literal, literals
 
 # The characters with Unicode's White_Space property. Spark's own trim removes only U+0020.
 WHITE_SPACE = (
@@ -9,7 +11,7 @@ WHITE_SPACE = (
 )
 
 # How earlier collectors spelt a missing value, besides null and empty text.
-PLACEHOLDERS = "'nan', 'None'"
+PLACEHOLDERS = ("nan", "None")
 
 _TAG = literal(r"<[^>]+>")
 _SPACES = literal(r"(?U)\s+")
@@ -33,17 +35,17 @@ def clean(text: str) -> str:
 
 def is_missing(text: str) -> str:
     """Whether the text is null, empty or a placeholder. Never null."""
-    return f"(coalesce({text}, '') IN ('', {PLACEHOLDERS}))"
+    return f"(coalesce({text}, '') IN ('', {literals(PLACEHOLDERS)}))"
 
 
 def missing_to_null(text: str) -> str:
     """Null for empty text and placeholders."""
-    return let("_text", text, f"IF({is_missing('_text')}, NULL, _text)")
+    return f"nullif({placeholder_to_null(text)}, '')"
 
 
 def placeholder_to_null(text: str) -> str:
     """Null for placeholders; empty text stays."""
-    return let("_text", text, f"IF(_text IN ({PLACEHOLDERS}), NULL, _text)")
+    return reduce(lambda value, placeholder: f"nullif({value}, {literal(placeholder)})", PLACEHOLDERS, text)
 
 
 def title_case(text: str) -> str:

@@ -12,6 +12,7 @@ from venuedex.sources import exports
 from venuedex.sources.files import Location
 from venuedex.sources.scratch import checkpoint
 from venuedex.sources.sent_log import append_to_log, read_log
+from venuedex.sources.warehouse import Warehouse
 
 DEFAULT_TEMPLATE = "Hello {{restaurant}}, is your menu online?"
 
@@ -47,6 +48,13 @@ def prepare_outbox(contact_list: DataFrame, template: str, log_path: str, out_di
     return outbox
 
 
+def open_log(warehouse: Warehouse, log_path: str) -> str:
+    """Start the text log with the lines of the ``sent_log`` table, unless that is done, and return its path."""
+    if not Location(warehouse.spark, log_path).subfolders_holding("_SUCCESS"):
+        append_to_log(warehouse.optional("sent_log"), log_path)
+    return log_path
+
+
 def log_successes(attempts: DataFrame, log_path: str) -> DataFrame:
     """Append the successfully contacted numbers that the log lacks, and return the added lines.
 

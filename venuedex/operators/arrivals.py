@@ -57,14 +57,15 @@ def first_arrivals(sightings: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The first sighting of each key, with the number of ``sightings`` and whether the key ``is_new``.
 
     Stored keys enter the same aggregation as rows without a sighting. That takes one shuffle instead
-    of a join's two, and hot keys on either side shrink to one row per map task.
+    of a join's two, and hot keys on either side shrink to one row per map task. The aggregation
+    sorts, and URLs all begin alike, so a hash leads the key.
     """
     keys = stored_keys.columns
     details = [column for column in sightings.columns if column not in (*keys, *ARRIVAL_ORDER)]
     packed = sightings.selectExpr(*keys, f"struct({', '.join((*ARRIVAL_ORDER, *details))}) AS sighting")
     merged = summarize(
-        packed.unionByName(stored_keys, allowMissingColumns=True),
-        keys,
+        assign(packed.unionByName(stored_keys, allowMissingColumns=True), key_hash=f"xxhash64({', '.join(keys)})"),
+        ["key_hash", *keys],
         earliest="min(sighting)",
         sightings="count(sighting)",
         is_new="every(sighting IS NOT NULL)",

@@ -1,7 +1,11 @@
 """Graph algorithms over tables of edges."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from venuedex.operators.columns import summarize
@@ -15,20 +19,20 @@ STEPS_PER_WRITE = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name the ``component`` of every ``node`` on an undirected edge between two different nodes ``a`` and ``b``.
 
-    Each pass merges nodes into pseudo-randomly chosen neighbours, which shrinks the graph by a constant
-    factor, so even one long chain takes only logarithmically many passes (randomised contraction;
-    Bögeholz, Brand and Todor, 2020). The component's name is one of its nodes.
+    In each pass every task merges what its own share of the edges connects, and the graph is contracted
+    accordingly. A node joins at least its neighbour with the least random key, so the graph shrinks by a
+    constant factor and even one long chain takes only logarithmically many passes (randomised contraction;
+    Bögeholz, Brand and Todor, 2020). A component's name is one of its nodes. ``edges`` is read twice.
     """
     merges = []
-    edges = scratch_table(_undirected(edges))
+    edges = _undirected(edges)
     while not merges or not edges.isEmpty():
-        merge = _choose_leaders(edges, seed=len(merges))
+        merge = scratch_table(_choose_leaders(edges, seed=len(merges)))
         merges.append(merge)
         from_leaders = join_lookup(edges, merge.toDF("a", "leader_a"), ["a"])
         between_leaders = join_lookup(from_leaders, merge.toDF("b", "leader_b"), ["b"])
-        edges = scratch_table(_undirected(between_leaders.selectExpr("leader_a AS a", "leader_b AS b")))
-    components = reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
-    return scratch_table(components.toDF("node", "component"))
+        edges = scratch_table(_undirected(between_leaders.selectExpr("leader_a AS a", "leader_b AS b")).distinct())
+    return reduce(_follow, reversed(merges)).toDF("node", "component")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -82,21 +86,46 @@ def spread_labels(nodes: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the node with the least hash around it, and on to that node's choice."""
-    pick = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    choices = edges.selectExpr("explode(array(a, b)) AS node", f"{pick} AS pick")
-    leaders = summarize(choices.where("node IS NOT NULL"), ["node"], leader=f"min_by(pick, xxhash64({seed}, pick))")
-    return scratch_table(_follow(leaders, leaders))
+    """Map each node to the node with the least key among those that its task sees connected to it.
+
+    Rebalancing gives a task the edges of some nodes, up to a fixed size; a hub's edges are split over several.
+    """
+
+    # Defined here so that it travels with the job, and executors need not have this package installed.
+    def merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = list(batches)
+        if not share:
+            return
+        a, b, key_a, key_b = pa.Table.from_batches(share).columns
+        ranks = pc.rank(pa.chunked_array(key_a.chunks + key_b.chunks), tiebreaker="dense").to_numpy()
+        _, first_rows, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+        left, right = np.split(numbers, 2)
+        roots = np.arange(len(first_rows))
+        while (roots[left] != roots[right]).any():
+            np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        leaders = pa.chunked_array(a.chunks + b.chunks).take(first_rows[roots[left]])
+        yield from pa.table({"a": a, "b": leaders}).to_batches()
+
+    def key(node: str) -> str:
+        return f"concat(hex(xxhash64({seed}, {node})), to_json(array({node})))"
+
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+    picks = both_ways.selectExpr("a", "b", f"{key('a')} AS key_a", f"{key('b')} AS key_b").mapInArrow(
+        merge_within_task, both_ways.schema
+    )
+    return summarize(picks, ["a"], leader=f"min_by(b, {key('b')})").toDF("node", "leader")
 
 
-def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Compose two mappings from ``node`` to ``leader``. A leader that the second doesn't map stays."""
-    joined = join_lookup(first, then.toDF("leader", "next_leader"), ["leader"], "left")
-    return joined.selectExpr("node", "coalesce(next_leader, leader) AS leader")
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Compose two mappings from ``node`` to ``leader``. A leader that the later one doesn't map stays."""
+    joined = join_lookup(earlier, later.toDF("leader", "next_leader"), ["leader"], "left")
+    return scratch_table(joined.selectExpr("node", "coalesce(next_leader, leader) AS leader"))
 
 
 def _walks(starts: DataFrame, shares: DataFrame, longest: int) -> DataFrame:

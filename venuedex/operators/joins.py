@@ -24,11 +24,10 @@ def with_group_values(
     Groups are reduced to one row with the ``aggregates``, which ``extend`` may filter or join to other
     tables. Each row is salted by the columns in ``spread_by``, and a group's values are copied only to
     the salts that its rows have. A hot group thus spreads over all tasks and a small one costs nothing
-    extra. Rows with a null key match no group.
+    extra. Rows with a null key match no group. The rows are read twice, so checkpoint costly ones first.
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # A salt that cannot be null adds no filter to one side only, so both sides can share a shuffle of the rows.
-    salted = assign(rows, _salt=f"coalesce(pmod(hash({spread_by}), {salts}), 0)")
+    salted = assign(rows, _salt=f"pmod(hash({spread_by}), {salts})")
     groups = extend(summarize(salted, keys, _salt="collect_set(_salt)", **aggregates))
     return salted.join(assign(groups, _salt="explode(_salt)"), [*keys, "_salt"], how).drop("_salt")
 

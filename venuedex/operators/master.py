@@ -105,7 +105,7 @@ def resolve_neighborhoods(listings: DataFrame, areas: PatternLists, city: City)
         _clues="lower(concat(coalesce(full_address, ''), ' ', coalesce(name, '')))",
     )
     listed = areas.with_candidates(lowered, "_areas", literal(AREAS), "concat(_given, ' ', _clues)")
-    matched = assign_once(
+    matched = assign(
         listed, _area=f"IF(array_contains(_areas, _given), _given, {text.first_contained('_clues', '_areas')})"
     )
     names_whole_city = " OR ".join(f"contains(_given, {literal(word)})" for word in city.vague_words)
@@ -120,8 +120,7 @@ def resolve_neighborhoods(listings: DataFrame, areas: PatternLists, city: City)
         END""",
     )
     resolved = f"IF(method = 'unknown', {literal(UNKNOWN_AREA)}, {text.title_case('coalesce(_area, _given)')})"
-    columns = ["_resolved AS neighborhood" if name == "neighborhood" else name for name in listings.columns]
-    return assign_once(judged, _resolved=resolved).selectExpr(*columns, "method")
+    return assign(judged, neighborhood=resolved).drop("_given", "_clues", "_areas", "_area")
 
 
 def candidate_rows(listings: DataFrame, lists: PatternLists, city: City) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.functions import phones, urls
 from venuedex.functions.sql import literal
-from venuedex.jobs.contacts import DEFAULT_TEMPLATE, log_successes, prepare_outbox
+from venuedex.jobs.contacts import DEFAULT_TEMPLATE, log_successes, open_log, prepare_outbox
 from venuedex.operators import contacts, links
 from venuedex.operators.columns import assign, assign_once, summarize
 from venuedex.operators.joins import join_lookup
 from venuedex.operators.ranking import number_rows, with_predecessor
 from venuedex.sources.exports import save_table
-from venuedex.sources.files import Location
 from venuedex.sources.scratch import scratch_folder
-from venuedex.sources.sent_log import append_to_log, read_log
+from venuedex.sources.sent_log import read_log
 from venuedex.sources.warehouse import Warehouse
 
 _MENU_IN_PATH = literal(r"(?is)\A(?:[^/]*+/){3}.*menu")
@@ -31,7 +30,7 @@ def contact_run_prepare(
 ) -> DataFrame:
     """Write the outbox: one message per restaurant number that is usable and was never contacted."""
     warehouse, folder = Warehouse(spark, data_dir), out_dir or scratch_folder(spark)
-    return prepare_outbox(_restaurants(warehouse), template, _text_log(warehouse, folder), folder)
+    return prepare_outbox(_restaurants(warehouse), template, open_log(warehouse, f"{folder}/sent_log"), folder)
 
 
 def contact_run_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def contact_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sent_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the newly reached numbers to the text log, and return its lines afterwards."""
     warehouse = Warehouse(spark, data_dir)
-    log_path = _text_log(warehouse, out_dir or scratch_folder(spark))
+    log_path = open_log(warehouse, f"{out_dir or scratch_folder(spark)}/sent_log")
     old = contacts.logged_lines(read_log(spark, log_path))
     new = contacts.logged_lines(log_successes(warehouse["send_attempts"], log_path))
     return assign(old, is_new="false").union(assign(new, is_new="true"))
@@ -107,11 +106,3 @@ def _numbers_with_attempts(warehouse: Warehouse, contact_lists: DataFrame) -> Da
         was_sent=f"bool_or({contacts.WAS_SENT})",
     )
     return contacts.screen_numbers(contact_lists, warehouse["sent_log"], warehouse.city).join(history, "phone", "left")
-
-
-def _text_log(warehouse: Warehouse, out_dir: str) -> str:
-    """The path of the text log, which starts as a copy of the ``sent_log`` table if there is none yet."""
-    path = f"{out_dir}/sent_log"
-    if not Location(warehouse.spark, path).subfolders_holding("_SUCCESS"):
-        append_to_log(warehouse.optional("sent_log"), path)
-    return path

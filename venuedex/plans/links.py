@@ -110,7 +110,7 @@ def social_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         f"explode(filter(platforms, _platform -> {urls.is_within_domain('site', '_platform')})) AS platform",
         f"lower({urls.first_path_segment('link')}) AS handle",
     )
-    distinct = profiles.where("handle != ''").distinct()
+    distinct = checkpoint(profiles.where("handle != ''").distinct())
     counted = with_group_values(distinct, ["handle", "platform"], spread_by="url", how="inner", shared_by="count(*)")
     return counted.selectExpr("url", "platform", "handle", "shared_by")
 

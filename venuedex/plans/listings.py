@@ -23,13 +23,13 @@ QUANTILE_ACCURACY = 1000
 
 def listing_files_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of stored CSV files of several layouts as one typed table. Broken records are quarantined."""
-    files = Warehouse(spark, data_dir)["listing_files"]
+    files = Warehouse(spark, data_dir).spread("listing_files")
     return read_records(files, out_dir or scratch_folder(spark)).drop("description")
 
 
 def listing_files_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn stored CSV files into the two tables that the search jobs resume from, and report their coverage."""
-    tables = import_datasets(Warehouse(spark, data_dir)["listing_files"], out_dir or scratch_folder(spark))
+    tables = import_datasets(Warehouse(spark, data_dir).spread("listing_files"), out_dir or scratch_folder(spark))
     return summaries.coverage(stack_listings(*tables), ["source", "dataset"], "website_url")
 
 

@@ -36,7 +36,7 @@ def master_directory_build(spark: SparkSession, data_dir: str, out_dir: str | No
 def master_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The master built and exported from raw CSV files, whose broken records are quarantined."""
     warehouse = Warehouse(spark, data_dir)
-    built = job.build_master_from_files(warehouse, warehouse["listing_files"], out_dir or scratch_folder(spark))
+    built = job.build_master_from_files(warehouse, warehouse.spread("listing_files"), out_dir or scratch_folder(spark))
     return built.drop("source_rank", "position")
 
 

@@ -7,7 +7,7 @@ from venuedex.functions import urls
 from venuedex.functions.sql import literal
 from venuedex.jobs.master import candidates, combined_listings, current_master
 from venuedex.operators import master, summaries
-from venuedex.operators.columns import assign, summarize
+from venuedex.operators.columns import assign, assign_once, summarize
 from venuedex.operators.identity import spread_areas
 from venuedex.operators.joins import with_group_values
 from venuedex.operators.master import RECENCY, ROW_KEY
@@ -120,7 +120,7 @@ def gazetteer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = master.clean_listings(combined_listings(warehouse), warehouse.domains_and_areas)
     resolved = master.resolve_neighborhoods(cleaned, warehouse.domains_and_areas, warehouse.city)
     counts = summarize(
-        resolved.where("method = 'own'"),
+        assign_once(resolved, is_unlisted="method = 'own'").where("is_unlisted"),
         ["neighborhood"],
         listings="count(*)",
         venues="count(DISTINCT lower(name))",

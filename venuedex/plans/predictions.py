@@ -55,7 +55,7 @@ def aggregator_hit_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def term_validity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much each typed term looks like a real trade, learnt from the language model's verdicts."""
-    terms = normalize_terms(Warehouse(spark, data_dir)["term_requests"]).where("method != 'blank'")
+    terms = normalize_terms(Warehouse(spark, data_dir).spread("term_requests")).where("method != 'blank'")
     rows = terms.selectExpr(
         "run_id",
         "IF(method = 'model', is_valid, NULL) AS label",

@@ -68,4 +68,4 @@ def term_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_terms(Warehouse(spark, data_dir)["term_requests"])
+    return normalize_terms(Warehouse(spark, data_dir).spread("term_requests"))

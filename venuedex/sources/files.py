@@ -14,6 +14,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

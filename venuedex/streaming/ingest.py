@@ -124,7 +124,7 @@ class WebIngest(VenueIngest):
         google_maps_url string, scraped_at timestamp"""
 
     def __init__(self, warehouse: Warehouse, out_dir: str) -> None:
-        self._terms = scratch_table(normalize_terms(warehouse["term_requests"]))
+        self._terms = scratch_table(normalize_terms(warehouse.spread("term_requests")))
         super().__init__(warehouse, out_dir)
 
     def sightings(self, pages: DataFrame) -> DataFrame:
