@@ -5,15 +5,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.catalog import QUERIES, STREAMS
 from venuedex.functions import text
 from venuedex.functions.sql import literals
 from venuedex.jobs import contacts, master
-from venuedex.jobs.directory import DirectoryJob
+from venuedex.jobs.directory import JOBS
 from venuedex.jobs.listing_files import import_datasets
-from venuedex.schemas import ENTITY_TYPES, SOURCES
+from venuedex.schemas import ENTITY_TYPES
 from venuedex.session import build_session
 from venuedex.sources.exports import save_table
 from venuedex.sources.files import Location
@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--out", required=True, help="folder for outputs")
 
     search = commands.add_parser("search", parents=[reads, writes], help="Run the search job of one source.")
-    search.add_argument("source", choices=SOURCES)
+    search.add_argument("source", choices=JOBS)
     search.add_argument("--types", nargs="+", choices=ENTITY_TYPES, help="only these entity types (map and web)")
     search.add_argument("--terms", nargs="+", help="only the requests with these typed terms (free)")
     search.add_argument("--refresh", action="store_true", help="ignore the stored rows of the chosen datasets")
@@ -86,17 +86,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse, terms = Warehouse(spark, args.data), None
-    if args.terms:
-        typed = literals(term.strip().lower() for term in args.terms)
-        terms = warehouse["term_requests"].where(f"lower({text.trim('raw_term')}) IN ({typed})")
-        if terms.isEmpty():
-            raise SystemExit("No request in term_requests has one of these terms")
-    job = DirectoryJob(warehouse, args.source, args.out, args.types, terms)
+    if args.types if args.source == "free" else args.terms:
+        raise SystemExit("Source 'free' takes --terms, and the other sources take --types")
+    warehouse = Warehouse(spark, args.data)
+    job = JOBS[args.source](warehouse, args.out, _requests_for(warehouse, args.terms) if args.terms else args.types)
     job.run(args.refresh)
     _show_reports(spark, job.folder)
 
 
+def _requests_for(warehouse: Warehouse, terms: Sequence[str]) -> DataFrame:
+    typed = literals(term.strip().lower() for term in terms)
+    requests = warehouse["term_requests"].where(f"lower({text.trim('raw_term')}) IN ({typed})")
+    if requests.isEmpty():
+        raise SystemExit("No request in term_requests has one of these terms")
+    return requests
+
+
 def _master(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.data)
     if args.files:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex import schemas
-from venuedex.jobs.directory import DirectoryJob
+from venuedex.jobs.directory import DirectoryJob, MapJob, SupermarketJob, WebJob
 from venuedex.jobs.listing_files import read_records
 from venuedex.operators import listings, master, summaries
 from venuedex.operators.columns import assign
@@ -17,7 +17,7 @@ from venuedex.sources.files import Location
 from venuedex.sources.stored_table import StoredTable
 from venuedex.sources.warehouse import Warehouse
 
-_SEARCHES = ("map", "web", "market")
+_SEARCHES = (MapJob, WebJob, SupermarketJob)
 
 _log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def build_master_from_searches(warehouse: Warehouse, out_dir: str) -> DataFrame:
 
     At equal times a stored row beats a newly found one. Empty text becomes null, as in the jobs' CSV files.
     """
-    from_map, from_web, from_market = (DirectoryJob(warehouse, source, out_dir).table.read() for source in _SEARCHES)
+    from_map, from_web, from_market = (job(warehouse, out_dir).table.read() for job in _SEARCHES)
     stacked = listings.stack_listings(from_map, from_web.unionByName(from_market))
     combined = master.align_feeds(stacked, ["row_id", "response_id", "position AS page_position"])
     venues = master.latest_per_venue(candidates(warehouse, combined), "row_id NULLS LAST, response_id, page_position")
@@ -70,7 +70,7 @@ def search_and_build_master(warehouse: Warehouse, out_dir: str, run_name: str) -
 
     Starting again under the same ``run_name`` skips the search jobs that had finished.
     """
-    concurrently(warehouse.spark, *(partial(_run_once, warehouse, source, out_dir, run_name) for source in _SEARCHES))
+    concurrently(warehouse.spark, *(partial(_run_once, job, warehouse, out_dir, run_name) for job in _SEARCHES))
     return build_master_from_searches(warehouse, out_dir)
 
 
@@ -95,12 +95,12 @@ def upsert_master(table: StoredTable, increment: DataFrame) -> DataFrame:
     return with_action(table.read())
 
 
-def _run_once(warehouse: Warehouse, source: str, out_dir: str, run_name: str) -> None:
-    finished = Location(warehouse.spark, f"{out_dir}/finished/{run_name}/{source}")
+def _run_once(job: type[DirectoryJob], warehouse: Warehouse, out_dir: str, run_name: str) -> None:
+    finished = Location(warehouse.spark, f"{out_dir}/finished/{run_name}/{job.source}")
     if finished.exists():
-        _log.info("Skipping the %s job, which run %s has finished already", source, run_name)
+        _log.info("Skipping the %s job, which run %s has finished already", job.source, run_name)
         return
-    DirectoryJob(warehouse, source, out_dir).run()
+    job(warehouse, out_dir).run()
     finished.touch()
 
 

@@ -25,13 +25,11 @@ def map_sightings(pages: DataFrame, *page_columns: str) -> DataFrame:
     return places.where("name_key != ''")
 
 
-def with_datasets(pages: DataFrame, terms: DataFrame | None) -> DataFrame:
+def with_datasets(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """Add the ``dataset`` that a web page feeds, and for source 'free' the ``label`` of its trade.
 
     Free-text pages take both from their run's normalised term and are dropped without a valid one.
     """
-    if terms is None:
-        return assign(pages.where("source != 'free'"), dataset="query_type", label="string(NULL)")
     valid = terms.where("is_valid").selectExpr("run_id", "slug AS dataset", "label")
     joined = join_lookup(pages, valid, ["run_id"], "left")
     return assign(joined, dataset="IF(source = 'free', dataset, query_type)").where("dataset IS NOT NULL")

@@ -87,15 +87,6 @@ def unusable_responses(responses: DataFrame, api: SearchApi) -> DataFrame:
     return with_defect(responses, api).where("reason IS NOT NULL").dropDuplicates(["response_id"])
 
 
-def narrow_searches(responses: DataFrame, condition: str) -> DataFrame:
-    """Drop responses that fail a condition before they are parsed, if that cannot change how the others are judged.
-
-    That is so when every search lies wholly on one side of the condition, as it should for a run's source and type.
-    """
-    sides = summarize(responses, SEARCH, is_split=f"bool_or({condition}) != bool_and({condition})")
-    return responses.where(condition) if sides.where("is_split").isEmpty() else responses
-
-
 def parse_pages(responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None) -> DataFrame:
     """Replace the payload by ``results``, ``result_count`` and ``has_next``, all null if it is unreadable.
 
@@ -144,9 +135,18 @@ def page_statuses(responses: DataFrame, api: SearchApi) -> DataFrame:
     return with_status(pages.selectExpr("response_id", *SEARCH, "page", "result_count", "has_next").distinct(), api)
 
 
-def accepted_pages(responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None) -> DataFrame:
-    """The parsed pages that count."""
-    return follow_searches(parse_pages(responses, api, fields), api).where("status = 'accepted'").drop("status")
+def accepted_pages(
+    responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None, only: Sequence[str] = ()
+) -> DataFrame:
+    """The parsed pages that count and that meet the conditions in ``only``.
+
+    Other responses are dropped before parsing, provided that no search has pages on both sides of the conditions.
+    """
+    wanted = " AND ".join(["true", *only])
+    if only and _splits_no_search(responses, wanted):
+        responses = responses.where(wanted)
+    judged = follow_searches(parse_pages(responses, api, fields), api)
+    return judged.where(f"status = 'accepted' AND {wanted}").drop("status")
 
 
 def explode_results(pages: DataFrame) -> DataFrame:
@@ -169,6 +169,11 @@ def accepted_results(responses: DataFrame, api: SearchApi, fields: Sequence[str]
     return explode_results(accepted_pages(responses, api, fields))
 
 
+def _splits_no_search(responses: DataFrame, condition: str) -> bool:
+    sides = summarize(responses, SEARCH, is_split=f"bool_or({condition}) != bool_and({condition})")
+    return sides.where("is_split").isEmpty()
+
+
 def _reach_by_window(pages: DataFrame, depth: int) -> DataFrame:
     """Page n is reached if n pages before it lead on. No window holds more than ``depth`` pages."""
     earlier = f"""PARTITION BY {', '.join(SEARCH)}, floor(page / {depth}) ORDER BY page

@@ -4,49 +4,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuedex.jobs.directory import DirectoryJob
+from venuedex.jobs.directory import DirectoryJob, FreeTextJob, MapJob, SupermarketJob, WebJob
 from venuedex.sources.scratch import scratch_folder
 from venuedex.sources.warehouse import Warehouse
 
 
 def map_directory_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the unseen places of landed map pages to the stored listings, fill in site links, and export."""
-    return _job(spark, data_dir, "map", out_dir).run()
+    return MapJob(Warehouse(spark, data_dir), out_dir or scratch_folder(spark)).run()
 
 
 def web_directory_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the unseen venue sites of landed web pages per entity type, fill in site links, and export."""
-    return _job(spark, data_dir, "web", out_dir).run()
+    return WebJob(Warehouse(spark, data_dir), out_dir or scratch_folder(spark)).run()
 
 
 def supermarket_directory_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add unseen supermarkets with markup-free text and map links, prefer their social links, and export."""
-    return _job(spark, data_dir, "market", out_dir).run()
+    return SupermarketJob(Warehouse(spark, data_dir), out_dir or scratch_folder(spark)).run()
 
 
 def free_text_directory_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend one dataset per valid typed trade, prefer social links, and export. Invalid terms are reported."""
-    return _job(spark, data_dir, "free", out_dir).run()
+    return FreeTextJob(Warehouse(spark, data_dir), out_dir or scratch_folder(spark)).run()
 
 
 def map_directory_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, types: Sequence[str] = ("cafes", "bars")
 ) -> DataFrame:
     """Write out the stored map datasets, then rebuild the chosen ones from landed pages alone."""
-    return _refresh(_job(spark, data_dir, "map", out_dir, types))
+    return _refresh(MapJob(Warehouse(spark, data_dir), out_dir or scratch_folder(spark), types))
 
 
 def web_directory_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, types: Sequence[str] = ("bars", "nightclubs")
 ) -> DataFrame:
     """Write out the stored web datasets, then rebuild the chosen ones from landed hits alone."""
-    return _refresh(_job(spark, data_dir, "web", out_dir, types))
-
-
-def _job(
-    spark: SparkSession, data_dir: str, source: str, out_dir: str | None, types: Sequence[str] | None = None
-) -> DirectoryJob:
-    return DirectoryJob(Warehouse(spark, data_dir), source, out_dir or scratch_folder(spark), types)
+    return _refresh(WebJob(Warehouse(spark, data_dir), out_dir or scratch_folder(spark), types))
 
 
 def _refresh(job: DirectoryJob) -> DataFrame:

@@ -10,7 +10,6 @@ ENTITY_TYPES = ("restaurants", "cafes", "bakeries", "bars", "nightclubs")
 # The fourth source, "free", has no fixed list: it writes one dataset per typed trade.
 DATASETS = {"map": ENTITY_TYPES, "web": ENTITY_TYPES, "market": ("supermarkets",)}
 WEB_SOURCES = ("web", "market", "free")
-SOURCES = ("map", *WEB_SOURCES)
 
 _RESPONSES = """
     response_id bigint, run_id bigint, source string, query_type string, neighborhood string, page int,
