@@ -69,7 +69,7 @@ def test_test_labels_have_no_influence(spark, tmp_path, model):
     training = [("a", False, "1 Red Road")] * 3 + [("b", False, "Blue Lane")] * 2
     others = [("leak", True, "22 RED road")] * 9 + [(None, False, "blue lane"), (None, False, None)]
     rows = frame(spark, "label string, is_test boolean, street string", training + others)
-    rows = rows.selectExpr("*", f"{features.words('street')} AS tokens")
+    rows = text_classifier.with_features(rows, features.words("street"))
     model.train(rows, str(tmp_path))
     predicted = dict(tuples(model.score(rows, str(tmp_path)).select("street", "predicted")))
     assert predicted == {"1 Red Road": "a", "22 RED road": "a", "Blue Lane": "b", "blue lane": "b", None: "a"}

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from tests import brute_force
-from tests.support import bag, run_sql
+from tests.support import bag, run_sql, tuples, write_warehouse
 from venuedex.catalog import QUERIES
 
 
@@ -45,3 +45,9 @@ def test_plan_has_no_cross_join_and_no_scalar_python_function(name, run):
 def test_payloads_are_scanned_once(name, run):
     final_plan = run.plan.split("== Initial Plan ==")[0]
     assert sum("FileScan" in line and "payload#" in line for line in final_plan.splitlines()) == 1
+
+
+def test_totals_of_empty_tables(spark, tmp_path):
+    empty = write_warehouse(tmp_path)
+    assert tuples(QUERIES["master_coverage_totals"](spark, empty)) == [("ALL", -1, 0, 0, 0, 0, None)]
+    assert tuples(QUERIES["approx_distinct_urls"](spark, empty)) == [("ALL", "ALL", 0, 0, 0)]

@@ -5,3 +5,6 @@ not test rows, saves itself, and scores all rows with the saved copy.
 """
 
 IS_TRAINING_ROW = "label IS NOT NULL AND NOT is_test"
+
+# Sums of doubles depend on their order in the last bits. Scores are cut to this many digits so that reruns agree.
+SCORE_DIGITS = 6

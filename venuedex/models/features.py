@@ -1,4 +1,7 @@
-"""Expressions that turn text into arrays of tokens."""
+"""Turning text into tokens, and tokens into feature vectors."""
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 
 from venuedex.functions.sql import literal
 
@@ -14,3 +17,9 @@ def words(value: str, prefix: str = "") -> str:
 def letter_groups(value: str, width: int) -> str:
     """All runs of ``width`` characters in a text, with its beginning and end marked by spaces."""
     return f"regexp_extract_all(concat(' ', {value}, ' '), '(?s)(?=(.{{{width}}}))', 1)"
+
+
+def hashed(rows: DataFrame, tokens: str, size: int) -> DataFrame:
+    """Add ``features``, a vector that marks which of ``size`` hash buckets the array ``tokens`` falls into."""
+    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=size, binary=True)
+    return hashing.transform(rows.selectExpr("*", f"{tokens} AS _tokens")).drop("_tokens")

@@ -1,12 +1,10 @@
 """Ridge regression of a listing's rating on what else the listing says."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from venuedex.functions import urls
-from venuedex.models import IS_TRAINING_ROW, features
-from venuedex.operators.columns import assign
+from venuedex.models import IS_TRAINING_ROW, SCORE_DIGITS, features
 
 # Few enough features for the normal equations, which take a single pass over the rows.
 FEATURES = 512
@@ -22,18 +20,18 @@ _TOKENS = f"""concat(
     {features.words("concat_ws(' ', neighborhood, full_address)")})"""
 
 
+def with_features(listings: DataFrame) -> DataFrame:
+    """Add ``features`` made from a map listing's type, tags, place, review count and website."""
+    return features.hashed(listings, _TOKENS, FEATURES)
+
+
 def train(rows: DataFrame, model_dir: str) -> None:
-    """Learn ``label`` from a map listing's type, tags, place, review count and website, and save the model."""
+    """Learn ``label`` from ``features`` and save the model."""
     regression = LinearRegression(solver="normal", regParam=PENALTY)
-    regression.fit(_hashed(rows.where(IS_TRAINING_ROW))).write().overwrite().save(f"{model_dir}/regression")
+    regression.fit(rows.where(IS_TRAINING_ROW)).write().overwrite().save(f"{model_dir}/regression")
 
 
 def score(rows: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's ``predicted`` rating, kept within 1 to 5."""
-    scored = LinearRegressionModel.load(f"{model_dir}/regression").transform(_hashed(rows))
-    return scored.selectExpr(*rows.columns, "least(greatest(prediction, 1D), 5D) AS predicted")
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(assign(rows, tokens=_TOKENS))
+    scored = LinearRegressionModel.load(f"{model_dir}/regression").transform(rows)
+    return scored.selectExpr(*rows.columns, f"round(least(greatest(prediction, 1D), 5D), {SCORE_DIGITS}) AS predicted")

@@ -1,12 +1,11 @@
 """Naive Bayes over hashed tokens: one pass to learn, and a model whose size doesn't grow with the data."""
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from venuedex.functions.sql import literals
-from venuedex.models import IS_TRAINING_ROW
+from venuedex.models import IS_TRAINING_ROW, SCORE_DIGITS, features
 from venuedex.operators.columns import summarize
 from venuedex.sources.exports import save_table
 
@@ -19,15 +18,20 @@ SMOOTHING = 0.1
 _CLASSES_SCHEMA = "class string, examples bigint"
 
 
+def with_features(rows: DataFrame, tokens: str) -> DataFrame:
+    """Add the ``features`` that training and scoring read, made from an expression for each row's tokens."""
+    return features.hashed(rows, tokens, FEATURES)
+
+
 def train(rows: DataFrame, model_dir: str, *, balance_classes: bool = False) -> None:
-    """Learn ``label`` from ``tokens`` and save the model. Balancing gives a rare class the weight of a common one."""
-    examples = rows.where(IS_TRAINING_ROW).selectExpr("string(label) AS class", "tokens")
+    """Learn ``label`` from ``features`` and save the model. Balancing gives all classes the same weight."""
+    examples = rows.where(IS_TRAINING_ROW).selectExpr("string(label) AS class", "features")
     counts = _class_counts(save_table(summarize(examples, ["class"], examples="count(*)"), model_dir, "classes"))
     rarest = min(counts.values())
     weights = ", ".join(f"{rarest / count if balance_classes else 1}D" for count in counts.values())
     index = f"int(array_position(array({literals(counts)}), class)) - 1"
-    indexed = examples.selectExpr(f"double({index}) AS label", f"array({weights})[{index}] AS weight", "tokens")
-    model = NaiveBayes(weightCol="weight", smoothing=SMOOTHING).fit(_hashed(indexed))
+    indexed = examples.selectExpr(f"double({index}) AS label", f"array({weights})[{index}] AS weight", "features")
+    model = NaiveBayes(weightCol="weight", smoothing=SMOOTHING).fit(indexed)
     model.write().overwrite().save(f"{model_dir}/naive_bayes")
 
 
@@ -36,19 +40,15 @@ def score(rows: DataFrame, model_dir: str) -> DataFrame:
     counts = _class_counts(rows.sparkSession.read.schema(_CLASSES_SCHEMA).parquet(f"{model_dir}/classes"))
     classes = f"array({literals(counts)})"
     model = NaiveBayesModel.load(f"{model_dir}/naive_bayes").setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(_hashed(rows)).withColumn("_chances", vector_to_array("probability"))
+    scored = model.transform(rows).withColumn("_chances", vector_to_array("probability"))
     return scored.selectExpr(
         *rows.columns,
         f"element_at({classes}, int(array_position(_chances, array_max(_chances)))) AS predicted",
-        "array_max(_chances) AS confidence",
+        f"round(array_max(_chances), {SCORE_DIGITS}) AS confidence",
         f"map_from_arrays({classes}, _chances) AS chances",
     )
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True).transform(rows)
-
-
 def _class_counts(classes: DataFrame) -> dict[str, int]:
     counts = classes.take(MAX_CLASSES + 1)
     if not 0 < len(counts) <= MAX_CLASSES:

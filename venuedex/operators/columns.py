@@ -1,8 +1,8 @@
 """Adding and aggregating columns given as SQL expression text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,4 +23,21 @@ def assign_once(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per combination of the key columns, with the named aggregates."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    return rows.groupBy(*keys).agg(*_named(aggregates))
+
+
+def summarize_levels(rows: DataFrame, levels: Sequence[Sequence[str]], /, **aggregates: str) -> DataFrame:
+    """Like ``summarize`` for several key sets at once, the finest first, plus a grand total. Keys must not be null.
+
+    A key is null where it is totalled over. Spark gives no total of an empty table, so an all-null row is added,
+    which the aggregates must ignore.
+    """
+    keys = levels[0]
+    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+    totals = padded.groupingSets([*levels, []], *keys).agg(*_named({**aggregates, "_level": "grouping_id()"}))
+    null_keys = " + ".join(f"int({key} IS NULL)" for key in keys)
+    return totals.where(f"{null_keys} = bit_count(_level)").drop("_level")
+
+
+def _named(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{value} AS {name}") for name, value in expressions.items()]

@@ -7,7 +7,7 @@ from venuedex.functions.sql import literal
 from venuedex.jobs.contacts import DEFAULT_TEMPLATE, log_successes, open_log, prepare_outbox
 from venuedex.operators import contacts, links
 from venuedex.operators.columns import assign, assign_once, summarize
-from venuedex.operators.joins import join_lookup
+from venuedex.operators.joins import with_group_values
 from venuedex.operators.ranking import number_rows, with_predecessor
 from venuedex.sources.exports import save_table
 from venuedex.sources.scratch import scratch_folder
@@ -62,8 +62,12 @@ def sent_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def repeat_contact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful attempts that reached a number which the log or an earlier attempt had reached already."""
     warehouse = Warehouse(spark, data_dir)
-    sends = contacts.successful_attempts(warehouse["send_attempts"])
-    flagged = join_lookup(sends, contacts.logged_phones(warehouse["sent_log"]), ["phone"], "left")
+    flagged = with_group_values(
+        contacts.successful_attempts(warehouse["send_attempts"]),
+        ["phone"],
+        spread_by="attempt_id",
+        extend=lambda numbers: numbers.join(contacts.logged_phones(warehouse["sent_log"]), "phone"),
+    )
     ordered = with_predecessor(flagged, ["phone"], ["attempted_at", "attempt_id"], ["attempted_at"])
     return ordered.where("in_log OR sequence_no > 1").selectExpr(
         "attempt_id",

@@ -7,7 +7,7 @@ from venuedex.functions import urls
 from venuedex.functions.sql import literal
 from venuedex.jobs.master import candidates, combined_listings, current_master
 from venuedex.operators import master, summaries
-from venuedex.operators.columns import assign, assign_once, summarize
+from venuedex.operators.columns import assign, assign_once, summarize, summarize_levels
 from venuedex.operators.identity import spread_areas
 from venuedex.operators.joins import with_group_values
 from venuedex.operators.master import RECENCY, ROW_KEY
@@ -102,16 +102,15 @@ def top_rated_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, completeness and mean rating by neighborhood and entity type. 'ALL' and -1 mark the subtotals."""
     measures = {
-        "venues": "count(*)",
+        "venues": "count(row_id)",
         "with_phone": "count_if(phone != '')",
         "with_website": f"count_if({urls.is_http('website_url')})",
         "rated": f"count_if({_IS_RATED})",
         "mean_rating": f"avg(IF({_IS_RATED}, rating, NULL))",
     }
-    cells = current_master(Warehouse(spark, data_dir)).cube("neighborhood", "source_rank")
-    return cells.agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items())).selectExpr(
-        "coalesce(neighborhood, 'ALL') AS neighborhood", "coalesce(source_rank, -1) AS source_rank", *measures
-    )
+    levels = [["neighborhood", "source_rank"], ["neighborhood"], ["source_rank"]]
+    totals = summarize_levels(current_master(Warehouse(spark, data_dir)), levels, **measures)
+    return totals.fillna({"neighborhood": "ALL", "source_rank": -1})
 
 
 def gazetteer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.functions import text
 from venuedex.functions.sql import literal
-from venuedex.models import IS_TRAINING_ROW, features, rating_regressor, street_districts, text_classifier
+from venuedex.models import IS_TRAINING_ROW, SCORE_DIGITS, features, rating_regressor, street_districts, text_classifier
 from venuedex.operators import responses, results
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import join_lookup
@@ -17,7 +17,7 @@ from venuedex.operators.responses import WEB_API
 from venuedex.operators.terms import normalize_terms
 from venuedex.schemas import WEB_SOURCES
 from venuedex.sources.exports import save_table, write_report
-from venuedex.sources.scratch import scratch_folder, scratch_table
+from venuedex.sources.scratch import checkpoint, scratch_folder
 from venuedex.sources.warehouse import Warehouse
 
 _ACCURACY = {"accuracy": "avg(IF(is_test, int(predicted = label), NULL))"}
@@ -30,11 +30,12 @@ _RECALLS = {
 def venue_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each web venue's entity type as its title and snippet suggest it, to spot venues filed under the wrong type."""
     folder = out_dir or scratch_folder(spark)
-    venues = Warehouse(spark, data_dir)["web_venues"].where("source IN ('web', 'market')")
+    venues = Warehouse(spark, data_dir).spread("web_venues").where("source IN ('web', 'market')")
     tokens = f"concat({features.words('name', 'title:')}, {features.words('description')})"
-    rows = venues.selectExpr("row_id", "dataset AS label", "row_id % 5 = 0 AS is_test", f"{tokens} AS tokens")
+    featured = text_classifier.with_features(venues, tokens)
+    rows = checkpoint(featured.selectExpr("row_id", "dataset AS label", "row_id % 5 = 0 AS is_test", "features"))
     text_classifier.train(rows, f"{folder}/model")
-    return _evaluate(text_classifier.score(rows, f"{folder}/model").drop("tokens", "chances"), folder, _ACCURACY)
+    return _evaluate(text_classifier.score(rows, f"{folder}/model").drop("features", "chances"), folder, _ACCURACY)
 
 
 def aggregator_hit_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,26 +44,28 @@ def aggregator_hit_model(spark: SparkSession, data_dir: str, out_dir: str | None
     hits = results.with_hit_columns(responses.all_results(warehouse[WEB_API.table], WEB_API))
     for source in WEB_SOURCES:
         hits = flag_aggregators(hits, warehouse.domains, f"for_{source}", "url", literal(source))
-    rows = hits.where(f"{text.trim('url')} != ''").selectExpr(
+    tokens = f"concat({features.words('name', 'title:')}, {features.words('all_text')})"
+    rows = text_classifier.with_features(hits.where(f"{text.trim('url')} != ''"), tokens).selectExpr(
         "response_id",
         "position",
         "for_web OR for_market OR for_free AS label",
         "response_id % 5 = 0 AS is_test",
-        f"concat({features.words('name', 'title:')}, {features.words('all_text')}) AS tokens",
+        "features",
     )
-    return _rate_yes_or_no(scratch_table(rows), out_dir or scratch_folder(spark))
+    return _rate_yes_or_no(checkpoint(rows), out_dir or scratch_folder(spark))
 
 
 def term_validity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much each typed term looks like a real trade, learnt from the language model's verdicts."""
     terms = normalize_terms(Warehouse(spark, data_dir).spread("term_requests")).where("method != 'blank'")
-    rows = terms.selectExpr(
+    tokens = f"concat({features.letter_groups('typed', 2)}, {features.letter_groups('typed', 3)})"
+    rows = text_classifier.with_features(terms, tokens).selectExpr(
         "run_id",
         "IF(method = 'model', is_valid, NULL) AS label",
         "method = 'model' AND run_id % 7 = 0 AS is_test",
-        f"concat({features.letter_groups('typed', 2)}, {features.letter_groups('typed', 3)}) AS tokens",
+        "features",
     )
-    return _rate_yes_or_no(scratch_table(rows), out_dir or scratch_folder(spark))
+    return _rate_yes_or_no(checkpoint(rows), out_dir or scratch_folder(spark))
 
 
 def district_from_street_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,10 +85,12 @@ def district_from_street_model(spark: SparkSession, data_dir: str, out_dir: str
 def missing_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An estimated rating for every map listing, since unrated ones otherwise always sort last."""
     folder = out_dir or scratch_folder(spark)
-    labelled = assign(Warehouse(spark, data_dir)["map_listings"], label="IF(rating BETWEEN 1 AND 5, rating, NULL)")
-    rows = assign(labelled, is_test="label IS NOT NULL AND row_id % 5 = 0")
+    featured = rating_regressor.with_features(Warehouse(spark, data_dir).spread("map_listings"))
+    labelled = assign(featured, label="IF(rating BETWEEN 1 AND 5, rating, NULL)")
+    is_test = "label IS NOT NULL AND row_id % 5 = 0 AS is_test"
+    rows = checkpoint(labelled.selectExpr("row_id", "label", is_test, "features"))
     rating_regressor.train(rows, f"{folder}/model")
-    scored = rating_regressor.score(rows, f"{folder}/model").selectExpr("row_id", "label", "is_test", "predicted")
+    scored = rating_regressor.score(rows, f"{folder}/model").drop("features")
     test_label, training_label = "IF(is_test, label, NULL)", f"IF({IS_TRAINING_ROW}, label, NULL)"
     errors = {
         "rmse": f"sqrt(avg(pow(predicted - {test_label}, 2)))",
@@ -98,8 +103,8 @@ def _rate_yes_or_no(rows: DataFrame, folder: str) -> DataFrame:
     """Score a boolean label. Classes are balanced, as missing the rare one costs as much as missing the other."""
     text_classifier.train(rows, f"{folder}/model", balance_classes=True)
     scored = text_classifier.score(rows, f"{folder}/model")
-    rated = assign(scored, score="coalesce(try_element_at(chances, 'true'), 0D)").selectExpr(
-        "* EXCEPT (tokens, predicted, confidence, chances)", "score >= 0.5 AS predicted"
+    rated = assign(scored, score=f"round(coalesce(try_element_at(chances, 'true'), 0D), {SCORE_DIGITS})").selectExpr(
+        "* EXCEPT (features, predicted, confidence, chances)", "score >= 0.5 AS predicted"
     )
     return _evaluate(rated, folder, _RECALLS)
 

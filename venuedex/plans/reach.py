@@ -1,11 +1,10 @@
 """Queries about which sites the web searches reach, and how well the aggregator lists sort them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuedex.functions import text, times, urls
 from venuedex.operators import responses
-from venuedex.operators.columns import assign, assign_once, summarize
+from venuedex.operators.columns import assign, assign_once, summarize, summarize_levels
 from venuedex.operators.patterns import flag_aggregators
 from venuedex.operators.responses import WEB_API
 from venuedex.sources.warehouse import Warehouse
@@ -80,11 +79,12 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         urls=f"hll_sketch_agg(url, {SKETCH_LOG_SIZE})",
         sites=f"hll_sketch_agg({urls.site('url')}, {SKETCH_LOG_SIZE})",
     )
-    periods = assign(months, period="left(string(month), 7)").rollup("source", "period")
-    totals = periods.agg(
-        F.expr("sum(hits) AS hits"),
-        F.expr("hll_sketch_estimate(hll_union_agg(urls, true)) AS urls"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sites, true)) AS sites"),
+    totals = summarize_levels(
+        assign(months, period="left(string(month), 7)"),
+        [["source", "period"], ["source"]],
+        hits="coalesce(sum(hits), 0)",
+        urls="hll_sketch_estimate(hll_union_agg(urls, true))",
+        sites="hll_sketch_estimate(hll_union_agg(sites, true))",
     )
     return totals.fillna("ALL", ["source", "period"])
 

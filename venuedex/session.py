@@ -22,7 +22,7 @@ DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for the library. Any other session gives the same results."""
+    """A session tuned for the library. No result depends on these defaults."""
     conf = SparkConf().setAppName("venuedex").setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
