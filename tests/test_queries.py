@@ -35,6 +35,12 @@ def test_matches_brute_force(name, run, sample):
     assert_same_rows(run.rows, getattr(brute_force, name)(sample))
 
 
+def test_only_inexact_queries_lack_an_expected_result():
+    """Sketches, models and the recovery of damaged pages have test modules of their own."""
+    unchecked = {name for name in QUERIES if not sql_of(name) and not hasattr(brute_force, name)}
+    assert unchecked == {name for name in QUERIES if name.startswith(("approx_", "broken_")) or name.endswith("_model")}
+
+
 @each_query(QUERIES)
 def test_plan_has_no_cross_join_and_no_scalar_python_function(name, run):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):

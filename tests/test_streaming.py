@@ -1,5 +1,7 @@
 """Late, repeated and replayed batches. Each delivery is read by a new job that restarts from the checkpoint."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,3 +85,20 @@ def test_late_hit_moves_the_discovery_back(deliver):
     deliver(UrlDiscovery, web_responses=[web_page(2, ["http://a"], minute=1)])
     days = deliver(UrlDiscovery, web_responses=[web_page(1, [" http://a", "http://a"], minute=-1)])
     assert tuples(days) == [("web", at(-1).date(), 2, 1, 1), ("web", at(1).date(), 1, 1, 0)]
+
+
+def test_running_stream_takes_one_file_per_batch_and_needs_its_checkpoint(spark, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "site_pages").mkdir(parents=True)
+    for number in range(2):
+        rows = arrow_table(TABLES["site_pages"], [visit(number, f"http://{number}", "")])
+        pq.write_table(rows, landing / f"site_pages/{number}.parquet")
+    job = SiteLinks(Warehouse(spark, str(tmp_path)), str(tmp_path / "out"))
+    query = job.start(str(landing), every="1 second", files_per_batch=1)
+    query.processAllAvailable()
+    query.stop()
+    assert job.result().count() == len(list(tmp_path.glob("out/links/*/_SUCCESS"))) == 2
+
+    shutil.copytree(tmp_path / "out/links", tmp_path / "copy/links")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        SiteLinks(job.warehouse, str(tmp_path / "copy")).start(str(landing))

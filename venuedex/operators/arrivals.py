@@ -44,10 +44,12 @@ def web_sightings(pages: DataFrame, domains: PatternLists, *page_columns: str) -
 
 
 def stored_map_keys(listings: DataFrame) -> DataFrame:
+    """The key of each stored map listing."""
     return listings.selectExpr(f"{text.trim('name')} AS name_key", "dataset")
 
 
 def stored_web_keys(venues: DataFrame) -> DataFrame:
+    """The key of each stored web venue."""
     return venues.selectExpr(f"{text.trim('url')} AS url_key", "source", "dataset")
 
 

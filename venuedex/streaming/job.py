@@ -33,6 +33,8 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.out_dir = out_dir
+        self._checkpoint = f"{out_dir}/checkpoint"
+        self._tables: list[StoredTable] = []
 
     def combine(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         """Make one stream of the input streams."""
@@ -58,7 +60,7 @@ class StreamJob(ABC):
         Each batch lands in ``<out_dir>/landing`` and is read by a restart from the checkpoint. ``start`` can
         take the stream up there later.
         """
-        if Location(self.spark, f"{self.out_dir}/checkpoint").exists():
+        if self._has_run():
             raise FileExistsError(f"A stream has already run in {self.out_dir}; continue it with start()")
         staging, landing = f"{self.out_dir}/staging", f"{self.out_dir}/landing"
         borders = self._batch_borders(batches)
@@ -74,9 +76,17 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable.empty(self.spark, f"{self.out_dir}/{name}", schema, merge)
+        table = StoredTable.empty(self.spark, f"{self.out_dir}/{name}", schema, merge)
+        self._tables.append(table)
+        return table
+
+    def _has_run(self) -> bool:
+        return Location(self.spark, self._checkpoint).exists()
 
     def _writer(self, landing_dir: str, files_per_batch: int | None = None) -> DataStreamWriter:
+        if not self._has_run() and any(Location(self.spark, table.path).exists() for table in self._tables):
+            # Batch ids would start again from 0, and the tables would take new batches for ones they have.
+            raise FileNotFoundError(f"{self.out_dir} holds a stream's tables but not its checkpoint")
         options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         streams = {}
         for table in self.inputs:
@@ -84,7 +94,7 @@ class StreamJob(ABC):
             Location(self.spark, folder).make_folder()
             streams[table] = self.spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
         writer = self.combine(streams).writeStream.foreachBatch(self.merge).trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
+        return writer.option("checkpointLocation", self._checkpoint)
 
     def _batch_borders(self, batches: int) -> list[int]:
         if batches < 2:
