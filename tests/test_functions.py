@@ -92,6 +92,10 @@ def test_literal_holds_any_text(spark):
     assert evaluate(spark, literal(AWKWARD_TEXT), [None]) == [AWKWARD_TEXT]
 
 
+def test_clean_keeps_any_number_of_unclosed_tags(spark):
+    assert evaluate(spark, f"length({text.clean('value')})", ["<b>" + "<$1" * 200_000]) == [600_000]
+
+
 def test_another_city(spark):
     city = City("St. Orla", "Norland", "999", "https://maps.test/?q=")
     assert_cases(spark, phones.international("value", city), {"0912": "+999912", "+259912": None})

@@ -57,3 +57,11 @@ def test_near_pairs_misses_nothing_however_buckets_are_split(spark, bucket_limit
     found = near_pairs(rows, rows, radius="2", target_lengths=lengths, bucket_limit=bucket_limit)
     distances = ((a, b, brute_force.edit_distance(a, b, 2)) for a in texts for b in texts)
     assert tuples(found) == [pair for pair in distances if pair[2] is not None]
+
+
+def test_near_pairs_compares_very_long_texts_whole(spark):
+    long_text = "".join(random.Random(5).choices("abcdef ", k=20_000))
+    rows = frame(spark, "text string", [(long_text,), (long_text + "xy",), (long_text[::-1],)])
+    lengths = "sequence(length(text), length(text) + length(text) div 9)"
+    found = near_pairs(rows, rows, radius="size div 10", target_lengths=lengths, condition="probe != target")
+    assert tuples(found) == [(long_text, long_text + "xy", 2)]

@@ -16,6 +16,7 @@ PAGE_URL = f"{ORIGIN}/en/index.html?x=1"
 LINKS = markup.page_links("value", literal(PAGE_URL))
 
 HREFS = ["/a", "/b/../c/./d", "/..", "/e/.?q=/../#f", "//cdn.example/g", "http://h.example/../i", "j", "#k", "HTTP://l"]
+HREFS += ["/m//../n", "/../../o", "/p/é/..", "/.hidden/..x/"]
 FRAGMENTS = [
     '<a href="{}">x</a>',
     "<A class=b\nHREF = '\t{} '>",

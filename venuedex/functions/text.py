@@ -13,7 +13,8 @@ WHITE_SPACE = (
 # How earlier collectors spelt a missing value, besides null and empty text.
 PLACEHOLDERS = ("nan", "None")
 
-_TAG = literal(r"<[^>]+>")
+# An HTML tag. A '<' that is never closed is captured with the rest of the text, which is then scanned only once.
+_TAG = literal(r"<[^>]+>|(<[^>]*\z)")
 _SPACES = literal(r"(?U)\s+")
 _LETTERS_OR_OTHERS = literal(r"\p{L}+|\P{L}+")
 
@@ -29,7 +30,7 @@ def trim(text: str) -> str:
 
 def clean(text: str) -> str:
     """Remove HTML tags, turn each run of white space into one space, and trim. Entities stay."""
-    tidied = f"regexp_replace(regexp_replace({text}, {_TAG}, ''), {_SPACES}, ' ')"
+    tidied = f"regexp_replace(regexp_replace({text}, {_TAG}, '$1'), {_SPACES}, ' ')"
     return f"trim(IF({text} RLIKE {_ALREADY_TIDY}, {text}, {tidied}))"
 
 

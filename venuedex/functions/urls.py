@@ -69,15 +69,12 @@ def resolve(href: str, page_origin: str) -> str:
 def _without_dot_segments(href: str) -> str:
     """Resolve '.' and '..' in a root-relative link as RFC 3986 does; query and fragment stay."""
     closed_path = "IF(endswith(_path, '/.') OR endswith(_path, '/..'), concat(_path, '/'), _path)"
-    segments = f"""aggregate(
-        split(substring({closed_path}, 2), '/'),
-        CAST(array() AS array<string>),
-        (_kept, _segment) -> CASE _segment
-            WHEN '.' THEN _kept
-            WHEN '..' THEN slice(_kept, 1, greatest(size(_kept) - 1, 0))
-            ELSE concat(_kept, array(_segment))
-        END)"""
-    resolved = f"concat('/', array_join({segments}, '/'), substring({href}, length(_path) + 1))"
+    path = f"""aggregate(split(substring({closed_path}, 2), '/'), '', (_kept, _segment) -> CASE _segment
+        WHEN '.' THEN _kept
+        WHEN '..' THEN left(_kept, length(_kept) - length(substring_index(_kept, '/', -1)) - 1)
+        ELSE concat(_kept, '/', _segment)
+    END)"""
+    resolved = f"concat({path}, substring({href}, length(_path) + 1))"
     return let("_path", f"regexp_extract({href}, {_PATH}, 0)", resolved)
 
 

@@ -18,6 +18,10 @@ from venuedex.sources.scratch import scratch_table
 # A bucket with more targets than this is cut up again.
 BUCKET_LIMIT = 1000
 
+# Cutting turns a probe into about radius² entries. Where fewer targets wait, as for a rare very long text,
+# comparing with them directly is less work.
+_IS_WORTH_CUTTING = "count(*) > pow(max(radius), 2)"
+
 
 def near_pairs(
     probes: DataFrame,
@@ -37,13 +41,15 @@ def near_pairs(
     """
     targets = _whole_texts(targets, "array(length(text))", radius, blocks)
     probes = _whole_texts(probes, target_lengths, radius, blocks)
-    probes = join_lookup(probes, targets.select("bucket").distinct(), ["bucket"], "left_semi")
+    buckets = summarize(targets, ["bucket"], is_worth_cutting=_IS_WORTH_CUTTING)
+    probes, targets = join_lookup(probes, buckets, ["bucket"]), join_lookup(targets, buckets, ["bucket"])
 
     settled_probes, settled_targets = [], []
     while True:
         probes, targets = _cut(probes, shifted=True), _cut(targets, shifted=False)
-        sizes = summarize(targets.where("size > radius"), ["bucket"], targets="count(*)")
-        crowded = scratch_table(sizes.where(f"targets > {bucket_limit}").drop("targets"))
+        is_crowded = f"count(*) > {bucket_limit} AND {_IS_WORTH_CUTTING}"
+        buckets = summarize(targets.where("size > radius"), ["bucket"], is_crowded=is_crowded)
+        crowded = scratch_table(buckets.where("is_crowded").drop("is_crowded"))
         if crowded.isEmpty():
             break
         settled_probes.append(probes.join(crowded, "bucket", "left_anti"))
@@ -82,15 +88,15 @@ def _cut(entries: DataFrame, shifted: bool) -> DataFrame:
     """Move each entry into one sub-bucket per piece, and keep the ``rest`` of its text without that piece.
 
     Probes try each place where the piece can lie with at most ``piece`` edits before it and the other
-    edits after it.
+    edits after it. An entry that is not worth cutting has a single, empty piece.
     """
     spare, surplus = "(radius - piece)", "(length(rest) - size)"
     shifts = f"sequence(greatest(-piece, {surplus} - {spare}), least(piece, {surplus} + {spare}))"
-    pieces = entries.selectExpr("*", "explode(sequence(0, radius)) AS piece")
-    placed = pieces.selectExpr("*", f"explode({shifts}) AS shift" if shifted else "0 AS shift").selectExpr(
-        "* EXCEPT (shift)",
-        "int(bigint(size) * piece div (radius + 1)) + shift AS start",
-        "int(bigint(size) * (piece + 1) div (radius + 1) - bigint(size) * piece div (radius + 1)) AS width",
+    shift = f"explode(IF(is_worth_cutting, {shifts}, array(0)))" if shifted else "0"
+    start, end = (f"int(bigint(size) * {piece} div (radius + 1))" for piece in ("piece", "(piece + 1)"))
+    pieces = entries.selectExpr("*", "explode(sequence(0, IF(is_worth_cutting, radius, 0))) AS piece")
+    placed = pieces.selectExpr("*", f"{shift} AS shift").selectExpr(
+        "* EXCEPT (shift)", f"{start} + shift AS start", f"IF(is_worth_cutting, {end} - {start}, 0) AS width"
     )
     return placed.where("start >= 0 AND start + width <= length(rest)").selectExpr(
         "* EXCEPT (bucket, rest, size, piece, start, width)",

@@ -77,7 +77,7 @@ class VenueIngest(StreamJob):
 
     def _update_venues(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.pages.add(responses.parse_pages(batch, self.api), batch_id)
-        judged = responses.with_status(self.pages.read(only=keys_in(arrived, SEARCH)), self.api)
+        judged = responses.with_status(self.pages.read(only=keys_in(arrived, SEARCH, rising="run_id")), self.api)
         affected = keys_in(self.claims.add(self._claims(judged, batch_id), batch_id), self.keys)
 
         stored = assign(affected(self.stored_keys()), is_stored="true")

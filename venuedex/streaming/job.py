@@ -110,10 +110,13 @@ class StreamJob(ABC):
         rows.write.partitionBy("delivery").parquet(f"{staging}/{table}")
 
 
-def keys_in(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose key occurs among a batch's changes."""
+def keys_in(changes: DataFrame, keys: Sequence[str], rising: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose key occurs among a batch's changes.
+
+    ``rising`` names a key column that tends to grow over time, by which the scan can skip old files.
+    """
     changed = changes.selectExpr(*keys).distinct()
-    return lambda rows: join_lookup(rows, changed, keys, "left_semi")
+    return lambda rows: join_lookup(_not_before(rows, changes, rising) if rising else rows, changed, keys, "left_semi")
 
 
 def record_unseen(ledger: StoredTable, rows: DataFrame, keys: list[str], event_time: str, batch_id: int) -> DataFrame:
@@ -121,6 +124,10 @@ def record_unseen(ledger: StoredTable, rows: DataFrame, keys: list[str], event_t
 
     Copies share their event time, so the ledger is read only from the batch's earliest time on.
     """
-    earliest = rows.selectExpr(f"min({event_time})").scalar()
-    seen = ledger.read().where(F.col(event_time) >= earliest)
+    seen = _not_before(ledger.read(), rows, event_time)
     return ledger.add(rows.dropDuplicates(keys).join(seen, keys, "left_anti"), batch_id)
+
+
+def _not_before(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows from the batch's least value on. Spark hands that value to the Parquet scan."""
+    return stored.where(F.col(column) >= batch.selectExpr(f"min({column})").scalar())

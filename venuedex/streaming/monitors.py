@@ -77,7 +77,7 @@ class RunProgress(StreamJob):
         return streams["search_runs"].selectExpr("run_id", "started_at").unionByName(answers, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.events.read(only=keys_in(self.events.add(batch, batch_id), ["run_id"]))
+        events = self.events.read(only=keys_in(self.events.add(batch, batch_id), ["run_id"], rising="run_id"))
         starts = events.where("started_at IS NOT NULL").selectExpr("run_id", "started_at AS start")
         own_events = join_lookup(events, starts, ["run_id"]).where(
             "fetched_at IS NULL OR fetched_at BETWEEN start AND start + INTERVAL 1 HOUR"
