@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     outbox.add_argument("contacts", help="CSV with the columns name and phone")
     outbox.add_argument("--log", required=True, help="folder of text files with the numbers contacted before")
     outbox.add_argument("--template", default=contacts.DEFAULT_TEMPLATE, help="{{restaurant}} stands for the name")
+    outbox.add_argument("--strict", action="store_true", help="skip numbers that don't have exactly nine digits")
     outbox.set_defaults(action=_outbox)
 
     log = commands.add_parser("log", parents=[reads], help="Bring the log of contacted numbers up to date.")
@@ -118,7 +119,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _outbox(spark: SparkSession, args: argparse.Namespace) -> None:
-    contacts.prepare_outbox(contacts.read_contact_list(spark, args.contacts), args.template, args.log, args.out)
+    contact_list = contacts.read_contact_list(spark, args.contacts)
+    contacts.prepare_outbox(contact_list, args.template, args.log, args.out, strict=args.strict)
     _show_reports(spark, args.out)
 
 

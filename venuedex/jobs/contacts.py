@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.city import City
+from venuedex.functions import phones
 from venuedex.operators import contacts
 from venuedex.operators.columns import assign
 from venuedex.session import concurrently
@@ -24,19 +25,22 @@ def read_contact_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, multiLine=True, escape='"')
 
 
-def prepare_outbox(contact_list: DataFrame, template: str, log_path: str, out_dir: str) -> DataFrame:
+def prepare_outbox(
+    contact_list: DataFrame, template: str, log_path: str, out_dir: str, *, strict: bool = False
+) -> DataFrame:
     """Write ``outbox``, one message per usable number that the log lacks, and report due and skipped totals.
 
     The list needs the columns ``name`` and ``phone``. A number's first contact is addressed, by ``row_id``
-    if the list has one, and else in file order.
+    if the list has one, and else in file order. ``strict`` also takes numbers of the wrong length for unusable.
     """
     missing = [column for column in ("name", "phone") if column not in contact_list.columns]
     if missing:
         raise ValueError(f"The contact list lacks the columns {missing}")
-    spark = contact_list.sparkSession
+    spark, city = contact_list.sparkSession, City.from_session(contact_list.sparkSession)
+    is_usable = phones.is_well_formed(phones.international("phone", city), city) if strict else "true"
     row_id = "try_cast(row_id AS bigint)" if "row_id" in contact_list.columns else "monotonically_increasing_id()"
-    one_list = assign(contact_list, dataset="'contacts'", row_id=row_id)
-    numbers = checkpoint(contacts.screen_numbers(one_list, read_log(spark, log_path), City.from_session(spark)))
+    one_list = assign(contact_list, dataset="'contacts'", row_id=row_id, phone=f"IF({is_usable}, phone, NULL)")
+    numbers = checkpoint(contacts.screen_numbers(one_list, read_log(spark, log_path), city))
 
     due = numbers.where("status = 'due'").selectExpr("phone", "row_id", "business_name")
     totals = contacts.count_outcomes(numbers).drop("dataset")

@@ -5,16 +5,18 @@ Streets grow in number with the data, so the model is a table with a row per str
 
 from pyspark.sql import DataFrame
 
+from venuedex.functions import text
 from venuedex.functions.sql import literal
-from venuedex.models import IS_TRAINING_ROW, features
+from venuedex.models import IS_TRAINING_ROW
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import join_lookup
 from venuedex.sources.exports import save_table
 
 _MODEL_SCHEMA = "street_key string, district string, share double"
 
-# House numbers, case and punctuation don't tell streets apart.
-_STREET_KEY = f"array_join({features.words('street')}, ' ')"
+# A leading house number, case and markup don't tell streets apart. A number in the name, as in '5th Avenue', does.
+_HOUSE_NUMBER = literal(r"^\d+[a-z]? ")
+_STREET_KEY = f"regexp_replace(lower({text.clean('street')}), {_HOUSE_NUMBER}, '')"
 
 
 def train(rows: DataFrame, model_dir: str) -> None:
