@@ -47,14 +47,14 @@ def with_link_lists(pages: DataFrame, sources: Sequence[str], domains: PatternLi
 
 def with_pending_map(listings: DataFrame) -> DataFrame:
     """Add ``pending_url``: the website of a map listing that has no links yet, else null."""
-    return assign(listings, pending_url=f"IF({_lacks_links('website')}, website, NULL)")
+    return assign(listings, pending_url=_url_without_links("website"))
 
 
 def with_pending_web(venues: DataFrame, domains: PatternLists) -> DataFrame:
     """Add ``pending_url``: the URL of a web venue that has no links yet and is no aggregator, else null."""
-    flagged = flag_aggregators(venues, domains, "_is_aggregator", "url", "source")
-    pending = assign_once(flagged, pending_url=f"IF({_lacks_links('url')} AND NOT _is_aggregator, url, NULL)")
-    return pending.drop("_is_aggregator")
+    unvisited = _url_without_links("url")
+    flagged = flag_aggregators(venues, domains, "_is_aggregator", unvisited, "source")
+    return assign_once(flagged, pending_url=f"IF(_is_aggregator, NULL, {unvisited})").drop("_is_aggregator")
 
 
 def fill_map_links(listings: DataFrame, visits: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def fill_web_links(
     )
 
 
-def _lacks_links(url: str) -> str:
-    return f"{urls.is_http(url)} AND {text.is_missing('links_on_site')}"
+def _url_without_links(url: str) -> str:
+    return f"IF({urls.is_http(url)} AND {text.is_missing('links_on_site')}, {url}, NULL)"
 
 
 def _with_all_links(pages: DataFrame) -> DataFrame:
@@ -89,13 +89,13 @@ def _fill(rows: DataFrame, visits: DataFrame, render: Callable[[DataFrame], Data
     """Set ``links_on_site`` of the pending rows to their ``choice`` among the lists that ``render`` adds to pages.
 
     A row without a good page gets '' and so stays pending. Only wanted pages are parsed, each once, and
-    the salted join spreads a portal's URL over all tasks.
+    the salted join spreads a portal's URL over all tasks. The other rows, in time nearly all, are not shuffled.
     """
 
     def look_up(wanted: DataFrame) -> DataFrame:
         pages = with_links(wanted.withColumnRenamed("pending_url", "url").join(latest_pages(visits), "url"))
         return render(pages).withColumnRenamed("url", "pending_url")
 
-    joined = with_group_values(rows, ["pending_url"], spread_by="row_id, dataset, name, scraped_at", extend=look_up)
-    filled = assign(joined, links_on_site=f"IF(pending_url IS NULL, links_on_site, coalesce({choice}, ''))")
-    return filled.selectExpr(*rows.columns)
+    pending, settled = rows.where("pending_url IS NOT NULL"), rows.where("pending_url IS NULL")
+    joined = with_group_values(pending, ["pending_url"], spread_by="row_id, dataset, name, scraped_at", extend=look_up)
+    return assign(joined, links_on_site=f"coalesce({choice}, '')").selectExpr(*rows.columns).union(settled)
