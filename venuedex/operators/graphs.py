@@ -1,7 +1,8 @@
 """Graph algorithms over tables of edges."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from venuedex.sources.scratch import scratch_table
 
 # Iterations planned together before their result is written, which bounds plan size and lost work.
 STEPS_PER_WRITE = 5
+# Arrow batches of edges that a task merges at once, which bounds its memory.
+BATCHES_PER_MERGE = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -92,14 +95,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to the node with the least key among those that its task sees connected to it.
 
-    Rebalancing gives a task the edges of some nodes, up to a fixed size; a hub's edges are split over several.
+    Rebalancing gives a task the edges of some nodes and splits a hub's over several. The task holds a fixed number
+    of batches at a time, sorted so that a node's edges stay together.
     """
 
-    # Defined here so that it travels with the job, and executors need not have this package installed.
+    # Defined here so that they travel with the job, and executors need not have this package installed.
     def merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = list(batches)
-        if not share:
-            return
+        for share in batched(filter(len, batches), BATCHES_PER_MERGE):
+            yield from merge(share)
+
+    def merge(share: Sequence[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, key_a, key_b = pa.Table.from_batches(share).columns
         ranks = pc.rank(pa.chunked_array(key_a.chunks + key_b.chunks), tiebreaker="dense").to_numpy()
         _, first_rows, numbers = np.unique(ranks, return_index=True, return_inverse=True)
@@ -115,7 +120,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def key(node: str) -> str:
         return f"concat(hex(xxhash64({seed}, {node})), to_json(array({node})))"
 
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a").sortWithinPartitions("a")
     picks = both_ways.selectExpr("a", "b", f"{key('a')} AS key_a", f"{key('b')} AS key_b").mapInArrow(
         merge_within_task, both_ways.schema
     )
