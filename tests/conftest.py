@@ -67,8 +67,10 @@ def sample(data_root, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def query_runs(request, spark, sample, tmp_path_factory):
+def query_runs(request, tmp_path_factory):
     """Runs each query that a selected test is marked with, once, in the background while other tests run."""
+    names = dict.fromkeys(mark.args[0] for item in request.session.items for mark in item.iter_markers("query"))
+    spark, sample = map(request.getfixturevalue, ("spark", "sample")) if names else (None, None)
     out_root = tmp_path_factory.mktemp("queries")
 
     def execute(name: str) -> QueryRun:
@@ -77,7 +79,6 @@ def query_runs(request, spark, sample, tmp_path_factory):
         rows = query(spark, sample, str(out)) if writes_files else query(spark, sample)
         return QueryRun(name, records(rows), out, rows._jdf.queryExecution().executedPlan().toString())
 
-    names = dict.fromkeys(mark.args[0] for item in request.session.items for mark in item.iter_markers("query"))
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(execute, name) for name in names}
     pool.shutdown(cancel_futures=True)
