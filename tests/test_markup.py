@@ -73,6 +73,7 @@ def test_links_are_saved_from_damaged_pages(spark, tmp_path):
         *[visit(4, PAGE_URL, '<html><!-- <a href="/old"> --><a href="/a"><a href="/cu', error="timeout")] * 2,
         visit(5, PAGE_URL, '<html><script>"<!--"</script><a href="/sound"></html>'),
         visit(6, PAGE_URL, '<html><a href="/error-page">', error="HTTP 404"),
+        visit(7, PAGE_URL, '<html><script>go()<a href="/a"></html>'),
     ]
     saved = broken_markup_links(spark, write_warehouse(tmp_path, site_pages=visits))
     assert tuples(saved.drop("url")) == [
@@ -83,4 +84,17 @@ def test_links_are_saved_from_damaged_pages(spark, tmp_path):
         (3, f"{ORIGIN}/a", "unclosed_tag", False),
         (3, f"{ORIGIN}/b", "unclosed_tag", True),
         (4, f"{ORIGIN}/a", "truncated", False),
+        (7, f"{ORIGIN}/a", "unclosed_script", True),
     ]
+
+
+def test_cutting_a_sound_page_neither_loses_nor_invents_links(spark, tmp_path):
+    awkward = ['<a href="http://x/?q=a<b">', '<a href="http://x/?q=a>b<c">x</a>', "<a href=http://x/o'neil>"]
+    page = "".join([*awkward, *(part.format(f"/link{number}") for number, part in enumerate(FRAGMENTS * 2))])
+    visits = [visit(length, PAGE_URL, page[:length], error="timeout") for length in range(len(page) + 1)]
+    saved = tuples(broken_markup_links(spark, write_warehouse(tmp_path, site_pages=visits)).drop("url"))
+    assert {defect for _, _, defect, _ in saved} == {"truncated"}
+    for length in range(len(page) + 1):
+        links = {link: recovered for fetch_id, link, _, recovered in saved if fetch_id == length}
+        assert Anchors(page[:length]).links <= {link for link, recovered in links.items() if not recovered}
+        assert links.keys() <= Anchors(page).links

@@ -26,20 +26,33 @@ _NOT_AN_ANCHOR = rf"(?>/|(?!{_UP_TO_HREF})(?:(?={_OPENS_HIDDEN})(?:{_HIDDEN}|.*+
 _CAPTURED_VALUE = r"""["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)["']?+"""
 _HREF = literal(rf"(?is)\G(?:[^<]*+(?:<{_NOT_AN_ANCHOR}[^<]*+)*+<{_UP_TO_HREF}{_CAPTURED_VALUE}{_TAG_BODY}>|.++)")
 
-# Hides only what is properly closed, ends a value whose quote is missing at '>', and needs no end of tag.
-# A value that runs into the end of the page may be cut short, so it is not taken.
-_FORGIVING_HREF = literal(
-    rf"(?is)<(?:{_HIDDEN})|<{_UP_TO_HREF}[\"']?+"
-    r"""((?<=")[^"<]*+(?=")|(?<=')[^'<]*+(?=')|[^\s<>"']++(?=[\s<>"']))"""
-)
-
+# The damage that can be told from sound markup, and from sound markup that was merely cut short.
+# A comment or script lacks its end if the page is otherwise whole, or if it began inside the text of an anchor.
+_PAGE_IS_WHOLE = r"(?=.*</(?:body|html)\s*+>\s*+\z)"
+_STRAY_COMMENT = rf"(?!{_HIDDEN})!--(?:(?=[^<]*+</a\s*+>)|{_PAGE_IS_WHOLE})"
+_STRAY_SCRIPT = rf"(?!{_HIDDEN})s(?:cript|tyle){_NAME_END}{_PAGE_IS_WHOLE}"
+# A value lacks its closing quote if it runs past a '>' to the anchor's end tag, or into another tag's attribute.
+_RUNAWAY = {quote: rf"[^{quote}<>]*+>[^{quote}]*?(?:</a\s*+>|<[a-z][^{quote}<>]*+(?<==){quote})" for quote in "\"'"}
+# A tag lacks its '>' if a '<' follows where an attribute's name should be.
+_INTACT_VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
+_ATTRIBUTES = rf"[^<>=]*+(?:=\s*+{_INTACT_VALUE}[^<>=]*+)*+"
 _UNCLOSED = {
-    "unclosed_comment": "!--",
-    "unclosed_script": _OPENS_HIDDEN,
-    "unclosed_quote": rf"""{_UP_TO_HREF}(?:"[^"<]*+<|'[^'<]*+<)""",
-    "unclosed_tag": r"""a\s(?:[^<>"']++|"[^"]*+"|'[^']*+')*+<""",
+    "unclosed_comment": _STRAY_COMMENT,
+    "unclosed_script": _STRAY_SCRIPT,
+    "unclosed_quote": f"{_UP_TO_HREF}(?:{'|'.join(quote + rest for quote, rest in _RUNAWAY.items())})",
+    "unclosed_tag": f"(?!{_OPENS_HIDDEN})[a-z]++{_ATTRIBUTES}<",
 }
 
+# Reads sound markup exactly as above, and reads on after each kind of damage. What the page's end cuts short, be it
+# a comment, a script or a value, still hides its content.
+_REST_OF_TAG = rf"{_ATTRIBUTES}(?:=.*+)?+"
+_HIDDEN_OR_STRAY = rf"(?={_OPENS_HIDDEN})(?:{_HIDDEN}|{_STRAY_COMMENT}|{_STRAY_SCRIPT}|.*+)"
+_SKIPPED = rf"(?>/|(?!{_UP_TO_HREF})(?:{_HIDDEN_OR_STRAY}|[a-z]++{_REST_OF_TAG}|))"
+_RUNAWAY_VALUE = "|".join(rf"(?<={quote})(?={rest})[^\s>]*+" for quote, rest in _RUNAWAY.items())
+_WHOLE_VALUE = r"""(?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+(?=[\s>])"""
+_FORGIVEN_VALUE = rf"""(?:["']?+({_RUNAWAY_VALUE}|{_WHOLE_VALUE}){_REST_OF_TAG}|.*+)"""
+_FORGIVING_HREF = literal(rf"(?is)\G(?:[^<]*+(?:<{_SKIPPED}[^<]*+)*+<{_UP_TO_HREF}{_FORGIVEN_VALUE}|.++)")
+
 # HTML's named characters, and the numbers 128 to 159, which HTML reads as Windows-1252.
 _CHARACTERS = {f"&{name}": value for name, value in html5.items() if name.endswith(";")}
 _CHARACTERS.update({str(number): unescape(f"&#{number};") for number in range(128, 160)})
@@ -60,7 +73,8 @@ def salvaged_links(html: str, url: str) -> str:
 def defect(html: str) -> str:
     """What is wrong with a page's markup, such as 'unclosed_quote' or 'truncated'; null if nothing."""
     any_unclosed = "|".join(_UNCLOSED.values())
-    from_first_unclosed = literal(rf"(?is)\A[^<]*+(?:<(?>(?![!sa])|{_HIDDEN}|(?!{any_unclosed}))[^<]*+)*+<(.*+)")
+    sound = rf"(?>/|{_HIDDEN}|(?!{any_unclosed})(?:(?={_OPENS_HIDDEN}).*+|[a-z]++{_REST_OF_TAG}|))"
+    from_first_unclosed = literal(rf"(?is)\A[^<]*+(?:<{sound}[^<]*+)*+<(.*+)")
     cases = " ".join(
         f"WHEN _rest RLIKE {literal(f'(?is)^(?:{start})')} THEN '{name}'" for name, start in _UNCLOSED.items()
     )
