@@ -11,7 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from venuedex.operators.columns import summarize
+from venuedex.functions import edits
+from venuedex.operators.columns import assign_once, summarize
 from venuedex.operators.joins import join_lookup
 from venuedex.sources.scratch import scratch_table
 
@@ -63,8 +64,8 @@ def near_pairs(
         right.selectExpr("bucket", "text AS target", "parity", "radius"), "bucket"
     )
     plausible = candidates.where(f"bit_count(probe_parity ^ parity) <= 2 * radius AND ({condition})")
-    measured = plausible.selectExpr(*blocks, "probe", "target", "levenshtein(probe, target, radius) AS distance")
-    return measured.where("distance >= 0").distinct()
+    measured = assign_once(plausible, distance=edits.distance_within("probe", "target", "radius"))
+    return measured.where("distance >= 0").select(*blocks, "probe", "target", "distance").distinct()
 
 
 def _whole_texts(rows: DataFrame, lengths: str, radius: str, blocks: Sequence[str]) -> DataFrame:
