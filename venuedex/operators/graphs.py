@@ -9,15 +9,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from venuedex.operators.columns import summarize
-from venuedex.operators.joins import join_lookup
-from venuedex.sources.scratch import scratch_table
+from venuedex.operators.columns import assign, summarize
+from venuedex.operators.joins import join_salted
+from venuedex.sources.scratch import checkpoint, scratch_table
 
 # Iterations planned together before their result is written, which bounds plan size and lost work.
 STEPS_PER_WRITE = 5
 # Arrow batches of edges that a task merges at once, which bounds its memory.
 BATCHES_PER_MERGE = 32
 
+# The edges from a hub are joined to its score in slices of about this many.
+_EDGES_PER_SLICE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name the ``component`` of every ``node`` on an undirected edge between two different nodes ``a`` and ``b``.
@@ -25,15 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every task merges what its own share of the edges connects, and the graph is contracted
     accordingly. A node joins at least its neighbour with the least random key, so the graph shrinks by a
     constant factor and even one long chain takes only logarithmically many passes (randomised contraction;
-    Bögeholz, Brand and Todor, 2020). A component's name is one of its nodes. ``edges`` is read twice.
+    Bögeholz, Brand and Todor, 2020). A component's name is one of its nodes. ``edges`` is read three times.
     """
     merges = []
     edges = _undirected(edges)
     while not merges or not edges.isEmpty():
         merge = scratch_table(_choose_leaders(edges, seed=len(merges)))
         merges.append(merge)
-        from_leaders = join_lookup(edges, merge.toDF("a", "leader_a"), ["a"])
-        between_leaders = join_lookup(from_leaders, merge.toDF("b", "leader_b"), ["b"])
+        from_leaders = checkpoint(join_salted(edges, merge.toDF("a", "leader_a"), ["a"], spread_by="b"))
+        between_leaders = join_salted(from_leaders, merge.toDF("b", "leader_b"), ["b"], spread_by="a")
         edges = scratch_table(_undirected(between_leaders.selectExpr("leader_a AS a", "leader_b AS b")).distinct())
     return reduce(_follow, reversed(merges)).toDF("node", "component")
 
@@ -50,9 +53,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = scratch_table(edges)
     ends = edges.selectExpr("stack(2, a, 0, 1, b, 1, 0) AS (node, incoming, outgoing)")
     nodes = scratch_table(summarize(ends, ["node"], in_degree="sum(incoming)", out_degree="sum(outgoing)"))
-    senders = nodes.where("out_degree > 0")
-    shares = join_lookup(edges, senders.selectExpr("node AS a", f"{damping!r}D / out_degree AS share"), ["a"])
-    among_senders = scratch_table(join_lookup(shares, senders.selectExpr("node AS b"), ["b"], "left_semi"))
+    senders = assign(nodes.where("out_degree > 0"), slices=f"int(ceil(out_degree / {_EDGES_PER_SLICE}))")
+    per_sender = senders.selectExpr("node AS a", f"{damping!r}D / out_degree AS share", "slices")
+    shares = join_salted(edges, per_sender, ["a"], spread_by="b")
+    shares = scratch_table(shares.selectExpr("a", "b", "share", "pmod(hash(b), slices) AS slice"))
+    among_senders = scratch_table(join_salted(shares, senders.selectExpr("node AS b", "slices"), ["b"], spread_by="a"))
 
     # A sender's score is a weighted sum of what walks of length 0, 1, 2, ... deliver to it: each iteration's
     # equal share starts new walks. Walks need no global total, so Spark can plan several steps at once.
@@ -60,9 +65,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     delivered = dict(summarize(walks, ["length"], weight="sum(weight)").collect())
     last_share, *earlier_shares = _equal_shares(delivered, max(nodes.count(), 1), iterations, damping)
     by_length = ", ".join(f"{share!r}D" for share in earlier_shares)
-    scores = summarize(walks, ["node"], score=f"sum(weight * array({by_length})[length])").toDF("a", "score")
+    scores = summarize(walks, ["node", "slices"], weight=f"sum(weight * array({by_length})[length])")
 
-    received = summarize(join_lookup(shares, scores, ["a"]), ["b"], received="sum(share * score)")
+    received = summarize(_along_edges(scores, shares), ["b"], received="sum(share * weight)")
     return nodes.join(received.toDF("node", "received"), "node", "left").selectExpr(
         "node", f"{last_share!r}D + coalesce(received, 0D) AS score", "in_degree", "out_degree"
     )
@@ -129,26 +134,31 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Compose two mappings from ``node`` to ``leader``. A leader that the later one doesn't map stays."""
-    joined = join_lookup(earlier, later.toDF("leader", "next_leader"), ["leader"], "left")
+    joined = join_salted(earlier, later.toDF("leader", "next_leader"), ["leader"], "left", spread_by="node")
     return scratch_table(joined.selectExpr("node", "coalesce(next_leader, leader) AS leader"))
 
 
 def _walks(starts: DataFrame, shares: DataFrame, longest: int) -> DataFrame:
     """The ``weight`` that reaches each ``node`` over walks of each ``length``, when every start sends 1."""
     # With the filters that joins infer already in place, a step's shuffle serves its output and the next step.
-    shares = shares.where("a IS NOT NULL AND b IS NOT NULL")
-    reached = starts.selectExpr("node", "1D AS weight")
+    shares = shares.where("a IS NOT NULL AND b IS NOT NULL AND slices IS NOT NULL")
+    reached = starts.selectExpr("node", "slices", "1D AS weight")
     finished, planned = [reached.selectExpr("*", "0 AS length")], []
     for length in range(1, longest + 1):
-        loaded = join_lookup(shares, reached.toDF("a", "weight"), ["a"])
-        reached = summarize(loaded, ["b"], weight="sum(share * weight)")
-        planned.append(reached.selectExpr("b AS node", "weight", f"{length} AS length"))
+        reached = summarize(_along_edges(reached, shares), ["b", "slices"], weight="sum(share * weight)")
+        planned.append(reached.selectExpr("b AS node", "slices", "weight", f"{length} AS length"))
         if len(planned) == STEPS_PER_WRITE or length == longest:
             finished.append(scratch_table(reduce(DataFrame.union, planned)))
             reached, planned = finished[-1].where(f"length = {length}").drop("length"), []
     return reduce(DataFrame.union, finished)
 
 
+def _along_edges(weights: DataFrame, shares: DataFrame) -> DataFrame:
+    """Give each edge its sender's weight, from rows of node, ``slices`` and ``weight``."""
+    senders = assign(weights.toDF("a", "slices", "weight"), slice="explode(sequence(0, slices - 1))")
+    return shares.join(senders.drop("slices"), ["a", "slice"])
+
+
 def _equal_shares(delivered: dict[int, float], node_count: int, iterations: int, damping: float) -> list[float]:
     """What every node gets alike in each iteration, latest first and ending with the starting score."""
     shares = [1 / node_count]

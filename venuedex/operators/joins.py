@@ -3,11 +3,18 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuedex.operators.columns import assign, summarize
 from venuedex.session import shuffle_partitions
+from venuedex.sources.scratch import checkpoint
+
+BROADCAST_BYTES = 16 << 20
 
 _SALTS_PER_PARTITION = 4
+_LOOKUP_COPIES = 16
+# A Bloom filter has at most this many 64-bit words, which is selective up to some fifty million keys.
+_FILTER_WORDS = 1 << 22
 
 
 def with_group_values(
@@ -42,3 +49,59 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join rows that are cheap to read twice to a table with one row per key, spreading hot keys over all tasks."""
+    keys = list(keys)
+    return with_group_values(rows, keys, spread_by=spread_by, extend=lambda groups: groups.join(lookup, keys), how=how)
+
+
+def join_dimension(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join to a table that has few keys as a rule. It is measured, and broadcast if small and salted if not."""
+    lookup = checkpoint(lookup)
+    if (lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how, spread_by=spread_by)
+
+
+def join_replicated(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join wide rows, read only once, to a narrow table. A fixed number of its copies share out every key's rows."""
+    salted = assign(rows, _copy=f"pmod(hash({spread_by}), {_LOOKUP_COPIES})")
+    copies = assign(lookup, _copy=f"explode(sequence(0, {_LOOKUP_COPIES - 1}))")
+    return salted.join(copies, [*keys, "_copy"], how).drop("_copy")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, invert: bool = False) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and all rows of a few other keys, without shuffling the rows.
+
+    The keys are broadcast as a Bloom filter, a table whose size is bounded however many they are. ``invert`` gives
+    exactly the remaining rows. The keys must have the same types on both sides.
+    """
+    word = key_bucket(keys, _FILTER_WORDS)
+    bits = " | ".join(f"shiftleft(1L, hash({seed}, {', '.join(keys)}) & 63)" for seed in range(3))
+    words = summarize(wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
+    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), is_set, "left_anti" if invert else "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles hardly any of the rows that stay. Both tables are read twice."""
+    suspects = prefilter(rows, unwanted, keys).join(unwanted.select(*keys), list(keys), "left_anti")
+    return prefilter(rows, unwanted, keys, invert=True).unionByName(suspects)
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> str:
+    """A key's bucket, of a power of two. Keys that ``prefilter`` confuses share their bucket."""
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+
+
+def not_before(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows from the batch's least value on. Spark hands that value to the scan, which skips older files."""
+    return stored.where(F.col(column) >= batch.selectExpr(f"min({column})").scalar())

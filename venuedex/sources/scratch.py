@@ -15,7 +15,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="venuedex-")
+        folder = f"{tempfile.gettempdir()}/venuedex-{uuid.uuid4().hex}"
+        Location(spark, folder).make_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
