@@ -15,16 +15,22 @@ from venuedex import build_session
 from venuedex.catalog import QUERIES
 from venuedex.schemas import TABLES
 
+UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 class QueryRun(NamedTuple):
     name: str
     rows: list[dict]
     out: Path
     plan: str
+    types: list[tuple[str, str]]
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in an awkward time zone, on which no result may depend. Short runs don't repay the optimising JIT."""
     return build_session(
         {
@@ -34,6 +40,12 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         }
     )
 
@@ -77,7 +89,7 @@ def query_runs(request, tmp_path_factory):
         query, out = QUERIES[name], out_root / name
         writes_files = "out_dir" in inspect.signature(query).parameters
         rows = query(spark, sample, str(out)) if writes_files else query(spark, sample)
-        return QueryRun(name, records(rows), out, rows._jdf.queryExecution().executedPlan().toString())
+        return QueryRun(name, records(rows), out, rows._jdf.queryExecution().executedPlan().toString(), rows.dtypes)
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(execute, name) for name in names}

@@ -1,6 +1,8 @@
 """Building small tables and reading results."""
 
 import csv
+import importlib
+import importlib.util
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from venuedex.catalog import QUERIES
 from venuedex.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -77,6 +80,12 @@ def assert_cases(spark: SparkSession, expression: str, cases: Mapping) -> None:
     assert dict(zip(cases, evaluate(spark, expression, cases), strict=True)) == cases
 
 
+def sql_of(name: str) -> str | None:
+    """The statement that gives a query's result, if it has one."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+
+
 def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> list[dict]:
     with duckdb.connect() as db:
         for name in TABLES:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, records, tuples
+from venuedex.operators import joins
 from venuedex.operators.columns import summarize
 from venuedex.operators.joins import join_lookup, with_group_values
 from venuedex.operators.ranking import first_per_group, number_rows, top_per_group, with_predecessor
@@ -75,3 +76,12 @@ def test_join_lookup_lets_spark_split_the_hot_partition(rows):
     joined = join_lookup(rows, summarize(rows, ["key"], size="count(*)"), ["key"], "left")
     assert "skew=true" in final_plan(joined)
     assert joined.count() == ROWS
+
+
+def test_an_overfull_prefilter_keeps_whole_keys_and_loses_none(rows, data, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 4)
+    wanted, keys = rows.where("row < 200"), {key for key, _, row in data if row < 200}
+    passed = tuples(joins.prefilter(rows, wanted, ["key"]))
+    passed_keys = {key for key, _, _ in passed}
+    assert keys < passed_keys and passed == sorted(row for row in data if row[0] in passed_keys)
+    assert tuples(joins.without_keys(rows, wanted, ["key"])) == sorted(row for row in data if row[0] not in keys)

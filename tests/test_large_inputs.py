@@ -43,13 +43,14 @@ def test_social_links_by_join(warehouse, joined_lists, sample):
     assert bag(records(listed)) == bag(run_sql(sample, expected))
 
 
-@pytest.mark.parametrize("window_depth", [1000, 4])
-def test_deep_searches(spark, window_depth):
+def test_deep_searches(spark):
     with_gap = [map_page(page, ["A"], run=1, page=page, more=True) for page in [-1, *range(30), 31, 32]]
     without_start = [map_page(100 + page, ["A"], run=2, page=page, more=True) for page in range(1, 9)]
     ending = [map_page(200 + page, ["A"], run=3, page=page, more=page != 6) for page in range(9)]
     emptying = [map_page(300 + page, ["A"] * (page != 5), run=4, page=page, more=True) for page in range(9)]
-    landed = frame(spark, TABLES["map_responses"], with_gap + without_start + ending + emptying)
-    judged = responses.follow_searches(responses.parse_pages(landed, MAP_API), MAP_API, window_depth)
+    deep = [map_page(1000 + page, ["A"], run=5, page=page, more=True) for page in [*range(1500), 2**31 - 1]]
+    landed = frame(spark, TABLES["map_responses"], with_gap + without_start + ending + emptying + deep)
+    judged = responses.follow_searches(responses.parse_pages(landed, MAP_API))
     reached = dict(tuples(judged.where("status != 'unreached'").select("response_id", "status")))
-    assert reached == dict.fromkeys([*range(30), *range(200, 207), *range(300, 305)], "accepted") | {305: "empty"}
+    accepted = [*range(30), *range(200, 207), *range(300, 305), *range(1000, 2500)]
+    assert reached == dict.fromkeys(accepted, "accepted") | {305: "empty"}

@@ -5,7 +5,9 @@ from statistics import mean
 
 import pytest
 
-from tests.support import frame, json_lines, records, tuples
+from tests.odd_rows import listing
+from tests.support import frame, json_lines, records, tuples, write_warehouse
+from venuedex.catalog import QUERIES
 from venuedex.models import features, street_districts, text_classifier
 from venuedex.plans import predictions
 
@@ -68,8 +70,22 @@ def test_rating_error(held_out):
 def test_test_labels_have_no_influence(spark, tmp_path, model):
     training = [("a", False, "1 Red Road")] * 3 + [("b", False, "Blue Lane")] * 2
     others = [("leak", True, "22 RED road")] * 9 + [(None, False, "blue lane"), (None, False, None)]
-    rows = frame(spark, "label string, is_test boolean, street string", training + others)
+    numbered = [(row_id, *row) for row_id, row in enumerate(training + others)]
+    rows = frame(spark, "row_id bigint, label string, is_test boolean, street string", numbered)
     rows = text_classifier.with_features(rows, features.words("street"))
     model.train(rows, str(tmp_path))
     predicted = dict(tuples(model.score(rows, str(tmp_path)).select("street", "predicted")))
     assert predicted == {"1 Red Road": "a", "22 RED road": "a", "Blue Lane": "b", "blue lane": "b", None: "a"}
+
+
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=pytest.mark.query(name)) for name in QUERIES if name.endswith("_model")]
+)
+def test_empty_tables_give_an_empty_result(spark, tmp_path, run, name):
+    empty = QUERIES[name](spark, write_warehouse(tmp_path))
+    assert (records(empty), empty.dtypes) == ([], run.types)
+
+
+def test_rows_without_any_label_are_an_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="no labelled rows"):
+        predictions.missing_rating_model(spark, write_warehouse(tmp_path, map_listings=[listing(1, "Unrated")]))

@@ -1,20 +1,16 @@
 """Every query over the sample warehouse, against its SQL or a brute-force version."""
 
-import importlib
-import importlib.util
+import re
+from concurrent.futures import wait
 
 import pytest
 
 from tests import brute_force
-from tests.support import bag, run_sql, tuples, write_warehouse
+from tests.event_log import events
+from tests.support import bag, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
 
 
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
-
-
 def each_query(names):
     return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in names])
 
@@ -42,9 +38,16 @@ def test_only_inexact_queries_lack_an_expected_result():
 
 
 @each_query(QUERIES)
-def test_plan_has_no_cross_join_and_no_scalar_python_function(name, run):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in run.plan
+def test_result_needs_no_scalar_python_function(name, run):
+    assert "EvalPython" not in run.plan
+
+
+def test_no_execution_has_a_cross_join_or_a_python_function_per_row(spark, query_runs):
+    """This sees the writes, checkpoints, loops and micro-batches behind the results too."""
+    wait(query_runs.values())
+    plans = (event["physicalPlanDescription"] for event in events(spark, "SQLExecutionStart"))
+    forbidden = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+    assert [plan[:3000] for plan in plans if forbidden.search(plan)][:1] == []
 
 
 @each_query(["map_places_parse", "snippet_fields_extract", "map_first_arrivals", "web_page_acceptance"])

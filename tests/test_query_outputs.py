@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.support import bag, csv_records, json_lines, parquet_records, run_sql
-from venuedex.plans import master_reports_sql, responses_sql, terms_sql
+from venuedex.plans import master_reports_sql, master_sql, responses_sql, terms_sql
 
 
 def marked(name, *values):
@@ -61,6 +61,16 @@ def test_master_is_exported_in_order_with_its_reports(run, sample):
     assert bag(json_lines(reports / "top_counts")) == bag(run_sql(sample, master_reports_sql.MASTER_TOP_COUNTS))
 
 
+@pytest.mark.query("master_refresh_changes")
+def test_the_changes_turn_the_old_master_into_the_exported_one(run, sample):
+    venues = {(row["source_rank"], row["row_id"]): row for row in run_sql(sample, master_sql.MASTER_ROWS)}
+    withdrawn = {(row["old_source_rank"], row["old_row_id"]) for row in run.rows}
+    applied = [row for key, row in venues.items() if key not in withdrawn] + [row for row in run.rows if row["name"]]
+    exported = [(row["name"], row["neighborhood"]) for row in json_lines(run.out / "master/json")]
+    assert sorted(exported) == sorted((row["name"], row["neighborhood"]) for row in applied)
+    assert {row["change"] for row in run.rows} == {"inserted", "deleted", "promoted", "replaced"}
+
+
 @pytest.mark.query("response_quarantine")
 def test_every_response_is_validated_or_quarantined_once(run, sample):
     validated = parquet_records(run.out / "responses/map/verdict=validated")

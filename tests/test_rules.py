@@ -4,7 +4,7 @@ import pytest
 
 from tests.odd_rows import listing, map_page, venue, visit, web_page
 from tests.support import at, tuples, write_warehouse
-from venuedex.plans import arrivals, contacts, links, master, responses, runs
+from venuedex.plans import arrivals, contacts, links, master, master_reports, reach, responses, runs
 
 AREAS = [(1, "Doru", True), (2, "Pelvo Tarenio", True), (3, "Pelvo", False), (4, "Zar Mel", False)]
 
@@ -102,3 +102,109 @@ def test_quota_runs_out_at_the_first_request_beyond_it(answer):
     requests = [web_page(number, [], minute=3000 - number) for number in range(2500)]
     usage = answer(runs.api_quota_usage, ["over_quota", "exceeded_at", "cost_usd"], web_responses=requests * 2)
     assert usage == [(500, at(2501), 1.5)]
+
+
+def test_a_refresh_forgets_all_stored_rows_and_the_earlier_places(answer):
+    stored = [
+        listing(1, "Untimed", dataset="cafes"),
+        listing(2, "Kept", dataset="bars"),
+        listing(3, " Kept", dataset="bars"),
+    ]
+    pages = [
+        map_page(1, ["Early"], minute=9),
+        map_page(2, ["Late"], run=2, minute=10),
+        map_page(3, ["Kept", "Added"], run=3, query_type="bars"),
+    ]
+    refreshes = [(7, "map", "cafes", True, at(1)), (8, "map", "cafes", True, at(10)), (9, "web", "bars", True, at(10))]
+    columns, tables = ["name_key", "row_id", "response_id"], {"map_listings": stored, "map_responses": pages}
+    replayed = answer(arrivals.map_refresh_replay, columns, search_runs=refreshes, **tables)
+    assert replayed == [("Added", None, 3), ("Kept", 2, None), ("Late", None, 2)]
+
+
+def test_the_first_stored_row_is_compared_with_the_last_sighting(answer):
+    phones = [("Same", "nan"), ("Same", "1"), ("Moved", "1"), ("Gone", "1")]
+    stored = [listing(number, name, dataset="cafes", phone=phone) for number, (name, phone) in enumerate(phones)]
+    places = [{"title": "Moved", "phone": "1"}, {"title": "Moved", "phone": " 2 "}, "Same", "New"]
+    columns = ["name_key", "status", "old_phone", "new_phone"]
+    assert answer(arrivals.map_store_diff, columns, map_listings=stored, map_responses=[map_page(1, places)]) == [
+        ("Gone", "unseen", "1", None),
+        ("Moved", "changed", "1", "2"),
+        ("New", "added", None, None),
+        ("Same", "same", None, None),
+    ]
+
+
+def test_a_branch_is_lost_only_if_its_name_is_kept_under_another_address(answer):
+    stored = [listing(1, "Chain", dataset="cafes", full_address="1 Main"), listing(2, "Vague", dataset="cafes")]
+    seen = [("Chain", "<b>1</b>  MAIN"), ("Chain", "2 Side"), ("Chain", "2 side"), ("Chain", ""), ("Vague", "3 Far")]
+    places = [{"title": name, "address": address} for name, address in [*seen, ("New", "4 Up"), ("New", "5 Down")]]
+    columns, tables = ["name", "full_address", "sightings"], {"map_responses": [map_page(1, places)]}
+    branches = answer(arrivals.map_branch_recovery, columns, map_listings=stored, **tables)
+    assert branches == [("Chain", "2 Side", 2), ("New", "5 Down", 1)]
+
+
+def test_a_search_goes_on_from_its_first_missing_or_failed_page(answer):
+    tables = {
+        "areas": AREAS,
+        "search_runs": [(run, "map", kind, False, at(0)) for run, kind in enumerate(["cafe", "cafes", "bars"])],
+        "map_responses": [
+            map_page(1, ["A"], more=True),
+            map_page(2, [], page=1, error="HTTP 429"),
+            map_page(3, ["A"], neighborhood="Pelvo Tarenio"),
+            map_page(4, ["A"], run=2, page=1),
+            map_page(5, [], run=2, neighborhood="Pelvo Tarenio"),
+        ],
+    }
+    assert answer(runs.run_restart_points, ["run_id", "neighborhood", "state", "next_page"], **tables) == [
+        (1, "Doru", "failed", 1),
+        (1, "Pelvo Tarenio", "complete", None),
+        (2, "Doru", "missing", 0),
+        (2, "Pelvo Tarenio", "complete", None),
+    ]
+    assert answer(runs.open_search_requests, ["query", "request_offset", "has_failed"], **tables) == [
+        ("bars in Doru, Quenda Maru, Zelmaria", 0, False),
+        ("cafes in Doru, Quenda Maru, Zelmaria", 20, True),
+    ]
+
+
+def test_dropped_duplicates_complete_the_winner_and_are_traced_to_it(answer):
+    rows = [
+        listing(1, "Old name", scraped_at=at(1), phone="1", rating=4.0, review_count=7),
+        listing(2, "OLD NAME", scraped_at=at(5), phone="", review_count=99, website="http://a"),
+        listing(3, "old name", scraped_at=at(5), phone="3", website="http://b"),
+        listing(4, "old name", rating=1.0),
+    ]
+    columns = ["name", "phone", "website_url", "rating", "review_count", "merged_rows", "first_scraped_at"]
+    golden = answer(master_reports.master_golden_record, columns, map_listings=rows)
+    assert golden == [("OLD NAME", "3", "http://a", 4.0, 7, 4, at(1))]
+    columns = ["row_id", "kept_row_id", "reason", "phone_differs", "website_differs"]
+    assert answer(master_reports.duplicate_lineage, columns, map_listings=rows) == [
+        (1, 2, "older", False, False),
+        (3, 2, "tie", False, True),
+        (4, 2, "older", False, False),
+    ]
+
+
+def test_failing_sites_and_the_visits_still_to_make(answer):
+    outcomes = [("a", "", None), ("a", "", "HTTP 500"), ("a", None, None), ("b", None, "timeout"), ("c", "", None)]
+    visits = [visit(n, f"http://{host}", html, minute=n, error=error) for n, (host, html, error) in enumerate(outcomes)]
+    columns = ["url", "fetches", "streak", "failing_since", "last_good_at", "last_error"]
+    assert answer(links.crawl_failure_streaks, columns, site_pages=visits * 2) == [
+        ("http://a", 3, 2, at(1), at(0), "no body"),
+        ("http://b", 1, 1, at(3), None, "timeout"),
+    ]
+    rows = [listing(number, "A", website=f"http://{host}") for number, host in enumerate("abbd")]
+    rows.append(listing(9, "A", website="http://e", links_on_site="http://e/menu"))
+    columns = ["url", "waiting_rows", "failed_visits"]
+    still_open = answer(links.open_site_visits, columns, site_pages=visits * 2, map_listings=rows)
+    assert still_open == [("http://b", 2, 1), ("http://d", 1, 0)]
+
+
+def test_the_loose_host_rule_errs_in_both_directions(answer):
+    hits = ["http://fox.com/", "http://fox.com/a", "http://www.x.com/", "http://www.wiki.org/", "http://en.wiki.org/"]
+    rules = [("aggregator_web", "x.com"), ("aggregator_web", "wiki.org"), ("aggregator_web", "fox")]
+    columns, pages = ["pattern", "site", "verdict", "hits"], [web_page(1, hits)]
+    assert answer(reach.domain_rule_audit, columns, web_responses=pages, domain_rules=rules) == [
+        ("wiki.org", "wiki.org", "wrongly_passed", 1),
+        ("x.com", "fox.com", "wrongly_rejected", 2),
+    ]

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, csv_records, frame, json_lines, tuples
+from tests.event_log import task_metrics, total
+from tests.support import at, csv_records, frame, json_lines, parquet_records, tuples
 from venuedex.operators.columns import summarize
 from venuedex.sources import exports, stored_table
 from venuedex.sources.scratch import shared_folder
@@ -37,13 +38,35 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_batches_count_once_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
-    table = StoredTable(str(tmp_path), frame(spark, COUNTS, [("a", 100)]), merge=add_up)
+    monkeypatch.setattr(stored_table, "FOLD_AFTER", 2)
+    table = StoredTable(str(tmp_path), frame(spark, COUNTS, [("a", 100)]), merge=add_up, keys=["key"])
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.add(frame(spark, COUNTS, [("a", 1), (f"b{batch_id % 2}", 1)]), batch_id)
     assert tuples(table.read()) == [("a", 104), ("b0", 2), ("b1", 2)]
-    assert tuples(table.read(only=lambda rows: rows.where("key = 'a'"))) == [("a", 104)]
-    assert len(table.superseded_folders()) == 2
+    assert tuples(table.read(touched_by=frame(spark, "key string", [("a",)]))) == [("a", 104)]
+    assert [folder.split("-")[-2] for folder in table.superseded_folders()] == ["added", "added", "fold_1_0", "added"]
+
+
+def test_folding_copies_only_recent_writes_and_a_lookup_reads_only_its_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_AFTER", 3)
+    table = StoredTable.empty(spark, str(tmp_path), COUNTS, keys=["key"])
+    for batch_id in range(6):
+        table.add(frame(spark, COUNTS, [(f"k{number}", batch_id) for number in range(500)]), batch_id)
+    assert [len(parquet_records(folder)) for folder in tmp_path.glob("*-fold_*")] == [1500, 1500]
+    found = table.read(touched_by=frame(spark, "key string", [("k7",)]))
+    assert 0 < total(task_metrics(spark, found.collect), "Input Metrics", "Records Read") < 300
+    assert tuples(found) == [("k7", batch_id) for batch_id in range(6)]
+
+
+def test_replacing_some_rows_survives_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_AFTER", 2)
+    table = StoredTable(str(tmp_path), frame(spark, COUNTS, [("a", 1), ("b", 1), ("c", 1), (None, 1)]))
+    table.add(frame(spark, COUNTS, [("a", 2), ("b", 2)]))
+    table.replace(frame(spark, COUNTS, [("a", 3)]), where="key = 'a'")
+    table.replace(frame(spark, COUNTS, []), where="key = 'b'")
+    assert tuples(table.read()) == [("a", 3), ("c", 1), (None, 1)]
+    table.add(frame(spark, COUNTS, [("b", 4)]))
+    assert tuples(table.read()) == [("a", 3), ("b", 4), ("c", 1), (None, 1)]
 
 
 @pytest.mark.parametrize("with_bom", [False, True])

@@ -1,5 +1,6 @@
 """Late, repeated and replayed batches. Each delivery is read by a new job that restarts from the checkpoint."""
 
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -9,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_rows import attempt, listing, map_page, visit, web_page
 from tests.support import arrow_table, at, tuples, write_warehouse
 from venuedex import Warehouse
+from venuedex.catalog import STREAMS
+from venuedex.plans.arrivals import map_first_arrivals
 from venuedex.schemas import TABLES
 from venuedex.streaming.ingest import MapIngest
 from venuedex.streaming.monitors import ApiErrorHours, RunProgress, UrlDiscovery
@@ -21,12 +24,12 @@ def deliver(spark, tmp_path):
     stored = {"map_listings": [listing(1, "Stored", dataset="cafes")], "sent_log": [("+2591",)]}
     warehouse = Warehouse(spark, write_warehouse(tmp_path / "data", **stored))
 
-    def land_and_run(job_type, **tables):
+    def land_and_run(job_type, out="out", **tables):
         for table, rows in tables.items():
             folder = tmp_path / "landing" / table
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(TABLES[table], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-        job = job_type(warehouse, str(tmp_path / "out"))
+        job = job_type(warehouse, str(tmp_path / out))
         job.start(str(tmp_path / "landing")).awaitTermination()
         return job.result()
 
@@ -44,14 +47,61 @@ def test_late_pages_unlock_correct_and_withdraw_venues(deliver):
     assert venues(map_page(10, ["Original"], minute=0)) == {"Original": at(0), "Shared": at(9)}
 
 
-def test_crash_before_the_checkpoint_repeats_nothing(deliver):
-    class Crashing(SuppressionList):
+def crashing(job_type):
+    """The job, but stopping between a batch's writes and its entry in the checkpoint."""
+
+    class Crashing(job_type):
         def merge(self, batch, batch_id):
             super().merge(batch, batch_id)
             raise RuntimeError("stopped")
 
+    return Crashing
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_replays_a_crashed_batch_and_needs_its_checkpoint(deliver, tmp_path, name):
+    def rows(number: int) -> dict:
+        tables = {
+            "map_responses": [map_page(number, [f"Place {number}"], run=number)],
+            "web_responses": [web_page(number, [f"http://{number}"], run=number)],
+            "search_runs": [(number, "map", "cafes", False, at(0))],
+            "map_listings": [listing(number, f"Place {number}")],
+            "site_pages": [visit(number, f"http://{number}", "")],
+            "send_attempts": [attempt(number, "+2592")],
+        }
+        return {table: own for table, own in tables.items() if table in STREAMS[name].inputs}
+
     with pytest.raises(StreamingQueryException, match="stopped"):
-        deliver(Crashing, send_attempts=[attempt(1, "+2592", minute=5)])
+        deliver(crashing(STREAMS[name]), **rows(1))
+    assert tuples(deliver(STREAMS[name], **rows(2))) == tuples(deliver(STREAMS[name], out="unbroken")) != []
+
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        deliver(STREAMS[name], out="copy")
+
+
+def test_many_small_batches_equal_one_batch_run(spark, tmp_path):
+    chance = random.Random(1)
+    pages = [
+        map_page(n, [f"Place {chance.randrange(60)}" for _ in range(3)], run=n % 9, page=n // 9 % 5, more=n % 11 > 0)
+        for n in chance.sample(range(93), 93)
+    ]
+    stored = [listing(number, f"Place {number}", dataset="cafes") for number in range(10)]
+    data_dir = write_warehouse(tmp_path / "data", map_responses=pages, map_listings=stored)
+    (tmp_path / "map_responses").mkdir()
+    for number in range(31):
+        batch = arrow_table(TABLES["map_responses"], pages[number::31])
+        pq.write_table(batch, tmp_path / f"map_responses/{number}.parquet")
+    job = MapIngest(Warehouse(spark, data_dir), str(tmp_path / "out"))
+    job.start(str(tmp_path), files_per_batch=1).awaitTermination()
+    assert len(list(tmp_path.glob("out/claims/*-fold_*"))) == 3
+    expected = map_first_arrivals(spark, data_dir).where("is_new")
+    assert tuples(job.result().select("name_key", "scraped_at")) == tuples(expected.select("name_key", "scraped_at"))
+
+
+def test_crash_before_the_checkpoint_repeats_nothing(deliver):
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        deliver(crashing(SuppressionList), send_attempts=[attempt(1, "+2592", minute=5)])
     numbers = deliver(SuppressionList, send_attempts=[attempt(1, "+2592", minute=5), attempt(2, "+2592", minute=-9e5)])
     assert tuples(numbers) == [("+2591", True, 0, None), ("+2592", False, 2, at(-9e5))]
 
@@ -87,7 +137,7 @@ def test_late_hit_moves_the_discovery_back(deliver):
     assert tuples(days) == [("web", at(-1).date(), 2, 1, 1), ("web", at(1).date(), 1, 1, 0)]
 
 
-def test_running_stream_takes_one_file_per_batch_and_needs_its_checkpoint(spark, tmp_path):
+def test_running_stream_takes_one_file_per_batch(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "site_pages").mkdir(parents=True)
     for number in range(2):
@@ -98,7 +148,3 @@ def test_running_stream_takes_one_file_per_batch_and_needs_its_checkpoint(spark,
     query.processAllAvailable()
     query.stop()
     assert job.result().count() == len(list(tmp_path.glob("out/links/*/_SUCCESS"))) == 2
-
-    shutil.copytree(tmp_path / "out/links", tmp_path / "copy/links")
-    with pytest.raises(FileNotFoundError, match="checkpoint"):
-        SiteLinks(job.warehouse, str(tmp_path / "copy")).start(str(landing))

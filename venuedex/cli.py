@@ -5,14 +5,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from venuedex.catalog import QUERIES, STREAMS
-from venuedex.functions import text
-from venuedex.functions.sql import literals
 from venuedex.jobs import contacts, master
 from venuedex.jobs.directory import JOBS
 from venuedex.jobs.listing_files import import_datasets
+from venuedex.jobs.trades import start_trades
+from venuedex.jobs.visits import VisitStore
+from venuedex.operators.master import FEEDS
+from venuedex.operators.terms import term_table
 from venuedex.schemas import ENTITY_TYPES
 from venuedex.session import build_session
 from venuedex.sources.exports import save_table
@@ -47,29 +49,38 @@ def _parser() -> argparse.ArgumentParser:
     search = commands.add_parser("search", parents=[reads, writes], help="Run the search job of one source.")
     search.add_argument("source", choices=JOBS)
     search.add_argument("--types", nargs="+", choices=ENTITY_TYPES, help="only these entity types (map and web)")
-    search.add_argument("--terms", nargs="+", help="only the requests with these typed terms (free)")
+    search.add_argument("--terms", nargs="+", help="only these trades, typed before or not (free)")
     search.add_argument("--refresh", action="store_true", help="ignore the stored rows of the chosen datasets")
     search.set_defaults(action=_search)
 
+    start = commands.add_parser("start", parents=[reads, writes], help="Issue the first requests for typed trades.")
+    start.add_argument("terms", nargs="+")
+    start.set_defaults(action=_start)
+
     combine = commands.add_parser("master", parents=[reads, writes], help="Build the master directory.")
     origin = combine.add_mutually_exclusive_group()
     origin.add_argument("--files", help="read <files>/<source>/<dataset>/*.csv instead of the stored datasets")
     origin.add_argument("--search-first", metavar="RUN_NAME", help="first run the search jobs that this run lacks")
+    feeds = ["/".join(feed) for feed in FEEDS]
+    origin.add_argument("--refresh", nargs="+", choices=feeds, help="rebuild these datasets and publish the changes")
     combine.set_defaults(action=_master)
 
+    compact = commands.add_parser("compact", parents=[reads, writes], help="Archive superseded home page visits.")
+    compact.set_defaults(action=_compact)
+
     take_over = commands.add_parser("import", parents=[writes], help="Turn CSV datasets into input tables.")
     take_over.add_argument("files", help="folder holding <source>/<dataset>/*.csv")
     take_over.set_defaults(action=_import)
 
     outbox = commands.add_parser("outbox", parents=[writes], help="Prepare a contact run. Nothing is sent.")
     outbox.add_argument("contacts", help="CSV with the columns name and phone")
-    outbox.add_argument("--log", required=True, help="folder of text files with the numbers contacted before")
+    outbox.add_argument("--log", required=True, help="text file or folder with the numbers contacted before")
     outbox.add_argument("--template", default=contacts.DEFAULT_TEMPLATE, help="{{restaurant}} stands for the name")
     outbox.add_argument("--strict", action="store_true", help="skip numbers that don't have exactly nine digits")
     outbox.set_defaults(action=_outbox)
 
     log = commands.add_parser("log", parents=[reads], help="Bring the log of contacted numbers up to date.")
-    log.add_argument("--log", required=True, help="folder of text files with the numbers contacted before")
+    log.add_argument("--log", required=True, help="text file or folder with the numbers contacted before")
     log.set_defaults(action=_log)
 
     stream = commands.add_parser("stream", parents=[reads, writes], help="Run a streaming job.")
@@ -89,24 +100,24 @@ def _parser() -> argparse.ArgumentParser:
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.types if args.source == "free" else args.terms:
         raise SystemExit("Source 'free' takes --terms, and the other sources take --types")
-    warehouse = Warehouse(spark, args.data)
-    job = JOBS[args.source](warehouse, args.out, _requests_for(warehouse, args.terms) if args.terms else args.types)
+    job = JOBS[args.source](Warehouse(spark, args.data), args.out, args.terms or args.types)
     job.run(args.refresh)
     _show_reports(spark, job.folder)
 
 
-def _requests_for(warehouse: Warehouse, terms: Sequence[str]) -> DataFrame:
-    typed = literals(term.strip().lower() for term in terms)
-    requests = warehouse["term_requests"].where(f"lower({text.trim('raw_term')}) IN ({typed})")
-    if requests.isEmpty():
-        raise SystemExit("No request in term_requests has one of these terms")
-    return requests
+def _start(spark: SparkSession, args: argparse.Namespace) -> None:
+    start_trades(Warehouse(spark, args.data), term_table(spark, args.terms), args.out).show(SHOWN_ROWS)
+    _show_reports(spark, args.out)
 
 
 def _master(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.data)
     if args.files:
         master.build_master_from_files(warehouse, read_listing_folder(spark, args.files), args.out)
+    elif args.refresh:
+        chosen = [feed.split("/") for feed in args.refresh]
+        types = {source: [dataset for own, dataset in chosen if own == source] for source, _ in chosen}
+        master.refresh_master(warehouse, args.out, types)
     elif args.search_first:
         master.search_and_build_master(warehouse, args.out, args.search_first)
     else:
@@ -114,6 +125,12 @@ def _master(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_reports(spark, f"{args.out}/master")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = VisitStore(spark, f"{args.out}/visits")
+    store.file(Warehouse(spark, args.data)["site_pages"])
+    _show_reports(spark, store.folder)
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     import_datasets(read_listing_folder(spark, args.files), args.out)
 

@@ -1,6 +1,6 @@
 """Building blocks for Spark SQL expression text."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 
 def literal(value: str) -> str:
@@ -14,6 +14,11 @@ def literals(values: Iterable[str]) -> str:
     return ", ".join(map(literal, values))
 
 
+def is_among(value: str, choices: Collection[str]) -> str:
+    """Whether a value is one of some strings, of which there may be none."""
+    return f"{value} IN ({literals(choices)})" if choices else "false"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and make it available to ``body`` as ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

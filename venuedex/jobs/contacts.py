@@ -1,13 +1,14 @@
 """The data side of a contact run: prepare the outbox and keep the log. No message is sent."""
 
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.city import City
-from venuedex.functions import phones
+from venuedex.functions import phones, text
 from venuedex.operators import contacts
-from venuedex.operators.columns import assign
+from venuedex.operators.columns import assign, summarize
 from venuedex.session import concurrently
 from venuedex.sources import exports
 from venuedex.sources.files import Location
@@ -53,8 +54,9 @@ def prepare_outbox(
 
 
 def open_log(warehouse: Warehouse, log_path: str) -> str:
-    """Start the text log with the lines of the ``sent_log`` table, unless that is done, and return its path."""
-    if not Location(warehouse.spark, log_path).subfolders_holding("_SUCCESS"):
+    """Start the text log with the lines of the ``sent_log`` table, unless it has been started. Returns its path."""
+    log = Location(warehouse.spark, log_path)
+    if not log.is_file() and not log.subfolders_holding("_SUCCESS"):
         append_to_log(warehouse.optional("sent_log"), log_path)
     return log_path
 
@@ -67,3 +69,14 @@ def log_successes(attempts: DataFrame, log_path: str) -> DataFrame:
     reached = contacts.trimmed_attempts(attempts.where(contacts.WAS_SENT)).select("phone").distinct()
     logged = contacts.logged_phones(read_log(attempts.sparkSession, log_path))
     return append_to_log(reached.join(logged, "phone", "left_anti"), log_path)
+
+
+def extend_log(spark: SparkSession, log_path: str, runs: Iterable[DataFrame]) -> DataFrame:
+    """Log the attempts of one run after the other, and return each ``phone`` of the log as it is then read back.
+
+    ``lines`` counts its lines, and ``added_in`` is the run that added it, from 1, or 0 if the log had it before.
+    """
+    added = [assign(log_successes(attempts, log_path), added_in=str(run)) for run, attempts in enumerate(runs, 1)]
+    lines = reduce(DataFrame.union, added, assign(read_log(spark, log_path), added_in="0"))
+    numbers = assign(lines, phone=text.trim("line")).where("phone != ''")
+    return summarize(numbers, ["phone"], lines="count_if(added_in = 0)", added_in="max(added_in)")

@@ -1,16 +1,17 @@
 """The master job: combine the stored datasets into one directory, in full or by increments."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex import schemas
-from venuedex.jobs.directory import DirectoryJob, MapJob, SupermarketJob, WebJob
+from venuedex.jobs.directory import JOBS, DirectoryJob, MapJob, SupermarketJob, WebJob
 from venuedex.jobs.listing_files import read_records
 from venuedex.operators import listings, master, summaries
 from venuedex.operators.columns import assign
+from venuedex.operators.ranking import first_per_group
 from venuedex.session import concurrently
 from venuedex.sources import exports
 from venuedex.sources.files import Location
@@ -18,6 +19,7 @@ from venuedex.sources.stored_table import StoredTable
 from venuedex.sources.warehouse import Warehouse
 
 _SEARCHES = (MapJob, WebJob, SupermarketJob)
+_VENUE = ["name_key", "neighborhood"]
 
 _log = logging.getLogger(__name__)
 
@@ -58,13 +60,42 @@ def build_master_from_searches(warehouse: Warehouse, out_dir: str) -> DataFrame:
 
     At equal times a stored row beats a newly found one. Empty text becomes null, as in the jobs' CSV files.
     """
-    from_map, from_web, from_market = (job(warehouse, out_dir).table.read() for job in _SEARCHES)
-    stacked = listings.stack_listings(from_map, from_web.unionByName(from_market))
-    combined = master.align_feeds(stacked, ["row_id", "response_id", "position AS page_position"])
-    venues = master.latest_per_venue(candidates(warehouse, combined), "row_id NULLS LAST, response_id, page_position")
+    combined, venues = _from_searches(warehouse, out_dir)
     return _publish(warehouse, combined, _without_empty_text(venues, master.COLUMNS), out_dir)
 
 
+def revised_master(warehouse: Warehouse, out_dir: str) -> StoredTable:
+    """The master as a table that takes changes: a venue's latest ``revision`` counts, and one without a name is gone.
+
+    It is first written from the datasets as they stand in ``out_dir``.
+    """
+    schema = f"name_key string, {schemas.MASTER}, revision bigint"
+    latest = partial(first_per_group, keys=_VENUE, order="revision DESC")
+    table = StoredTable.empty(warehouse.spark, f"{out_dir}/master/revisions", schema, merge=latest)
+    if not table.was_written():
+        table.replace(assign(_keyed(_from_searches(warehouse, out_dir)[1]), revision="0L"))
+    return table
+
+
+def refresh_master(warehouse: Warehouse, out_dir: str, types: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Rebuild some datasets, given as entity types by source, and carry the outcome into the stored master.
+
+    Returns the venues whose winning row is another one now, which also go to ``master/changes``. The ``change`` is
+    'inserted', 'deleted', 'promoted' if a stored row that had lost now wins, or else 'replaced'. One write applies
+    them all, so a stop leaves the old master or the new one.
+    """
+    table = revised_master(warehouse, out_dir)
+    concurrently(warehouse.spark, *(JOBS[source](warehouse, out_dir, own).rebuild for source, own in types.items()))
+    combined, venues = _from_searches(warehouse, out_dir)
+    revisions = table.read()
+    rebuilt = [rank for rank, (source, dataset) in enumerate(master.FEEDS) if dataset in types.get(source, ())]
+    changes = _changes(revisions.where("name IS NOT NULL"), _keyed(venues), rebuilt)
+    changes = exports.save_table(changes, out_dir, "master/changes")
+    table.add(changes.withColumn("revision", revisions.selectExpr("coalesce(max(revision), 0) + 1").scalar()))
+    _publish(warehouse, combined, table.read().where("name IS NOT NULL"), out_dir)
+    return changes
+
+
 def search_and_build_master(warehouse: Warehouse, out_dir: str, run_name: str) -> DataFrame:
     """Run the map, web and supermarket jobs side by side, then build the master from what they wrote.
 
@@ -95,6 +126,39 @@ def upsert_master(table: StoredTable, increment: DataFrame) -> DataFrame:
     return with_action(table.read())
 
 
+def _from_searches(warehouse: Warehouse, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The combined rows of the search jobs' tables, and the winner of each venue among them."""
+    from_map, from_web, from_market = (job(warehouse, out_dir).table.read() for job in _SEARCHES)
+    stacked = listings.stack_listings(from_map, from_web.unionByName(from_market))
+    combined = master.align_feeds(stacked, ["row_id", "response_id", "position AS page_position"])
+    tie_break = "row_id NULLS LAST, response_id, page_position"
+    return combined, master.latest_per_venue(candidates(warehouse, combined), tie_break)
+
+
+def _keyed(venues: DataFrame) -> DataFrame:
+    return assign(_without_empty_text(venues, [*master.ROW_KEY, *master.COLUMNS]), name_key="lower(name)")
+
+
+def _changes(old: DataFrame, new: DataFrame, rebuilt_ranks: Sequence[int]) -> DataFrame:
+    """A row of a rebuilt dataset is a change even if its values are those of the old winner."""
+    values = ", ".join(name for name in (*master.ROW_KEY, *master.COLUMNS) if name not in _VENUE)
+    old, new = old.selectExpr(*_VENUE, f"struct({values}) AS old"), new.selectExpr(*_VENUE, f"struct({values}) AS new")
+    is_rebuilt = " OR ".join(["false", *(f"new.source_rank = {rank}" for rank in rebuilt_ranks)])
+    changed = old.join(new, _VENUE, "full").where(f"old IS DISTINCT FROM new OR {is_rebuilt}")
+    return changed.selectExpr(
+        *_VENUE,
+        """CASE
+            WHEN old IS NULL THEN 'inserted'
+            WHEN new IS NULL THEN 'deleted'
+            WHEN new.row_id IS NOT NULL THEN 'promoted'
+            ELSE 'replaced'
+        END AS change""",
+        "old.source_rank AS old_source_rank",
+        "old.row_id AS old_row_id",
+        "new.*",
+    )
+
+
 def _run_once(job: type[DirectoryJob], warehouse: Warehouse, out_dir: str, run_name: str) -> None:
     finished = Location(warehouse.spark, f"{out_dir}/finished/{run_name}/{job.source}")
     if finished.exists():

@@ -9,8 +9,9 @@ from venuedex.functions import text
 from venuedex.functions.sql import literal
 from venuedex.models import IS_TRAINING_ROW
 from venuedex.operators.columns import assign, summarize
-from venuedex.operators.joins import join_lookup
+from venuedex.operators.joins import join_salted
 from venuedex.sources.exports import save_table
+from venuedex.sources.scratch import checkpoint
 
 _MODEL_SCHEMA = "street_key string, district string, share double"
 
@@ -34,12 +35,14 @@ def train(rows: DataFrame, model_dir: str) -> None:
 
 
 def score(rows: DataFrame, model_dir: str) -> DataFrame:
-    """Add the saved model's ``predicted`` district and ``confidence``. Unknown streets get the overall favourite."""
+    """Add the saved model's ``predicted`` district and ``confidence``. Unknown streets get the overall favourite.
+
+    The rows of a long street are spread over all tasks by their ``row_id``.
+    """
     model = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(f"{model_dir}/streets")
     overall = model.where("street_key IS NULL").first()
-    if overall is None:
-        raise ValueError("The street model was trained without labelled rows")
-    return join_lookup(assign(rows, street_key=_STREET_KEY), model, ["street_key"], "left").selectExpr(
+    keyed = checkpoint(assign(rows, street_key=_STREET_KEY))
+    return join_salted(keyed, model, ["street_key"], "left", spread_by="row_id").selectExpr(
         *rows.columns,
         f"coalesce(district, {literal(overall.district)}) AS predicted",
         f"coalesce(share, {overall.share!r}D) AS confidence",

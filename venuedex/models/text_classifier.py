@@ -1,4 +1,4 @@
-"""Naive Bayes over hashed tokens: one pass to learn, and a model whose size doesn't grow with the data."""
+"""Naive Bayes over hashed tokens: one pass to learn, and a model that grows only with the number of classes."""
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +10,6 @@ from venuedex.operators.columns import summarize
 from venuedex.sources.exports import save_table
 
 FEATURES = 1 << 14
-MAX_CLASSES = 200
 
 # On a small table most hash buckets are empty. Adding a whole count to each would drown the smaller classes.
 SMOOTHING = 0.1
@@ -50,7 +49,4 @@ def score(rows: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _class_counts(classes: DataFrame) -> dict[str, int]:
-    counts = classes.take(MAX_CLASSES + 1)
-    if not 0 < len(counts) <= MAX_CLASSES:
-        raise ValueError(f"A classifier needs training rows of 1 to {MAX_CLASSES} classes")
-    return dict(sorted(counts))
+    return dict(sorted(classes.collect()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from venuedex.functions import text
 from venuedex.operators.columns import assign, assign_once, summarize
-from venuedex.operators.joins import join_lookup
+from venuedex.operators.joins import join_replicated
 from venuedex.operators.patterns import PatternLists, flag_aggregators
 from venuedex.operators.responses import explode_results
 
@@ -31,7 +31,7 @@ def with_datasets(pages: DataFrame, terms: DataFrame) -> DataFrame:
     Free-text pages take both from their run's normalised term and are dropped without a valid one.
     """
     valid = terms.where("is_valid").selectExpr("run_id", "slug AS dataset", "label")
-    joined = join_lookup(pages, valid, ["run_id"], "left")
+    joined = join_replicated(pages, valid, ["run_id"], "left", spread_by="neighborhood")
     return assign(joined, dataset="IF(source = 'free', dataset, query_type)").where("dataset IS NOT NULL")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from venuedex.functions import markup, text, urls
 from venuedex.operators.columns import assign, assign_once
-from venuedex.operators.joins import with_group_values
+from venuedex.operators.joins import prefilter, with_group_values
 from venuedex.operators.patterns import PatternLists, flag_aggregators
 from venuedex.operators.ranking import first_per_group
 from venuedex.schemas import WEB_SOURCES
@@ -45,6 +45,11 @@ def with_link_lists(pages: DataFrame, sources: Sequence[str], domains: PatternLi
     return pages
 
 
+def lacks_links(url: str) -> str:
+    """Whether a row has a web address in the column ``url`` but no links yet."""
+    return f"{urls.is_http(url)} AND {text.is_missing('links_on_site')}"
+
+
 def with_pending_map(listings: DataFrame) -> DataFrame:
     """Add ``pending_url``: the website of a map listing that has no links yet, else null."""
     return assign(listings, pending_url=_url_without_links("website"))
@@ -78,7 +83,7 @@ def fill_web_links(
 
 
 def _url_without_links(url: str) -> str:
-    return f"IF({urls.is_http(url)} AND {text.is_missing('links_on_site')}, {url}, NULL)"
+    return f"IF({lacks_links(url)}, {url}, NULL)"
 
 
 def _with_all_links(pages: DataFrame) -> DataFrame:
@@ -88,14 +93,16 @@ def _with_all_links(pages: DataFrame) -> DataFrame:
 def _fill(rows: DataFrame, visits: DataFrame, render: Callable[[DataFrame], DataFrame], choice: str) -> DataFrame:
     """Set ``links_on_site`` of the pending rows to their ``choice`` among the lists that ``render`` adds to pages.
 
-    A row without a good page gets '' and so stays pending. Only wanted pages are parsed, each once, and
-    the salted join spreads a portal's URL over all tasks. The other rows, in time nearly all, are not shuffled.
+    A row without a good page gets '' and so stays pending. The visits are filtered at their scan, so the HTML of
+    other URLs is never shuffled. Each wanted page is parsed once, and the salted join spreads a portal's URL over all
+    tasks. The other rows, in time nearly all, are not shuffled either.
     """
+    pending, settled = rows.where("pending_url IS NOT NULL"), rows.where("pending_url IS NULL")
+    latest = latest_pages(prefilter(visits, pending.selectExpr("pending_url AS url"), ["url"]))
 
     def look_up(wanted: DataFrame) -> DataFrame:
-        pages = with_links(wanted.withColumnRenamed("pending_url", "url").join(latest_pages(visits), "url"))
+        pages = with_links(wanted.withColumnRenamed("pending_url", "url").join(latest, "url"))
         return render(pages).withColumnRenamed("url", "pending_url")
 
-    pending, settled = rows.where("pending_url IS NOT NULL"), rows.where("pending_url IS NULL")
     joined = with_group_values(pending, ["pending_url"], spread_by="row_id, dataset, name, scraped_at", extend=look_up)
     return assign(joined, links_on_site=f"coalesce({choice}, '')").selectExpr(*rows.columns).union(settled)

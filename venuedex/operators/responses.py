@@ -6,17 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from venuedex.functions import formats, text
-from venuedex.operators.columns import assign, assign_once, summarize
-from venuedex.operators.joins import join_lookup
+from venuedex.operators.columns import assign, assign_once
 from venuedex.operators.ranking import first_per_group
 
 PAGE_SIZE = 20
 WEB_PAGES = 10
 SEARCH = ("run_id", "neighborhood")
 
-# Searches up to this many pages deep are followed inside one task.
-WINDOW_DEPTH = 1000
-
 
 @dataclass(frozen=True)
 class SearchApi:
@@ -27,7 +23,6 @@ class SearchApi:
     results: str
     result_fields: Mapping[str, str]
     has_next: str
-    has_depth_limit: bool
 
     @property
     def table(self) -> str:
@@ -56,7 +51,6 @@ MAP_API = SearchApi(
         "link": "string",
     },
     has_next="coalesce(body.serpapi_pagination.next, '') != ''",
-    has_depth_limit=False,
 )
 
 WEB_API = SearchApi(
@@ -65,7 +59,6 @@ WEB_API = SearchApi(
     results="body.web.results",
     result_fields={"title": "string", "url": "string", "description": "string", "extra_snippets": "array<string>"},
     has_next=f"coalesce(array_size(body.web.results), 0) >= {PAGE_SIZE} AND page < {WEB_PAGES - 1}",
-    has_depth_limit=True,
 )
 
 APIS = (MAP_API, WEB_API)
@@ -73,47 +66,38 @@ APIS = (MAP_API, WEB_API)
 
 def with_defect(responses: DataFrame, api: SearchApi) -> DataFrame:
     """Add the ``reason`` why a response cannot be used, null if it can."""
-    reason = f"""CASE
-        WHEN error IS NOT NULL THEN 'request_error'
-        WHEN {api.body(fields=())} IS NOT NULL THEN NULL
-        WHEN coalesce({text.trim('payload')}, '') = '' THEN 'no_payload'
-        ELSE 'bad_json'
-    END"""
-    return assign_once(responses, reason=reason)
-
+    return assign_once(responses, reason=_reason(api.body(fields=())))
 
-def unusable_responses(responses: DataFrame, api: SearchApi) -> DataFrame:
-    """Each failed or unreadable response once, with its ``reason``."""
-    return with_defect(responses, api).where("reason IS NOT NULL").dropDuplicates(["response_id"])
 
-
-def parse_pages(responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None) -> DataFrame:
+def parse_pages(
+    responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None, *, with_reason: bool = False
+) -> DataFrame:
     """Replace the payload by ``results``, ``result_count`` and ``has_next``, all null if it is unreadable.
 
-    Parsing comes before any shuffle, so only the result ``fields`` that a job asks for travel.
+    Parsing comes before any shuffle, so only the result ``fields`` that a job asks for travel. ``with_reason`` keeps
+    the ``error`` and adds the ``reason`` of ``with_defect`` from the same parse.
     """
     return assign_once(responses, body=api.body(fields)).selectExpr(
         "* EXCEPT (landed_at, error, payload, body)",
+        *(["error", f"{_reason('body')} AS reason"] if with_reason else []),
         f"{api.results} AS results",
         f"IF(body IS NULL, NULL, coalesce(array_size({api.results}), 0)) AS result_count",
         f"IF(body IS NULL, NULL, {api.has_next}) AS has_next",
     )
 
 
-def follow_searches(pages: DataFrame, api: SearchApi, window_depth: int = WINDOW_DEPTH) -> DataFrame:
+def follow_searches(pages: DataFrame) -> DataFrame:
     """The first response to each page of each search, with the ``status`` that a pager would give it.
 
     A page is reached if every page before it had results and announced another one. It is then
-    'accepted', 'empty' or 'failed', and otherwise 'unreached'.
+    'accepted', 'empty' or 'failed', and otherwise 'unreached'. Repeated answers are dropped before the shuffle, so a
+    search's window holds one row per page that its pager asked for, one after the other, and spills if need be.
     """
     firsts = first_per_group(pages, [*SEARCH, "page"], "response_id")
-    firsts = assign(firsts, _leads_on="coalesce(result_count > 0 AND has_next, false)")
-    if api.has_depth_limit or pages.where(f"page >= {window_depth}").isEmpty():
-        reached = _reach_by_window(firsts, window_depth)
-    else:
-        reached = _reach_by_aggregation(firsts)
-    return reached.selectExpr(
-        "* EXCEPT (_leads_on, _reached)",
+    earlier = f"PARTITION BY {', '.join(SEARCH)} ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = f"count_if(page >= 0 AND result_count > 0 AND has_next) OVER ({earlier}) = page"
+    return assign(firsts, _reached=reached).selectExpr(
+        "* EXCEPT (_reached)",
         """CASE
             WHEN NOT _reached THEN 'unreached'
             WHEN result_count IS NULL THEN 'failed'
@@ -123,30 +107,21 @@ def follow_searches(pages: DataFrame, api: SearchApi, window_depth: int = WINDOW
     )
 
 
-def with_status(pages: DataFrame, api: SearchApi) -> DataFrame:
+def with_status(pages: DataFrame) -> DataFrame:
     """All the pages with their ``status``; a later answer to the same page is a 'repeat'."""
-    judged = follow_searches(pages, api).selectExpr("response_id", "status")
+    judged = follow_searches(pages).selectExpr("response_id", "status")
     return assign(pages.join(judged, "response_id", "left"), status="coalesce(status, 'repeat')")
 
 
 def page_statuses(responses: DataFrame, api: SearchApi) -> DataFrame:
     """Every distinct response with its ``status`` and what that follows from."""
     pages = parse_pages(responses, api, fields=())
-    return with_status(pages.selectExpr("response_id", *SEARCH, "page", "result_count", "has_next").distinct(), api)
+    return with_status(pages.selectExpr("response_id", *SEARCH, "page", "result_count", "has_next").distinct())
 
 
-def accepted_pages(
-    responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None, only: Sequence[str] = ()
-) -> DataFrame:
-    """The parsed pages that count and that meet the conditions in ``only``.
-
-    Other responses are dropped before parsing, provided that no search has pages on both sides of the conditions.
-    """
-    wanted = " AND ".join(["true", *only])
-    if only and _splits_no_search(responses, wanted):
-        responses = responses.where(wanted)
-    judged = follow_searches(parse_pages(responses, api, fields), api)
-    return judged.where(f"status = 'accepted' AND {wanted}").drop("status")
+def accepted_pages(responses: DataFrame, api: SearchApi, fields: Sequence[str] | None = None) -> DataFrame:
+    """The parsed pages that count."""
+    return follow_searches(parse_pages(responses, api, fields)).where("status = 'accepted'").drop("status")
 
 
 def explode_results(pages: DataFrame) -> DataFrame:
@@ -169,28 +144,10 @@ def accepted_results(responses: DataFrame, api: SearchApi, fields: Sequence[str]
     return explode_results(accepted_pages(responses, api, fields))
 
 
-def _splits_no_search(responses: DataFrame, condition: str) -> bool:
-    sides = summarize(responses, SEARCH, is_split=f"bool_or({condition}) != bool_and({condition})")
-    return sides.where("is_split").isEmpty()
-
-
-def _reach_by_window(pages: DataFrame, depth: int) -> DataFrame:
-    """Page n is reached if n pages before it lead on. No window holds more than ``depth`` pages."""
-    earlier = f"""PARTITION BY {', '.join(SEARCH)}, floor(page / {depth}) ORDER BY page
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    return assign(pages, _reached=f"count_if(_leads_on) OVER ({earlier}) = page")
-
-
-def _reach_by_aggregation(pages: DataFrame) -> DataFrame:
-    """For searches of any depth: find where the first unbroken stretch of pages ends.
-
-    A page that leads on counts -1 for itself and +1 for the next page, so sums cancel inside a stretch
-    and only its two ends remain.
-    """
-    steps = pages.where("_leads_on AND page >= 0").selectExpr(
-        *SEARCH, "stack(2, bigint(page), -1, page + 1L, 1) AS (page, step)"
-    )
-    borders = summarize(steps, [*SEARCH, "page"], step="sum(step)").where("step != 0")
-    depths = summarize(borders, SEARCH, _depth="IF(min(page) = 0, min(page) FILTER (WHERE step > 0), 0)")
-    joined = join_lookup(pages, depths, SEARCH, "left")
-    return joined.selectExpr(*pages.columns, "page >= 0 AND page <= coalesce(_depth, 0) AS _reached")
+def _reason(body: str) -> str:
+    return f"""CASE
+        WHEN error IS NOT NULL THEN 'request_error'
+        WHEN {body} IS NOT NULL THEN NULL
+        WHEN coalesce({text.trim('payload')}, '') = '' THEN 'no_payload'
+        ELSE 'bad_json'
+    END"""

@@ -1,14 +1,21 @@
 """Typed trades and the runs that ask for them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.functions import formats, text
 from venuedex.functions.sql import let, literal, literals
-from venuedex.operators.columns import assign, assign_once
+from venuedex.operators.columns import assign, assign_once, summarize
+from venuedex.operators.joins import prefilter
+from venuedex.operators.ranking import first_per_group
 from venuedex.schemas import DATASETS
 
+# Why a normalised term that is not valid is refused.
+REFUSAL = "IF(method = 'blank', 'no_term', 'invalid_term')"
+
 _REPLY_FIELDS = "candidates array<struct<content struct<parts array<struct<text variant>>>>>"
-_ANSWER_FIELDS = "corrected string, label variant, slug variant, is_valid variant"
+_ANSWER_FIELDS = "corrected string, message string, label variant, slug variant, is_valid variant"
 
 # The Markdown code fence that a language model may put around its answer.
 _FENCE_START = literal(r"^```[a-z]*\n?")
@@ -20,7 +27,7 @@ def normalize_terms(requests: DataFrame) -> DataFrame:
 
     ``method`` tells where they come from: the language model's reply ('model'), the typed text if the
     reply is missing or unusable ('local'), or nowhere for a 'blank' term. ``typed`` is the term trimmed
-    and lower-cased.
+    and lower-cased, and ``message`` is what the model said about it.
     """
     reply = formats.json_object("reply", _REPLY_FIELDS)
     part = let("_part", f"get(get({reply}.candidates, 0).content.parts, 0).text", formats.json_string("_part"))
@@ -28,7 +35,7 @@ def normalize_terms(requests: DataFrame) -> DataFrame:
     answered = assign_once(
         requests,
         answer=let("_answer", unfenced, formats.json_object("_answer", _ANSWER_FIELDS)),
-        typed=f"lower({text.trim('raw_term')})",
+        typed=_as_typed("raw_term"),
     )
     judged = assign_once(
         answered,
@@ -45,9 +52,45 @@ def normalize_terms(requests: DataFrame) -> DataFrame:
         f"CASE method WHEN 'model' THEN string(answer.slug) WHEN 'local' THEN {text.slug('typed')} END AS slug",
         "CASE method WHEN 'model' THEN answer.corrected WHEN 'local' THEN raw_term END AS corrected",
         "method = 'local' OR (method = 'model' AND NOT to_json(answer.is_valid) <=> 'false') AS is_valid",
+        "IF(method = 'model', coalesce(answer.message, ''), NULL) AS message",
     )
 
 
+def term_table(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
+    """Terms from the command line as the column ``term``."""
+    return spark.sql(f"SELECT explode(CAST(array({literals(terms)}) AS array<string>)) AS term")
+
+
+def resolve_terms(terms: DataFrame, requests: DataFrame) -> DataFrame:
+    """Normalise each distinct ``term`` by the model's latest usable reply to exactly that text, or else locally.
+
+    ``request_run_id`` names the request that had the reply. No term is dropped for being unknown.
+    """
+    terms = terms.select("term").where("term IS NOT NULL").distinct()
+    asked = normalize_terms(prefilter(assign(requests, term="raw_term"), terms, ["term"])).where("method = 'model'")
+    unasked = normalize_terms(assign(terms, raw_term="term", reply="string(NULL)"))
+    both = asked.unionByName(unasked, allowMissingColumns=True)
+    latest = first_per_group(both, ["term"], "asked_at DESC NULLS LAST, run_id DESC")
+    return latest.join(terms, "term", "left_semi").withColumnRenamed("run_id", "request_run_id").drop("asked_at")
+
+
+def requests_for(terms: Sequence[str], requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """The requests that typed one of the terms, in any case and spacing, completed by requests without a reply.
+
+    Those stand in for runs that searched for a term without asking the model, and for terms that no run has used.
+    """
+    given = assign(term_table(requests.sparkSession, terms), key=_as_typed("term"))
+
+    def typed_alike(rows: DataFrame) -> DataFrame:
+        return assign(rows, key=_as_typed("raw_term")).join(given, "key", "left_semi")
+
+    searched = summarize(landed.where("source = 'free'"), ["run_id"], raw_term="min(query_type)")
+    unasked = typed_alike(searched).join(requests.select("run_id"), "run_id", "left_anti")
+    used = typed_alike(requests).unionByName(unasked, allowMissingColumns=True)
+    unused = given.join(used.select("key").distinct(), "key", "left_anti").withColumnRenamed("term", "raw_term")
+    return used.unionByName(unused, allowMissingColumns=True).drop("key")
+
+
 def validate_runs(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Check requested runs against the known sources and types, and free-text runs against their term.
 
@@ -76,3 +119,7 @@ def validate_runs(runs: DataFrame, requests: DataFrame) -> DataFrame:
         "IF(status = 'ok', IF(source = 'free', slug, query_type), NULL) AS dataset",
         "IF(status = 'ok', IF(source = 'free', label, query_type), NULL) AS term",
     )
+
+
+def _as_typed(term: str) -> str:
+    return f"lower({text.trim(term)})"

@@ -1,6 +1,6 @@
 """The results of the arrival queries in DuckDB SQL."""
 
-from venuedex.plans.common_sql import is_aggregator, trim, unless_missing, unless_nan
+from venuedex.plans.common_sql import clean, is_aggregator, trim, unless_missing, unless_nan
 from venuedex.plans.responses_sql import ACCEPTED_HITS, ACCEPTED_PLACES, MAP_PAGE_ACCEPTANCE, WEB_PAGE_ACCEPTANCE
 from venuedex.plans.terms_sql import TERM_NORMALIZE
 
@@ -102,3 +102,22 @@ SELECT dataset, name_key, version, phone, website, rating, min(scraped_at) AS va
     lead(min(scraped_at)) OVER (PARTITION BY dataset, name_key ORDER BY version) AS valid_to, count(*) AS sightings
 FROM versioned
 GROUP BY dataset, name_key, version, phone, website, rating"""
+
+MAP_BRANCH_RECOVERY = f"""
+WITH places AS (
+    SELECT *, lower({clean('full_address')}) AS address_key FROM ({ACCEPTED_PLACES})
+), kept AS (
+    SELECT dataset, name_key, lower({clean('full_address')}) AS address_key FROM ({_NAMED_LISTINGS})
+    UNION
+    SELECT dataset, name_key, address_key
+    FROM places SEMI JOIN (SELECT * FROM ({MAP_FIRST_ARRIVALS}) WHERE is_new) USING (response_id, position)
+)
+SELECT dataset, name_key, address_key, count(*) OVER (PARTITION BY dataset, name_key, address_key) AS sightings,
+    response_id, position, name, category, neighborhood, full_address, rating, review_count, phone, website,
+    google_maps_url, scraped_at
+FROM places
+    SEMI JOIN (SELECT * FROM kept WHERE address_key != '') USING (dataset, name_key)
+    ANTI JOIN kept USING (dataset, name_key, address_key)
+WHERE address_key != ''
+QUALIFY row_number() OVER (
+    PARTITION BY dataset, name_key, address_key ORDER BY scraped_at, response_id, position) = 1"""

@@ -5,16 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.functions import markup, urls
+from venuedex.functions.sql import literal
+from venuedex.jobs.visits import VisitStore
 from venuedex.operators import links
 from venuedex.operators.columns import assign, assign_once, summarize
 from venuedex.operators.graphs import page_rank
-from venuedex.operators.joins import with_group_values
+from venuedex.operators.joins import prefilter, with_group_values
 from venuedex.operators.links import GOOD_FETCH, LATEST_FETCH_FIRST
 from venuedex.operators.listings import stack_listings
-from venuedex.operators.ranking import top_per_group
+from venuedex.operators.ranking import first_per_group, top_per_group
 from venuedex.session import concurrently
 from venuedex.sources.exports import save_table
-from venuedex.sources.scratch import checkpoint, scratch_folder
+from venuedex.sources.scratch import checkpoint, scratch_folder, scratch_table
 from venuedex.sources.warehouse import Warehouse
 
 RANK_ITERATIONS = 20
@@ -30,8 +32,9 @@ def broken_markup_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that can be saved from damaged pages, one row per visit and link.
 
     Reads the visits that returned malformed markup or timed out with part of a body; error pages are not
-    the venue's and are skipped. ``defect`` names the damage. ``recovered`` marks the links that reading
-    the page as a browser does would miss. A link whose text may have been cut short is left out.
+    the venue's and are skipped. ``defect`` names the first damage. Every intact anchor keeps its link, and
+    ``recovered`` marks the links that reading the page as a browser does would miss. A link whose text may have been
+    cut short is left out, and so are the links in a comment or script that only the cut left open.
     """
     visits = Warehouse(spark, data_dir)["site_pages"]
     bodies = visits.where("html IS NOT NULL AND (error IS NULL OR error = 'timeout')")
@@ -143,21 +146,44 @@ def crawl_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that each home page gained or lost between its last two good visits."""
-    visits = Warehouse(spark, data_dir)["site_pages"].where(GOOD_FETCH).dropDuplicates(["fetch_id"])
-    earlier = f"lead(struct(fetched_at, html)) OVER (PARTITION BY url ORDER BY {LATEST_FETCH_FIRST})"
-    last_two = top_per_group(visits, ["url"], LATEST_FETCH_FIRST, 2)
-    edited = assign(last_two, earlier=earlier).where("html != earlier.html")
-    read = assign_once(edited, old=markup.page_links("earlier.html", "url"), new=markup.page_links("html", "url"))
+    """The links that each home page gained or lost between its last two good visits.
+
+    Those visits are chosen, and compared by a digest, without moving any HTML. Only edited pages are then parsed,
+    where they lie, and only their links are shuffled.
+    """
+    visits = Warehouse(spark, data_dir)["site_pages"].where(GOOD_FETCH)
+    versions = visits.selectExpr("url", "fetched_at", "fetch_id", "xxhash64(html) AS digest").distinct()
+    last_two = top_per_group(versions, ["url"], LATEST_FETCH_FIRST, 2)
+    compared = assign(last_two, is_edited="min(digest) OVER (PARTITION BY url) < max(digest) OVER (PARTITION BY url)")
+    edited = scratch_table(compared.where("is_edited").select("fetch_id", "position"))
+    pages = links.with_links(prefilter(visits, edited, ["fetch_id"])).select("url", "fetched_at", "fetch_id", "links")
+    read = summarize(
+        first_per_group(pages, ["fetch_id"], "fetched_at").join(edited, "fetch_id"),
+        ["url"],
+        new="min_by(links, position)",
+        old="max_by(links, position)",
+        after_at="max(fetched_at)",
+        before_at="min(fetched_at)",
+    )
     changes = read.selectExpr(
         "url",
         "stack(2, 'added', array_except(new, old), 'removed', array_except(old, new)) AS (change, links)",
-        "earlier.fetched_at AS before_at",
-        "fetched_at AS after_at",
+        "before_at",
+        "after_at",
     )
     return changes.selectExpr("url", "explode(links) AS link", "change", "before_at", "after_at")
 
 
+def site_pages_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, second_pass_at: str = "2026-04-15T00:00:00Z"
+) -> DataFrame:
+    """File the landed visits in two passes into a small current store and an archive, and return what both hold."""
+    landed, store = Warehouse(spark, data_dir)["site_pages"], VisitStore(spark, out_dir or scratch_folder(spark))
+    for side in ("<", ">="):
+        store.file(landed.where(f"landed_at {side} timestamp({literal(second_pass_at)})"))
+    return store.read().select("fetch_id", "store", "url", "fetched_at", "landed_at", "error", "html")
+
+
 def site_authority_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of venue sites and the platforms around them, by the links between different sites."""
     pages = assign_once(_home_pages(Warehouse(spark, data_dir)), a=urls.site("url"))

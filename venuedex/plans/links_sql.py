@@ -137,3 +137,14 @@ FROM ({_links(age=2)}) earlier FULL JOIN ({_links(age=1)}) later USING (url, lin
 WHERE earlier.fetch_id IS NULL OR later.fetch_id IS NULL"""
 
 SITE_EDGES = f"SELECT DISTINCT {site('url')} AS a, {site('link')} AS b FROM ({PAGE_LINKS_HARVEST}) WHERE a != b"
+
+SITE_PAGES_COMPACTION = """
+WITH visits AS (
+    SELECT DISTINCT *, error IS NULL AND html IS NOT NULL AS is_good FROM site_pages
+), counted AS (
+    SELECT *, count(*) FILTER (is_good) OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS good_since
+    FROM visits
+)
+SELECT fetch_id, IF(good_since <= IF(is_good, 2, 0), 'current', 'archive') AS store, url, fetched_at, landed_at,
+    error, html
+FROM counted"""

@@ -36,7 +36,7 @@ def master_directory_build(spark: SparkSession, data_dir: str, out_dir: str | No
 def master_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The master built and exported from raw CSV files, whose broken records are quarantined."""
     warehouse = Warehouse(spark, data_dir)
-    built = job.build_master_from_files(warehouse, warehouse.spread("listing_files"), out_dir or scratch_folder(spark))
+    built = job.build_master_from_files(warehouse, warehouse["listing_files"], out_dir or scratch_folder(spark))
     return built.drop("source_rank", "position")
 
 
@@ -57,3 +57,9 @@ def master_incremental_merge(
     table = job.master_table(spark, f"{out_dir or scratch_folder(spark)}/master/table")
     table.replace(master.latest_per_venue(rows.where(f"scraped_at IS NULL OR NOT {is_recent}")))
     return job.upsert_master(table, rows.where(is_recent))
+
+
+def master_refresh_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the map's cafes and the web's bars and nightclubs, and tell how that changes the stored master."""
+    types = {"map": ["cafes"], "web": ["bars", "nightclubs"]}
+    return job.refresh_master(Warehouse(spark, data_dir), out_dir or scratch_folder(spark), types)

@@ -89,3 +89,27 @@ SELECT name, nullif(category, '') AS category, neighborhood, nullif(full_address
     nullif(phone, '') AS phone, rating, review_count, nullif(website_url, '') AS website_url,
     nullif(google_maps_url, '') AS google_maps_url, nullif(links_on_site, '') AS links_on_site, source, scraped_at
 FROM ({master_of(_AFTER_SEARCHES, 'row_id NULLS LAST, response_id, position')})"""
+
+_AFTER_REFRESH = _combined(
+    f"({rows_after_job('map', ('cafes',))})",
+    f"""(({rows_after_job('web', ('bars', 'nightclubs'))})
+        UNION ALL BY NAME (SELECT * FROM web_venues WHERE source = 'market'))""",
+    identity="row_id, response_id, position",
+)
+
+MASTER_REFRESH_CHANGES = f"""
+WITH o AS (
+    SELECT lower(name) AS name_key, neighborhood, source_rank AS old_source_rank, row_id AS old_row_id
+    FROM ({MASTER_ROWS})
+), n AS (
+    SELECT lower(name) AS name_key, * FROM ({master_of(_AFTER_REFRESH, 'row_id NULLS LAST, response_id, position')})
+)
+SELECT name_key, neighborhood,
+    CASE WHEN old_row_id IS NULL THEN 'inserted' WHEN name IS NULL THEN 'deleted'
+        WHEN row_id IS NOT NULL THEN 'promoted' ELSE 'replaced' END AS change,
+    old_source_rank, old_row_id, source_rank, row_id, name, nullif(category, '') AS category,
+    nullif(full_address, '') AS full_address, nullif(phone, '') AS phone, rating, review_count,
+    nullif(website_url, '') AS website_url, nullif(google_maps_url, '') AS google_maps_url,
+    nullif(links_on_site, '') AS links_on_site, source, scraped_at
+FROM o FULL JOIN n USING (name_key, neighborhood)
+WHERE (old_source_rank, old_row_id) IS DISTINCT FROM (source_rank, row_id)"""

@@ -1,7 +1,8 @@
 """Queries that train a model, score every row with it, and report how it does on held-out rows.
 
 Each writes ``model``, ``predictions`` and ``reports/evaluation``. Rows are held out by their id, so the split
-is the same in every run.
+is the same in every run. Without rows to score the result is empty and nothing is written. Rows without any
+training label among them are an error.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from venuedex.functions.sql import literal
 from venuedex.models import IS_TRAINING_ROW, SCORE_DIGITS, features, rating_regressor, street_districts, text_classifier
 from venuedex.operators import responses, results
 from venuedex.operators.columns import assign, summarize
-from venuedex.operators.joins import join_lookup
+from venuedex.operators.joins import join_dimension
 from venuedex.operators.patterns import flag_aggregators
 from venuedex.operators.responses import WEB_API
 from venuedex.operators.terms import normalize_terms
@@ -30,10 +31,12 @@ _RECALLS = {
 def venue_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each web venue's entity type as its title and snippet suggest it, to spot venues filed under the wrong type."""
     folder = out_dir or scratch_folder(spark)
-    venues = Warehouse(spark, data_dir).spread("web_venues").where("source IN ('web', 'market')")
+    venues = Warehouse(spark, data_dir)["web_venues"].where("source IN ('web', 'market')")
     tokens = f"concat({features.words('name', 'title:')}, {features.words('description')})"
     featured = text_classifier.with_features(venues, tokens)
     rows = checkpoint(featured.selectExpr("row_id", "dataset AS label", "row_id % 5 = 0 AS is_test", "features"))
+    if _has_no_rows(rows):
+        return assign(rows.drop("features"), predicted="string(NULL)", confidence="double(NULL)")
     text_classifier.train(rows, f"{folder}/model")
     return _evaluate(text_classifier.score(rows, f"{folder}/model").drop("features", "chances"), folder, _ACCURACY)
 
@@ -57,7 +60,7 @@ def aggregator_hit_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def term_validity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much each typed term looks like a real trade, learnt from the language model's verdicts."""
-    terms = normalize_terms(Warehouse(spark, data_dir).spread("term_requests")).where("method != 'blank'")
+    terms = normalize_terms(Warehouse(spark, data_dir)["term_requests"]).where("method != 'blank'")
     tokens = f"concat({features.letter_groups('typed', 2)}, {features.letter_groups('typed', 3)})"
     rows = text_classifier.with_features(terms, tokens).selectExpr(
         "run_id",
@@ -76,8 +79,11 @@ def district_from_street_model(spark: SparkSession, data_dir: str, out_dir: str
     addressed = listings.selectExpr(
         "row_id", "substring_index(full_address, ',', 1) AS street", f"lower({text.trim('neighborhood')}) AS area"
     )
-    labelled = join_lookup(addressed, summarize(searched, ["area"], label="min_by(name, priority)"), ["area"], "left")
+    districts = summarize(searched, ["area"], label="min_by(name, priority)")
+    labelled = join_dimension(addressed, districts, ["area"], "left", spread_by="row_id")
     rows = labelled.selectExpr("row_id", "label", "label IS NOT NULL AND row_id % 5 = 0 AS is_test", "street")
+    if _has_no_rows(rows):
+        return assign(rows.drop("street"), predicted="string(NULL)", confidence="double(NULL)")
     street_districts.train(rows, f"{folder}/model")
     return _evaluate(street_districts.score(rows, f"{folder}/model").drop("street"), folder, _ACCURACY)
 
@@ -85,10 +91,12 @@ def district_from_street_model(spark: SparkSession, data_dir: str, out_dir: str
 def missing_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An estimated rating for every map listing, since unrated ones otherwise always sort last."""
     folder = out_dir or scratch_folder(spark)
-    featured = rating_regressor.with_features(Warehouse(spark, data_dir).spread("map_listings"))
+    featured = rating_regressor.with_features(Warehouse(spark, data_dir)["map_listings"])
     labelled = assign(featured, label="IF(rating BETWEEN 1 AND 5, rating, NULL)")
     is_test = "label IS NOT NULL AND row_id % 5 = 0 AS is_test"
     rows = checkpoint(labelled.selectExpr("row_id", "label", is_test, "features"))
+    if _has_no_rows(rows):
+        return assign(rows.drop("features"), predicted="double(NULL)")
     rating_regressor.train(rows, f"{folder}/model")
     scored = rating_regressor.score(rows, f"{folder}/model").drop("features")
     test_label, training_label = "IF(is_test, label, NULL)", f"IF({IS_TRAINING_ROW}, label, NULL)"
@@ -99,8 +107,19 @@ def missing_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return _evaluate(scored, folder, errors)
 
 
+def _has_no_rows(rows: DataFrame) -> bool:
+    """Whether there is nothing to score. Raises if there is, but nothing to learn from."""
+    if not rows.where(IS_TRAINING_ROW).isEmpty():
+        return False
+    if not rows.isEmpty():
+        raise ValueError("The model has rows to score but no labelled rows to learn from")
+    return True
+
+
 def _rate_yes_or_no(rows: DataFrame, folder: str) -> DataFrame:
     """Score a boolean label. Classes are balanced, as missing the rare one costs as much as missing the other."""
+    if _has_no_rows(rows):
+        return assign(rows.drop("features"), score="double(NULL)", predicted="boolean(NULL)")
     text_classifier.train(rows, f"{folder}/model", balance_classes=True)
     scored = text_classifier.score(rows, f"{folder}/model")
     rated = assign(scored, score=f"round(coalesce(try_element_at(chances, 'true'), 0D), {SCORE_DIGITS})").selectExpr(

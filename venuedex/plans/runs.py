@@ -4,12 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuedex.city import City
 from venuedex.functions import times
-from venuedex.functions.sql import literal, literals
 from venuedex.operators import responses
 from venuedex.operators.columns import assign, summarize
+from venuedex.operators.joins import join_dimension
 from venuedex.operators.ranking import top_per_group
+from venuedex.operators.requests import in_every_district, request_columns
 from venuedex.operators.terms import validate_runs
 from venuedex.sources.exports import save_table
 from venuedex.sources.scratch import checkpoint, scratch_folder
@@ -20,8 +20,6 @@ MAP_QUOTA = 100
 WEB_QUOTA = 2000
 WEB_USD_PER_1000 = 3
 
-MAX_DISTRICTS = 10_000
-
 
 def run_request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every requested run with its verdict and the dataset it would write. Writes the ``refused`` ones."""
@@ -35,7 +33,7 @@ def search_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     pages = _searches(warehouse).selectExpr("*", f"explode(sequence(0, {responses.WEB_PAGES - 1})) AS page")
     request_no = f"district_no * {responses.WEB_PAGES} + page + 1 AS request_no"
-    return pages.selectExpr(*_request_columns(warehouse.city), request_no)
+    return pages.selectExpr("run_id", *request_columns(warehouse.city), request_no)
 
 
 def run_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ def open_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for whatever calls the search services: the next request of every unfinished search."""
     warehouse = Warehouse(spark, data_dir)
     unfinished = _search_states(warehouse).where("state != 'complete'").withColumnRenamed("accepted_pages", "page")
-    return unfinished.selectExpr(*_request_columns(warehouse.city), "state = 'failed' AS has_failed")
+    return unfinished.selectExpr("run_id", *request_columns(warehouse.city), "state = 'failed' AS has_failed")
 
 
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +55,20 @@ def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     columns = ("response_id", "fetched_at", "error IS NOT NULL AS has_failed")
     landed = [warehouse[api.table].selectExpr(f"'{api.name}' AS api", *columns) for api in responses.APIS]
-    requests = assign(reduce(DataFrame.union, landed).distinct(), month=times.utc_month("fetched_at"))
+    requests = checkpoint(assign(reduce(DataFrame.union, landed).distinct(), hour=times.utc_hour("fetched_at")))
+    hours = summarize(requests, ["api", "hour"], requests="count(*)", failed="count_if(has_failed)")
+    hours = assign(hours, month=times.utc_month("hour"))
 
     quota = f"IF(api = 'map', {MAP_QUOTA}, {WEB_QUOTA})"
-    months = summarize(
-        requests,
-        ["api", "month"],
-        requests="count(*)",
-        failed="count_if(has_failed)",
-        over_quota=f"greatest(count(*) - {quota}, 0)",
-    )
-    earliest = top_per_group(requests, ["api", "month"], "fetched_at", max(MAP_QUOTA, WEB_QUOTA) + 1)
-    exceeded = earliest.where(f"position = {quota} + 1").selectExpr("api", "month", "fetched_at AS exceeded_at")
+    months = summarize(hours, ["api", "month"], requests="sum(requests)", failed="sum(failed)")
+    months = assign(months, over_quota=f"greatest(requests - {quota}, 0)")
+
+    # The calendar bounds this window. Only the requests of the hour in which a quota ran out are ranked.
+    still_free = f"{quota} + requests - sum(requests) OVER (PARTITION BY api, month ORDER BY hour)"
+    last_hours = assign(hours, still_free=still_free).where("still_free BETWEEN 0 AND requests - 1")
+    in_last_hour = join_dimension(requests, last_hours, ["api", "hour"], spread_by="response_id")
+    earliest = top_per_group(in_last_hour, ["api", "hour"], "fetched_at", max(MAP_QUOTA, WEB_QUOTA) + 1)
+    exceeded = earliest.where("position = still_free + 1").selectExpr("api", "month", "fetched_at AS exceeded_at")
     usage = months.join(exceeded, ["api", "month"], "left")
     return assign(usage, cost_usd=f"IF(api = 'web', over_quota * {WEB_USD_PER_1000} / 1000, NULL)")
 
@@ -79,19 +79,14 @@ def _validated_runs(warehouse: Warehouse) -> DataFrame:
 
 def _searches(warehouse: Warehouse) -> DataFrame:
     """One row per valid run and searched district, numbered from 0 by the district's priority."""
-    areas = warehouse["areas"].where("searched").orderBy("priority").take(MAX_DISTRICTS + 1)
-    if len(areas) > MAX_DISTRICTS:
-        raise ValueError(f"A run can search at most {MAX_DISTRICTS} districts")
-    districts = f"CAST(array({literals(area.name for area in areas)}) AS array<string>)"
-    valid = _validated_runs(warehouse).where("status = 'ok'")
-    return valid.selectExpr("*", f"posexplode({districts}) AS (district_no, neighborhood)")
+    return in_every_district(_validated_runs(warehouse).where("status = 'ok'"), warehouse["areas"], spread_by="run_id")
 
 
 def _search_states(warehouse: Warehouse) -> DataFrame:
     """The searches with their ``accepted_pages`` and ``state``: 'complete', 'failed' or 'missing'."""
 
     def judged_pages(api: responses.SearchApi) -> DataFrame:
-        pages = responses.follow_searches(responses.parse_pages(warehouse[api.table], api, fields=()), api)
+        pages = responses.follow_searches(responses.parse_pages(warehouse[api.table], api, fields=()))
         return pages.selectExpr(f"'{api.name}' AS api", *responses.SEARCH, "status", "has_next")
 
     progress = summarize(
@@ -107,15 +102,3 @@ def _search_states(warehouse: Warehouse) -> DataFrame:
         "coalesce(pages, 0) AS accepted_pages",
         "CASE WHEN is_complete THEN 'complete' WHEN has_failed THEN 'failed' ELSE 'missing' END AS state",
     )
-
-
-def _request_columns(city: City) -> list[str]:
-    """What to send for a search's ``page``. The map service counts results, the web service pages."""
-    place = f"concat_ws(IF(source = 'map', ', ', ' '), neighborhood, {literal(city.name)}, {literal(city.country)})"
-    return [
-        *responses.SEARCH,
-        "page",
-        "source",
-        f"concat(term, ' in ', {place}) AS query",
-        f"IF(source = 'map', page * {responses.PAGE_SIZE}, page) AS request_offset",
-    ]

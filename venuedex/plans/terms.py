@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.functions import text
-from venuedex.operators.columns import summarize
+from venuedex.operators.columns import assign, summarize
 from venuedex.operators.graphs import connected_components
-from venuedex.operators.joins import join_lookup, with_group_values
+from venuedex.operators.joins import join_lookup, join_salted, with_group_values
 from venuedex.operators.ranking import first_per_group
 from venuedex.operators.similarity import near_pairs
-from venuedex.operators.terms import normalize_terms
+from venuedex.operators.terms import REFUSAL, normalize_terms
 from venuedex.sources.scratch import checkpoint, scratch_table
 from venuedex.sources.warehouse import Warehouse
 
@@ -17,7 +17,25 @@ MAX_TYPOS = 2
 
 def term_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed trade as a search label and dataset slug, from the model's reply or the local fallback."""
-    return _terms(spark, data_dir).drop("typed", "asked_at")
+    return _terms(spark, data_dir).drop("typed", "asked_at", "message")
+
+
+def term_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each typed trade was refused, in the model's own words, and how it accepted the term at other times."""
+    terms = normalize_terms(assign(Warehouse(spark, data_dir)["term_requests"], term="raw_term"))
+    judged = scratch_table(terms.where("method != 'local'").drop("slug", "corrected"))
+    accepted = summarize(
+        judged.where("is_valid"), ["typed"], times="count(*)", accepted_label="max_by(label, struct(asked_at, run_id))"
+    )
+    return join_salted(judged.where("NOT is_valid"), accepted, ["typed"], "left", spread_by="run_id").selectExpr(
+        "run_id",
+        "term AS raw_term",
+        "asked_at",
+        f"{REFUSAL} AS reason",
+        "message",
+        "coalesce(times, 0) AS times_accepted",
+        "accepted_label",
+    )
 
 
 def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +86,4 @@ def term_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_terms(Warehouse(spark, data_dir).spread("term_requests"))
+    return normalize_terms(Warehouse(spark, data_dir)["term_requests"])

@@ -4,7 +4,7 @@ from venuedex.plans.common_sql import is_object, trim
 
 _TEXT_PATH = "'$.candidates[0].content.parts[0].text'"
 
-TERM_NORMALIZE = rf"""
+_JUDGED = rf"""
 WITH replies AS (
     SELECT *, CASE WHEN {is_object('reply')} THEN reply END AS envelope FROM term_requests
 ), texts AS (
@@ -21,6 +21,9 @@ WITH replies AS (
         ELSE 'local' END AS method
     FROM answers
 )
+SELECT * FROM judged"""
+
+TERM_NORMALIZE = f"""
 SELECT run_id, method,
     CASE method WHEN 'model' THEN answer ->> '$.label' WHEN 'local' THEN typed END AS label,
     CASE method
@@ -30,7 +33,7 @@ SELECT run_id, method,
     CASE method
         WHEN 'model' THEN json_extract(answer, '$.is_valid')::VARCHAR IS DISTINCT FROM 'false'
         ELSE method = 'local' END AS is_valid
-FROM judged"""
+FROM ({_JUDGED})"""
 
 SLUG_COLLISIONS = f"""
 SELECT slug, label, count(*) OVER (PARTITION BY slug) AS labels, count(*) AS requests, min(asked_at) AS first_asked_at
@@ -38,3 +41,12 @@ FROM ({TERM_NORMALIZE}) JOIN term_requests USING (run_id)
 WHERE is_valid
 GROUP BY slug, label
 QUALIFY labels >= 2"""
+
+TERM_REFUSAL_REPORT = f"""
+WITH terms AS (SELECT * FROM ({_JUDGED}) JOIN ({TERM_NORMALIZE}) USING (run_id, method))
+SELECT r.run_id, r.raw_term, r.asked_at, IF(r.method = 'blank', 'no_term', 'invalid_term') AS reason,
+    IF(r.method = 'blank', NULL, coalesce(r.answer ->> '$.message', '')) AS message,
+    count(a.run_id) AS times_accepted, last(a.label ORDER BY a.asked_at, a.run_id) AS accepted_label
+FROM terms r LEFT JOIN terms a ON a.typed = r.typed AND a.method = 'model' AND a.is_valid
+WHERE NOT r.is_valid
+GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers don't offer."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +16,18 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file or below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def is_file(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which must be new."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -1,4 +1,8 @@
-"""The log of contacted numbers: a folder of text files with one number per line, only ever added to."""
+"""The log of contacted numbers: text with one number per line, only ever added to.
+
+A log is a folder of files, or a single file taken over from elsewhere. Such a file is never touched: its additions go
+to the folder ``<file>.d`` beside it, and the file's path stands for both.
+"""
 
 import uuid
 
@@ -9,14 +13,21 @@ from venuedex.sources.files import Location
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a log folder or single file, in the column ``line``. A missing log is empty."""
-    if not Location(spark, path).exists():
+    """The lines of a log, in the column ``line``. A missing log is empty. In a single file CR ends a line too."""
+    location = Location(spark, path)
+    if location.is_file():
+        return spark.read.text(path).toDF("line").union(read_log(spark, _additions(spark, path)))
+    if not location.exists():
         return no_rows(spark, TABLES["sent_log"])
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
 def append_to_log(lines: DataFrame, path: str) -> DataFrame:
-    """Add the lines of a one-column table to a log folder as new files, and return them as written."""
-    folder = f"{path}/{uuid.uuid4().hex}"
+    """Add the lines of a one-column table to a log as new files, and return them as written."""
+    folder = f"{_additions(lines.sparkSession, path)}/{uuid.uuid4().hex}"
     lines.write.text(folder, lineSep="\n")
     return read_log(lines.sparkSession, folder)
+
+
+def _additions(spark: SparkSession, path: str) -> str:
+    return f"{path}.d" if Location(spark, path).is_file() else path

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from venuedex.operators.joins import key_bucket, prefilter
 from venuedex.schemas import no_rows
 from venuedex.sources.files import Location
 
-# Reading gets slower with every write, so after this many they are folded into a snapshot.
-COMPACT_AFTER = 30
+# Reading gets slower with every write, so this many of one level are folded into one of the next level.
+FOLD_AFTER = 10
+BUCKETS = 32
+
+_REPLACED = "_replaced.json"
+_BEFORE_ALL_WRITES = -1
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -21,86 +29,147 @@ _log = logging.getLogger(__name__)
 
 
 class _Write(NamedTuple):
+    """A folder that stands for the writes from ``first`` to ``number``. Its name is ``<number>-<kind>-<suffix>``."""
+
     number: int
-    is_snapshot: bool
+    level: int
+    first: int
     folder: str
 
+    @classmethod
+    def named(cls, folder: str) -> _Write:
+        number, kind, _ = folder.split("-")
+        plain = {"added": (0, number), "snapshot": (0, _BEFORE_ALL_WRITES)}
+        return cls(int(number), *map(int, plain.get(kind) or kind.split("_")[1:]), folder)
+
+    @property
+    def is_snapshot(self) -> bool:
+        return self.first == _BEFORE_ALL_WRITES
+
 
 class StoredTable:
-    """A folder of numbered Parquet writes: the latest snapshot plus the rows added since.
+    """A folder of numbered Parquet writes, each of which adds rows and may replace those that meet a condition.
 
     A write counts once Spark has put its ``_SUCCESS`` marker there, so readers see the table before
     or after it and never in between. Nothing is rewritten or deleted. One job writes at a time.
 
-    ``initial`` is what the table holds before its first snapshot, and fixes its schema. ``merge``
-    reduces rows to one per key; with it, ``add`` is an upsert whose cost follows the size of the
-    change, because rows are merged on reading and folded into a snapshot only now and then.
+    ``initial`` is what the table holds before its first write, and fixes its schema. ``merge`` reduces rows to one
+    per key and may be applied to any of them first; with it, ``add`` is an upsert. Only recent writes of similar
+    size are folded together, so a row is copied a logarithmic number of times. With ``keys``, folds and snapshots
+    are partitioned by a hash of those columns, and looking up a few keys reads only their partitions.
     """
 
-    def __init__(self, path: str, initial: DataFrame, merge: Merge | None = None) -> None:
+    def __init__(self, path: str, initial: DataFrame, merge: Merge | None = None, keys: Sequence[str] = ()) -> None:
         self.path = path
         self._spark = initial.sparkSession
         self._location = Location(self._spark, path)
         self._initial = initial
-        self._merge = merge
+        self._merge = merge or (lambda rows: rows)
+        self._keys = keys
 
     @classmethod
-    def empty(cls, spark: SparkSession, path: str, schema: str, merge: Merge | None = None) -> StoredTable:
+    def empty(
+        cls, spark: SparkSession, path: str, schema: str, merge: Merge | None = None, keys: Sequence[str] = ()
+    ) -> StoredTable:
         """A table that starts without rows."""
-        return cls(path, no_rows(spark, schema), merge)
+        return cls(path, no_rows(spark, schema), merge, keys)
+
+    def was_written(self) -> bool:
+        return bool(self._writes())
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The table as it stands now. Later writes don't change the returned rows.
 
-        ``only`` picks rows by their key. It applies before merging, so other keys are never shuffled.
+        With ``touched_by``, only the keys that occur there are read, along with a few others. Each comes whole.
         """
-        writes = self._live(self._writes())
-        if not writes:
-            return only(self._initial)
-        rows = self._load(writes)
-        rows = only(rows if writes[0].is_snapshot else self._initial.unionByName(rows))
-        return self._merge(rows) if self._merge and not writes[-1].is_snapshot else rows
+        live = self._live(self._writes())
+        buckets = None
+        if touched_by is not None and any(map(self._is_bucketed, live)):
+            buckets = [row[0] for row in touched_by.selectExpr(key_bucket(self._keys, BUCKETS)).distinct().collect()]
+        rows = self._replay(None if live and live[0].is_snapshot else self._initial, live, buckets)
+        if touched_by is not None:
+            rows = prefilter(rows, touched_by, self._keys)
+        return self._merge(rows) if live and not live[-1].is_snapshot else rows
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append or upsert rows and return them as stored. A batch that is there already is not added again."""
-        writes = self._writes()
-        write = next((write for write in writes if write.number == batch_id and not write.is_snapshot), None)
-        if write is None:
-            write = self._write(rows, self._next_number(writes) if batch_id is None else batch_id, is_snapshot=False)
-            if len(self._live(writes)) >= COMPACT_AFTER:
-                self._write(self.read(), write.number, is_snapshot=True)
-        return self._load([write])
+        done = [write for write in self._writes() if write.first == write.number == batch_id]
+        return self._load(done[:1] or [self._commit(rows, "added", batch_id)])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content and return them as stored."""
-        return self._load([self._write(rows, self._next_number(self._writes()), is_snapshot=True)])
+    def replace(self, rows: DataFrame, where: str | None = None) -> DataFrame:
+        """Swap all rows, or those that meet a condition, for these, and return them as stored."""
+        return self._load([self._commit(rows, "added", replaced=[where]) if where else self._commit(rows, "snapshot")])
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention job may remove once no reader uses them."""
         writes = self._writes()
         live = self._live(writes)
-        return [f"{self.path}/{write.folder}" for write in writes if write.number < live[0].number]
+        return [f"{self.path}/{old.folder}" for old in writes if old not in live and old.number < live[-1].number]
 
     def _writes(self) -> list[_Write]:
-        folders = self._location.subfolders_holding("_SUCCESS")
-        return sorted(_Write(int(folder.split("-")[0]), "-snapshot-" in folder, folder) for folder in folders)
+        writes = map(_Write.named, self._location.subfolders_holding("_SUCCESS"))
+        return sorted(writes, key=lambda write: (write.number, -write.first))
 
     @staticmethod
     def _live(writes: list[_Write]) -> list[_Write]:
-        start = max((index for index, write in enumerate(writes) if write.is_snapshot), default=0)
-        return writes[start:]
-
-    @staticmethod
-    def _next_number(writes: list[_Write]) -> int:
-        return writes[-1].number + 1 if writes else 0
+        live = []
+        for write in reversed(writes):
+            if not live or write.number < live[0].first:
+                live.insert(0, write)
+        return live
 
-    def _write(self, rows: DataFrame, number: int, is_snapshot: bool) -> _Write:
-        folder = f"{number:08d}-{'snapshot' if is_snapshot else 'added'}-{uuid.uuid4().hex[:8]}"
-        writer = rows.selectExpr(*self._initial.columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
-        _log.info("Stored %s/%s", self.path, folder)
-        return _Write(number, is_snapshot, folder)
-
-    def _load(self, writes: list[_Write]) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, number: int | None = None, replaced: Sequence[str] = ()) -> _Write:
+        writes = self._writes()
+        if number is None:
+            number = writes[-1].number + 1 if writes else 0
+        committed = self._write(rows, number, kind, replaced)
+        self._fold(self._live([*writes, committed]))
+        return committed
+
+    def _fold(self, live: list[_Write]) -> None:
+        level = live[-1].level
+        peers = list(takewhile(lambda write: write.level == level and not write.is_snapshot, reversed(live)))[::-1]
+        if len(peers) >= FOLD_AFTER:
+            replaced = sorted({condition for own in self._conditions(peers).values() for condition in own})
+            rows = self._merge(self._replay(None, peers))
+            folded = self._write(rows, peers[-1].number, f"fold_{level + 1}_{peers[0].first}", replaced)
+            self._fold([*live[: -len(peers)], folded])
+
+    def _write(self, rows: DataFrame, number: int, kind: str, replaced: Sequence[str]) -> _Write:
+        write = _Write.named(f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+        folder, rows = f"{self.path}/{write.folder}", rows.selectExpr(*self._initial.columns)
+        if replaced:
+            Location(self._spark, f"{folder}/{_REPLACED}").write_text(json.dumps(replaced))
+        writer = rows.write
+        if self._is_bucketed(write):
+            rows = rows.selectExpr("*", f"{key_bucket(self._keys, BUCKETS)} AS key_bucket")
+            writer = rows.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(folder)
+        _log.info("Stored %s", folder)
+        return write
+
+    def _is_bucketed(self, write: _Write) -> bool:
+        return bool(self._keys) and write.first < write.number
+
+    def _conditions(self, writes: Sequence[_Write]) -> dict[_Write, list[str]]:
+        """For the writes that replace rows, the conditions of which those rows meet at least one."""
+        replacing = self._location.subfolders_holding(_REPLACED)
+        files = {write: f"{self.path}/{write.folder}/{_REPLACED}" for write in writes if write.folder in replacing}
+        return {write: json.loads(Location(self._spark, file).read_text()) for write, file in files.items()}
+
+    def _replay(self, rows: DataFrame | None, writes: Sequence[_Write], buckets: list[int] | None = None) -> DataFrame:
+        """Apply writes to rows. Consecutive plain additions share one scan."""
+        conditions = self._conditions(writes)
+        for special, group in groupby(writes, lambda write: (write in conditions or self._is_bucketed(write)) and write):
+            if rows is not None and special in conditions:
+                rows = rows.where(" AND ".join(f"({condition}) IS NOT TRUE" for condition in conditions[special]))
+            added = self._load(list(group), buckets)
+            rows = added if rows is None else rows.union(added)
+        return rows
+
+    def _load(self, writes: list[_Write], buckets: list[int] | None = None) -> DataFrame:
         folders = [f"{self.path}/{write.folder}" for write in writes]
-        return self._spark.read.schema(self._initial.schema).parquet(*folders)
+        if not self._is_bucketed(writes[0]):
+            return self._spark.read.schema(self._initial.schema).parquet(*folders)
+        rows = self._spark.read.schema(f"{self._initial.schema.toDDL()}, key_bucket int").parquet(*folders)
+        return (rows if buckets is None else rows.where(F.col("key_bucket").isin(buckets))).drop("key_bucket")

@@ -9,9 +9,6 @@ from venuedex.operators.patterns import PatternLists
 from venuedex.schemas import TABLES, no_rows
 from venuedex.sources.files import Location
 
-_WORTH_SPREADING = 256 << 10
-_LEAST_SPLIT = 4 << 20
-
 
 class Warehouse:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``."""
@@ -32,15 +29,6 @@ class Warehouse:
         exists = table in self._tables or Location(self.spark, self._path_of(table)).exists()
         return self[table] if exists else no_rows(self.spark, TABLES[table])
 
-    def spread(self, table: str) -> DataFrame:
-        """A table whose rows are costly to parse, dealt out to all cores if it is too small for the scan to use them.
-
-        Spark splits files by compressed size, and a few megabytes of replies or CSV texts are many seconds of work.
-        """
-        rows, cores = self[table], self.spark.sparkContext.defaultParallelism
-        is_short_of_splits = _WORTH_SPREADING < Location(self.spark, self._path_of(table)).size() < cores * _LEAST_SPLIT
-        return rows.repartition(cores, rows.columns[0]) if is_short_of_splits else rows
-
     @cached_property
     def city(self) -> City:
         return City.from_session(self.spark)

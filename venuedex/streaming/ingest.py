@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from venuedex.operators import arrivals, responses, results
 from venuedex.operators.columns import assign
+from venuedex.operators.joins import not_before
 from venuedex.operators.ranking import first_per_group
 from venuedex.operators.responses import SEARCH
 from venuedex.operators.terms import normalize_terms
@@ -15,7 +16,7 @@ from venuedex.schemas import TABLES, no_rows
 from venuedex.session import concurrently
 from venuedex.sources.scratch import scratch_table
 from venuedex.sources.warehouse import Warehouse
-from venuedex.streaming.job import LANDING_ORDER, StreamJob, keys_in
+from venuedex.streaming.job import LANDING_ORDER, StreamJob
 
 _ARRIVAL = "is_accepted DESC, scraped_at, response_id, position"
 
@@ -29,6 +30,9 @@ class VenueIngest(StreamJob):
     1. ``pages`` gets the batch's responses, parsed once.
     2. ``claims`` gets the sightings of the searches that the batch touched, judged anew.
     3. ``venues`` gets a new decision on each key among those claims, which may withdraw the venue.
+
+    ``pages``, ``claims`` and ``stored``, a copy of the stored keys, are partitioned by key. A batch reads only the
+    partitions that it touches and the last few writes, and no join shuffles a chain's name or the portal's URL.
     """
 
     api: ClassVar[responses.SearchApi]
@@ -40,16 +44,18 @@ class VenueIngest(StreamJob):
         landed = TABLES[self.api.table]
         no_pages = responses.parse_pages(no_rows(self.spark, landed), self.api)
         no_claims = self._claims(assign(no_pages, status="'accepted'"), batch_id=0)
-        self.pages = self.table("pages", no_pages.schema.toDDL())
+        self.pages = self.table("pages", no_pages.schema.toDDL(), keys=SEARCH)
         self.claims = self.table(
             "claims",
             no_claims.schema.toNullable().toDDL(),
             merge=lambda rows: first_per_group(rows, [*self.keys, *SEARCH], f"batch_id DESC, {_ARRIVAL}"),
+            keys=self.keys,
         )
+        self.stored = self.table("stored", ", ".join(f"{key} string" for key in self.keys), keys=self.keys)
         self.venues = self.table(
             "venues",
             f"{self.venue_schema}, is_accepted boolean, batch_id bigint",
-            merge=lambda rows: first_per_group(rows, self.keys, "batch_id DESC").where("is_accepted"),
+            merge=lambda rows: first_per_group(rows, self.keys, "batch_id DESC"),
         )
         self.quarantine = self.table(
             "quarantine", f"{landed}, reason string", merge=lambda rows: rows.dropDuplicates(["response_id"])
@@ -70,20 +76,25 @@ class VenueIngest(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         unreadable = responses.with_defect(batch, self.api).where("reason IS NOT NULL")
         set_aside = partial(self.quarantine.add, unreadable, batch_id)
-        concurrently(self.spark, set_aside, partial(self._update_venues, batch, batch_id))
+        judge = partial(self._judge_searches, batch, batch_id)
+        claimed, *_ = concurrently(self.spark, judge, set_aside, self._copy_stored_keys)
+
+        stored = assign(self.stored.read(touched_by=claimed), is_stored="true")
+        contest = self.claims.read(touched_by=claimed).unionByName(stored, allowMissingColumns=True)
+        winners = first_per_group(contest, self.keys, f"is_stored NULLS LAST, {_ARRIVAL}").where("is_stored IS NULL")
+        self.venues.add(assign(self.describe(winners), batch_id=f"{batch_id}L"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.venues.read().drop("is_accepted", "batch_id")
+        return self.venues.read().where("is_accepted").drop("is_accepted", "batch_id")
 
-    def _update_venues(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.pages.add(responses.parse_pages(batch, self.api), batch_id)
-        judged = responses.with_status(self.pages.read(only=keys_in(arrived, SEARCH, rising="run_id")), self.api)
-        affected = keys_in(self.claims.add(self._claims(judged, batch_id), batch_id), self.keys)
+    def _copy_stored_keys(self) -> None:
+        if not self.stored.was_written():
+            self.stored.replace(self.stored_keys().distinct())
 
-        stored = assign(affected(self.stored_keys()), is_stored="true")
-        contest = self.claims.read(only=affected).unionByName(stored, allowMissingColumns=True)
-        winners = first_per_group(contest, self.keys, f"is_stored NULLS LAST, {_ARRIVAL}").where("is_stored IS NULL")
-        self.venues.add(assign(self.describe(winners), batch_id=f"{batch_id}L"), batch_id)
+    def _judge_searches(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = self.pages.add(responses.parse_pages(batch, self.api), batch_id)
+        judged = responses.with_status(not_before(self.pages.read(touched_by=arrived), arrived, "run_id"))
+        return self.claims.add(self._claims(judged, batch_id), batch_id)
 
     def _claims(self, judged_pages: DataFrame, batch_id: int) -> DataFrame:
         return self.sightings(judged_pages).selectExpr(
@@ -124,7 +135,7 @@ class WebIngest(VenueIngest):
         google_maps_url string, scraped_at timestamp"""
 
     def __init__(self, warehouse: Warehouse, out_dir: str) -> None:
-        self._terms = scratch_table(normalize_terms(warehouse.spread("term_requests")))
+        self._terms = scratch_table(normalize_terms(warehouse["term_requests"]))
         super().__init__(warehouse, out_dir)
 
     def sightings(self, pages: DataFrame) -> DataFrame:

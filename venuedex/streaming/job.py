@@ -1,16 +1,15 @@
 """What all streaming jobs share: reading landing folders, restarting, and backfilling from tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from venuedex.operators.joins import join_lookup
-from venuedex.schemas import TABLES
+from venuedex.operators.joins import not_before
+from venuedex.schemas import TABLES, no_rows
 from venuedex.session import concurrently
 from venuedex.sources.files import Location
 from venuedex.sources.stored_table import Merge, StoredTable
@@ -74,11 +73,13 @@ class StreamJob(ABC):
             writer.start().awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> StoredTable:
-        """One of the job's stored tables."""
-        table = StoredTable.empty(self.spark, f"{self.out_dir}/{name}", schema, merge)
-        self._tables.append(table)
-        return table
+    def table(
+        self, name: str, initial: DataFrame | str, merge: Merge | None = None, keys: Sequence[str] = ()
+    ) -> StoredTable:
+        """One of the job's stored tables, which starts with some rows or just a schema. See ``StoredTable``."""
+        initial = no_rows(self.spark, initial) if isinstance(initial, str) else initial
+        self._tables.append(StoredTable(f"{self.out_dir}/{name}", initial, merge, keys))
+        return self._tables[-1]
 
     def _has_run(self) -> bool:
         return Location(self.spark, self._checkpoint).exists()
@@ -110,24 +111,10 @@ class StreamJob(ABC):
         rows.write.partitionBy("delivery").parquet(f"{staging}/{table}")
 
 
-def keys_in(changes: DataFrame, keys: Sequence[str], rising: str | None = None) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose key occurs among a batch's changes.
-
-    ``rising`` names a key column that tends to grow over time, by which the scan can skip old files.
-    """
-    changed = changes.selectExpr(*keys).distinct()
-    return lambda rows: join_lookup(_not_before(rows, changes, rising) if rising else rows, changed, keys, "left_semi")
-
-
 def record_unseen(ledger: StoredTable, rows: DataFrame, keys: list[str], event_time: str, batch_id: int) -> DataFrame:
     """Enter a batch's rows into a ledger, and return those that no earlier delivery brought.
 
     Copies share their event time, so the ledger is read only from the batch's earliest time on.
     """
-    seen = _not_before(ledger.read(), rows, event_time)
+    seen = not_before(ledger.read(), rows, event_time)
     return ledger.add(rows.dropDuplicates(keys).join(seen, keys, "left_anti"), batch_id)
-
-
-def _not_before(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows from the batch's least value on. Spark hands that value to the Parquet scan."""
-    return stored.where(F.col(column) >= batch.selectExpr(f"min({column})").scalar())

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from venuedex.functions import text, times
 from venuedex.operators import responses
 from venuedex.operators.columns import assign, summarize
-from venuedex.operators.joins import join_lookup
+from venuedex.operators.joins import not_before, with_group_values
 from venuedex.operators.ranking import first_per_group
 from venuedex.sources.warehouse import Warehouse
-from venuedex.streaming.job import LANDING_ORDER, StreamJob, keys_in, record_unseen
+from venuedex.streaming.job import LANDING_ORDER, StreamJob, record_unseen
 
 DISTRICTS_PER_RUN = 10
 
@@ -64,6 +64,7 @@ class RunProgress(StreamJob):
             "events",
             """run_id bigint, started_at timestamp,
             api string, response_id bigint, neighborhood string, fetched_at timestamp, error string""",
+            keys=["run_id"],
         )
         self.progress = self.table(
             "progress",
@@ -77,11 +78,16 @@ class RunProgress(StreamJob):
         return streams["search_runs"].selectExpr("run_id", "started_at").unionByName(answers, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.events.read(only=keys_in(self.events.add(batch, batch_id), ["run_id"], rising="run_id"))
-        starts = events.where("started_at IS NOT NULL").selectExpr("run_id", "started_at AS start")
-        own_events = join_lookup(events, starts, ["run_id"]).where(
-            "fetched_at IS NULL OR fetched_at BETWEEN start AND start + INTERVAL 1 HOUR"
+        arrived = self.events.add(batch, batch_id)
+        events = with_group_values(
+            not_before(self.events.read(touched_by=arrived), arrived, "run_id"),
+            ["run_id"],
+            spread_by="response_id",
+            extend=lambda runs: runs.where("start IS NOT NULL"),
+            how="inner",
+            start="min(started_at)",
         )
+        own_events = events.where("fetched_at IS NULL OR fetched_at BETWEEN start AND start + INTERVAL 1 HOUR")
         progress = summarize(
             own_events.distinct(),
             ["run_id"],

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from venuedex.functions import urls
-from venuedex.jobs.master import candidates, master_table
+from venuedex.jobs.master import candidates
 from venuedex.operators import contacts, links, listings, master
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.ranking import first_per_group
-from venuedex.sources.stored_table import StoredTable
+from venuedex.schemas import MASTER
 from venuedex.sources.warehouse import Warehouse
 from venuedex.streaming.job import LANDING_ORDER, StreamJob, record_unseen
 
@@ -21,14 +21,14 @@ class MasterUpsert(StreamJob):
 
     def __init__(self, warehouse: Warehouse, out_dir: str) -> None:
         super().__init__(warehouse, out_dir)
-        self.master = master_table(self.spark, f"{out_dir}/master")
+        self.master = self.table("master", MASTER, merge=master.latest_per_venue)
 
     def combine(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         stacked = listings.stack_listings(streams["map_listings"], streams["web_venues"])
-        return candidates(self.warehouse, master.align_feeds(stacked, ["row_id"]))
+        return master.align_feeds(stacked, ["row_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.master.add(master.latest_per_venue(batch), batch_id)
+        self.master.add(master.latest_per_venue(candidates(self.warehouse, batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self.master.read()
@@ -64,7 +64,7 @@ class SuppressionList(StreamJob):
         super().__init__(warehouse, out_dir)
         logged = contacts.logged_phones(warehouse.optional("sent_log"))
         initial = assign(logged, sends="0L", first_sent_at="timestamp(NULL)")
-        self.numbers = StoredTable(f"{out_dir}/numbers", initial, merge=self._per_number)
+        self.numbers = self.table("numbers", initial, merge=self._per_number)
         self.sends = self.table("sends", "attempt_id bigint, phone string, attempted_at timestamp")
 
     def combine(self, streams: Mapping[str, DataFrame]) -> DataFrame:
