@@ -100,8 +100,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to the node with the least key among those that its task sees connected to it.
 
-    Rebalancing gives a task the edges of some nodes and splits a hub's over several. The task holds a fixed number
-    of batches at a time, sorted so that a node's edges stay together.
+    Tasks first merge the edges where they lie, which leaves one row per node and task even of a hub. Those rows are
+    brought together by node and merged once more. A task holds a fixed number of batches at a time.
     """
 
     # Defined here so that they travel with the job, and executors need not have this package installed.
@@ -119,16 +119,17 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
             while (roots != roots[roots]).any():
                 roots = roots[roots]
-        leaders = pa.chunked_array(a.chunks + b.chunks).take(first_rows[roots[left]])
-        yield from pa.table({"a": a, "b": leaders}).to_batches()
+        nodes = pa.chunked_array(a.chunks + b.chunks).take(first_rows)
+        yield from pa.table({"a": nodes, "b": nodes.take(roots)}).to_batches()
 
     def key(node: str) -> str:
         return f"concat(hex(xxhash64({seed}, {node})), to_json(array({node})))"
 
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a").sortWithinPartitions("a")
-    picks = both_ways.selectExpr("a", "b", f"{key('a')} AS key_a", f"{key('b')} AS key_b").mapInArrow(
-        merge_within_task, both_ways.schema
-    )
+    def with_local_leaders(pairs: DataFrame) -> DataFrame:
+        keyed = pairs.selectExpr("a", "b", f"{key('a')} AS key_a", f"{key('b')} AS key_b")
+        return keyed.mapInArrow(merge_within_task, edges.schema)
+
+    picks = with_local_leaders(with_local_leaders(edges).repartition("a").sortWithinPartitions("a"))
     return summarize(picks, ["a"], leader=f"min_by(b, {key('b')})").toDF("node", "leader")
 
 
