@@ -76,8 +76,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, *, max_contex
 
 
 def _shared_seeds(rows: DataFrame, min_words: int) -> DataFrame:
-    """The seeds whose anchor occurs again. A chunk sends one seed per anchor to meet others, and salts the rest."""
-    seeds = map_partitions(rows, _SEEDS, partial(_winnow, min_words=min_words))
+    """The seeds whose anchor occurs again. A chunk sends one seed per anchor to meet others, and salts the rest.
+
+    Sorting fixes the chunks, so a task that runs again salts the same seeds.
+    """
+    seeds = map_partitions(rows.sortWithinPartitions(*_DOCUMENT), _SEEDS, partial(_winnow, min_words=min_words))
     met = "count(*) OVER (PARTITION BY anchor, IF(is_first, 0, hash(doc_id, start))) AS met"
     return seeds.selectExpr("*", met).where("has_partner OR met > 1").drop("is_first", "has_partner", "met")
 
@@ -110,7 +113,7 @@ def _differing_seeds(seeds: DataFrame, max_contexts: int) -> DataFrame:
 
 def _attach(rows: DataFrame, items: DataFrame, *fields: str) -> DataFrame:
     """Give each row the list of its ``items``, which its length bounds."""
-    lists = items.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*fields)).alias("items"))
+    lists = items.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("items"))
     return rows.join(lists.hint("merge"), _DOCUMENT, "left")
 
 
