@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from venuedex.llm.packing import pack_documents
 from venuedex.llm.queries import read_table
 from venuedex.llm.simhash import drop_near_duplicates
 from venuedex.llm.substring_dedup import remove_repeated_passages
+from venuedex.session import build_session
 from venuedex.sources.scratch import scratch_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, scratch_table(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,7 @@ from tests.llm.corpora import run_sql
 from tests.support import bag, records, tuples
 from venuedex.llm.queries import nearest_embeddings
 from venuedex.llm.queries_sql import NEAREST_EMBEDDINGS
-from venuedex.llm.vector_search import top_k_search
+from venuedex.llm.vector_search import quantized, top_k_search
 
 
 def vectors(spark, rows):
@@ -49,6 +49,11 @@ def test_scores_are_exact_beyond_doubles_and_saturate_beyond_longs(spark):
     ]
 
 
+def test_quantizing_rounds_down_and_saturates(spark):
+    rows = spark.sql("SELECT array(float(-0.0001), float(0.9999), float(1e30), float(-1e30)) AS embedding")
+    assert rows.select(quantized("embedding", 1024)).first()[0] == [-1, 1023, (1 << 63) - 1, -(1 << 63)]
+
+
 def test_nulls_repeats_and_differing_lengths(spark):
     rows = [(1, [2]), (1, [2]), (2, [3]), (None, [9]), (3, None), (4, [None]), (5, []), (6, []), (7, [1] * 50_000)]
     found = top_k_search(vectors(spark, rows), vectors(spark, rows))

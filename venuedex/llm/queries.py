@@ -1,8 +1,9 @@
-"""Each operator applied to a whole table of a corpus folder, with texts reduced to counts and digests."""
+"""Each operator applied to a whole table of a corpus folder. Rewritten documents are reduced to digests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuedex.llm.chat_format import format_conversations
 from venuedex.llm.decontamination import find_contamination
 from venuedex.llm.language_id import identify_language, train_language_model
 from venuedex.llm.packing import pack_documents
@@ -58,6 +59,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its token ids and a mask over the assistant's words."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
