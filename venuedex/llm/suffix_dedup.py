@@ -1,6 +1,7 @@
 """Removing byte strings that an earlier document already has, with suffix arrays per shard.
 
-Documents are hashed into bundles of bounded size, and then:
+A group of identical texts is represented by its earliest document, since the others lose all their bytes and have no
+string of their own. Documents are hashed into bundles of bounded size, and then:
 
 1. *Screen.* Every window of bytes picks an anchor inside itself, by its content alone. A window whose anchor no
    other document has cannot repeat there. Only hashes of anchors are shuffled to find this out.
@@ -13,7 +14,7 @@ Documents are hashed into bundles of bounded size, and then:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +42,7 @@ from venuedex.llm.suffix_runs import Run, merge_runs, pack_runs
 from venuedex.llm.tasks import (
     SPAN_LIST,
     Columns,
+    Schema,
     after_others,
     map_groups,
     map_partitions,
@@ -49,6 +51,8 @@ from venuedex.llm.tasks import (
     share_count,
 )
 from venuedex.llm.texts import Texts
+from venuedex.operators.joins import with_group_values
+from venuedex.sources.scratch import scratch_table
 
 _SHARDS_PER_BUNDLE = 6
 _SHARDS_PER_BUCKET = 16
@@ -70,7 +74,7 @@ def remove_seen_bytes(
 
     Returns the rows with ``kept``, the remaining bytes, their former ``n_bytes``, ``n_removed``, and ``spans``, the
     maximal byte ranges that went. ``text`` is ``kept`` with U+FFFD where a cut split a character. Strings never cross
-    documents and are judged on the input. Hashes only route the work: every match is a comparison of the bytes.
+    documents and are judged on the input. Identical texts are known by their SHA-256; all other matches compare bytes.
 
     A suffix array covers at most ``shard_bytes``, also within a longer text. The windows of an anchor that is in over
     ``hot_documents`` documents are dealt out one by one, so that no task has to merge them all.
@@ -80,28 +84,52 @@ def remove_seen_bytes(
     """
     if min_bytes < 2:
         raise ValueError("A repeat needs at least two bytes")
-    spark, total = docs.sparkSession, docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    others = other_columns(docs, "text", "kept", "n_bytes", "n_removed", "spans")
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("tag"), others)
+    sizes = scratch_table(rows.selectExpr("doc_id", "tag", "octet_length(text) AS size", "sha2(text, 256) AS digest"))
+    spark, total = docs.sparkSession, sizes.selectExpr("sum(coalesce(size, 0) + 16)").first()[0] or 0
     bundles = share_count(spark, total, _SHARDS_PER_BUNDLE * shard_bytes)
     buckets = share_count(spark, total, _SHARDS_PER_BUCKET * shard_bytes)
     steps = _Steps(min_bytes, shard_bytes, hot_documents, buckets, share_count(spark, total, 2 * shard_bytes))
 
-    others = other_columns(docs, "text", "kept", "n_bytes", "n_removed", "spans")
-    bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)).cast("int").alias("bundle")
-    rows = docs.select(bundle, F.col("doc_id").cast("bigint"), "text", others).repartition("bundle")
+    bundle = f"int(pmod(tag, {bundles})) AS bundle"
+    rows = rows.selectExpr("*", bundle).repartition("bundle")
+    copies = scratch_table(_later_copies(sizes.where(f"size >= {min_bytes}")).selectExpr("tag", bundle))
 
-    anchors = map_groups([rows], "bundle", _ANCHORS, steps.list_anchors)
-    shared = map_groups([anchors], "bucket", _ANCHORS, _keep_shared_anchors)
-    indexed = map_groups([rows, shared], "bundle", _RUNS_OR_FINDINGS, steps.index_bundle)
+    def per_bundle(step: Callable, schema: Schema, news: DataFrame | None = None) -> DataFrame:
+        told = copies if news is None else copies.unionByName(news, allowMissingColumns=True)
+        return map_groups([rows, told], "bundle", schema, step)
+
+    shared = map_groups([per_bundle(steps.list_anchors, _ANCHORS)], "bucket", _ANCHORS, _keep_shared_anchors)
+    indexed = per_bundle(steps.index_bundle, _RUNS_OR_FINDINGS, shared)
     findings = map_partitions(indexed.repartition("target").sortWithinPartitions("target"), _FINDINGS, steps.merge)
-    result = map_groups([rows, findings], "bundle", after_others(rows, _RESULT), steps.cut)
+    result = per_bundle(steps.cut, after_others(rows, _RESULT), findings)
     return result.select("others.*", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"), *result.columns[1:])
 
 
+def _later_copies(sizes: DataFrame) -> DataFrame:
+    grouped = with_group_values(
+        sizes,
+        ["digest"],
+        spread_by="tag",
+        extend=lambda texts: texts.where("copies > 1"),
+        how="inner",
+        copies="count(*)",
+        earliest="min(doc_id)",
+    )
+    return grouped.where("doc_id > earliest")
+
+
 class _Bundle:
-    """A bundle's documents by ascending id, so that every step gives a byte the same position."""
+    """A bundle's documents by ascending id, so that every step gives a byte the same position.
+
+    Each step is ``told`` the tags of the rows that are later copies. The other rows there are its ``news``.
+    """
 
-    def __init__(self, rows: pa.Table) -> None:
+    def __init__(self, rows: pa.Table, told: pa.Table) -> None:
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.news = told.filter(told["tag"].is_null())
+        self.is_copy = np.isin(self.rows["tag"], told["tag"].drop_null())
         self.number = rows["bundle"][0].as_py()
         self.texts = Texts.of(self.rows["text"])
         self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()
@@ -115,9 +143,9 @@ class _Steps:
     buckets: int
     targets: int
 
-    def list_anchors(self, rows: pa.Table) -> Iterator[Columns]:
+    def list_anchors(self, rows: pa.Table, told: pa.Table) -> Iterator[Columns]:
         """A bundle's distinct anchors by bucket, each with the number of documents that have it."""
-        bundle = _Bundle(rows)
+        bundle = _Bundle(rows, told)
         starts, _, keys = self._fragments(bundle)
         order = sorting_order(keys)
         sightings = keys[order][run_offsets(keys[order], bundle.texts.owner_of(starts)[order])[:-1]]
@@ -125,13 +153,13 @@ class _Steps:
         keys = sightings[distinct[:-1]]
         yield _anchor_rows(keys, np.full(len(keys), bundle.number), np.diff(distinct))
 
-    def index_bundle(self, rows: pa.Table, shared: pa.Table) -> Iterator[Columns]:
+    def index_bundle(self, rows: pa.Table, told: pa.Table) -> Iterator[Columns]:
         """Cut the fragments with shared anchors into shards, and index each."""
-        if not shared.num_rows:
+        bundle = _Bundle(rows, told)
+        if not bundle.news.num_rows:
             return
-        bundle = _Bundle(rows)
         starts, counts, keys = self._fragments(bundle)
-        shared_keys, _, documents = _anchor_columns(shared)
+        shared_keys, _, documents = _anchor_columns(bundle.news)
         slots = pc.index_in(keys, pa.array(shared_keys)).fill_null(-1).to_numpy()
         starts, counts, keys, slots = (column[slots >= 0] for column in (starts, counts, keys, slots))
         targets = np.where(documents[slots] > self.hot_documents, -1, (mix(keys) % self.targets).astype(np.int64))
@@ -155,15 +183,17 @@ class _Steps:
         if runs:
             yield _keep_earliest(merge_runs(runs))[1]
 
-    def cut(self, rows: pa.Table, findings: pa.Table) -> Iterator[Columns]:
-        bundle = _Bundle(rows)
-        texts, (start, windows, source) = bundle.texts, numpy_columns(findings, "start", "windows", "source")
+    def cut(self, rows: pa.Table, told: pa.Table) -> Iterator[Columns]:
+        bundle = _Bundle(rows, told)
+        texts, (start, windows, source) = bundle.texts, numpy_columns(bundle.news, "start", "windows", "source")
         is_repeat, follows = np.zeros(len(texts.data), bool), source >= 0
         for some in blocks(offsets_of(windows), self.shard_bytes):
             is_repeat[ranges(start[some], windows[some] * ~follows[some])] = True
         is_repeat[ranges(start[follows], windows[follows])] = is_repeat[ranges(source[follows], windows[follows])]
         first, end = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2).T
-        spans = Spans(texts.owner_of(first), first, end + self.width - 1).merged()
+        first = np.append(first, texts.offsets[:-1][bundle.is_copy])
+        end = np.append(end + self.width - 1, texts.offsets[1:][bundle.is_copy])
+        spans = Spans(texts.owner_of(first), first, end).merged()
         kept = texts.without(spans).to_arrow()
         yield bundle.rows["others"], kept, texts.lengths, spans.covered(len(texts)), spans.to_lists(texts.offsets)
 
@@ -175,7 +205,7 @@ class _Steps:
         """
         texts, short = bundle.texts, min(4, self.width)
         choices = (self.width - short) // 2 + 1
-        windows = np.maximum(texts.lengths[: len(bundle.doc_ids)] - self.width + 1, 0)
+        windows = np.maximum(texts.lengths * ~bundle.is_copy - self.width + 1, 0)[: len(bundle.doc_ids)]
         stretches = np.column_stack([windows, texts.lengths[: len(windows)] - windows]).ravel()
         is_window = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         found = [np.empty((3, 0), np.int64)]
