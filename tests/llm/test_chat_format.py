@@ -57,8 +57,10 @@ def test_overlong_conversations_are_split_into_parts_that_add_up(small_batches):
 
 def test_masked_tokens_spell_the_trained_text_and_texts_make_no_control_tokens(spark):
     tokenizer = Tokenizer.from_file(str(vocabulary_file()))
+    tokenizer.add_special_tokens([TURN_START, ROLE_END, TURN_END])
     rows = [row for row in ODD_TURNS if row[0] == -1]
     (formatted,) = records(format_conversations(conversations(spark, rows)))
+    assert formatted["token_ids"] == tokenizer.encode(formatted["text"], add_special_tokens=False).ids
     trained = tokenizer.decode(list(compress(formatted["token_ids"], formatted["loss_mask"])))
     assert trained == "".join(escape(text or "") for text in HOSTILE_TEXTS)
     assert sum(token >= tokenizer.token_to_id("<|endoftext|>") for token in formatted["token_ids"]) == 3 * len(rows)

@@ -29,7 +29,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     text, turns = F.col("text"), F.col("text")
     for marker, separator in {TURN_START: "", ROLE_END: "\n", TURN_END: "\n"}.items():
         turns = F.replace(turns, F.lit(marker), F.lit(separator))
-    trained = F.transform("loss_spans", lambda span: unescaped(text.substr(span.start + 1, span.end - span.start)))
+    masked = F.expr("transform(loss_spans, span -> string(substring(bytes, span.start + 1, span.end - span.start)))")
+    formatted, trained = formatted.withColumn("bytes", text.cast("binary")), F.transform(masked, unescaped)
     read_back = formatted.withColumns({"turns": unescaped(turns), "loss": F.array_join(trained, "")})
     parts = read_back.select(
         "conv_id",

@@ -2,17 +2,16 @@
 
 import re
 from collections.abc import Collection, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuedex.llm.arrays import blocks, offsets_of, ranges
+from venuedex.llm.arrays import Spans, blocks, list_array, offsets_of, ranges
 from venuedex.llm.tasks import CHUNK_BYTES, SPAN_LIST, Columns, PerWorker, map_partitions
-from venuedex.llm.tokenizer import vocabulary_file
+from venuedex.llm.texts import Texts
+from venuedex.llm.tokenizer import Encoder, encoder_recipe
 from venuedex.operators.ranking import with_predecessor
 from venuedex.sources.scratch import scratch_table
 
@@ -47,9 +46,11 @@ def format_conversations(
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation, and encode it once.
 
     Returns ``conv_id``, the rendered ``text``, its ``token_ids``, a ``loss_mask`` that is true for the tokens of the
-    trained roles' texts (and their end markers, if ``train_turn_end``), and ``loss_spans``, the ranges of code points
-    under the mask. A conversation of over ``max_turns`` rows comes in several rows, numbered by ``part`` and with
-    ``is_whole`` false. Its parts are encoded by different tasks and add up to the whole.
+    trained roles' texts (and their end markers, if ``train_turn_end``), and ``loss_spans``, the ranges of UTF-8 bytes
+    under the mask. The vocabulary must be a byte-level ``.json`` one.
+
+    A conversation of over ``max_turns`` rows comes in several rows, numbered by ``part`` and with ``is_whole`` false.
+    Its parts are encoded by different tasks and add up to the whole.
 
     Rows are ordered by turn with nulls last, then by role and text. A null role or text is empty, repeated rows are
     all rendered, and rows without ``conv_id`` form one conversation. No text is truncated. Other columns are
@@ -66,16 +67,15 @@ def format_conversations(
     parts = parts.agg(
         F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"), F.sum(F.octet_length("text")).alias("size")
     )
-    tokenizer = PerWorker(turns.sparkSession, partial(_with_markers, vocabulary_file(tokenizer_path).read_bytes()))
+    encoder = PerWorker(turns.sparkSession, encoder_recipe(tokenizer_path, markers=(TURN_START, ROLE_END, TURN_END)))
     trained_roles = frozenset(trained_roles)
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for block in blocks(offsets_of(batch["size"].to_numpy()), CHUNK_BYTES):
                 chunk = batch[block]
-                rendered = (_render(part, trained_roles, train_turn_end) for part in chunk["turns"].to_pylist())
-                formatted = zip(*((text, *_encode(text, spans, tokenizer.get())) for text, spans in rendered))
-                yield chunk["conv_id"], chunk["part"], chunk["is_whole"], *map(list, formatted)
+                texts, spans = _render(chunk["turns"].to_pylist(), trained_roles, train_turn_end)
+                yield chunk["conv_id"], chunk["part"], chunk["is_whole"], *_encode(texts, spans, encoder.get())
 
     return map_partitions(parts, _FORMATTED, format_partition)
 
@@ -93,35 +93,28 @@ def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     return rows.join(overlong, is_overlong, "left_anti").withColumns(whole).unionByName(split)
 
 
-def _with_markers(model: bytes) -> tokenizers.Tokenizer:
-    tokenizer = tokenizers.Tokenizer.from_buffer(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([TURN_START, ROLE_END, TURN_END])
-    return tokenizer
-
-
-def _render(turns: list[dict], trained_roles: frozenset[str], train_turn_end: bool) -> tuple[str, np.ndarray]:
-    """The conversation's text, and the ascending ranges of code points to train on."""
-    rendered, spans, size = [], [], 0
-    for turn in turns:
-        header, body = TURN_START + escape(turn["role"]) + ROLE_END, escape(turn["text"])
-        start, length = size + len(header), len(body) + train_turn_end * len(TURN_END)
-        if turn["role"] in trained_roles and length:
-            spans.append((start, start + length))
-        rendered.append(header + body + TURN_END)
-        size += len(rendered[-1])
-    return "".join(rendered), np.array(spans, np.int64).reshape(-1, 2)
-
-
-def _encode(text: str, spans: np.ndarray, tokenizer: tokenizers.Tokenizer) -> tuple[np.ndarray, np.ndarray, list]:
-    """The ids, the mask of the tokens that overlap a span, and the ranges of text that the masked tokens cover."""
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    tokens = np.array(encoding.offsets, [("start", np.int64), ("end", np.int64)])
-    first = np.searchsorted(tokens["end"], spans[:, 0], "right")
-    beyond = np.searchsorted(tokens["start"], spans[:, 1], "left")
-    mask = np.zeros(len(tokens), bool)
+def _render(parts: list[list[dict]], trained_roles: frozenset[str], train_turn_end: bool) -> tuple[Texts, np.ndarray]:
+    """The conversations' texts, and the ascending ranges of their bytes to train on."""
+    rendered, offsets, spans = bytearray(), [0], []
+    for turns in parts:
+        for turn in turns:
+            rendered += (TURN_START + escape(turn["role"]) + ROLE_END).encode()
+            start = len(rendered)
+            rendered += (escape(turn["text"]) + TURN_END).encode()
+            end = len(rendered) if train_turn_end else len(rendered) - len(TURN_END)
+            if turn["role"] in trained_roles and start < end:
+                spans.append((start, end))
+        offsets.append(len(rendered))
+    return Texts(np.frombuffer(rendered, np.uint8), np.array(offsets)), np.array(spans, np.int64).reshape(-1, 2)
+
+
+def _encode(texts: Texts, spans: np.ndarray, encoder: Encoder) -> Columns:
+    """The texts, their ids, the mask of the tokens that overlap a span, and the bytes that those tokens cover."""
+    ids, tokens = encoder.encode_with_offsets(texts)
+    first = np.searchsorted(tokens.ends, spans[:, 0], "right")
+    beyond = np.searchsorted(tokens.starts, spans[:, 1], "left")
+    mask = np.zeros(len(ids), bool)
     mask[ranges(first, beyond - first)] = True
-    borders = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    covered = zip(tokens["start"][borders[::2]].tolist(), tokens["end"][borders[1::2] - 1].tolist(), strict=True)
-    return np.array(encoding.ids, np.int32), mask, list(covered)
+    covered = Spans(texts.owner_of(spans[:, 0]), tokens.starts[first], tokens.ends[beyond - 1]).merged()
+    per_text = (list_array(tokens.offsets, column) for column in (ids, mask))
+    return texts.to_arrow(), *per_text, covered.to_lists(texts.offsets)

@@ -102,7 +102,7 @@ class Texts:
 
 @dataclass
 class Words:
-    """The byte ranges of words. ``offsets`` tells which words belong to which text."""
+    """The byte ranges of words or tokens. ``offsets`` tells which of them belong to which text."""
 
     texts: Texts
     starts: np.ndarray

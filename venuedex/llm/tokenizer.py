@@ -2,8 +2,10 @@
 
 import json
 import os
-from collections.abc import Callable
-from functools import partial
+import re
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,8 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from venuedex.llm.texts import Texts
+from venuedex.llm.arrays import offsets_of, ranges
+from venuedex.llm.texts import Texts, Words
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -31,11 +34,10 @@ class Encoder:
     """Gives the ids of the vocabulary's own library, without added special tokens, truncation or padding.
 
     A byte-level BPE never merges across the borders of pre-tokens, so texts are cut there and the library encodes
-    only pieces that are not in the cache. Any other vocabulary sees each text as one piece, and so does a text
-    that spells out a special token.
+    only pieces that are not in the cache. Any other vocabulary sees each text as one piece.
     """
 
-    def __init__(self, model: bytes, is_sentencepiece: bool, cache_entries: int) -> None:
+    def __init__(self, model: bytes, is_sentencepiece: bool, cache_entries: int, markers: Sequence[str]) -> None:
         self._cache_entries = cache_entries
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
@@ -48,6 +50,8 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.add_special_tokens(list(markers))
+        self._specials = {key: token.content for key, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._library = self._tokenizer_ids
         self._kinds = np.full(0x110000, _NOT_YET_KNOWN, np.uint8)
 
@@ -58,6 +62,15 @@ class Encoder:
         ids = Texts.of(self.encode_pieces(numbered.dictionary).take(numbered.indices))
         return Texts(ids.data, ids.offsets[offsets])
 
+    def encode_with_offsets(self, texts: Texts) -> tuple[np.ndarray, Words]:
+        """All ids in a row, and the byte range of each token. The tokens of a byte-level vocabulary tile the text."""
+        encoded = self.encode(texts)
+        ids, offsets = encoded.data.view(ID_TYPE), encoded.offsets // ID_TYPE.itemsize
+        borders = offsets_of(self._token_bytes[ids])
+        if (borders[offsets] != texts.offsets).any():
+            raise ValueError("Offsets need a byte-level vocabulary that leaves the text as it is")
+        return ids, Words(texts, borders[:-1], borders[1:], offsets)
+
     def pre_tokens(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """The pieces that can be encoded separately, and the offsets that tell which belong to which text."""
         is_cut = self._borders(texts) if self._can_split else np.zeros(len(texts.data) + 1, bool)
@@ -86,6 +99,13 @@ class Encoder:
         """The number of ids of each distinct piece."""
         return pc.binary_length(self.encode_pieces(distinct)).to_numpy() // ID_TYPE.itemsize
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character, except in its special tokens."""
+        sizes = np.array([len(self._tokenizer.id_to_token(key)) for key in range(self._tokenizer.get_vocab_size())])
+        sizes[list(self._specials)] = [len(special.encode()) for special in self._specials.values()]
+        return sizes
+
     def _tokenizer_ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -93,23 +113,29 @@ class Encoder:
         """Where byte-level pre-tokens start: at each run of letters, numbers, symbols or white space.
 
         The last white space before another run is split off, and joins that run if it is a plain space.
-        An apostrophe stays with the letters after it, which leaves contractions to the library.
+        An apostrophe stays with the letters after it, which leaves contractions to the library. A special token is
+        one piece, and the text on either side of it is cut as if it ended there.
         """
-        data, kinds = texts.data, self._byte_kinds(texts)
+        data, kinds, specials = texts.data, self._byte_kinds(texts), self._special_ranges(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (kinds[1:] != kinds[:-1]) & ~((data[:-1] == ord("'")) & (kinds[1:] == _LETTER))
-        is_cut[texts.offsets] = False
+        is_cut[texts.offsets] = is_cut[specials] = False
         last_white = np.flatnonzero(is_cut[1:] & (kinds == _WHITE_SPACE))
         is_cut[last_white + 1] = data[last_white] != ord(" ")
         while (is_inside_character := data[last_white] >> 6 == 0b10).any():
             last_white -= is_inside_character
         is_cut[last_white] = True
-        everything = data.tobytes()
-        for special in self._tokenizer.get_added_tokens_decoder().values():
-            if special.content.encode() in everything:
-                is_cut[:-1] &= ~np.repeat(pc.match_substring(texts.to_arrow(), special.content), texts.lengths)
+        is_cut[ranges(specials[:, 0], specials[:, 1] - specials[:, 0])] = False
+        is_cut[specials] = True
         return is_cut
 
+    def _special_ranges(self, texts: Texts) -> np.ndarray:
+        """The start and end of each special token that a text spells out, the leftmost and longest first."""
+        longest_first = sorted(self._specials.values(), key=len, reverse=True)
+        pattern, data = re.compile("|".join(map(re.escape, longest_first)).encode() or b"(?!)"), texts.data.tobytes()
+        found = [match.span() for text in pairwise(texts.offsets.tolist()) for match in pattern.finditer(data, *text)]
+        return np.array(found, np.int64).reshape(-1, 2)
+
     def _byte_kinds(self, texts: Texts) -> np.ndarray:
         """For each byte, the kind of the character that it is part of."""
         kinds = texts.translate(self._character_kinds(np.arange(256)).tobytes()).data.copy()
@@ -128,13 +154,19 @@ class Encoder:
         return self._kinds[code_points]
 
 
-def encoder_recipe(path: str | None, cache_entries: int = 1 << 19) -> Callable[[], Encoder]:
-    """Builds an encoder anywhere. It holds the ``.json`` or ``.model`` file, which executors thus don't need."""
+def encoder_recipe(
+    path: str | None, cache_entries: int = 1 << 19, markers: Sequence[str] = ()
+) -> Callable[[], Encoder]:
+    """Builds an encoder anywhere. It holds the ``.json`` or ``.model`` file, which executors thus don't need.
+
+    ``markers`` become special tokens of a ``.json`` vocabulary, with new ids unless it has them.
+    """
     file = vocabulary_file(path)
-    return partial(Encoder, file.read_bytes(), file.suffix == ".model", cache_entries)
+    return partial(Encoder, file.read_bytes(), file.suffix == ".model", cache_entries, markers)
 
 
 def _is_plain_byte_level(config: dict) -> bool:
     splitter = config.get("pre_tokenizer") or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return is_byte_level and not (splitter.get("add_prefix_space") or config.get("normalizer"))
+    looks_around = any(token[key] for token in config["added_tokens"] for key in ("lstrip", "rstrip", "single_word"))
+    return is_byte_level and not (splitter.get("add_prefix_space") or config.get("normalizer") or looks_around)
