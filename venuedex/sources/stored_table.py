@@ -160,9 +160,10 @@ class StoredTable:
     def _replay(self, rows: DataFrame | None, writes: Sequence[_Write], buckets: list[int] | None = None) -> DataFrame:
         """Apply writes to rows. Consecutive plain additions share one scan."""
         conditions = self._conditions(writes)
-        for special, group in groupby(writes, lambda write: (write in conditions or self._is_bucketed(write)) and write):
-            if rows is not None and special in conditions:
-                rows = rows.where(" AND ".join(f"({condition}) IS NOT TRUE" for condition in conditions[special]))
+        alone = {write: write for write in writes if write in conditions or self._is_bucketed(write)}
+        for write, group in groupby(writes, alone.get):
+            if rows is not None and write in conditions:
+                rows = rows.where(" AND ".join(f"({condition}) IS NOT TRUE" for condition in conditions[write]))
             added = self._load(list(group), buckets)
             rows = added if rows is None else rows.union(added)
         return rows
