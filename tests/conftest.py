@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import pytest
 
+from tests.event_log import QUERY_TAG
 from tests.odd_rows import ODD_ROWS
 from tests.random_rows import RandomRows
 from tests.support import parquet_records, records, write_warehouse
@@ -86,6 +87,7 @@ def query_runs(request, tmp_path_factory):
     out_root = tmp_path_factory.mktemp("queries")
 
     def execute(name: str) -> QueryRun:
+        spark.sparkContext.addJobTag(QUERY_TAG)
         query, out = QUERIES[name], out_root / name
         writes_files = "out_dir" in inspect.signature(query).parameters
         rows = query(spark, sample, str(out)) if writes_files else query(spark, sample)

@@ -8,6 +8,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# Marks everything that the queries' runs over the sample warehouse execute.
+QUERY_TAG = "sample-query"
+
 
 def events(spark: SparkSession, *kinds: str, offset: int = 0) -> Iterator[dict]:
     with _flushed_log(spark).open("rb") as lines:

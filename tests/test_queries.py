@@ -6,7 +6,7 @@ from concurrent.futures import wait
 import pytest
 
 from tests import brute_force
-from tests.event_log import events
+from tests.event_log import QUERY_TAG, events
 from tests.support import bag, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
 
@@ -45,7 +45,9 @@ def test_result_needs_no_scalar_python_function(name, run):
 def test_no_execution_has_a_cross_join_or_a_python_function_per_row(spark, query_runs):
     """This sees the writes, checkpoints, loops and micro-batches behind the results too."""
     wait(query_runs.values())
-    plans = (event["physicalPlanDescription"] for event in events(spark, "SQLExecutionStart"))
+    executions = events(spark, "SQLExecutionStart")
+    plans = [event["physicalPlanDescription"] for event in executions if QUERY_TAG in event["jobTags"]]
+    assert len(plans) >= len(query_runs)
     forbidden = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
     assert [plan[:3000] for plan in plans if forbidden.search(plan)][:1] == []
 
