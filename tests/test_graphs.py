@@ -7,19 +7,21 @@ import pytest
 
 from tests import brute_force
 from tests.support import frame, tuples
+from venuedex.operators import graphs
 from venuedex.operators.graphs import connected_components, page_rank, spread_labels
 from venuedex.operators.similarity import near_pairs
 
 EDGE = "a int, b int"
 
 
-@pytest.mark.parametrize("session", ["spark", "many_tasks"])
-def test_components_of_a_long_chain_a_star_and_a_cycle(request, session):
+@pytest.mark.parametrize(("session", "edges_per_task"), [("spark", 10_000), ("many_tasks", 40)])
+def test_components_of_a_long_chain_a_star_and_a_cycle(request, monkeypatch, session, edges_per_task):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", edges_per_task)
     spark = request.getfixturevalue(session)
     edges = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(200)]
     edges += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (2000, 2000)]
     found = defaultdict(set)
-    for node, component in tuples(connected_components(frame(spark, EDGE, edges))):
+    for node, component in tuples(connected_components(frame(spark, EDGE, edges).repartition(12))):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == brute_force.components(edges)
     assert all(component in nodes for component, nodes in found.items())

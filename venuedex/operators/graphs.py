@@ -17,6 +17,8 @@ from venuedex.sources.scratch import checkpoint, scratch_table
 STEPS_PER_WRITE = 5
 # Arrow batches of edges that a task merges at once, which bounds its memory.
 BATCHES_PER_MERGE = 32
+# The more edges a task sees, the more it merges, so a shrinking graph is given to fewer and fewer tasks.
+EDGES_PER_TASK = 300_000
 
 # The edges from a hub are joined to its score in slices of about this many.
 _EDGES_PER_SLICE = 200
@@ -28,12 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every task merges what its own share of the edges connects, and the graph is contracted
     accordingly. A node joins at least its neighbour with the least random key, so the graph shrinks by a
     constant factor and even one long chain takes only logarithmically many passes (randomised contraction;
-    Bögeholz, Brand and Todor, 2020). A component's name is one of its nodes. ``edges`` is read three times.
+    Bögeholz, Brand and Todor, 2020). A component's name is one of its nodes. ``edges`` is read four times.
     """
     merges = []
     edges = _undirected(edges)
-    while not merges or not edges.isEmpty():
-        merge = scratch_table(_choose_leaders(edges, seed=len(merges)))
+    while (count := edges.count()) or not merges:
+        merge = scratch_table(_choose_leaders(edges.coalesce(count // EDGES_PER_TASK + 1), seed=len(merges)))
         merges.append(merge)
         from_leaders = checkpoint(join_salted(edges, merge.toDF("a", "leader_a"), ["a"], spread_by="b"))
         between_leaders = join_salted(from_leaders, merge.toDF("b", "leader_b"), ["b"], spread_by="a")
