@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuedex.llm.arrays import offsets_of, ranges
+from venuedex.llm.arrays import offsets_of
 from venuedex.llm.tasks import Columns, PerWorker, map_partitions, text_chunks
 from venuedex.llm.texts import Texts
 from venuedex.llm.tokenizer import ID_TYPE, Encoder, encoder_recipe
@@ -47,7 +47,7 @@ def pack_documents(
     tiers: Sequence[int] = (128, 256, 512, 1024),
     end_id: int = 0,
     step_tokens: int = 8192,
-    pool_bytes: int = 8 << 20,
+    pool_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and lay the ids out in sequences whose sizes are the ``tiers``.
 
@@ -107,8 +107,8 @@ def _pack_partition(
 def _piece_columns(pool: pa.Table, ids: np.ndarray, doc_tokens: np.ndarray, placed: np.ndarray) -> Columns:
     length, document, start, sequence, offset, tier, step = placed.T
     first_id = pool["partition"][0].as_py() << _COUNTER_BITS
-    piece_ids = ids[ranges(offsets_of(doc_tokens)[document] + start, length)]
-    token_ids = Texts(piece_ids.view(np.uint8), offsets_of(length) * ID_TYPE.itemsize).to_arrow()
+    firsts = offsets_of(doc_tokens)[document] + start
+    token_ids = [ids[first:end].tobytes() for first, end in zip(firsts, firsts + length, strict=True)]
     doc_ids = pool["doc_id"].take(document)
     return doc_ids, start, length, doc_tokens[document], first_id + sequence, offset, tier, first_id + step, token_ids
 
