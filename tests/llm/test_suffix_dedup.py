@@ -32,7 +32,8 @@ def test_query_matches_brute_force(spark, corpus):
     ("size", "vocabulary", "hot_documents"), [(2, 900, 4096), (7, 900, 3), (25, 2, 4096), (50, 40, 4096), (50, 40, 2)]
 )
 def test_repeats_within_and_across_many_shards(small_batches, size, vocabulary, hot_documents):
-    texts = [*patchwork(size, 120, vocabulary), *ODD_TEXTS, *ODD_TEXTS, "\0" * 60, "\0" * 49 + "a", "\0" * 70]
+    near_copies = [f"{text}!" for text in ODD_TEXTS[1:]]
+    texts = [*patchwork(size, 120, vocabulary), *ODD_TEXTS * 2, *near_copies, "\0" * 60, "\0" * 49 + "a", "\0" * 70]
     rows = [((number * 37) % 101 - 50, text) for number, text in enumerate(texts)]
     assert_matches_brute_force(small_batches, rows, size, shard_bytes=1500, hot_documents=hot_documents)
 

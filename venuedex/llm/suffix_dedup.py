@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ from venuedex.llm.arrays import (
     window_minima,
 )
 from venuedex.llm.suffix_arrays import common_prefixes, suffix_array
-from venuedex.llm.suffix_runs import Run, merge_runs, pack_runs
+from venuedex.llm.suffix_runs import RUN, Run, deal_runs, merge_runs
 from venuedex.llm.tasks import (
     SPAN_LIST,
     Columns,
@@ -63,7 +63,8 @@ _ANCHORS = "bucket int, bundle int, anchors array<int>, documents array<int>"
 # The ``windows`` windows from ``start`` on are repeats. If ``source`` is not negative, they equal the windows from
 # there on in the same document, and are repeats only if those are.
 _FINDINGS = "bundle int, start bigint, windows int, source bigint"
-_RUNS_OR_FINDINGS = f"target int, pieces binary, order binary, text binary, {_FINDINGS}"
+# Indexing has both outputs. Its findings ride through the merge under negative targets, so that it runs only once.
+_RUNS_OR_FINDINGS = f"{RUN}, {_FINDINGS}"
 _RESULT = f"kept binary, n_bytes bigint, n_removed bigint, spans {SPAN_LIST}"
 
 
@@ -168,20 +169,17 @@ class _Steps:
             yield from self._index_shard(bundle, starts[shard], counts[shard], targets[shard])
 
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Hand on the shards' own findings, and merge each target's runs whenever enough of them have arrived."""
-        codec, target, runs, unmerged = zstandard.ZstdDecompressor(), None, [], 0
+        """Hand on the shards' own findings, and merge each target's runs, about a shard's worth at a time."""
+        target, earliest = None, None
         for batch in batches:
-            is_run = batch["text"].is_valid()
-            yield batch.select(["bundle", "start", "windows", "source"]).filter(pc.invert(is_run)).columns
-            for row in batch.filter(is_run).select(["target", "bundle", "pieces", "order", "text"]).to_pylist():
-                if runs and (row["target"] != target or unmerged > self.shard_bytes):
-                    earliest, findings = _keep_earliest(merge_runs(runs))
-                    yield findings
-                    runs, unmerged = [earliest] if row["target"] == target else [], 0
-                runs.append(Run.unpack((row["pieces"], row["order"], row["text"]), row["bundle"], self.width, codec))
-                target, unmerged = row["target"], unmerged + len(runs[-1].prefixes)
-        if runs:
-            yield _keep_earliest(merge_runs(runs))[1]
+            yield batch.filter(batch["text"].is_null()).select(["bundle", "start", "windows", "source"]).columns
+            runs = batch.filter(batch["text"].is_valid())
+            targets, sizes = numpy_columns(runs, "target", "size")
+            for first, end in pairwise(run_offsets(targets, offsets_of(sizes)[1:] // self.shard_bytes)):
+                run = merge_runs(runs[first:end], self.width)
+                earliest, findings = _keep_earliest(earliest.merged_with(run) if targets[first] == target else run)
+                target = targets[first]
+                yield findings
 
     def cut(self, rows: pa.Table, told: pa.Table) -> Iterator[Columns]:
         bundle = _Bundle(rows, told)
@@ -241,12 +239,12 @@ class _Steps:
         later = np.flatnonzero(leader_at != np.arange(len(positions)))
         sources = np.where(doc_ids[later] > doc_ids[leader_at[later]], -1, positions[leader_at[later]])
         findings = _findings(np.full(len(later), bundle.number), positions[later], sources)
-        yield -1 - findings[0], *[pa.nulls(len(findings[0]))] * 3, *findings
+        yield -1 - findings[0], *[pa.nulls(len(findings[0]))] * 4, *findings
 
         targets, leaders = targets[fragment_at[leaders]], positions[leaders]
         targets[targets < 0] = texts.hashes(leaders[targets < 0], self.width) % self.targets
-        runs = [list(column) for column in zip(*pack_runs(texts, bundle.doc_ids, leaders, targets, self.width))]
-        yield *runs, np.full(len(runs[0]), bundle.number), *[pa.nulls(len(runs[0]))] * 3
+        for runs in deal_runs(texts, bundle.doc_ids, leaders, targets, self.width):
+            yield *runs, np.full(len(runs[0]), bundle.number), *[pa.nulls(len(runs[0]))] * 3
 
 
 def _keep_shared_anchors(bucket: pa.Table) -> Iterator[Columns]:
@@ -275,12 +273,11 @@ def _anchor_columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _keep_earliest(run: Run) -> tuple[Run, Columns]:
     """Of equal suffixes, those of the document with the least id stay in the run. The others become findings."""
-    doc_ids, equal = run.places[:, 0], run_offsets(run.prefixes)
-    is_later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, equal[:-1]), np.diff(equal))
-    _, bundles, positions = run.places[is_later].T
+    equal = run_offsets(run.prefixes)
+    is_later = run.doc_ids > np.repeat(np.minimum.reduceat(run.doc_ids, equal[:-1]), np.diff(equal))
+    bundles, positions = run.bundles[is_later], run.positions[is_later]
     order = sorting_order(bundles * (positions.max(initial=0) + 1) + positions)
-    findings = _findings(bundles[order], positions[order], np.full(len(order), -1))
-    return Run(run.prefixes[~is_later], run.places[~is_later]), findings
+    return run.take(np.flatnonzero(~is_later)), _findings(bundles[order], positions[order], np.full(len(order), -1))
 
 
 def _findings(bundles: np.ndarray, positions: np.ndarray, sources: np.ndarray) -> Columns:

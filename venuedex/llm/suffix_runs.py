@@ -1,75 +1,97 @@
-"""Sorted runs of suffixes: how shards hand parts of their suffix arrays on, and how those are merged."""
+"""Sorted runs of suffixes: how shards hand parts of their suffix arrays on, and how those are merged.
+
+The more shards there are, the shorter the runs. All runs of a step are therefore handled by the same array
+operations, so that a suffix costs about the same however many runs there are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import zstandard
+import pyarrow as pa
 
-from venuedex.llm.arrays import offsets_of, owners, ranges, run_offsets, sorting_order
+from venuedex.llm.arrays import blocks, offsets_of, owners, run_offsets, sorting_order
+from venuedex.llm.tasks import CHUNK_BYTES, Columns, numpy_columns
 from venuedex.llm.texts import Texts
 
+# A run's row. Consecutive suffixes form a piece, whose overlapping prefixes are in ``text`` once. ``order`` numbers
+# the run's ``size`` suffixes by position and lists them in sorted order, as integers of the least width that will do.
+RUN = "target int, size int, pieces binary, order binary, text binary"
+
+_PIECE = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("count", "<i4")])
+
 
 class Run(NamedTuple):
-    """Suffixes in sorted order: their leading bytes, and for each a row of document id, bundle and position."""
+    """Suffixes in sorted order: their leading bytes, and the document, bundle and position where each starts."""
 
     prefixes: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def unpack(cls, parts: Sequence[bytes], bundle: int, width: int, codec: zstandard.ZstdDecompressor) -> Run:
-        """The inverse of ``pack_runs`` for one run."""
-        pieces, order, text = map(codec.decompress, parts)
-        doc_ids, starts, counts = np.frombuffer(pieces, np.int64).reshape(3, -1)
-        offsets = offsets_of(counts)
-        order = np.frombuffer(order, np.min_scalar_type(offsets[-1])).astype(np.int64)
-        piece = owners(offsets)[order]
-        prefixes = np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))[order + piece * (width - 1)]
-        positions = order + (starts - offsets[:-1])[piece]
-        return cls(prefixes, np.column_stack([doc_ids[piece], np.full(len(piece), bundle), positions]))
-
-
-def pack_runs(
-    texts: Texts, doc_ids: np.ndarray, suffixes: np.ndarray, targets: np.ndarray, width: int
-) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """Deal sorted suffixes to their targets: for each target its number, and its compressed pieces, order and text.
+    doc_ids: np.ndarray
+    bundles: np.ndarray
+    positions: np.ndarray
 
-    A piece is a stretch of consecutive suffixes, whose prefixes overlap and are thus sent once.
-    """
+    def take(self, indices: np.ndarray) -> Run:
+        return Run(*(column.take(indices) for column in self))
+
+    def merged_with(self, other: Run) -> Run:
+        both = Run(*map(np.concatenate, zip(self, other, strict=True)))
+        return both.take(_merged_order(both.prefixes, offsets_of([len(self.prefixes), len(other.prefixes)])))
+
+
+def deal_runs(
+    texts: Texts, doc_ids: np.ndarray, suffixes: np.ndarray, targets: np.ndarray, width: int
+) -> Iterator[Columns]:
+    """Split sorted suffixes into one ``RUN`` for each of their targets."""
     by_target = sorting_order(targets)
     suffixes, targets = suffixes[by_target], targets[by_target]
-    by_position = sorting_order(targets * len(texts.data) + suffixes)
-    order = np.empty_like(by_position)
-    order[by_position] = np.arange(len(order))
-    positions = suffixes[by_position]
-    pieces, runs = run_offsets(targets, positions - np.arange(len(positions))), run_offsets(targets)
-    starts, counts = positions[pieces[:-1]], np.diff(pieces)
-    table = np.stack([doc_ids[texts.owner_of(starts)], starts, counts])
-    first_pieces, codec = np.searchsorted(pieces, runs), zstandard.ZstdCompressor(level=1)
-    for number, (first, end) in enumerate(zip(runs[:-1], runs[1:], strict=True)):
-        own = slice(first_pieces[number], first_pieces[number + 1])
-        own_order = (order[first:end] - first).astype(np.min_scalar_type(end - first))
-        text = texts.data[ranges(starts[own], counts[own] + width - 1)]
-        yield int(targets[first]), *(codec.compress(part.tobytes()) for part in (table[:, own], own_order, text))
-
-
-def merge_runs(runs: Sequence[Run]) -> Run:
-    """Merge runs two by two: a binary search finds the slot of each suffix of one run among those of the other."""
-    firsts = offsets_of([len(run.prefixes) for run in runs])
-    level = [(run.prefixes, np.arange(len(run.prefixes)) + first) for run, first in zip(runs, firsts[:-1], strict=True)]
-    while len(level) > 1:
-        level = [_merge_two(*pair) if len(pair) == 2 else pair[0] for pair in batched(level, 2)]
-    prefixes, origins = level[0]
-    return Run(prefixes, np.concatenate([run.places for run in runs]).take(origins, axis=0))
-
-
-def _merge_two(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
-    sizes = len(left[0]), len(right[0])
-    is_right = np.zeros(sum(sizes), bool)
-    is_right[np.searchsorted(left[0], right[0]) + np.arange(sizes[1])] = True
-    rights_so_far = np.cumsum(is_right)
-    sources = np.where(is_right, sizes[0] + rights_so_far - 1, np.arange(sum(sizes)) - rights_so_far)
-    return [np.concatenate(columns).take(sources) for columns in zip(left, right, strict=True)]
+    by_position, runs = sorting_order(targets * len(texts.data) + suffixes), run_offsets(targets)
+    order = np.empty(len(suffixes), np.min_scalar_type(np.diff(runs).max() - 1))
+    order[by_position] = np.arange(len(order)) - runs[owners(runs)]
+
+    pieces = run_offsets(targets, suffixes[by_position] - np.arange(len(suffixes)))
+    starts, counts, first_pieces = suffixes[by_position[pieces[:-1]]], np.diff(pieces), np.searchsorted(pieces, runs)
+    table = np.rec.fromarrays([doc_ids[texts.owner_of(starts)], starts, counts], _PIECE)
+    rows = [targets[runs[:-1]], np.diff(runs), _as_bytes(table, first_pieces), _as_bytes(order, runs)]
+    text_offsets = offsets_of(counts + width - 1)[first_pieces]
+    for some in blocks(text_offsets, CHUNK_BYTES):
+        own = slice(first_pieces[some.start], first_pieces[some.stop])
+        data = texts.slices(starts[own], counts[own] + width - 1).data
+        yield *(column[some] for column in rows), Texts(data, offsets_of(np.diff(text_offsets)[some])).to_arrow()
+
+
+def merge_runs(rows: pa.RecordBatch, width: int) -> Run:
+    """One run of all suffixes in some ``RUN`` rows, each of which also names its ``bundle``."""
+    sizes, bundles = numpy_columns(rows, "size", "bundle")
+    doc_ids, starts, counts = (Texts.of(rows["pieces"]).data.view(_PIECE)[name] for name in _PIECE.names)
+    orders, text = Texts.of(rows["order"]), Texts.of(rows["text"]).data
+    runs, pieces, widths = offsets_of(sizes), offsets_of(counts), np.repeat(orders.lengths // sizes, sizes)
+    suffixes = orders.packed(offsets_of(widths)[:-1], widths).view(np.int64) + runs[owners(runs)]
+    piece = owners(pieces)[suffixes]
+    prefixes = np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))[suffixes + piece * (width - 1)]
+    unmerged = Run(prefixes, doc_ids[piece], np.repeat(bundles, sizes), suffixes + (starts - pieces[:-1])[piece])
+    return unmerged.take(_merged_order(prefixes, runs))
+
+
+def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists as binary values, which Spark hands to Python much faster than array columns that are mostly null."""
+    return Texts(np.frombuffer(values, np.uint8), offsets * values.itemsize).to_arrow()
+
+
+def _merged_order(prefixes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Merge runs two by two: a binary search finds the slot of each suffix of one run among those of the other.
+
+    A suffix is searched under the number of its pair of runs, which lets one search serve all pairs of a level.
+    """
+    order = np.arange(len(prefixes))
+    keyed = np.empty(len(order), [("pair", ">u4"), ("prefix", prefixes.dtype)])
+    keyed["prefix"], keys = prefixes, keyed.view(f"S{keyed.itemsize}")
+    while len(runs) > 2:
+        run = owners(runs)
+        keyed["pair"][order] = run >> 1
+        left, right = order[run & 1 == 0], order[run & 1 == 1]
+        is_right = np.zeros(len(order), bool)
+        is_right[np.searchsorted(keys.take(left), keys.take(right)) + np.arange(len(right))] = True
+        order[np.flatnonzero(is_right)], order[np.flatnonzero(~is_right)] = right, left
+        runs = np.append(runs[:-1:2], len(order))
+    return order
