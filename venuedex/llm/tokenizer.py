@@ -43,7 +43,7 @@ class Encoder:
         self._older: dict[bytes, bytes] = {}
         self._can_split = not is_sentencepiece and _is_plain_byte_level(json.loads(model))
         if is_sentencepiece:
-            self._library = partial(sentencepiece.SentencePieceProcessor(model_proto=model).encode, num_threads=1)
+            self._encode_texts = partial(sentencepiece.SentencePieceProcessor(model_proto=model).encode, num_threads=1)
             return
         # A task has one core, so the library's own thread pool would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -52,7 +52,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.add_special_tokens(list(markers))
         self._specials = {key: token.content for key, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._library = self._tokenizer_ids
+        self._tags = [(key, special) for key, special in self._specials.items() if re.fullmatch("<[^<>]+>", special)]
+        self._encode_texts = self._tokenizer_ids
         self._kinds = np.full(0x110000, _NOT_YET_KNOWN, np.uint8)
 
     def encode(self, texts: Texts) -> Texts:
@@ -88,8 +89,8 @@ class Encoder:
         unknown = [index for index in not_recent if ids[index] is None]
         for first in range(0, len(unknown), _LIBRARY_BATCH):
             batch = unknown[first : first + _LIBRARY_BATCH]
-            for index, encoded in zip(batch, self._library([pieces[index].decode() for index in batch]), strict=True):
-                ids[index] = np.array(encoded, ID_TYPE).tobytes()
+            for index, encoded in zip(batch, self._library([pieces[index] for index in batch]), strict=True):
+                ids[index] = encoded
         self._recent.update((pieces[i], ids[i]) for i in not_recent if len(pieces[i]) <= _LONGEST_CACHED)
         if 2 * len(self._recent) > self._cache_entries:
             self._older, self._recent = self._recent, {}
@@ -106,6 +107,18 @@ class Encoder:
         sizes[list(self._specials)] = [len(special.encode()) for special in self._specials.values()]
         return sizes
 
+    def _library(self, pieces: list[bytes]) -> list[bytes]:
+        """Each call costs more than a short piece does, so those go in as one text with a special token after each."""
+        if self._can_split and self._tags:
+            separator_id, separator = self._tags[0]
+            ids = np.array(self._encode_texts([separator.encode().join([*pieces, b""]).decode()])[0], ID_TYPE)
+            separators = np.flatnonzero(ids == separator_id)
+            if len(separators) == len(pieces):
+                ends = np.append(0, separators - np.arange(len(pieces))) * ID_TYPE.itemsize
+                joined = np.delete(ids, separators).tobytes()
+                return [joined[start:end] for start, end in pairwise(ends.tolist())]
+        return [np.array(ids, ID_TYPE).tobytes() for ids in self._encode_texts([piece.decode() for piece in pieces])]
+
     def _tokenizer_ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
