@@ -28,7 +28,8 @@ def test_query_matches_sql(spark, corpus):
 def test_many_blocks_shards_and_merge_levels_keep_ties_in_order(small_batches):
     chance = random.Random(1)
     rows = [(vec_id, [chance.randint(-2, 2) for _ in range(3)]) for vec_id in range(300)]
-    found = top_k_search(vectors(small_batches, rows[:60]), vectors(small_batches, rows), 7, shard_values=300, fan_in=3)
+    queries, corpus = vectors(small_batches, rows[:60]), vectors(small_batches, rows[::-1]).repartition(5)
+    found = top_k_search(queries, corpus, 7, block_values=400, fan_in=2)
     assert tuples(found) == brute_force(rows[:60], rows, 7)
 
 

@@ -11,25 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuedex.llm.arrays import list_array, offsets_of
-from venuedex.llm.tasks import Columns, map_groups
-from venuedex.session import shuffle_partitions
+from venuedex.llm.tasks import Columns, PerWorker, map_partitions
+from venuedex.sources.scratch import scratch_folder, scratch_table
 
 _TILE_QUERIES = 256
-_TILE_CANDIDATES = 4096
+_TILE_CANDIDATES = 1024
 _HIGHEST_SCORE = (1 << 63) - 1
 _NO_CANDIDATE = -(1 << 63)
-# What a row weighs besides its components when shards are sized.
-_ROW_OVERHEAD = 8
 
 # A match holds its score negated, so that ascending order is best first with ties to the smaller id.
-_TOP_LISTS = "query_id bigint, branch bigint, matches array<struct<loss: bigint, vec_id: bigint>>"
+_TOP_LISTS = "query_id bigint, branch int, matches array<struct<loss: bigint, vec_id: bigint>>"
 
 
 def quantized(embedding: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of every component, or null if a component is null or not finite."""
-    values = F.transform(embedding, lambda x: x.cast("double"))
-    is_finite = F.forall(values, lambda x: F.abs(x) < float("inf"))
-    return F.when(is_finite, F.transform(values, lambda x: F.floor(x * scale)))
+    is_finite = F.forall(embedding, lambda x: F.abs(x) < float("inf"))
+    return F.when(is_finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_k_search(
@@ -38,14 +35,14 @@ def top_k_search(
     k: int = 10,
     *,
     exclude_self: bool = True,
-    shard_values: int = 1 << 22,
+    block_values: int = 1 << 22,
     fan_in: int = 32,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. They are hashed into
-    query blocks and corpus shards of about ``shard_values`` components, and every block meets every shard in some
-    task, so neither side is broadcast. A query's lists from the shards are merged ``fan_in`` at a time.
+    Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. The queries are measured
+    and broadcast one block at a time, whose vectors and top lists hold about ``block_values`` numbers. Each partition
+    of the corpus is a shard that is searched where it lies, and a query's lists are merged ``fan_in`` at a time.
 
     Ties go to the smaller ``vec_id``. Rows with a null id, vector or component take no part, and only vectors of
     equal length are compared. A repeated corpus row is a candidate each time; a repeated query id is searched once,
@@ -53,19 +50,25 @@ def top_k_search(
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")
-    queries, corpus = _usable(queries), _usable(corpus)
-    blocks = _share_count(queries, shard_values)
-    shards = max(_share_count(corpus, shard_values), ceil(shuffle_partitions(corpus.sparkSession) / blocks))
-    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-    block, shard = f"pmod(xxhash64(vec_id), {blocks})", f"pmod(xxhash64(vec_id, vector), {shards})"
-    grid = [
-        queries.selectExpr("*", f"explode(sequence({block} * {shards}, ({block} + 1) * {shards} - 1)) AS cell"),
-        corpus.selectExpr("*", f"explode(sequence({shard}, {blocks * shards - 1}L, {shards}L)) AS cell"),
-    ]
-    lists = map_groups(grid, "cell", _TOP_LISTS, partial(_search_shard, k=k, exclude_self=exclude_self))
+    spark, folder = corpus.sparkSession, scratch_folder(corpus.sparkSession)
+    queries = scratch_table(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    blocks = ceil((queries.agg(F.sum(F.size("vector") + 2 * k)).first()[0] or 1) / block_values)
+    shards = _usable(corpus).sortWithinPartitions("vec_id").withColumn("branch", F.spark_partition_id())
+    for number in range(blocks):
+        rows = queries.where(f"pmod(xxhash64(vec_id), {blocks}) = {number}").toArrow()
+        step = partial(_search_shard, block=PerWorker(spark, partial(_by_length, rows)), k=k, exclude_self=exclude_self)
+        ranked = _merge_lists(map_partitions(shards, _TOP_LISTS, step), shards.rdd.getNumPartitions(), k, fan_in)
+        ranked.write.mode("append").parquet(folder)
+    return spark.read.schema(ranked.schema).parquet(folder)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _merge_lists(lists: DataFrame, branches: int, k: int, fan_in: int) -> DataFrame:
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k).alias("matches")
-    branches = shards
     while branches > fan_in:
         branches = ceil(branches / fan_in)
         lists = lists.groupBy("query_id", (F.col("branch") % branches).alias("branch")).agg(best)
@@ -73,34 +76,61 @@ def top_k_search(
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score")
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the ids of its vectors and the matrix that has them as rows."""
+    lengths, matrices = pc.list_value_length(rows["vector"]).to_numpy(), {}
+    for length in np.unique(lengths):
+        own = rows.filter(lengths == length)
+        matrices[length] = own["vec_id"].to_numpy(), pc.list_flatten(own["vector"]).to_numpy().reshape(len(own), length)
+    return matrices
+
+
+def _search_shard(batches: Iterator[pa.RecordBatch], block: PerWorker, k: int, exclude_self: bool) -> Iterator[Columns]:
+    searches: dict[int, _TopLists] = {}
+    for batch in batches:
+        for length, candidates in _by_length(batch).items():
+            if length in block.get():
+                searches[length] = searches.get(length) or _TopLists(*block.get()[length], k, exclude_self)
+                searches[length].offer(*candidates)
+    for search in searches.values():
+        yield search.query_ids, np.full(len(search.query_ids), batch["branch"][0].as_py()), search.matches()
 
 
-def _share_count(vectors: DataFrame, shard_values: int) -> int:
-    return ceil((vectors.agg(F.sum(F.size("vector") + _ROW_OVERHEAD)).first()[0] or 1) / shard_values)
+class _TopLists:
+    """The best candidates so far for each of some queries. Candidates must be offered by ascending id."""
 
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, exclude_self: bool) -> None:
+        self.query_ids, self._queries, self._k, self._exclude_self = query_ids, queries, k, exclude_self
+        self._scores, self._ids = np.full((2, len(queries), k), _NO_CANDIDATE)
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> Iterator[Columns]:
-    lengths = (pc.list_value_length(side["vector"]).to_numpy() for side in (block, shard))
-    for length in np.intersect1d(*lengths):
-        (query_ids, queries), (ids, candidates) = _matrix(block, length), _matrix(shard, length)
-        number_type = _exact_type(queries, candidates)
-        queries, candidates = queries.astype(number_type), candidates.astype(number_type)
-        for first in range(0, len(queries), _TILE_QUERIES):
-            rows = slice(first, first + _TILE_QUERIES)
-            scores, found = _scan(queries[rows], candidates, ids, query_ids[rows] if exclude_self else None, k)
-            is_match = scores != _NO_CANDIDATE
-            matches = pa.StructArray.from_arrays([-scores[is_match], found[is_match]], ["loss", "vec_id"])
-            cell = np.full(len(scores), shard["cell"][0].as_py())
-            yield query_ids[rows], cell, list_array(offsets_of(is_match.sum(axis=1)), matches)
+    def offer(self, ids: np.ndarray, candidates: np.ndarray) -> None:
+        number_type = _exact_type(self._queries, candidates)
+        queries, candidates = self._queries.astype(number_type), candidates.astype(number_type)
+        for columns in _tiles(len(ids), _TILE_CANDIDATES):
+            for rows in _tiles(len(queries), _TILE_QUERIES):
+                scores = (queries[rows] @ candidates[columns].T).clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
+                if self._exclude_self:
+                    scores[self.query_ids[rows, None] == ids[columns]] = _NO_CANDIDATE
+                gaining = np.flatnonzero(scores.max(axis=1) > self._scores[rows].min(axis=1))
+                self._select(rows.start + gaining, scores[gaining], ids[columns])
 
+    def matches(self) -> pa.ListArray:
+        is_match = self._scores != _NO_CANDIDATE
+        matches = pa.StructArray.from_arrays([-self._scores[is_match], self._ids[is_match]], ["loss", "vec_id"])
+        return list_array(offsets_of(is_match.sum(axis=1)), matches)
 
-def _matrix(vectors: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending ids of the vectors of one length, and the vectors as rows."""
-    vectors = vectors.filter(pc.equal(pc.list_value_length(vectors["vector"]), length)).sort_by("vec_id")
-    return vectors["vec_id"].to_numpy(), pc.list_flatten(vectors["vector"]).to_numpy().reshape(len(vectors), length)
+    def _select(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the highest of each row without sorting it. Columns stay in order of id, and earlier ones win ties."""
+        ids = np.hstack([self._ids[rows], np.broadcast_to(ids, scores.shape)])
+        scores, k = np.hstack([self._scores[rows], scores]), self._k
+        least = np.partition(scores, -k, axis=1)[:, [-k]]
+        above, tied = scores > least, scores == least
+        chosen = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
+        self._scores[rows], self._ids[rows] = scores[chosen].reshape(-1, k), ids[chosen].reshape(-1, k)
+
+
+def _tiles(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
 
 
 def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
@@ -108,28 +138,3 @@ def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
     largest = [max(int(side.max(initial=1)), -int(side.min(initial=0))) for side in (left, right)]
     bound = largest[0] * largest[1] * left.shape[1]
     return np.float64 if bound < 1 << 53 else np.int64 if bound <= _HIGHEST_SCORE else object
-
-
-def _scan(
-    queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, own_ids: np.ndarray | None, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best scores of a few queries and the ids that reach them, one tile of candidates at a time."""
-    winners = []
-    for first in range(0, len(candidates), _TILE_CANDIDATES):
-        tile = slice(first, first + _TILE_CANDIDATES)
-        scores = (queries @ candidates[tile].T).clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
-        if own_ids is not None:
-            scores[own_ids[:, None] == ids[tile]] = _NO_CANDIDATE
-        winners.append(_select(scores, np.broadcast_to(ids[tile], scores.shape), k))
-    scores, found = zip(*winners, strict=True)
-    return _select(np.hstack(scores), np.hstack(found), k)
-
-
-def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest of each row without sorting it. Columns keep their order, and earlier ones win ties."""
-    if scores.shape[1] <= k:
-        return scores, ids
-    least = np.partition(scores, -k, axis=1)[:, [-k]]
-    above, tied = scores > least, scores == least
-    chosen = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
-    return scores[chosen].reshape(-1, k), ids[chosen].reshape(-1, k)
