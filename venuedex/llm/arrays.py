@@ -71,14 +71,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``width`` hashes, the position of the leftmost one whose upper 32 bits are least."""
-    least = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
+    """For each window of ``width`` hashes, the position of the leftmost one whose upper half is least.
+
+    The hashes are unsigned, and their positions must fit the lower half.
+    """
+    half = 4 * hashes.itemsize
+    least = (hashes >> half << half) | np.arange(len(hashes), dtype=hashes.dtype)
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return (least & 0xFFFFFFFF).view(np.int64)
+    return (least & (1 << half) - 1).view(f"i{hashes.itemsize}")
 
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

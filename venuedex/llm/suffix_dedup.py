@@ -83,8 +83,8 @@ def remove_seen_bytes(
     A null text is empty. Rows that share an id don't count against each other, and a row without id takes no part
     and keeps its text. Other columns are kept, unless named like a new one. An empty table gives no rows.
     """
-    if min_bytes < 2:
-        raise ValueError("A repeat needs at least two bytes")
+    if not 2 <= min_bytes <= _WINDOWS_AT_ONCE:
+        raise ValueError(f"The least length of a repeat must be from 2 to {_WINDOWS_AT_ONCE} bytes")
     others = other_columns(docs, "text", "kept", "n_bytes", "n_removed", "spans")
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("tag"), others)
     sizes = scratch_table(rows.selectExpr("doc_id", "tag", "octet_length(text) AS size", "sha2(text, 256) AS digest"))
@@ -208,14 +208,15 @@ class _Steps:
         is_window = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(is_window), _WINDOWS_AT_ONCE):
-            starts = np.flatnonzero(is_window[first : first + _WINDOWS_AT_ONCE])
-            substrings = texts.octets[first : first + _WINDOWS_AT_ONCE + self.width] & (256**short - 1)
-            least = window_minima(substrings * 0x9E3779B97F4A7C15, self.width - short + 1)[starts]
-            anchors = least - choices * (least - starts >= choices)
-            runs = run_offsets(anchors)
-            hashes = texts.hashes(first + anchors[runs[:-1]], self.width - choices + 1)
+            substrings = texts.octets[first : first + _WINDOWS_AT_ONCE + self.width - short].astype(np.uint32)
+            least = window_minima((substrings & 256**short - 1) * 0x9E3779B1, self.width - short + 1)
+            least = least[: len(is_window) - first]
+            anchors = least - (least - np.arange(len(least), dtype=np.int32) >= choices) * np.int32(choices)
+            runs = run_offsets(anchors, is_window[first : first + len(least)])
+            starts, counts = np.stack([runs[:-1], np.diff(runs)])[:, is_window[first + runs[:-1]]]
+            hashes = texts.hashes(anchors[starts] + np.int64(first), self.width - choices + 1)
             keys = ((hashes >> 32) % self.buckets << 32) | (hashes & 0xFFFFFFFF)
-            found.append(np.stack([first + starts[runs[:-1]], np.diff(runs), keys.view(np.int64)]))
+            found.append(np.stack([first + starts, counts, keys.view(np.int64)]))
         return np.hstack(found)
 
     def _index_shard(

@@ -21,6 +21,7 @@ from venuedex.llm.texts import Texts
 RUN = "target int, size int, pieces binary, order binary, text binary"
 
 _PIECE = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("count", "<i4")])
+_SUFFIXES_PER_SEARCH = 2048
 
 
 class Run(NamedTuple):
@@ -81,17 +82,20 @@ def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _merged_order(prefixes: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Merge runs two by two: a binary search finds the slot of each suffix of one run among those of the other.
 
-    A suffix is searched under the number of its pair of runs, which lets one search serve all pairs of a level.
+    A suffix is searched under the number of its pair of runs, which lets one search serve many short pairs.
     """
     order = np.arange(len(prefixes))
     keyed = np.empty(len(order), [("pair", ">u4"), ("prefix", prefixes.dtype)])
     keyed["prefix"], keys = prefixes, keyed.view(f"S{keyed.itemsize}")
     while len(runs) > 2:
-        run = owners(runs)
-        keyed["pair"][order] = run >> 1
-        left, right = order[run & 1 == 0], order[run & 1 == 1]
-        is_right = np.zeros(len(order), bool)
-        is_right[np.searchsorted(keys.take(left), keys.take(right)) + np.arange(len(right))] = True
-        order[np.flatnonzero(is_right)], order[np.flatnonzero(~is_right)] = right, left
-        runs = np.append(runs[:-1:2], len(order))
+        run, runs = owners(runs), np.append(runs[:-1:2], len(order))
+        for pairs in blocks(runs, _SUFFIXES_PER_SEARCH):
+            own = slice(runs[pairs.start], runs[pairs.stop])
+            merged, is_right = order[own], run[own] & 1 == 1
+            keyed["pair"][merged] = run[own] >> 1
+            left, right = merged[~is_right], merged[is_right]
+            slots = keys.take(left).searchsorted(keys.take(right)) + np.arange(len(right))
+            is_free = np.ones(len(merged), bool)
+            is_free[slots] = False
+            merged[slots], merged[np.flatnonzero(is_free)] = right, left
     return order
