@@ -10,7 +10,8 @@ from tests.event_log import task_metrics, total
 from tests.support import at, csv_records, frame, json_lines, parquet_records, tuples
 from venuedex.operators.columns import summarize
 from venuedex.sources import exports, stored_table
-from venuedex.sources.scratch import shared_folder
+from venuedex.sources.files import Location
+from venuedex.sources.scratch import RollingTable, shared_folder
 from venuedex.sources.stored_table import StoredTable
 
 COUNTS = "key string, total bigint"
@@ -95,6 +96,17 @@ def test_json_arrays_can_be_read(spark, tmp_path):
     assert tuples(exports.read_json(spark, str(tmp_path), COUNTS, as_array=True)) == [("a", 1), ("b", None)]
 
 
+def test_a_rolling_table_removes_a_version_only_once_the_next_is_written(spark):
+    table = RollingTable()
+    first = table.advance(frame(spark, COUNTS, [("a", 1)]))
+    files = [Location(spark, file) for file in first.inputFiles()]
+    with pytest.raises(PySparkException):
+        table.advance(first.selectExpr("key", "total div 0 AS total"))
+    second = table.advance(first.selectExpr("key", "total + 1 AS total"))
+    assert tuples(second) == [("a", 2)]
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     chosen = []

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import join_salted
-from venuedex.sources.scratch import checkpoint, scratch_table
+from venuedex.sources.scratch import RollingTable, checkpoint, scratch_table
 
 # Iterations planned together before their result is written, which bounds plan size and lost work.
 STEPS_PER_WRITE = 5
@@ -32,15 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor and even one long chain takes only logarithmically many passes (randomised contraction;
     Bögeholz, Brand and Todor, 2020). A component's name is one of its nodes. ``edges`` is read four times.
     """
-    merges = []
+    merges, contracted, composed = [], RollingTable(), RollingTable()
     edges = _undirected(edges)
     while (count := edges.count()) or not merges:
         merge = scratch_table(_choose_leaders(edges.coalesce(count // EDGES_PER_TASK + 1), seed=len(merges)))
         merges.append(merge)
         from_leaders = checkpoint(join_salted(edges, merge.toDF("a", "leader_a"), ["a"], spread_by="b"))
         between_leaders = join_salted(from_leaders, merge.toDF("b", "leader_b"), ["b"], spread_by="a")
-        edges = scratch_table(_undirected(between_leaders.selectExpr("leader_a AS a", "leader_b AS b")).distinct())
-    return reduce(_follow, reversed(merges)).toDF("node", "component")
+        edges = contracted.advance(_undirected(between_leaders.selectExpr("leader_a AS a", "leader_b AS b")).distinct())
+    leaders = merges.pop()
+    for earlier in reversed(merges):
+        leaders = composed.advance(_follow(leaders, earlier))
+    return leaders.toDF("node", "component")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -138,7 +141,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Compose two mappings from ``node`` to ``leader``. A leader that the later one doesn't map stays."""
     joined = join_salted(earlier, later.toDF("leader", "next_leader"), ["leader"], "left", spread_by="node")
-    return scratch_table(joined.selectExpr("node", "coalesce(next_leader, leader) AS leader"))
+    return joined.selectExpr("node", "coalesce(next_leader, leader) AS leader")
 
 
 def _walks(starts: DataFrame, shares: DataFrame, longest: int) -> DataFrame:

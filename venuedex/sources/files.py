@@ -1,5 +1,6 @@
 """The few file system calls that Spark's readers and writers don't offer."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -44,9 +45,17 @@ class Location:
         matches = self._system.globStatus(self._new_path(self._path, f"*/{file_name}")) or []
         return sorted(match.getPath().getParent().getName() for match in matches)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder with a random name below ``parent``. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/venuedex-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists():
-            raise FileExistsError(str(self._path))
+            raise FileExistsError(self.path)
         self.make_folder()
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

@@ -1,11 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive the loss of executors."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuedex.sources.files import Location
+from venuedex.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,8 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = f"{tempfile.gettempdir()}/venuedex-{uuid.uuid4().hex}"
-        Location(spark, folder).make_temporary_folder()
+        folder = TemporaryFolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -24,9 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/venuedex-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -41,7 +37,25 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Loops use this instead of ``checkpoint``: a table reports its true size to the optimizer, whereas
     a checkpoint inherits an estimate that every further join multiplies.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, scratch_folder(rows.sparkSession))
+
+
+class RollingTable:
+    """A scratch table that a loop writes again and again, and of which at most two versions exist at a time."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next version, then remove the one before. The rows may read that one, but nothing later may."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        written = _write_table(rows, folder.path)
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return written
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
