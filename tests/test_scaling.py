@@ -11,6 +11,7 @@ from tests.support import at, bag, frame, parquet_records, records, run_sql, sql
 from venuedex.catalog import QUERIES
 from venuedex.functions import edits
 from venuedex.operators import joins
+from venuedex.operators.graphs import page_rank
 from venuedex.operators.patterns import INLINE_LIMIT
 from venuedex.schemas import TABLES
 
@@ -65,13 +66,22 @@ def unaided(spark):
     return session
 
 
+def largest_share(stages: list[list[dict]]) -> float:
+    """The greatest part of a large shuffle that one task reads."""
+    reads = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in stage] for stage in stages]
+    return max(max(stage) / sum(stage) for stage in reads if sum(stage) >= ROWS / 2)
+
+
 @pytest.mark.parametrize("name", HOT_TABLES)
 def test_no_task_reads_a_fifth_of_a_shuffle(unaided, tmp_path, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     data_dir = write_warehouse(tmp_path, **HOT_TABLES[name]())
-    stages = task_metrics(unaided, lambda: records(QUERIES[name](unaided, data_dir)))
-    reads = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in stage] for stage in stages]
-    assert max(max(stage) / sum(stage) for stage in reads if sum(stage) >= ROWS / 2) <= 0.2
+    assert largest_share(task_metrics(unaided, lambda: records(QUERIES[name](unaided, data_dir)))) <= 0.2
+
+
+def test_page_rank_spreads_a_hub_over_many_tasks(unaided):
+    star = frame(unaided, "a bigint, b bigint", [edge for node in range(1, ROWS) for edge in ((0, node), (node, 0))])
+    assert largest_share(task_metrics(unaided, lambda: records(page_rank(star, iterations=2, damping=0.85)))) <= 0.2
 
 
 @pytest.mark.parametrize("name", ["restaurants_without_menu", "link_enrichment_merge", "site_link_changes"])
