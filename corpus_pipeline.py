@@ -16,7 +16,7 @@ from venuedex.llm.queries import read_table
 from venuedex.llm.simhash import drop_near_duplicates
 from venuedex.llm.substring_dedup import remove_repeated_passages
 from venuedex.session import build_session
-from venuedex.sources.scratch import scratch_table
+from venuedex.sources.scratch import RollingTable
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,10 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Between two stages the rows are written as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Between two stages the rows are written as Parquet to the shared folder.
+
+    Each of those tables is removed once the next is written, so the folder holds two copies of the corpus at most.
+    """
+    docs, kept = read_table(spark, sf_dir, "documents"), RollingTable()
     for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, scratch_table(docs) if number else docs, sf_dir)
+        docs = stage(spark, kept.advance(docs) if number else docs, sf_dir)
     return docs
 
 
