@@ -14,7 +14,7 @@ from venuedex.llm.arrays import Spans, list_array, offsets_of, owners, ranges
 from venuedex.llm.fm_index import FmIndex
 from venuedex.llm.tasks import CHUNK_BYTES, SPAN_LIST, Columns, PerWorker, with_text_columns
 from venuedex.llm.texts import Texts, Words, byte_class
-from venuedex.sources.scratch import scratch_table
+from venuedex.sources.scratch import RollingTable
 
 _LOWER_CASE = bytes(range(256)).lower()
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
@@ -62,9 +62,10 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     found = docs.withColumns({"hits": F.lit(None).cast(SPAN_LIST), "item_ids": F.lit(None).cast("array<string>")})
+    so_far = RollingTable()
     for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
         step = partial(_search_shard, phrases=PerWorker(docs.sparkSession, partial(_Phrases, items, window_words)))
-        found = scratch_table(found.drop("clean_text")) if number else found
+        found = so_far.advance(found.drop("clean_text")) if number else found
         found = with_text_columns(found, _FINDINGS, step, ["text", "hits", "item_ids"], shard_bytes)
     return found.withColumns(
         {
