@@ -37,6 +37,10 @@ class PerWorker[Value]:
             slot["value"] = pickle.loads(slot["recipe"])()
         return slot["value"]
 
+    def release(self) -> None:
+        """Free the broadcast on all machines. No task may ask for the value afterwards."""
+        self._slot.destroy()
+
 
 def share_count(spark: SparkSession, total: int, per_share: int) -> int:
     """Into how many shares to deal ``total`` units: enough to bound each share and to occupy every task."""

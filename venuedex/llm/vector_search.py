@@ -56,9 +56,11 @@ def top_k_search(
     shards = _usable(corpus).sortWithinPartitions("vec_id").withColumn("branch", F.spark_partition_id())
     for number in range(blocks):
         rows = queries.where(f"pmod(xxhash64(vec_id), {blocks}) = {number}").toArrow()
-        step = partial(_search_shard, block=PerWorker(spark, partial(_by_length, rows)), k=k, exclude_self=exclude_self)
+        block = PerWorker(spark, partial(_by_length, rows))
+        step = partial(_search_shard, block=block, k=k, exclude_self=exclude_self)
         ranked = _merge_lists(map_partitions(shards, _TOP_LISTS, step), shards.rdd.getNumPartitions(), k, fan_in)
         ranked.write.mode("append").parquet(folder)
+        block.release()
     return spark.read.schema(ranked.schema).parquet(folder)
 
 
