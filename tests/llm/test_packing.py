@@ -77,6 +77,16 @@ def test_steps_hold_equal_tokens_of_one_tier_and_similar_cost(spark):
     assert sum(map(sum, costs)) > 0.98 * sum(max(step) * len(step) for step in costs)
 
 
+def test_steps_run_on_from_pool_to_pool(spark):
+    chance = random.Random(1)
+    docs = documents(spark, [(doc_id, " a" * int(chance.expovariate(1 / 15))) for doc_id in range(4000)]).coalesce(1)
+    pieces = records(pack_documents(docs, tiers=(16, 32, 64), step_tokens=256, pool_bytes=10_000))
+    steps = [grouped(step, "sequence_id", "offset").values() for step in grouped(pieces, "step_id", "offset").values()]
+    tiers = [[own[0]["tier"] for own in step] for step in steps]
+    short = [step[0] for step in tiers if sum(step) != 256]
+    assert len(short) == len(set(short))
+
+
 def test_row_order_does_not_matter_and_repeated_or_null_ids_are_packed(spark):
     rows = [(None, "b c"), (None, "a"), (1, "same"), (1, "same"), (2, None), (3, "tie"), (4, "tie")]
     forward, backward = (pack_documents(documents(spark, own).coalesce(1)) for own in (rows, rows[::-1]))

@@ -6,7 +6,7 @@ from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, count, pairwise
+from itertools import count, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +59,7 @@ def pack_documents(
     goes to the smallest tier that holds it. From the longest tier down, each is packed by best fit decreasing and
     its gaps are filled from the shorter tiers. All sequences of a pool but one are exactly full. A step groups up to
     ``step_tokens`` tokens of one tier, in sequences of similar attention cost, so that no device waits for another.
+    Steps run on from pool to pool, so only a task's last step of each tier may be short of sequences.
 
     A null or empty text is just ``end_id``, and a long one spans many sequences. Every row is packed, also with a
     repeated or null id. Other columns are ignored, and an empty table gives no rows. Rows are sorted within their
@@ -86,24 +87,30 @@ def _pack_partition(
     step_tokens: int,
     pool_bytes: int,
 ) -> Iterator[Columns]:
+    """Pools list their sequences by falling and by rising cost in turn, so a step that spans two stays balanced."""
     sequence_numbers, step_numbers = count(), count()
-    for pool in text_chunks(batches, pool_bytes):
+    seats = {tier: _step_seats(step_numbers, step_tokens // tier) for tier in tiers}
+    for pool_number, pool in enumerate(text_chunks(batches, pool_bytes)):
         encoded = encoder.get().encode(Texts.of(pool["text"]))
         ids = np.insert(encoded.data.view(ID_TYPE), encoded.offsets[1:] // ID_TYPE.itemsize, end_id)
         doc_tokens = encoded.lengths // ID_TYPE.itemsize + 1
 
         placed = []
         for tier, windows in _pack_tiers(doc_tokens.tolist(), tiers):
-            for step in batched(sorted(windows, key=_cost, reverse=True), step_tokens // tier):
-                step_number = next(step_numbers)
-                for window in step:
-                    sequence_number, offset = next(sequence_numbers), 0
-                    for piece in window:
-                        placed.append((*piece, sequence_number, offset, tier, step_number))
-                        offset += piece.length
+            for window in sorted(windows, key=_cost, reverse=pool_number % 2 == 0):
+                sequence_number, step_number, offset = next(sequence_numbers), next(seats[tier]), 0
+                for piece in window:
+                    placed.append((*piece, sequence_number, offset, tier, step_number))
+                    offset += piece.length
         yield _piece_columns(pool, ids, doc_tokens, np.array(placed))
 
 
+def _step_seats(step_numbers: Iterator[int], sequences: int) -> Iterator[int]:
+    """The step of each further sequence of a tier. A new step opens only when the last one is full."""
+    for number in step_numbers:
+        yield from repeat(number, sequences)
+
+
 def _piece_columns(pool: pa.Table, ids: np.ndarray, doc_tokens: np.ndarray, placed: np.ndarray) -> Columns:
     length, document, start, sequence, offset, tier, step = placed.T
     first_id = pool["partition"][0].as_py() << _COUNTER_BITS
