@@ -22,6 +22,8 @@ _ODD_ROWS = {
     "labels": [{"doc_id": 10_000}],
     "conversations": [],
 }
+# An extra column that is named like one of the table that this one is joined to.
+_CLASHING_COLUMN = {"labels": "url"}
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +31,10 @@ def corpus(data_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     for name, rows in _ODD_ROWS.items():
         table = pq.read_table(data_root / f"sf0.001/{name}.parquet")
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet")
+        table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+        if name in _CLASHING_COLUMN:
+            table = table.append_column(_CLASHING_COLUMN[name], pa.repeat("extra", len(table)))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

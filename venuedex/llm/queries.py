@@ -78,8 +78,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages")
     shown = pages.selectExpr("url", f"try_cast(regexp_extract({PATH}, '/([0-9]+)') AS bigint) AS doc_id")
-    labelled = shown.join(read_table(spark, data_dir, "labels"), "doc_id")
-    mined = mine_block_rules(labelled.selectExpr("url", "toxic = 1 OR quality = 0 AS is_bad"))
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS is_bad")
+    mined = mine_block_rules(shown.join(labels, "doc_id"))
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in LISTED_URL_RULES))
     listed = spark.tvf.inline(rules).toDF("verdict", "host", "path")
     return filter_urls(pages, listed, mined).drop("url")
