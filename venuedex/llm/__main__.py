@@ -21,6 +21,9 @@ QUERIES = {
         queries.repeated_passages,
         queries.benchmark_contamination,
         queries.repeated_bytes,
+        queries.filter_interactions,
+        queries.frequent_collocations,
+        queries.similar_documents,
     )
 }
 

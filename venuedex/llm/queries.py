@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuedex.llm.chat_format import format_conversations
+from venuedex.llm.collocations import mine_collocations, top_collocations
 from venuedex.llm.decontamination import find_contamination
+from venuedex.llm.filter_audit import audit_filters
+from venuedex.llm.jaccard_join import jaccard_groups
 from venuedex.llm.language_id import identify_language, train_language_model
 from venuedex.llm.packing import pack_documents
 from venuedex.llm.simhash import near_duplicate_groups
@@ -111,3 +114,19 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_seen_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), 50).selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, at each step of every order of applying them."""
+    return audit_filters(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases among those of two to five words that occur 100 times."""
+    phrases = mine_collocations(read_table(spark, data_dir, "documents"), min_count=100, max_words=5)
+    return top_collocations(phrases, 2000)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links between documents that share 85% of their four-word shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
