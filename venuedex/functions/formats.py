@@ -41,10 +41,14 @@ def json_string(variant: str) -> str:
     return f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)"
 
 
+def without_bom(content: str) -> str:
+    """A text without its leading byte order mark."""
+    return f"IF(startswith({content}, '\ufeff'), substring({content}, 2), {content})"
+
+
 def csv_records(content: str) -> str:
     """The records of a CSV text, without a byte order mark and empty lines. Quoted line breaks stay inside."""
-    body = f"IF(startswith({content}, '\ufeff'), substring({content}, 2), {content})"
-    return f"regexp_extract_all({body}, {_RECORD}, 0)"
+    return f"regexp_extract_all({without_bom(content)}, {_RECORD}, 0)"
 
 
 def csv_fields(record: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from venuedex.functions import formats, text
 from venuedex.operators.columns import assign, assign_once
+from venuedex.operators.csv_chunks import CHUNK_BYTES, WHOLE_FILE, record_lists
 
 # Files this small hold at most a byte order mark and a line break.
 EMPTY_FILE_BYTES = 10
@@ -32,21 +33,23 @@ def stack_listings(map_listings: DataFrame, web_venues: DataFrame) -> DataFrame:
     return from_map.unionByName(from_web, allowMissingColumns=True)
 
 
-def parse_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One typed listing per record of each CSV ``content``. Columns go by header name; missing ones are null.
 
     A record that cannot be matched to its header keeps its number, but has only a ``fault`` and its raw
-    text in ``record``.
+    text in ``record``. A file of over ``chunk_bytes``, or one that comes in chunks, is parsed by many tasks.
     """
-    filled = files.where(f"octet_length(content) > {EMPTY_FILE_BYTES}")
-    split = assign_once(filled, lines=formats.csv_records("content"))
-    headed = assign_once(split, header=formats.csv_fields("get(lines, 0)"))
+    chunk = "chunk" if "chunk" in files.columns else f"{WHOLE_FILE} AS chunk"
+    files = files.selectExpr("file_id", "source", "dataset", "content", chunk)
+    filled = files.where(f"chunk IS NOT NULL OR octet_length(content) > {EMPTY_FILE_BYTES}")
+    headed = assign_once(record_lists(filled, chunk_bytes), header=formats.csv_fields("get(lines, 0)"))
     places = ", ".join(_header_index(headers) for headers, _ in _FILE_COLUMNS.values())
     records = assign_once(headed, width="size(header)", places=f"array({places})").selectExpr(
-        "file_id", "source", "dataset", "width", "places", "posexplode(lines) AS (record_no, record)"
+        "file_id", "source", "dataset", "width", "places", "skipped", "posexplode(lines) AS (place, record)"
     )
     checked = assign(
-        assign_once(records.where("record_no > 0"), fields=formats.csv_fields("record")),
+        assign_once(records.where("place > 0"), fields=formats.csv_fields("record")),
+        record_no="skipped + place",
         fault="CASE WHEN fields IS NULL THEN 'unclosed_quote' WHEN size(fields) != width THEN 'field_count' END",
     )
     columns = [

@@ -2,17 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuedex.operators.columns import summarize
+from venuedex.operators.csv_chunks import CHUNK_BYTES, WHOLE_FILE
+from venuedex.session import shuffle_partitions
 
-def read_listing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``<path>/<source>/<dataset>/*.csv`` as a table shaped like ``listing_files``, one row per file.
+# About the length of a listing's line, from which the number of lines in a chunk follows.
+_LINE_BYTES = 256
 
-    Files are kept whole because each has its own header and its quoted fields span lines. A file's id is
-    a hash of its place below ``path``, so it stays the same from run to run.
+
+def read_listing_folder(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Read ``<path>/<source>/<dataset>/*.csv`` as a table shaped like ``listing_files``, plus the column ``chunk``.
+
+    A small file is one row. A larger one is read in Spark's ordinary splits, so no task ever holds it, and comes as
+    chunks of whole lines for ``csv_chunks``. A file's id is a hash of its place below ``path``, so it stays the same
+    from run to run.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
+    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+    small = spark.read.format("binaryFile").options(**options).load(path).where(f"length <= {chunk_bytes}")
+    lines = spark.read.options(**options).text(path, lineSep="\n").where(f"_metadata.file_size > {chunk_bytes}")
+    numbered = lines.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS line", "value"
+    ).selectExpr(
+        "*", f"named_struct('start', file_block_start, 'part', line div {chunk_bytes // _LINE_BYTES + 1}) AS chunk"
+    )
+    chunks = summarize(
+        numbered.repartition(shuffle_partitions(spark), "file_path", "chunk"),
+        ["file_path", "chunk"],
+        content=r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') || '\n'",
+    )
+    files = small.selectExpr("path", f"{WHOLE_FILE} AS chunk", "string(content) AS content").union(
+        chunks.selectExpr("url_decode(replace(file_path, '+', '%2B'))", "chunk", "content")
+    )
     return files.selectExpr(
         "xxhash64(substring_index(path, '/', -3)) AS file_id",
         "split_part(path, '/', -3) AS source",
         "split_part(path, '/', -2) AS dataset",
-        "make_valid_utf8(string(content)) AS content",
+        "make_valid_utf8(content) AS content",
+        "chunk",
     )
