@@ -5,13 +5,15 @@ import importlib
 import importlib.util
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.catalog import QUERIES
@@ -112,3 +114,28 @@ def csv_records(folder: Path) -> list[dict]:
 
 def parquet_records(folder: Path | str) -> list[dict]:
     return pq.read_table(folder).to_pylist()
+
+
+def current_version(folder: Path) -> Path:
+    """A job's current publication, found as a reader without the library would."""
+    return max(folder.glob("exports/*/_SUCCESS")).parent
+
+
+def export_folders(folder: Path, kind: str) -> dict[str, Path]:
+    """Where each dataset's current export in a format lies."""
+    manifest = json_lines(current_version(folder) / "manifest")
+    return {entry["dataset"]: folder / "exports" / entry["folder"] for entry in manifest if entry["format"] == kind}
+
+
+def exported(folder: Path, kind: str = "json") -> list[dict]:
+    """The records of all datasets' current exports."""
+    read = csv_records if kind == "csv" else json_lines
+    return [record for export in export_folders(folder, kind).values() for record in read(export)]
+
+
+@contextmanager
+def stopped_at(owner: object, step: str) -> Iterator[None]:
+    """Expect the enclosed job to reach a function, and stop it there."""
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(owner, step, lambda *_, **__: 1 / 0)
+        yield

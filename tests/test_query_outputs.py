@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, csv_records, json_lines, parquet_records, run_sql
+from tests.support import bag, csv_records, current_version, export_folders, json_lines, parquet_records, run_sql
 from venuedex.plans import master_reports_sql, master_sql, responses_sql, terms_sql
 
 
@@ -26,7 +26,7 @@ def marked(name, *values):
 def test_each_dataset_has_one_csv_and_one_json_output(run, source):
     names = Counter((row["dataset"], row["name"] or "") for row in run.rows)
     for kind, read in (("csv", csv_records), ("json", json_lines)):
-        outputs = [read(folder) for folder in (run.out / source / kind).glob("output=*")]
+        outputs = [read(folder) for folder in export_folders(run.out / source, kind).values()]
         assert len(outputs) == len({dataset for dataset, _ in names})
         assert Counter((row["dataset"], row["name"] or "") for output in outputs for row in output) == names
 
@@ -52,8 +52,8 @@ def test_refused_terms_are_reported(run, sample):
 @pytest.mark.query("master_directory_build")
 def test_master_is_exported_in_order_with_its_reports(run, sample):
     names = [row["name"] for row in sorted(run.rows, key=lambda row: row["position"])]
-    assert [row["name"] for row in csv_records(run.out / "master/csv")] == names
-    assert [row["name"] for row in json_lines(run.out / "master/json")] == names
+    assert [row["name"] for row in csv_records(current_version(run.out / "master") / "csv")] == names
+    assert [row["name"] for row in json_lines(current_version(run.out / "master") / "json")] == names
     totals = "sum(input_rows) AS combined_rows, sum(duplicate_rows) AS duplicate_rows, sum(kept_rows) AS final_rows"
     reports = run.out / "master/reports"
     expected = run_sql(sample, f"SELECT {totals} FROM ({master_reports_sql.MASTER_STAGE_COUNTS})")
@@ -66,7 +66,7 @@ def test_the_changes_turn_the_old_master_into_the_exported_one(run, sample):
     venues = {(row["source_rank"], row["row_id"]): row for row in run_sql(sample, master_sql.MASTER_ROWS)}
     withdrawn = {(row["old_source_rank"], row["old_row_id"]) for row in run.rows}
     applied = [row for key, row in venues.items() if key not in withdrawn] + [row for row in run.rows if row["name"]]
-    exported = [(row["name"], row["neighborhood"]) for row in json_lines(run.out / "master/json")]
+    exported = [(row["name"], row["neighborhood"]) for row in json_lines(current_version(run.out / "master") / "json")]
     assert sorted(exported) == sorted((row["name"], row["neighborhood"]) for row in applied)
     assert {row["change"] for row in run.rows} == {"inserted", "deleted", "promoted", "replaced"}
 

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from tests.event_log import task_metrics, total
 from tests.support import at, csv_records, frame, json_lines, parquet_records, tuples
 from venuedex.operators.columns import summarize
-from venuedex.sources import exports, stored_table
+from venuedex.sources import exports, row_table, stored_table
+from venuedex.sources.dataset_store import DatasetStore
 from venuedex.sources.files import Location
 from venuedex.sources.scratch import RollingTable, shared_folder
 from venuedex.sources.stored_table import StoredTable
@@ -45,7 +46,11 @@ def test_batches_count_once_across_compaction(spark, tmp_path, monkeypatch):
         table.add(frame(spark, COUNTS, [("a", 1), (f"b{batch_id % 2}", 1)]), batch_id)
     assert tuples(table.read()) == [("a", 104), ("b0", 2), ("b1", 2)]
     assert tuples(table.read(touched_by=frame(spark, "key string", [("a",)]))) == [("a", 104)]
-    assert [folder.split("-")[-2] for folder in table.superseded_folders()] == ["added", "added", "fold_1_0", "added"]
+    superseded = [folder.split("-")[-2] for folder in table.superseded_folders()]
+    assert superseded == ["added", "added", "fold_1_0", "added", "fold_1_2"]
+    assert table.vacuum() == table.superseded_folders() == []
+    assert tuples(table.add(frame(spark, COUNTS, []), 3)) == [("a", 1), ("b1", 1)]
+    assert tuples(table.read()) == [("a", 104), ("b0", 2), ("b1", 2)]
 
 
 def test_folding_copies_only_recent_writes_and_a_lookup_reads_only_its_partitions(spark, tmp_path, monkeypatch):
@@ -59,15 +64,18 @@ def test_folding_copies_only_recent_writes_and_a_lookup_reads_only_its_partition
     assert tuples(found) == [("k7", batch_id) for batch_id in range(6)]
 
 
-def test_replacing_some_rows_survives_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "FOLD_AFTER", 2)
-    table = StoredTable(str(tmp_path), frame(spark, COUNTS, [("a", 1), ("b", 1), ("c", 1), (None, 1)]))
-    table.add(frame(spark, COUNTS, [("a", 2), ("b", 2)]))
-    table.replace(frame(spark, COUNTS, [("a", 3)]), where="key = 'a'")
-    table.replace(frame(spark, COUNTS, []), where="key = 'b'")
-    assert tuples(table.read()) == [("a", 3), ("c", 1), (None, 1)]
-    table.add(frame(spark, COUNTS, [("b", 4)]))
-    assert tuples(table.read()) == [("a", 3), ("b", 4), ("c", 1), (None, 1)]
+def test_replacing_some_rows_survives_compaction(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return frame(spark, "dataset string, row_id bigint", values)
+
+    monkeypatch.setattr(row_table, "MAX_PARTS", 2)
+    table = DatasetStore(str(tmp_path), rows(("a", 1), ("b", 1), ("c", 1), (None, 1)), [], "row_id")
+    table.insert(rows(("a", 2), ("b", 2)))
+    table.replace(rows(("a", 3)), where="dataset = 'a'")
+    table.replace(rows(), where="dataset = 'b'")
+    assert tuples(table.read().select("dataset", "row_id")) == [("a", 3), ("c", 1), (None, 1)]
+    table.insert(rows(("b", 4)))
+    assert tuples(table.read().select("dataset", "row_id")) == [("a", 3), ("b", 4), ("c", 1), (None, 1)]
 
 
 @pytest.mark.parametrize("with_bom", [False, True])

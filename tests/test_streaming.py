@@ -93,7 +93,8 @@ def test_many_small_batches_equal_one_batch_run(spark, tmp_path):
         batch = arrow_table(TABLES["map_responses"], pages[number::31])
         pq.write_table(batch, tmp_path / f"map_responses/{number}.parquet")
     job = MapIngest(Warehouse(spark, data_dir), str(tmp_path / "out"))
-    job.start(str(tmp_path), files_per_batch=1).awaitTermination()
+    job.start(str(tmp_path), files_per_batch=1, vacuum=True).awaitTermination()
+    assert len(list(tmp_path.glob("out/claims/*-added-*"))) == 2
     assert len(list(tmp_path.glob("out/claims/*-fold_*"))) == 3
     expected = map_first_arrivals(spark, data_dir).where("is_new")
     assert tuples(job.result().select("name_key", "scraped_at")) == tuples(expected.select("name_key", "scraped_at"))

@@ -23,7 +23,7 @@ from venuedex.plans import (
 from venuedex.streaming.ingest import MapIngest, WebIngest
 from venuedex.streaming.job import StreamJob
 from venuedex.streaming.monitors import ApiErrorHours, RunProgress, UrlDiscovery
-from venuedex.streaming.upserts import MasterUpsert, SiteLinks, SuppressionList
+from venuedex.streaming.upserts import MasterUpsert, SiteLinks, SuppressionList, VisitFiling
 
 _MODULES = (
     terms,
@@ -54,6 +54,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     "web_ingest": WebIngest,
     "master_upsert": MasterUpsert,
     "site_links": SiteLinks,
+    "visit_filing": VisitFiling,
     "suppression_list": SuppressionList,
     "api_error_hours": ApiErrorHours,
     "run_progress": RunProgress,

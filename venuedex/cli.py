@@ -19,7 +19,10 @@ from venuedex.schemas import ENTITY_TYPES
 from venuedex.session import build_session
 from venuedex.sources.exports import save_table
 from venuedex.sources.files import Location
+from venuedex.sources.journal import Journal
 from venuedex.sources.listing_files import read_listing_folder
+from venuedex.sources.publication import DatasetExports, Publication
+from venuedex.sources.stored_table import superseded_writes
 from venuedex.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 40
@@ -51,8 +54,17 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--types", nargs="+", choices=ENTITY_TYPES, help="only these entity types (map and web)")
     search.add_argument("--terms", nargs="+", help="only these trades, typed before or not (free)")
     search.add_argument("--refresh", action="store_true", help="ignore the stored rows of the chosen datasets")
+    search.add_argument("--domains", help="Parquet table of domain lists to use instead of the one in --data")
     search.set_defaults(action=_search)
 
+    published = commands.add_parser("exports", parents=[writes], help="Tell where the current exports lie.")
+    published.add_argument("source", choices=[*JOBS, "master"])
+    published.set_defaults(action=_exports)
+
+    superseded = commands.add_parser("superseded", help="List what a retention job may remove.")
+    superseded.add_argument("folders", nargs="+", help="such as OUT/map/table, OUT/map/exports or OUT/visits/current")
+    superseded.set_defaults(action=_superseded)
+
     start = commands.add_parser("start", parents=[reads, writes], help="Issue the first requests for typed trades.")
     start.add_argument("terms", nargs="+")
     start.set_defaults(action=_start)
@@ -88,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder of Parquet files per table")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--vacuum", action="store_true", help="remove what this run wrote and has since superseded")
     stream.set_defaults(action=_stream)
 
     query = commands.add_parser("query", parents=[reads], help="Run one query.")
@@ -100,11 +113,28 @@ def _parser() -> argparse.ArgumentParser:
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.types if args.source == "free" else args.terms:
         raise SystemExit("Source 'free' takes --terms, and the other sources take --types")
-    job = JOBS[args.source](Warehouse(spark, args.data), args.out, args.terms or args.types)
+    given = {"domain_rules": spark.read.parquet(args.domains)} if args.domains else {}
+    job = JOBS[args.source](Warehouse(spark, args.data, **given), args.out, args.terms or args.types)
     job.run(args.refresh)
     _show_reports(spark, job.folder)
 
 
+def _exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.source == "master":
+        print(Publication(spark, f"{args.out}/master").current())
+        return
+    published = DatasetExports(spark, f"{args.out}/{args.source}")
+    for row in published.inspect().orderBy("dataset", "format").toLocalIterator():
+        print(row.dataset, row.format, row.records, row.found, f"{published.journal.path}/{row.folder}", sep="\t")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in args.folders:
+        journal = Journal(spark, folder)
+        for entry in journal.superseded() if journal.latest_note() else superseded_writes(journal):
+            print(f"{folder}/{entry}")
+
+
 def _start(spark: SparkSession, args: argparse.Namespace) -> None:
     start_trades(Warehouse(spark, args.data), term_table(spark, args.terms), args.out).show(SHOWN_ROWS)
     _show_reports(spark, args.out)
@@ -149,7 +179,7 @@ def _log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAMS[args.job](Warehouse(spark, args.data), args.out)
-    job.start(args.landing, args.every, args.files_per_batch).awaitTermination()
+    job.start(args.landing, args.every, args.files_per_batch, vacuum=args.vacuum).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

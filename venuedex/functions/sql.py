@@ -22,3 +22,13 @@ def is_among(value: str, choices: Collection[str]) -> str:
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and make it available to ``body`` as ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. Spark's own skips nulls, and so misses a value that moves to the next column."""
+    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+
+
+def bag_hash(columns: Iterable[str]) -> str:
+    """An aggregate that digests rows in any order, repeats included. Two digests add up to that of all their rows."""
+    return f"sum(CAST({row_hash(columns)} AS decimal(28)))"

@@ -1,5 +1,6 @@
 """The master job: combine the stored datasets into one directory, in full or by increments."""
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -7,19 +8,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex import schemas
+from venuedex.functions.sql import literal
 from venuedex.jobs.directory import JOBS, DirectoryJob, MapJob, SupermarketJob, WebJob
 from venuedex.jobs.listing_files import read_records
 from venuedex.operators import listings, master, summaries
 from venuedex.operators.columns import assign
+from venuedex.operators.counters import RowCounter
 from venuedex.operators.ranking import first_per_group
 from venuedex.session import concurrently
 from venuedex.sources import exports
 from venuedex.sources.files import Location
+from venuedex.sources.publication import Publication
+from venuedex.sources.scratch import scratch_table
 from venuedex.sources.stored_table import StoredTable
 from venuedex.sources.warehouse import Warehouse
 
 _SEARCHES = (MapJob, WebJob, SupermarketJob)
 _VENUE = ["name_key", "neighborhood"]
+_CHANGES = f"name_key string, change string, old_source_rank int, old_row_id bigint, {schemas.MASTER}, revision bigint"
+_STORED_ROWS_FIRST = "row_id NULLS LAST, response_id, page_position"
 
 _log = logging.getLogger(__name__)
 
@@ -43,16 +50,14 @@ def current_master(warehouse: Warehouse) -> DataFrame:
 
 def build_master(warehouse: Warehouse, out_dir: str) -> DataFrame:
     """Build the master from the stored datasets and export it to ``<out_dir>/master``."""
-    combined = combined_listings(warehouse)
-    return _publish(warehouse, combined, master.latest_per_venue(candidates(warehouse, combined)), out_dir)
+    return _build(*_counted_venues(warehouse, combined_listings(warehouse), "row_id"), out_dir)
 
 
 def build_master_from_files(warehouse: Warehouse, files: DataFrame, out_dir: str) -> DataFrame:
     """Build the master from a table of CSV files. Their broken records go to ``<out_dir>/master/quarantine``."""
     records = read_records(files.where(master.IS_FEED), f"{out_dir}/master")
     combined = master.align_feeds(records, ["file_id", "record_no"])
-    venues = master.latest_per_venue(candidates(warehouse, combined), tie_break="file_id, record_no")
-    return _publish(warehouse, combined, venues, out_dir)
+    return _build(*_counted_venues(warehouse, combined, "file_id, record_no"), out_dir)
 
 
 def build_master_from_searches(warehouse: Warehouse, out_dir: str) -> DataFrame:
@@ -60,8 +65,8 @@ def build_master_from_searches(warehouse: Warehouse, out_dir: str) -> DataFrame:
 
     At equal times a stored row beats a newly found one. Empty text becomes null, as in the jobs' CSV files.
     """
-    combined, venues = _from_searches(warehouse, out_dir)
-    return _publish(warehouse, combined, _without_empty_text(venues, master.COLUMNS), out_dir)
+    venues, counter = _from_searches(warehouse, out_dir)
+    return _build(_without_empty_text(venues, master.COLUMNS), counter, out_dir)
 
 
 def revised_master(warehouse: Warehouse, out_dir: str) -> StoredTable:
@@ -69,31 +74,42 @@ def revised_master(warehouse: Warehouse, out_dir: str) -> StoredTable:
 
     It is first written from the datasets as they stand in ``out_dir``.
     """
-    schema = f"name_key string, {schemas.MASTER}, revision bigint"
     latest = partial(first_per_group, keys=_VENUE, order="revision DESC")
-    table = StoredTable.empty(warehouse.spark, f"{out_dir}/master/revisions", schema, merge=latest)
+    table = StoredTable.empty(warehouse.spark, f"{out_dir}/master/revisions", f"{_CHANGES}, request string", latest)
     if not table.was_written():
-        table.replace(assign(_keyed(_from_searches(warehouse, out_dir)[1]), revision="0L"))
+        first = assign(_keyed(_from_searches(warehouse, out_dir)[0]), revision="0L")
+        table.replace(table.read().unionByName(first, allowMissingColumns=True))
     return table
 
 
 def refresh_master(warehouse: Warehouse, out_dir: str, types: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rebuild some datasets, given as entity types by source, and carry the outcome into the stored master.
 
-    Returns the venues whose winning row is another one now, which also go to ``master/changes``. The ``change`` is
-    'inserted', 'deleted', 'promoted' if a stored row that had lost now wins, or else 'replaced'. One write applies
-    them all, so a stop leaves the old master or the new one.
+    Returns the venues whose winning row is another one now. The ``change`` is 'inserted', 'deleted', 'promoted' if a
+    stored row that had lost now wins, or else 'replaced'. One write stores and applies them all as a revision, so a
+    stop leaves the old master or the new one. One more commit publishes them together with the new CSV and JSON.
+
+    A revision that a stop left unpublished is published first. If it was made for the same datasets, that is all.
     """
     table = revised_master(warehouse, out_dir)
+    request = literal(json.dumps({source: sorted(own) for source, own in types.items()}, sort_keys=True))
+    revision = table.next_number() - 1
+    if revision > _publication(warehouse.spark, out_dir).journal.latest_note().get("revision", 0):
+        changes = _publish_revision(table, revision, _from_searches(warehouse, out_dir)[1].recount(), out_dir)
+        if not table.added_by(revision).where(f"request = {request}").isEmpty():
+            return changes
     concurrently(warehouse.spark, *(JOBS[source](warehouse, out_dir, own).rebuild for source, own in types.items()))
-    combined, venues = _from_searches(warehouse, out_dir)
-    revisions = table.read()
+    venues, counter = _from_searches(warehouse, out_dir)
+    venues = scratch_table(_keyed(venues))
     rebuilt = [rank for rank, (source, dataset) in enumerate(master.FEEDS) if dataset in types.get(source, ())]
-    changes = _changes(revisions.where("name IS NOT NULL"), _keyed(venues), rebuilt)
-    changes = exports.save_table(changes, out_dir, "master/changes")
-    table.add(changes.withColumn("revision", revisions.selectExpr("coalesce(max(revision), 0) + 1").scalar()))
-    _publish(warehouse, combined, table.read().where("name IS NOT NULL"), out_dir)
-    return changes
+    changes = _changes(table.read().where("name IS NOT NULL"), venues, rebuilt)
+    table.add(assign(changes, revision=f"{revision + 1}L", request=request), revision + 1)
+    return _publish_revision(table, revision + 1, counter.totals(venues), out_dir)
+
+
+def published_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The changes of every published ``revision``. In that order they lead from the first master to the last."""
+    return _publication(spark, out_dir).history("changes", _CHANGES)
 
 
 def search_and_build_master(warehouse: Warehouse, out_dir: str, run_name: str) -> DataFrame:
@@ -126,13 +142,20 @@ def upsert_master(table: StoredTable, increment: DataFrame) -> DataFrame:
     return with_action(table.read())
 
 
-def _from_searches(warehouse: Warehouse, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The combined rows of the search jobs' tables, and the winner of each venue among them."""
+def _from_searches(warehouse: Warehouse, out_dir: str) -> tuple[DataFrame, RowCounter]:
+    """The winner of each venue among the rows of the search jobs' tables."""
     from_map, from_web, from_market = (job(warehouse, out_dir).table.read() for job in _SEARCHES)
     stacked = listings.stack_listings(from_map, from_web.unionByName(from_market))
     combined = master.align_feeds(stacked, ["row_id", "response_id", "position AS page_position"])
-    tie_break = "row_id NULLS LAST, response_id, page_position"
-    return combined, master.latest_per_venue(candidates(warehouse, combined), tie_break)
+    return _counted_venues(warehouse, combined, _STORED_ROWS_FIRST)
+
+
+def _counted_venues(warehouse: Warehouse, combined: DataFrame, tie_break: str) -> tuple[DataFrame, RowCounter]:
+    """The winner of each venue, and what counts the rows on their way there."""
+    lists = warehouse.domains_and_areas
+    counter = RowCounter(master.with_faults(combined, lists), combined="true", sound="fault IS NULL")
+    placed = master.resolve_neighborhoods(counter.rows.where("fault IS NULL"), lists, warehouse.city)
+    return master.latest_per_venue(placed.drop("fault", "method"), tie_break), counter
 
 
 def _keyed(venues: DataFrame) -> DataFrame:
@@ -173,17 +196,35 @@ def _without_empty_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"nullif({name}, '') AS {name}" if kinds[name] == "string" else name for name in columns))
 
 
-def _publish(warehouse: Warehouse, combined: DataFrame, venues: DataFrame, out_dir: str) -> DataFrame:
-    """Export the venues in directory order with the job's reports, unless there was no input at all."""
+def _publication(spark: SparkSession, out_dir: str) -> Publication:
+    return Publication(spark, f"{out_dir}/master")
+
+
+def _build(venues: DataFrame, counter: RowCounter, out_dir: str) -> DataFrame:
+    """Publish the venues in directory order, unless there was no input at all."""
     ordered = master.in_directory_order(venues)
-    if ordered.isEmpty() and combined.isEmpty():
+    counts = counter.totals(ordered)
+    if counts["combined"]:
+        _publish(ordered, counts, out_dir)
+    else:
         _log.warning("No dataset has rows, so the master is not written")
-        return ordered
-    checked = master.with_faults(combined, warehouse.domains_and_areas)
-    inputs = checked.selectExpr("1 AS read", "int(fault IS NULL) AS sound", "0 AS kept")
-    row_counts = inputs.union(ordered.selectExpr("0 AS read", "0 AS sound", "1 AS kept")).selectExpr(
-        "sum(read) AS combined_rows", "sum(sound - kept) AS duplicate_rows", "sum(kept) AS final_rows"
+    return ordered
+
+
+def _publish_revision(table: StoredTable, revision: int, counts: Mapping[str, int], out_dir: str) -> DataFrame:
+    changes = table.added_by(revision).selectExpr(*_VENUE, f"* EXCEPT ({', '.join(_VENUE)}, request)")
+    ordered = master.in_directory_order(table.read().where("name IS NOT NULL"))
+    _publish(ordered, counts, out_dir, tables={"changes": changes}, revision=revision)
+    return changes.drop("revision")
+
+
+def _publish(ordered: DataFrame, counts: Mapping[str, int], out_dir: str, **version) -> None:
+    row_counts = ordered.selectExpr(
+        f"{counts['combined']}L AS combined_rows",
+        f"{counts['sound']}L - count(*) AS duplicate_rows",
+        "count(*) AS final_rows",
     )
     reports = {"row_counts": row_counts, "top_counts": summaries.top_counts(ordered)}
-    exports.publish(ordered.selectExpr(*master.COLUMNS), f"{out_dir}/master", reports)
-    return ordered
+    spark, exported = ordered.sparkSession, ordered.selectExpr(*master.COLUMNS)
+    publish = partial(_publication(spark, out_dir).publish, exported, **version)
+    concurrently(spark, publish, *exports.report_writes(reports, f"{out_dir}/master"))

@@ -6,10 +6,10 @@ from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import join_salted, prefilter, without_keys
 from venuedex.operators.links import GOOD_FETCH, LATEST_FETCH_FIRST
 from venuedex.operators.ranking import first_per_group, top_per_group
-from venuedex.schemas import TABLES
+from venuedex.schemas import TABLES, no_rows
 from venuedex.sources.exports import write_report
+from venuedex.sources.row_table import RowTable
 from venuedex.sources.scratch import scratch_table
-from venuedex.sources.stored_table import StoredTable
 
 _VISIT = "struct(fetched_at, fetch_id)"
 
@@ -19,14 +19,15 @@ class VisitStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.current = StoredTable.empty(spark, f"{folder}/current", TABLES["site_pages"])
-        self.archive = StoredTable.empty(spark, f"{folder}/archive", TABLES["site_pages"])
+        self.current = RowTable(f"{folder}/current", no_rows(spark, TABLES["site_pages"]), "fetch_id")
+        self.archive = RowTable(f"{folder}/archive", no_rows(spark, TABLES["site_pages"]), "fetch_id")
 
     def file(self, landed: DataFrame) -> None:
         """Take in the visits that neither store has, archive those that they supersede, and report both sizes.
 
         The archive is written first and takes no visit twice, so repeating a pass that was stopped completes it.
-        HTML that stays in ``current`` is copied but not shuffled.
+        A pass writes the visits that arrive or move. Those that stay are copied only out of a file that has lost a
+        quarter of its visits, and are never shuffled.
         """
         current, archived = self.current.read(), self.archive.read().select("fetch_id")
         known = prefilter(archived.union(current.select("fetch_id")), landed, ["fetch_id"])
@@ -35,10 +36,18 @@ class VisitStore:
             visits = current.unionByName(unseen)
             superseded = scratch_table(_superseded(prefilter(visits, unseen, ["url"])))
             moving = scratch_table(superseded.join(prefilter(archived, superseded, ["fetch_id"]), "fetch_id", "anti"))
-            self.archive.add(prefilter(visits, moving, ["fetch_id"]).join(moving, "fetch_id", "left_semi"))
-            self.current.replace(without_keys(visits, superseded, ["fetch_id"]))
+            self.archive.write(inserted=prefilter(visits, moving, ["fetch_id"]).join(moving, "fetch_id", "left_semi"))
+            self.current.write(
+                inserted=without_keys(unseen, superseded, ["fetch_id"]),
+                deleted=superseded.join(unseen.select("fetch_id"), "fetch_id", "left_anti"),
+            )
+            self.current.compact()
         write_report(summarize(self.read(), ["store"], visits="count(*)"), self.folder, "visits")
 
+    def vacuum(self) -> list[str]:
+        """Remove the files that passes have rewritten. See ``Journal.vacuum``."""
+        return self.current.vacuum() + self.archive.vacuum()
+
     def read(self) -> DataFrame:
         """The visits of both stores, each with the name of its ``store``."""
         return assign(self.current.read(), store="'current'").union(assign(self.archive.read(), store="'archive'"))

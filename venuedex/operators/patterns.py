@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from venuedex.functions import text, urls
-from venuedex.functions.sql import literal, literals
+from venuedex.functions.sql import bag_hash, literal, literals
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import join_lookup
 
@@ -42,6 +42,11 @@ class PatternLists:
             entries = entries.union(areas.selectExpr(literal(AREAS), "priority", "lower(name)"))
         return cls(entries, inline_limit)
 
+    def version(self, list_name: str) -> str:
+        """A digest of one list, which changes whenever the list gains or loses a pattern."""
+        own = self._entries.where(f"list_name = {literal(list_name)}")
+        return str(own.selectExpr(bag_hash(["pattern"])).first()[0] or 0)
+
     def with_candidates(self, rows: DataFrame, name: str, list_name: str, haystack: str) -> DataFrame:
         """Add an array of the patterns worth testing against each row's lower-case ``haystack``.
 

@@ -13,8 +13,8 @@ TOP_NEIGHBORHOODS = 15
 TOP_CATEGORIES = 10
 
 
-def coverage(listings: DataFrame, keys: Sequence[str], url: str) -> DataFrame:
-    """How many rows of each group have a rating, a phone, a website and a map link."""
+def coverage(listings: DataFrame, keys: Sequence[str], url: str, **more: str) -> DataFrame:
+    """How many rows of each group have a rating, a phone, a website and a map link, and any ``more`` aggregates."""
     return summarize(
         listings,
         keys,
@@ -23,6 +23,7 @@ def coverage(listings: DataFrame, keys: Sequence[str], url: str) -> DataFrame:
         with_phone=f"count_if(NOT {text.is_missing('phone')})",
         with_website=f"count_if({urls.is_http(url)})",
         with_map_link=f"count_if(NOT {text.is_missing('google_maps_url')})",
+        **more,
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.functions import formats, text
-from venuedex.functions.sql import let, literal, literals
+from venuedex.functions.sql import is_among, let, literal, literals
 from venuedex.operators.columns import assign, assign_once, summarize
 from venuedex.operators.joins import prefilter
 from venuedex.operators.ranking import first_per_group
@@ -75,20 +75,18 @@ def resolve_terms(terms: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def requests_for(terms: Sequence[str], requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """The requests that typed one of the terms, in any case and spacing, completed by requests without a reply.
+    """All requests, completed by requests without a reply, and whether each ``is_given`` among the terms.
 
-    Those stand in for runs that searched for a term without asking the model, and for terms that no run has used.
+    Those stand in for runs that searched without asking the model, and for terms that no run has used. Terms are
+    compared in any case and spacing.
     """
     given = assign(term_table(requests.sparkSession, terms), key=_as_typed("term"))
-
-    def typed_alike(rows: DataFrame) -> DataFrame:
-        return assign(rows, key=_as_typed("raw_term")).join(given, "key", "left_semi")
-
     searched = summarize(landed.where("source = 'free'"), ["run_id"], raw_term="min(query_type)")
-    unasked = typed_alike(searched).join(requests.select("run_id"), "run_id", "left_anti")
-    used = typed_alike(requests).unionByName(unasked, allowMissingColumns=True)
-    unused = given.join(used.select("key").distinct(), "key", "left_anti").withColumnRenamed("term", "raw_term")
-    return used.unionByName(unused, allowMissingColumns=True).drop("key")
+    unasked = searched.join(requests.select("run_id"), "run_id", "left_anti")
+    used = assign(requests.unionByName(unasked, allowMissingColumns=True), key=_as_typed("raw_term"))
+    used = assign(used, is_given=f"coalesce({is_among('key', {row.key for row in given.collect()})}, false)")
+    unused = given.join(used.where("is_given").select("key").distinct(), "key", "left_anti")
+    return used.drop("key").unionByName(unused.selectExpr("term AS raw_term", "true AS is_given"), True)
 
 
 def validate_runs(runs: DataFrame, requests: DataFrame) -> DataFrame:

@@ -181,6 +181,7 @@ def site_pages_compaction(
     landed, store = Warehouse(spark, data_dir)["site_pages"], VisitStore(spark, out_dir or scratch_folder(spark))
     for side in ("<", ">="):
         store.file(landed.where(f"landed_at {side} timestamp({literal(second_pass_at)})"))
+    store.vacuum()
     return store.read().select("fetch_id", "store", "url", "fetched_at", "landed_at", "error", "html")
 
 

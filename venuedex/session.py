@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this length a list of keys is checked value by value, so a lookup in a key index skips pages.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The library adds no artifacts, and without isolation restarted streams reuse their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -3,14 +3,13 @@
 Every writer replaces only its own subfolder of ``out_dir``, never the folder that the caller names.
 """
 
-import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from venuedex.session import concurrently
+from venuedex.schemas import no_rows
 from venuedex.sources.files import Location
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
@@ -22,36 +21,34 @@ _READ_BACK = {"recursiveFileLookup": True, "mode": "FAILFAST"}
 
 _PART_COLUMN = "output"
 
-_log = logging.getLogger(__name__)
 
-
-def write_csv(
-    rows: DataFrame, out_dir: str, *, split_by: str | None = None, keep_others: bool = False, with_bom: bool = True
-) -> str:
+def write_csv(rows: DataFrame, out_dir: str, *, split_by: str | None = None, with_bom: bool = True) -> str:
     """Overwrite ``csv`` with UTF-8 files that have a header, doubled quotes and ISO-8601 times, and return its path.
 
-    ``split_by`` gives each value of a column its own subfolder, and ``keep_others`` leaves the subfolders
-    of values that don't occur. The byte order mark makes spreadsheets recognise the encoding.
+    ``split_by`` gives each value of a column its own subfolder. The byte order mark makes spreadsheets recognise
+    the encoding.
     """
     rows = _prepare(rows, split_by)
     if with_bom:
         rows = rows.withColumnRenamed(rows.columns[0], f"\ufeff{rows.columns[0]}")
-    _writer(rows, split_by, keep_others).options(**_CSV_WRITE).csv(f"{out_dir}/csv")
+    _writer(rows, split_by).options(**_CSV_WRITE).csv(f"{out_dir}/csv")
     return f"{out_dir}/csv"
 
 
-def write_json(rows: DataFrame, out_dir: str, *, split_by: str | None = None, keep_others: bool = False) -> str:
+def write_json(rows: DataFrame, out_dir: str, *, split_by: str | None = None) -> str:
     """Overwrite ``json`` with one record per line, nulls included, and return its path. See ``write_csv``."""
-    _writer(_prepare(rows, split_by), split_by, keep_others).options(**_JSON_WRITE).json(f"{out_dir}/json")
+    _writer(_prepare(rows, split_by), split_by).options(**_JSON_WRITE).json(f"{out_dir}/json")
     return f"{out_dir}/json"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote. CSV cannot tell empty text from null; both come back null."""
     return spark.read.schema(schema).options(**_CSV_READ, **_READ_BACK).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str, *, as_array: bool = False) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, *, as_array: bool = False
+) -> DataFrame:
     """Read back what ``write_json`` wrote, or with ``as_array`` files that each hold one array of records."""
     return spark.read.schema(schema).options(multiLine=as_array, timeZone="UTC", **_READ_BACK).json(path)
 
@@ -68,37 +65,20 @@ def write_report(report: DataFrame, out_dir: str, name: str) -> None:
     _writer(report).options(**_JSON_WRITE).json(f"{out_dir}/reports/{name}")
 
 
+def read_report(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    """A report as it was last written. One that never was has no rows."""
+    path = f"{out_dir}/reports/{name}"
+    return read_json(spark, path, schema) if Location(spark, path).exists() else no_rows(spark, schema)
+
+
 def report_writes(reports: Mapping[str, DataFrame], out_dir: str) -> list[Callable[[], None]]:
     """The actions that write these reports, to run beside a job's other writes."""
     return [partial(write_report, report, out_dir, name) for name, report in reports.items()]
 
 
-def publish(
-    rows: DataFrame,
-    out_dir: str,
-    reports: Mapping[str, DataFrame] | None = None,
-    *,
-    split_by: str | None = None,
-    keep_others: bool = False,
-) -> None:
-    """Write rows as CSV and as JSON, along with the job's reports."""
-    concurrently(
-        rows.sparkSession,
-        partial(write_csv, rows, out_dir, split_by=split_by, keep_others=keep_others),
-        partial(write_json, rows, out_dir, split_by=split_by, keep_others=keep_others),
-        *report_writes(reports or {}, out_dir),
-    )
-    _log.info("Published %s", out_dir)
-
-
-def publish_empty(values: DataFrame, out_dir: str, *, split_by: str) -> None:
-    """Overwrite the published outputs of these values with no rows. A write without them would leave them stale."""
-    no_rows = _prepare(values.limit(0), split_by)
-    for (name,) in values.selectExpr(_part_name(split_by)).toLocalIterator():
-        for kind in ("csv", "json"):
-            path = f"{out_dir}/{kind}/{_PART_COLUMN}={name}"
-            if Location(values.sparkSession, path).exists():
-                _writer(no_rows, split_by).format(kind).save(path)
+def part_folder(value: str) -> str:
+    """The subfolder that ``split_by`` gives a value."""
+    return f"concat('{_PART_COLUMN}=', {_part_name(value)})"
 
 
 def _part_name(value: str) -> str:
@@ -115,6 +95,6 @@ def _prepare(rows: DataFrame, split_by: str | None) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def _writer(rows: DataFrame, split_by: str | None = None, keep_others: bool = False) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+def _writer(rows: DataFrame, split_by: str | None = None) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(_PART_COLUMN) if split_by else writer

@@ -1,11 +1,21 @@
 """The few file system calls that Spark's readers and writers don't offer."""
 
 import uuid
+from collections.abc import Callable, Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileState(NamedTuple):
+    """A file's path below the folder that was listed, its bytes, and when it was last written, in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
 class Location:
     """A path on any file system that the cluster's Hadoop configuration can reach."""
 
@@ -20,6 +30,14 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def files(self) -> list[FileState]:
+        """The files at any depth that Spark's readers would take, or this file itself."""
+        return sorted(self._walk(self._path, "")) if self.exists() else []
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:
@@ -45,17 +63,39 @@ class Location:
         matches = self._system.globStatus(self._new_path(self._path, f"*/{file_name}")) or []
         return sorted(match.getPath().getParent().getName() for match in matches)
 
+    def _walk(self, folder, prefix: str) -> Iterator[FileState]:
+        for status in self._system.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from self._walk(status.getPath(), f"{prefix}{name}/")
+            else:
+                yield FileState(prefix + name, status.getLen(), status.getModificationTime())
 
-class TemporaryFolder(Location):
-    """A new folder with a random name below ``parent``. It is removed when the application ends, at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/venuedex-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+class NewFolder(Location):
+    """A folder that is made here and now. Only such a folder, or what is written into it, can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self.path)
+            raise FileExistsError(path)
         self.make_folder()
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_files(self, is_unwanted: Callable[[str], bool]) -> None:
+        for file in self.files():
+            if is_unwanted(file.name):
+                self._system.delete(self._new_path(self._path, file.name), False)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder with a random name below ``parent``. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/venuedex-{uuid.uuid4().hex}")
+        self._system.deleteOnExit(self._path)

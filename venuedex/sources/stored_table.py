@@ -1,26 +1,24 @@
-"""A Parquet table that a stopped job cannot leave half changed."""
+"""A Parquet table that grows by appends, and that a stopped job cannot leave half changed."""
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
 from collections.abc import Callable, Sequence
-from itertools import groupby, takewhile
+from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from venuedex.operators.joins import key_bucket, prefilter
 from venuedex.schemas import no_rows
-from venuedex.sources.files import Location
+from venuedex.sources.journal import Journal
+from venuedex.sources.key_index import INDEX_COLUMNS, KeyProbe, bucket_count, index_writer
 
 # Reading gets slower with every write, so this many of one level are folded into one of the next level.
 FOLD_AFTER = 10
-BUCKETS = 32
+# Lookups scan a write of up to this size until it is folded. A larger one is indexed when the next one comes.
+INDEX_FROM_BYTES = 8 << 20
 
-_REPLACED = "_replaced.json"
 _BEFORE_ALL_WRITES = -1
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -29,18 +27,20 @@ _log = logging.getLogger(__name__)
 
 
 class _Write(NamedTuple):
-    """A folder that stands for the writes from ``first`` to ``number``. Its name is ``<number>-<kind>-<suffix>``."""
+    """A folder that stands for the writes from ``first`` to ``number``. It is a key index if it has ``buckets``."""
 
     number: int
     level: int
     first: int
+    buckets: int
     folder: str
 
     @classmethod
     def named(cls, folder: str) -> _Write:
-        number, kind, _ = folder.split("-")
+        number, kind, suffix = folder.split("-")
         plain = {"added": (0, number), "snapshot": (0, _BEFORE_ALL_WRITES)}
-        return cls(int(number), *map(int, plain.get(kind) or kind.split("_")[1:]), folder)
+        buckets = suffix.partition("_")[2] or 0
+        return cls(*map(int, [number, *(plain.get(kind) or kind.split("_")[1:]), buckets]), folder)
 
     @property
     def is_snapshot(self) -> bool:
@@ -48,21 +48,21 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A folder of numbered Parquet writes, each of which adds rows and may replace those that meet a condition.
+    """A journal of Parquet writes, each of which adds rows or is a snapshot that replaces all.
 
-    A write counts once Spark has put its ``_SUCCESS`` marker there, so readers see the table before
-    or after it and never in between. Nothing is rewritten or deleted. One job writes at a time.
+    A write counts once Spark has put its marker there, so readers see the table before or after it and never in
+    between. One job writes at a time.
 
     ``initial`` is what the table holds before its first write, and fixes its schema. ``merge`` reduces rows to one
     per key and may be applied to any of them first; with it, ``add`` is an upsert. Only recent writes of similar
-    size are folded together, so a row is copied a logarithmic number of times. With ``keys``, folds and snapshots
-    are partitioned by a hash of those columns, and looking up a few keys reads only their partitions.
+    size are folded together, so a row is copied a logarithmic number of times. With ``keys``, all but the last few
+    small writes are key indexes, and a lookup reads about one page per key from each.
     """
 
     def __init__(self, path: str, initial: DataFrame, merge: Merge | None = None, keys: Sequence[str] = ()) -> None:
         self.path = path
         self._spark = initial.sparkSession
-        self._location = Location(self._spark, path)
+        self._journal = Journal(self._spark, path)
         self._initial = initial
         self._merge = merge or (lambda rows: rows)
         self._keys = keys
@@ -75,102 +75,105 @@ class StoredTable:
         return cls(path, no_rows(spark, schema), merge, keys)
 
     def was_written(self) -> bool:
-        return bool(self._writes())
+        return bool(_writes(self._journal))
 
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+    def next_number(self) -> int:
+        return self._journal.next_number()
+
+    def read(self, touched_by: DataFrame | KeyProbe | None = None) -> DataFrame:
         """The table as it stands now. Later writes don't change the returned rows.
 
-        With ``touched_by``, only the keys that occur there are read, along with a few others. Each comes whole.
+        With ``touched_by``, only the keys that occur there are read, along with a few others. See ``KeyProbe``.
         """
-        live = self._live(self._writes())
-        buckets = None
-        if touched_by is not None and any(map(self._is_bucketed, live)):
-            buckets = [row[0] for row in touched_by.selectExpr(key_bucket(self._keys, BUCKETS)).distinct().collect()]
-        rows = self._replay(None if live and live[0].is_snapshot else self._initial, live, buckets)
-        if touched_by is not None:
-            rows = prefilter(rows, touched_by, self._keys)
+        probe = KeyProbe(touched_by, self._keys) if isinstance(touched_by, DataFrame) else touched_by
+        live = _live(_writes(self._journal))
+        initial = [] if live and live[0].is_snapshot else [self._initial]
+        rows = reduce(DataFrame.union, [*initial, *self._scans(live, probe)])
+        rows = probe.narrow(rows) if probe else rows
         return self._merge(rows) if live and not live[-1].is_snapshot else rows
 
+    def added_by(self, batch_id: int | None) -> DataFrame | None:
+        """The rows that a batch added, or None if it is not there. The last batch is, even after a vacuum."""
+        done = [write for write in _writes(self._journal) if write.first == write.number == batch_id]
+        return self._scans(done[:1])[0] if done else None
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append or upsert rows and return them as stored. A batch that is there already is not added again."""
-        done = [write for write in self._writes() if write.first == write.number == batch_id]
-        return self._load(done[:1] or [self._commit(rows, "added", batch_id)])
-
-    def replace(self, rows: DataFrame, where: str | None = None) -> DataFrame:
-        """Swap all rows, or those that meet a condition, for these, and return them as stored."""
-        return self._load([self._commit(rows, "added", replaced=[where]) if where else self._commit(rows, "snapshot")])
+        if (stored := self.added_by(batch_id)) is not None:
+            return stored
+        added = self._write(rows, "added", batch_id)
+        live = self._fold(_live(_writes(self._journal)))
+        for earlier in live[:-1] if self._keys else ():
+            if not earlier.buckets and self._size([earlier]) > INDEX_FROM_BYTES:
+                self._index(earlier)
+        return self._scans([added])[0]
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Swap all rows for these, and return them as stored."""
+        snapshot = self._write(rows, "snapshot")
+        return self._scans([self._index(snapshot) if self._keys else snapshot])[0]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a retention job may remove once no reader uses them."""
-        writes = self._writes()
-        live = self._live(writes)
-        return [f"{self.path}/{old.folder}" for old in writes if old not in live and old.number < live[-1].number]
-
-    def _writes(self) -> list[_Write]:
-        writes = map(_Write.named, self._location.subfolders_holding("_SUCCESS"))
-        return sorted(writes, key=lambda write: (write.number, -write.first))
-
-    @staticmethod
-    def _live(writes: list[_Write]) -> list[_Write]:
-        live = []
-        for write in reversed(writes):
-            if not live or write.number < live[0].first:
-                live.insert(0, write)
-        return live
-
-    def _commit(self, rows: DataFrame, kind: str, number: int | None = None, replaced: Sequence[str] = ()) -> _Write:
-        writes = self._writes()
-        if number is None:
-            number = writes[-1].number + 1 if writes else 0
-        committed = self._write(rows, number, kind, replaced)
-        self._fold(self._live([*writes, committed]))
-        return committed
-
-    def _fold(self, live: list[_Write]) -> None:
+        """The folders that may be removed once no reader uses them."""
+        return [f"{self.path}/{name}" for name in superseded_writes(self._journal)]
+
+    def vacuum(self) -> list[str]:
+        """Remove the writes that were folded, indexed or replaced. See ``Journal.vacuum``."""
+        return self._journal.vacuum(superseded_writes(self._journal))
+
+    def _fold(self, live: list[_Write]) -> list[_Write]:
         level = live[-1].level
         peers = list(takewhile(lambda write: write.level == level and not write.is_snapshot, reversed(live)))[::-1]
-        if len(peers) >= FOLD_AFTER:
-            replaced = sorted({condition for own in self._conditions(peers).values() for condition in own})
-            rows = self._merge(self._replay(None, peers))
-            folded = self._write(rows, peers[-1].number, f"fold_{level + 1}_{peers[0].first}", replaced)
-            self._fold([*live[: -len(peers)], folded])
-
-    def _write(self, rows: DataFrame, number: int, kind: str, replaced: Sequence[str]) -> _Write:
-        write = _Write.named(f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
-        folder, rows = f"{self.path}/{write.folder}", rows.selectExpr(*self._initial.columns)
-        if replaced:
-            Location(self._spark, f"{folder}/{_REPLACED}").write_text(json.dumps(replaced))
-        writer = rows.write
-        if self._is_bucketed(write):
-            rows = rows.selectExpr("*", f"{key_bucket(self._keys, BUCKETS)} AS key_bucket")
-            writer = rows.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(folder)
-        _log.info("Stored %s", folder)
-        return write
-
-    def _is_bucketed(self, write: _Write) -> bool:
-        return bool(self._keys) and write.first < write.number
-
-    def _conditions(self, writes: Sequence[_Write]) -> dict[_Write, list[str]]:
-        """For the writes that replace rows, the conditions of which those rows meet at least one."""
-        replacing = self._location.subfolders_holding(_REPLACED)
-        files = {write: f"{self.path}/{write.folder}/{_REPLACED}" for write in writes if write.folder in replacing}
-        return {write: json.loads(Location(self._spark, file).read_text()) for write, file in files.items()}
-
-    def _replay(self, rows: DataFrame | None, writes: Sequence[_Write], buckets: list[int] | None = None) -> DataFrame:
-        """Apply writes to rows. Consecutive plain additions share one scan."""
-        conditions = self._conditions(writes)
-        alone = {write: write for write in writes if write in conditions or self._is_bucketed(write)}
-        for write, group in groupby(writes, alone.get):
-            if rows is not None and write in conditions:
-                rows = rows.where(" AND ".join(f"({condition}) IS NOT TRUE" for condition in conditions[write]))
-            added = self._load(list(group), buckets)
-            rows = added if rows is None else rows.union(added)
-        return rows
-
-    def _load(self, writes: list[_Write], buckets: list[int] | None = None) -> DataFrame:
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        if not self._is_bucketed(writes[0]):
-            return self._spark.read.schema(self._initial.schema).parquet(*folders)
-        rows = self._spark.read.schema(f"{self._initial.schema.toDDL()}, key_bucket int").parquet(*folders)
-        return (rows if buckets is None else rows.where(F.col("key_bucket").isin(buckets))).drop("key_bucket")
+        if len(peers) < FOLD_AFTER:
+            return live
+        rows = self._merge(reduce(DataFrame.union, self._scans(peers)))
+        buckets = bucket_count(self._size(peers)) if self._keys else 0
+        folded = self._write(rows, f"fold_{level + 1}_{peers[0].first}", peers[-1].number, buckets)
+        return self._fold([*live[: -len(peers)], folded])
+
+    def _index(self, plain: _Write) -> _Write:
+        kind = "snapshot" if plain.is_snapshot else "added"
+        return self._write(self._scans([plain])[0], kind, plain.number, bucket_count(self._size([plain])))
+
+    def _size(self, writes: Sequence[_Write]) -> int:
+        return sum(self._journal.location(write.folder).size() for write in writes)
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None = None, buckets: int = 0) -> _Write:
+        name = self._journal.begin(kind, number, f"_{buckets}" if buckets else "")
+        rows = rows.selectExpr(*self._initial.columns)
+        writer = index_writer(rows, self._keys, buckets) if buckets else rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("append").parquet(f"{self.path}/{name}")
+        _log.info("Stored %s/%s", self.path, name)
+        return _Write.named(name)
+
+    def _scans(self, writes: Sequence[_Write], probe: KeyProbe | None = None) -> list[DataFrame]:
+        """One scan of all plain writes, and one of each index."""
+        schema = self._initial.schema
+        plain = [f"{self.path}/{write.folder}" for write in writes if not write.buckets]
+        scans = [self._spark.read.schema(schema).parquet(*plain)] if plain else []
+        for write in writes:
+            if write.buckets:
+                reader = self._spark.read.schema(f"{schema.toDDL()}, {INDEX_COLUMNS}")
+                rows = reader.parquet(f"{self.path}/{write.folder}")
+                scans.append((probe.skip(rows, write.buckets) if probe else rows).selectExpr(*schema.names))
+        return scans
+
+
+def superseded_writes(journal: Journal) -> list[str]:
+    """The folders of a stored table that it no longer reads, except the last batch's, which a restart may ask for."""
+    writes = _writes(journal)
+    live = _live(writes)
+    return [old.folder for old in writes if old not in live and old.first < live[-1].number]
+
+
+def _writes(journal: Journal) -> list[_Write]:
+    return sorted(map(_Write.named, journal.committed()), key=lambda write: (write.number, -write.first, write.buckets))
+
+
+def _live(writes: list[_Write]) -> list[_Write]:
+    live = []
+    for write in reversed(writes):
+        if not live or write.number < live[0].first:
+            live.insert(0, write)
+    return live

@@ -1,5 +1,7 @@
 """The folder of input tables."""
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,28 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 from venuedex.city import City
 from venuedex.operators.patterns import PatternLists
 from venuedex.schemas import TABLES, no_rows
-from venuedex.sources.files import Location
+from venuedex.sources.files import FileState, Location
 
 
 class Warehouse:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, **given: DataFrame) -> None:
         self.spark = spark
         self.path = path
-        self._tables: dict[str, DataFrame] = {}
+        self._given = {table: rows.to(no_rows(spark, TABLES[table]).schema) for table, rows in given.items()}
+        self._tables = dict(self._given)
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table under its declared schema. Its files are listed once, so a job sees one state of it."""
         if table not in self._tables:
-            self._tables[table] = self.spark.read.schema(TABLES[table]).parquet(self._path_of(table))
+            self._tables[table] = self._open(table)
         return self._tables[table]
 
+    def with_tables(self, **given: DataFrame) -> Warehouse:
+        """The same folder with some tables taken from elsewhere, such as other domain lists."""
+        return Warehouse(self.spark, self.path, **(self._given | given))
+
     def optional(self, table: str) -> DataFrame:
         """A table that may not have been written yet, and then has no rows."""
         exists = table in self._tables or Location(self.spark, self._path_of(table)).exists()
         return self[table] if exists else no_rows(self.spark, TABLES[table])
 
+    def with_manifest(self, table: str) -> tuple[DataFrame, list[FileState] | None]:
+        """An optional table as it is now, and its files. A table taken from elsewhere has no manifest.
+
+        The files are listed first, so a change in between shows in the next manifest and is not missed.
+        """
+        if table in self._given:
+            return self._given[table], None
+        files = Location(self.spark, self._path_of(table)).files()
+        return self._open(table) if files else no_rows(self.spark, TABLES[table]), files
+
     @cached_property
     def city(self) -> City:
         return City.from_session(self.spark)
@@ -43,5 +60,8 @@ class Warehouse:
         """The domain lists together with the gazetteer."""
         return PatternLists.of(self["domain_rules"], self["areas"])
 
+    def _open(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table]).parquet(self._path_of(table))
+
     def _path_of(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"

@@ -14,6 +14,7 @@ from venuedex.operators.responses import SEARCH
 from venuedex.operators.terms import normalize_terms
 from venuedex.schemas import TABLES, no_rows
 from venuedex.session import concurrently
+from venuedex.sources.key_index import KeyProbe
 from venuedex.sources.scratch import scratch_table
 from venuedex.sources.warehouse import Warehouse
 from venuedex.streaming.job import LANDING_ORDER, StreamJob
@@ -31,8 +32,8 @@ class VenueIngest(StreamJob):
     2. ``claims`` gets the sightings of the searches that the batch touched, judged anew.
     3. ``venues`` gets a new decision on each key among those claims, which may withdraw the venue.
 
-    ``pages``, ``claims`` and ``stored``, a copy of the stored keys, are partitioned by key. A batch reads only the
-    partitions that it touches and the last few writes, and no join shuffles a chain's name or the portal's URL.
+    ``pages``, ``claims`` and ``stored``, a copy of the stored keys, are indexed by key. A batch reads only the
+    pages that hold its keys and the last few writes, and no join shuffles a chain's name or the portal's URL.
     """
 
     api: ClassVar[responses.SearchApi]
@@ -79,8 +80,9 @@ class VenueIngest(StreamJob):
         judge = partial(self._judge_searches, batch, batch_id)
         claimed, *_ = concurrently(self.spark, judge, set_aside, self._copy_stored_keys)
 
-        stored = assign(self.stored.read(touched_by=claimed), is_stored="true")
-        contest = self.claims.read(touched_by=claimed).unionByName(stored, allowMissingColumns=True)
+        probe = KeyProbe(claimed, self.keys)
+        stored = assign(self.stored.read(touched_by=probe), is_stored="true")
+        contest = self.claims.read(touched_by=probe).unionByName(stored, allowMissingColumns=True)
         winners = first_per_group(contest, self.keys, f"is_stored NULLS LAST, {_ARRIVAL}").where("is_stored IS NULL")
         self.venues.add(assign(self.describe(winners), batch_id=f"{batch_id}L"), batch_id)
 

@@ -12,6 +12,7 @@ from venuedex.operators.joins import not_before
 from venuedex.schemas import TABLES, no_rows
 from venuedex.session import concurrently
 from venuedex.sources.files import Location
+from venuedex.sources.row_table import RowTable
 from venuedex.sources.stored_table import Merge, StoredTable
 from venuedex.sources.warehouse import Warehouse
 
@@ -33,7 +34,7 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self.out_dir = out_dir
         self._checkpoint = f"{out_dir}/checkpoint"
-        self._tables: list[StoredTable] = []
+        self._tables: list[StoredTable | RowTable] = []
 
     def combine(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         """Make one stream of the input streams."""
@@ -48,9 +49,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output after the batches merged so far."""
 
-    def start(self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Read ``<landing_dir>/<table>`` at an interval such as '1 minute', or else catch up once and stop."""
+    def start(
+        self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None, *, vacuum: bool = False
+    ) -> StreamingQuery:
+        """Read ``<landing_dir>/<table>`` at an interval such as '1 minute', or else catch up once and stop.
+
+        With ``vacuum``, each batch first removes what this application's earlier batches superseded. Readers of the
+        tables then have until the batch after next to finish.
+        """
         writer = self._writer(landing_dir, files_per_batch)
+        if vacuum:
+            writer = writer.foreachBatch(self._vacuum_and_merge)
         return (writer.trigger(processingTime=every) if every else writer).start()
 
     def backfill(self, batches: int = 3) -> DataFrame:
@@ -81,6 +90,11 @@ class StreamJob(ABC):
         self._tables.append(StoredTable(f"{self.out_dir}/{name}", initial, merge, keys))
         return self._tables[-1]
 
+    def _vacuum_and_merge(self, batch: DataFrame, batch_id: int) -> None:
+        for table in self._tables:
+            table.vacuum()
+        self.merge(batch, batch_id)
+
     def _has_run(self) -> bool:
         return Location(self.spark, self._checkpoint).exists()
 

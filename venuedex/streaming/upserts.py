@@ -1,4 +1,4 @@
-"""Keeping the master, the link lists and the suppression list current."""
+"""Keeping the master, the link lists, the store of visits and the suppression list current."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from venuedex.functions import urls
 from venuedex.jobs.master import candidates
+from venuedex.jobs.visits import VisitStore
 from venuedex.operators import contacts, links, listings, master
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.ranking import first_per_group
@@ -55,6 +56,23 @@ class SiteLinks(StreamJob):
         return self.links.read()
 
 
+class VisitFiling(StreamJob):
+    """The current and the archived visits. Run with ``vacuum``, it keeps both stores close to their live size."""
+
+    inputs = {"site_pages": LANDING_ORDER}
+
+    def __init__(self, warehouse: Warehouse, out_dir: str) -> None:
+        super().__init__(warehouse, out_dir)
+        self.store = VisitStore(self.spark, out_dir)
+        self._tables += [self.store.current, self.store.archive]
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.file(batch)
+
+    def result(self) -> DataFrame:
+        return self.store.read()
+
+
 class SuppressionList(StreamJob):
     """The numbers not to contact again: those in the log and those that an attempt has reached."""
 
