@@ -1,11 +1,13 @@
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, table
+from tests.llm.corpora import ODD_TEXTS, documents, long_text, table
 from tests.support import frame, records, tuples
-from venuedex.llm.language_id import identify_language, train_language_model
+from venuedex.llm.language_id import LanguageModel, identify_language, train_language_model
 from venuedex.llm.queries import document_languages, read_table
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -49,10 +51,37 @@ def test_the_whole_text_counts(spark, corpus, model):
     assert identify_language(docs, model).first().lang_pred == "de"
 
 
+@pytest.mark.parametrize("languages", [3, 20])
+def test_logits_equal_a_plain_loop_over_subwords(languages):
+    random = np.random.default_rng(1)
+    embeddings, weights = random.normal(size=(1 << 17, 16)), random.normal(size=(16, languages + 1))
+    texts, expected = ["", "É, é!", "x" * 32_745, "across the border", "漢字 12 かな", long_text(1, 20_000), "a"], []
+    for text in texts:
+        data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+        subwords = [data[at : at + size].ljust(size, b"\xff") for at in range(len(data)) for size in (2, 3, 5)]
+        buckets = [int.from_bytes(part + b"\x01", "little") * 0x9E3779B97F4A7C15 % 2**64 >> 47 for part in subwords]
+        expected.append(embeddings[buckets].mean(axis=0) @ weights)
+    model = LanguageModel(tuple(map(str, range(languages))), embeddings, weights)
+    np.testing.assert_allclose(model.logits(pa.array(texts)), expected, atol=1e-9)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = LanguageModel(("de", "en"), np.ones((1 << 17, 16)), np.ones((16, 3)))
+    assert identify_language(documents(spark, [(1, "words")]), undecided).first().lang_pred == "de"
+
+
+def test_texts_that_are_mostly_numbers_teach_their_language(spark):
+    sentences = {"en": "The weather was mild throughout the year.", "de": "Zwischen Januar und März schneit es häufig."}
+    rows = [(n, f"{f'{n} ' * 9000}{sentences[lang]}{' 7' * 9000}", lang) for n, lang in enumerate(["en", "de"] * 6)]
+    docs = frame(spark, LABELLED, rows)
+    found = identify_language(docs, train_language_model(docs)).select("doc_id", "lang_pred", "rejected")
+    assert tuples(found) == [(number, lang, False) for number, _, lang in rows]
+
+
 def test_more_languages_than_dimensions(spark):
     rows = [(number, f"{letter * 3} {letter * 5}", letter) for number, letter in enumerate("abcdefghijklmnopqrst")]
     docs = frame(spark, LABELLED, rows)
-    assert identify_language(docs, train_language_model(docs, steps=1000)).where("lang != lang_pred").count() == 0
+    assert identify_language(docs, train_language_model(docs, min_spans=1000)).where("lang != lang_pred").count() == 0
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,8 @@
 """Language identification by averaged hashed subword embeddings and a linear softmax, with calibrated rejection."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuedex.llm.arrays import list_sums, offsets_of
+from venuedex.llm.arrays import list_array, list_sums, mix, offsets_of
 from venuedex.llm.tasks import Columns, PerWorker, with_text_columns
 from venuedex.llm.texts import Texts
+from venuedex.operators.ranking import first_per_group
+from venuedex.sources.scratch import scratch_table
 
 UNDETERMINED = "und"
 
@@ -22,7 +25,8 @@ _DIMENSIONS = 16
 # Training sees spans of these many bytes, so that the model also learns to judge a few words.
 _SPAN_BYTES = (16, 256)
 _LEARNING_RATE = 0.5
-_UNFAMILIAR_SHARE = 0.2
+# One step on unfamiliar text is taken for this many on labelled spans.
+_SPANS_PER_UNFAMILIAR = 4
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = np.geomspace(0.25, 8, 61)
 _POSITIONS_AT_ONCE = 1 << 15
@@ -78,32 +82,37 @@ def train_language_model(
     docs: DataFrame,
     *,
     max_examples: int = 10_000,
-    example_chars: int = 1000,
-    steps: int = 8000,
+    spans_per_example: int = 2,
+    min_spans: int = 8000,
     false_reject_rate: float = 0.001,
     threshold_range: tuple[float, float] = (0.5, 0.6),
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample. ``doc_id`` only decides which rows are drawn.
 
-    The sample has at most ``max_examples`` rows, shared equally among the languages, and of each a passage of at
-    most ``example_chars`` characters from a hashed position. Four fifths are fitted in ``steps`` steps of stochastic
-    gradient descent. The rest calibrate: the softmax temperature is the one of least log loss, and the threshold is
-    the score within ``threshold_range`` that turns away ``false_reject_rate`` of the right answers.
+    The sample has at most ``max_examples`` rows, shared equally among the languages. Their texts are used whole and
+    stay on the executors. Four fifths are fitted, by one step of stochastic gradient descent on each of
+    ``spans_per_example`` spans from anywhere in the text, or on more if the sample would give under ``min_spans``.
+    The rest calibrate: the softmax temperature is the one of least log loss, and the threshold is the score within
+    ``threshold_range`` that turns away ``false_reject_rate`` of the right answers.
 
-    Rows with a null ``lang``, or with no letter in their text, teach nothing, and a repeated passage counts once.
-    Without any such row the model knows no language and rejects every text.
+    Rows with a null ``lang``, or with no letter in their text, teach nothing, and a repeated text counts once.
+    Without any other row the model knows no language and rejects every text.
     """
-    sample = _draw_examples(docs.where("lang IS NOT NULL"), max_examples, example_chars, seed)
+    examples = _draw_examples(docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)), max_examples, seed)
+    count = max(spans_per_example, ceil(min_spans / max(min(examples.count(), max_examples), 1)))
+    drawn = with_text_columns(examples, "spans array<binary>", partial(_draw_spans, count=count), ["text", "example"])
+    sample = drawn.drop("text").orderBy("turn", "example").limit(max_examples).toArrow().sort_by("lang")
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    texts = sample["text"].combine_chunks()
     # The sample is sorted by language, and each language's first rows are fitted however few it has.
     calibrates = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_SHARE == 0
-    factors = _fit(_normalized(texts.filter(~calibrates)), labels[~calibrates], len(languages), steps, seed)
+    spans = Texts.of(pc.list_flatten(sample["spans"].combine_chunks().filter(~calibrates)))
+    factors = _fit(spans, np.repeat(labels[~calibrates], count), len(languages), seed)
     model = LanguageModel(tuple(languages), *factors, threshold=threshold_range[0])
     if not calibrates.any():
         return model
-    temperature, threshold = _calibrate(model.logits(texts.filter(calibrates)), labels[calibrates], false_reject_rate)
+    held_back = examples.where(f"example IN ({', '.join(map(str, sample['example'].to_numpy()[calibrates]))})")
+    temperature, threshold = _calibrate(*_logits_and_labels(held_back, model), false_reject_rate)
     return replace(model, temperature=temperature, threshold=float(np.clip(threshold, *threshold_range)))
 
 
@@ -123,21 +132,36 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _draw_examples(labelled: DataFrame, max_examples: int, example_chars: int, seed: int) -> pa.Table:
-    """A row's ``turn`` is the place that a random order would give it within its language."""
+def _draw_examples(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
+    """About so many distinct rows. A row's ``turn`` is the place that a random order gives it within its language."""
     by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(by_size.limit(max_examples).collect())
-    if not sizes:
-        return pa.table({"lang": pa.array([], pa.string()), "text": pa.array([], pa.string())})
+    sizes = dict(by_size.limit(max_examples).collect()) or {UNDETERMINED: 0}
     size = F.try_element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values()))), F.col("lang"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 52))
-    position = 1 + draw % F.greatest(F.length("text") - example_chars + 1, F.lit(1))
-    passage = F.make_valid_utf8(F.substring("text", position, example_chars))
-    drawn = labelled.select("lang", passage.alias("text"), (draw / (1 << 52) * size).alias("turn"))
-    drawn = drawn.where(F.col("turn") < max_examples / len(sizes)).where(F.col("text").rlike(_LETTER))
-    sample = drawn.orderBy("turn", "lang", "text").limit(max_examples).toArrow()
-    distinct = sample.group_by(["lang", "text"], use_threads=False).aggregate([("turn", "min")])
-    return distinct.sort_by([("lang", "ascending"), ("turn_min", "ascending"), ("text", "ascending")])
+    drawn = labelled.select(
+        "lang",
+        F.make_valid_utf8("text").alias("text"),
+        (draw / (1 << 52) * size).alias("turn"),
+        F.xxhash64(F.lit(seed), "lang", "text").alias("example"),
+    )
+    return scratch_table(first_per_group(drawn.where(F.col("turn") < max_examples / len(sizes)), ["example"], "turn"))
+
+
+def _draw_spans(texts: pa.Array, seeds: pa.Array, count: int) -> Columns:
+    """Spans of each normalised text, with the few bytes after them that their last subwords reach into."""
+    texts, rows = _normalized(texts), np.repeat(np.arange(len(texts)), count)
+    chance = mix(mix(seeds.to_numpy())[:, None] + np.arange(count, dtype=np.uint64)).ravel()
+    available, (shortest, longest) = texts.lengths[rows] - len(_PADDING), _SPAN_BYTES
+    lengths = np.minimum((shortest * (longest / shortest) ** ((chance >> 32) / 2**32)).astype(np.int64), available)
+    starts = texts.offsets[rows] + (mix(chance) >> 1).astype(np.int64) % (available - lengths + 1)
+    return [list_array(np.arange(len(texts) + 1) * count, texts.slices(starts, lengths + len(_PADDING)).to_arrow())]
+
+
+def _logits_and_labels(examples: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    shared = PerWorker(examples.sparkSession, lambda: model)
+    scored = with_text_columns(examples, "logits array<double>", lambda texts: [shared.get().logits(texts).tolist()])
+    rows = scored.select("example", "lang", "logits").toArrow().sort_by("example")
+    return np.stack(rows["logits"].to_numpy()), pc.index_in(rows["lang"], pa.array(model.languages)).to_numpy()
 
 
 def _normalized(texts: pa.Array) -> Texts:
@@ -156,7 +180,7 @@ def _subword_buckets(octets: np.ndarray) -> list[np.ndarray]:
     return [(subword * 0x9E3779B97F4A7C15 >> 64 - _BUCKET_BITS).view(np.int64) for subword in subwords]
 
 
-def _fit(texts: Texts, labels: np.ndarray, languages: int, steps: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit(spans: Texts, labels: np.ndarray, languages: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The subwords of an unknown language fall into random buckets, so those are the examples of unfamiliar text.
 
     Every embedding starts out speaking for that class, and training has to win it over to a language.
@@ -164,16 +188,12 @@ def _fit(texts: Texts, labels: np.ndarray, languages: int, steps: int, seed: int
     random = np.random.default_rng(seed)
     weights = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, languages + 1)).astype(np.float32)
     embeddings = np.tile(weights[:, -1], (1 << _BUCKET_BITS, 1))
-    if not languages:
-        return embeddings, weights
-    examples = np.resize(random.permutation(len(labels)), steps)
-    available = texts.lengths[examples] - len(_PADDING)
-    lengths = np.minimum(np.exp(random.uniform(*np.log(_SPAN_BYTES), steps)).astype(np.int64), available)
-    starts = texts.offsets[examples] + random.integers(available - lengths + 1)
-    rates = np.linspace(_LEARNING_RATE, 0, steps, endpoint=False, dtype=np.float32)
-    labels = np.where(random.random(steps) < _UNFAMILIAR_SHARE, languages, labels[examples])
-    for label, start, length, rate in zip(labels, starts, lengths, rates, strict=True):
-        buckets, counts = np.unique(_subword_buckets(texts.octets[start : start + length]), return_counts=True)
+    scrambled = random.permutation(len(spans))[: len(spans) // _SPANS_PER_UNFAMILIAR]
+    steps = random.permutation([*enumerate(labels), *((span, languages) for span in scrambled)])
+    rates = np.linspace(_LEARNING_RATE, 0, len(steps), endpoint=False, dtype=np.float32)
+    for (span, label), rate in zip(steps, rates, strict=True):
+        octets = spans.octets[spans.offsets[span] : spans.offsets[span + 1] - len(_PADDING)]
+        buckets, counts = np.unique(_subword_buckets(octets), return_counts=True)
         if label == languages:
             buckets ^= random.integers(1, len(embeddings))
         shares, vectors = (counts / counts.sum()).astype(np.float32), embeddings[buckets]
