@@ -9,7 +9,7 @@ from tests.llm.brute_force import lower_ascii
 from tests.llm.corpora import table
 from tests.support import frame, records, tuples
 from venuedex.llm.queries import LISTED_URL_RULES, url_verdicts
-from venuedex.llm.url_filter import filter_urls, mine_block_rules
+from venuedex.llm.url_filter import filter_urls, mine_block_rules, rule_quality
 
 
 def listed(spark, rules=LISTED_URL_RULES):
@@ -69,6 +69,8 @@ def test_mined_rules_judge_held_out_urls(spark, mined):
     rows = made_up_urls(2, 300)
     verdicts = filter_urls(pages(spark, enumerate(url for url, _ in rows)), listed(spark, []), mined)
     assert [row[1] == "block" for row in tuples(verdicts.select("page_id", "verdict"))] == [bad for _, bad in rows]
+    others = [("http://casino.test/", False), *[("http://casino.test/a", True)] * 3, (None, True), ("x", True)]
+    assert tuples(rule_quality(labelled(spark, others), mined)) == [(0.75, 0.6)]
 
 
 def test_long_urls_lose_no_combination(spark):
@@ -76,7 +78,8 @@ def test_long_urls_lose_no_combination(spark):
     examples = [(sorted(chance.sample(range(10, 36), 13)), chance.random() < 0.4) for _ in range(120)]
     everywhere, in_bad = Counter(), Counter()
     for words, is_bad in examples:
-        subsets = [subset for size in (1, 2, 3) for subset in combinations([f"path:{word}" for word in words], size)]
+        tokens = [f"path:{word}" for word in words]
+        subsets = [subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
         everywhere.update(subsets)
         in_bad.update(subsets * is_bad)
     strong = {rule for rule, count in in_bad.items() if count >= 6 and count / everywhere[rule] >= 0.6}
@@ -90,6 +93,32 @@ def test_a_hot_url_with_many_tokens_gives_one_rule(spark):
     hot = "http://site.test/" + "/".join(f"t{number}" for number in range(2000))
     rules = mine_block_rules(labelled(spark, [(hot, True)] * 30 + [("http://site.test/", False)] * 60))
     assert tuples(rules.select("tokens")) == [(["path:t0"],)]
+    verdicts = filter_urls(pages(spark, [(1, "http://a/t1999"), (2, "http://a/t")]), listed(spark, []), rules)
+    assert tuples(verdicts.select("page_id", "verdict")) == [(1, "block"), (2, "allow")]
+
+
+def test_a_rule_may_need_four_tokens_and_either_of_two_tied_ones_matches(spark):
+    parts = ["a", "b", "c", "tied/twin"]
+    rows = [(f"x:///{'/'.join(own)}", len(own) == 4) for size in (3, 4) for own in combinations(parts, size)]
+    rules = mine_block_rules(labelled(spark, rows * 5))
+    assert tuples(rules.select("tokens")) == [(["path:a", "path:b", "path:c", "path:tied"],)]
+    urls = pages(spark, enumerate(["x:///a/b/c/twin", "x:///a/b/c/tied", "x:///a/b/tied/twin"]))
+    verdicts = filter_urls(urls, listed(spark, []), rules).select("page_id", "verdict")
+    assert tuples(verdicts) == [(0, "block"), (1, "block"), (2, "allow")]
+
+
+def test_many_urls_of_120_frequent_tokens(spark):
+    """Half the tokens of each bad URL are rules by themselves, and the other half are in every good URL too."""
+    chance, common = random.Random(1), [f"c{number}" for number in range(70)]
+    paths = [chance.sample(common, 60) + [f"b{n}" for n in chance.sample(range(70), 60)] for _ in range(100)]
+    rows = [(f"x:///{'/'.join(path)}", path is not common) for path in paths + [common] * 100]
+    rules = mine_block_rules(labelled(spark, rows))
+    assert tuples(rules.select("tokens")) == sorted(([f"path:b{number}"],) for number in range(70))
+
+
+def test_block_wins_between_equally_long_listed_rules(spark, mined):
+    rules = listed(spark, [("allow", "z.test", "/"), ("block", "test", "/xy"), ("allow", "test", "/xy")])
+    assert filter_urls(pages(spark, [(1, "http://z.test/xyz")]), rules, mined).first().verdict == "block"
 
 
 def test_odd_urls_and_precedence(spark, mined):

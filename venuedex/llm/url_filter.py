@@ -3,6 +3,7 @@
 Everything here is a DataFrame operation or Spark's FP-growth, so no Python runs on the executors.
 """
 
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -10,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from venuedex.operators.columns import assign, summarize
+from venuedex.operators.joins import join_dimension
+from venuedex.schemas import no_rows
 from venuedex.session import shuffle_partitions
 from venuedex.sources.scratch import scratch_table
 
@@ -17,46 +20,66 @@ _URL_PARTS = "'://([^/?#]*)([^?#]*)([^#]*)'"
 HOST = f"translate(coalesce(regexp_extract(url, {_URL_PARTS}, 1), ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 PATH = f"coalesce(regexp_extract(url, {_URL_PARTS}, 2), '')"
 _QUERY = f"coalesce(regexp_extract(url, {_URL_PARTS}, 3), '')"
-_HAS_RULE_TOKENS = "forall(rule_tokens, token -> array_contains(tokens, token))"
 
-# FP-growth lists every frequent subset of a basket, so a basket holds a few blocks of this many tokens.
-_BLOCK_TOKENS = 3
+# FP-growth lists every frequent subset of a basket, so it is given no basket with more items than this.
+_BASKET_ITEMS = 10
 
 
 def mine_block_rules(
-    labelled: DataFrame,
-    *,
-    min_support: float = 0.001,
-    min_count: int = 5,
-    min_confidence: float = 0.6,
-    max_tokens: int = 3,
+    labelled: DataFrame, *, min_support: float = 0.001, min_count: int = 5, min_confidence: float = 0.6
 ) -> DataFrame:
-    """Combinations of up to ``max_tokens`` URL tokens that predict ``is_bad``, from all rows with a label.
+    """All least combinations of URL tokens, of any size, that predict ``is_bad``, from all rows with a label.
 
     A token is a lower-cased run of letters and digits, tagged with its part of the ``url``, like ``host:casino``.
     A rule's ``support`` is the share of the labelled URLs that have all its ``tokens`` and are bad, and must also
     amount to ``min_count`` URLs. Its ``confidence`` is the bad share of the URLs that have them. A rule that contains
-    another one is pruned, and of tokens that always occur together only the least is used. ``anchor`` is the rule's
-    rarest token, under which the inverted index files it.
+    another one is pruned. Tokens that always occur together are named by the least of them, and any one matches:
+    ``anchors`` are those for the rule's rarest token, under which it is indexed, and ``others`` those for each other.
 
-    A null or malformed URL has no tokens, rows with a null label are left out, and repeated rows count each time.
-    Other columns are ignored. Without labels there are no rules.
+    URLs may have any length. The work grows with the combinations that are frequent without being rules yet, which only
+    the two thresholds limit. A null or malformed URL has no tokens, rows with a null label are left out, and repeated
+    rows count each time. Other columns are ignored. Without labels there are no rules.
     """
     labelled = labelled.where("is_bad IS NOT NULL").selectExpr(f"{_tokens()} AS tokens", "is_bad")
-    examples = scratch_table(summarize(labelled, ["tokens"], urls="count(*)", bad_urls="count_if(is_bad)"))
-    total = examples.selectExpr("coalesce(sum(urls), 1)").first()[0]
+    examples = summarize(labelled, ["tokens"], urls="count(*)", bad_urls="count_if(is_bad)")
+    examples = scratch_table(assign(examples, example="xxhash64(tokens)"))
+    total, good = examples.selectExpr("coalesce(sum(urls), 1)", "coalesce(sum(urls - bad_urls), 0)").first()
     least = max(ceil(min_support * total), min_count, 1)
+    is_confident = f"bad_urls / urls >= {min_confidence!r}D"
     frequent = scratch_table(_frequent_tokens(examples, least))
-    candidates = _frequent_combinations(scratch_table(_baskets(examples, frequent, max_tokens)), least, max_tokens)
+    postings = examples.selectExpr("example", "urls", "bad_urls", f"{good}L AS good_before", "explode(tokens) AS token")
+    postings = join_dimension(postings, frequent.select("token", "item"), ["token"], spread_by="example")
+    candidates = _combinations(postings, least, is_confident)
 
     matches = _matches(examples, scratch_table(candidates))
     counted = summarize(matches, ["rule_tokens", "anchor"], urls="sum(urls)", bad_urls="sum(bad_urls)")
-    rules = counted.where(f"bad_urls >= {least}").selectExpr(
+    rules = counted.where(f"bad_urls >= {least} AND {is_confident}").selectExpr(
         "rule_tokens AS tokens", "anchor", f"bad_urls / {total} AS support", "bad_urls / urls AS confidence"
     )
-    rules = scratch_table(rules.where(f"confidence >= {min_confidence!r}D"))
+    rules = scratch_table(rules)
     redundant = _matches(rules.select("tokens"), rules).where("size(rule_tokens) < size(tokens)")
-    return rules.join(redundant, "tokens", "left_anti")
+    slots = assign(scratch_table(rules.join(redundant, "tokens", "left_anti")), token="explode(tokens)")
+    return summarize(
+        join_dimension(slots, frequent.select("token", "alike"), ["token"], spread_by="tokens"),
+        ["tokens", "support", "confidence"],
+        anchors="max(alike) FILTER (WHERE token = anchor)",
+        others="sort_array(collect_list(alike) FILTER (WHERE token != anchor))",
+    )
+
+
+def rule_quality(labelled: DataFrame, mined_rules: DataFrame) -> DataFrame:
+    """One row with the ``precision`` and ``recall`` of mined rules on labelled URLs, which should have been held out.
+
+    Either is null if no URL is blocked, or none is bad. Odd rows are treated as in ``mine_block_rules``.
+    """
+    urls = summarize(labelled, ["url"], urls="count(is_bad)", bad_urls="count_if(is_bad)")
+    no_list = no_rows(labelled.sparkSession, "verdict string, host string, path string")
+    verdicts = filter_urls(assign(urls, page_id="0L"), no_list, mined_rules).select("url", "verdict")
+    caught = "sum(IF(verdict = 'block', bad_urls, 0))"
+    return urls.join(verdicts, "url", "left").selectExpr(
+        f"try_divide({caught}, sum(IF(verdict = 'block', urls, 0))) AS precision",
+        f"try_divide({caught}, sum(bad_urls)) AS recall",
+    )
 
 
 def filter_urls(pages: DataFrame, listed_rules: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -67,8 +90,8 @@ def filter_urls(pages: DataFrame, listed_rules: DataFrame, mined_rules: DataFram
     one, the URL is blocked if it has all tokens of a mined rule. ``mined_rule`` and ``confidence`` show the most
     confident of those, also where a listed rule overrides it.
 
-    Both kinds of rules are found through one inverted index, by host suffix or by token. It is stored first, so Spark
-    knows its size: it broadcasts a small index, and splits the hot keys of a join with a large one.
+    Both kinds of rules are found through one inverted index, by host suffix or by token. It is measured, and is
+    broadcast if small. The join with a large one is salted.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. URLs may have any length. Rows
     equal in id and URL give one row, null ids too. Other columns are ignored, and an empty table gives no rows.
@@ -77,17 +100,18 @@ def filter_urls(pages: DataFrame, listed_rules: DataFrame, mined_rules: DataFram
     listed = assign(listed, host=f"translate(host, '{ascii_uppercase}', '{ascii_lowercase}')", path="nvl(path, '')")
     depth = listed.selectExpr("coalesce(max(size(split(host, '[.]'))), 1)").first()[0]
     listed = listed.selectExpr("'site:' || host AS key", "path AS prefix", "host || path AS rule", "verdict")
-    mined = mined_rules.selectExpr("anchor AS key", "tokens AS rule_tokens", "confidence")
-    index = scratch_table(listed.unionByName(mined, allowMissingColumns=True).hint("rebalance"))
+    mined = mined_rules.selectExpr("explode(anchors) AS key", "tokens AS rule_tokens", "others", "confidence")
+    index = listed.unionByName(mined, allowMissingColumns=True)
 
     suffixes = f"transform(sequence(1, {depth}), labels -> 'site:' || substring_index(host, '.', -labels))"
     urls = pages.selectExpr("page_id", "url", f"{HOST} AS host", f"{PATH} AS path", f"{_tokens()} AS tokens")
-    found = assign(urls, key=f"explode(array_union({suffixes}, tokens))").join(index, "key", "left")
+    keyed = assign(urls, key=f"explode(array_union({suffixes}, tokens))")
+    found = join_dimension(keyed, index, ["key"], "left", spread_by="page_id, url")
     best = summarize(
         found.where("rule IS NOT NULL OR rule_tokens IS NOT NULL OR startswith(key, 'site:')"),
         ["page_id", "url", "host", "path"],
         listed="max(struct(length(rule), verdict, rule)) FILTER (WHERE startswith(path, prefix))",
-        mined=f"max(struct(confidence, rule_tokens)) FILTER (WHERE {_HAS_RULE_TOKENS})",
+        mined="max(struct(confidence, rule_tokens)) FILTER (WHERE forall(others, own -> arrays_overlap(tokens, own)))",
     )
     return best.selectExpr(
         "page_id",
@@ -111,43 +135,68 @@ def _tokens() -> str:
 
 
 def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
-    """The tokens of enough bad URLs, one for each set of examples, with the ``item`` that sorts rarest first."""
-    postings = examples.selectExpr("xxhash64(tokens) AS example", "*").selectExpr("*", "explode(tokens) AS token")
+    """The tokens of enough bad URLs, one for all that are ``alike``, with the ``item`` that sorts rarest first."""
+    postings = assign(examples, token="explode(tokens)")
     counts = summarize(postings, ["token"], urls="sum(urls)", bad_urls="sum(bad_urls)", examples="bit_xor(example)")
-    distinct = summarize(counts.where(f"bad_urls >= {least}"), ["urls", "examples"], token="min(token)")
-    return distinct.selectExpr("token", "format_string('%019d %s', urls, token) AS item")
-
-
-def _baskets(examples: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """The frequent ``items`` of each bad URL. A long list is dealt into baskets that cover all its combinations."""
-    postings = examples.where("bad_urls > 0").selectExpr("xxhash64(tokens) AS example", "*")
-    postings = postings.selectExpr("example", "bad_urls", "explode(tokens) AS token").join(frequent, "token")
-    baskets = summarize(postings, ["example", "bad_urls"], rest="sort_array(collect_list(item))")
-    baskets = assign(baskets, items="CAST(array() AS array<string>)")
-    for blocks_to_come in reversed(range(max_tokens)):
-        last_choice = f"greatest(int(ceil(size(rest) / {_BLOCK_TOKENS})) - {blocks_to_come + 1}, 0)"
-        baskets = assign(baskets, block=f"explode(sequence(0, {last_choice}))").selectExpr(
-            "bad_urls",
-            f"concat(items, slice(rest, block * {_BLOCK_TOKENS} + 1, {_BLOCK_TOKENS})) AS items",
-            f"slice(rest, (block + 1) * {_BLOCK_TOKENS} + 1, size(rest)) AS rest",
+    frequent = counts.where(f"bad_urls >= {least}")
+    classes = summarize(frequent, ["urls", "examples"], alike="sort_array(collect_list(token))")
+    return classes.selectExpr("alike", "alike[0] AS token", "format_string('%019d %s', urls, alike[0]) AS item")
+
+
+def _combinations(postings: DataFrame, least: int, is_confident: str) -> DataFrame:
+    """Frequent combinations of tokens, with every least rule among them.
+
+    Each URL has one basket per ``prefix``, at first the empty one. An item leaves the baskets if it makes the prefix
+    rare, completes a rule, or rules out no good URL: no least rule can then hold it with further items. A prefix whose
+    baskets are all short goes to FP-growth. Any other is extended by each of its items, as FP-growth itself would.
+    """
+    postings, found, short = assign(postings, prefix="CAST(array() AS array<string>)"), [], []
+    while True:
+        counts = summarize(postings, ["prefix", "good_before", "item"], urls="sum(urls)", bad_urls="sum(bad_urls)")
+        counts = scratch_table(assign(counts, good="urls - bad_urls").where(f"bad_urls >= {least}"))
+        found.append(counts.where(is_confident).selectExpr("array_append(prefix, item) AS items"))
+        useful = counts.where(f"NOT {is_confident} AND good < good_before").select("prefix", "item", "good")
+        kept = join_dimension(postings, useful, ["prefix", "item"], spread_by="example")
+        in_order = "sort_array(collect_list(struct(item, good)))"
+        baskets = scratch_table(summarize(kept, ["prefix", "example", "urls", "bad_urls"], items=in_order))
+        overlong = baskets.where(f"bad_urls > 0 AND size(items) > {_BASKET_ITEMS}")
+        if overlong.isEmpty():
+            break
+        overlong = overlong.selectExpr("prefix", "true AS is_overlong").distinct()
+        baskets = join_dimension(baskets, overlong, ["prefix"], "left", spread_by="example")
+        short.append(baskets.where("is_overlong IS NULL").drop("is_overlong"))
+        postings = assign(
+            baskets.where("is_overlong").selectExpr("*", "posexplode(items) AS (place, next)"),
+            prefix="array_append(prefix, next.item)",
+            good_before="next.good",
+            item="explode(slice(items.item, place + 2, size(items)))",
         )
-    return baskets.select("items", "bad_urls")
+    found.append(_frequent_itemsets(reduce(DataFrame.unionByName, short, baskets), least))
+    tokens = "transform(sort_array(items), item -> substring_index(item, ' ', -1)) AS tokens"
+    rarest_first = reduce(DataFrame.union, found).selectExpr(tokens)
+    return rarest_first.selectExpr("sort_array(tokens) AS tokens", "tokens[0] AS anchor")
+
 
+def _frequent_itemsets(baskets: DataFrame, least: int) -> DataFrame:
+    """The combinations in ``least`` bad URLs. Items carry their prefix, so that one run serves all prefixes.
 
-def _frequent_combinations(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
-    """The combinations in ``least`` baskets. A basket that alone reaches this count need not be repeated further."""
-    baskets = baskets.selectExpr("items", f"explode(sequence(1, least(bad_urls, {least})))")
+    A basket that alone reaches this count need not be repeated further.
+    """
+    baskets = baskets.where("bad_urls > 0 AND size(items) > 1").selectExpr(
+        "transform(items.item, item -> concat_ws('/', prefix, item)) AS items",
+        f"explode(sequence(1, least(bad_urls, {least})))",
+    )
     miner = FPGrowth(
         itemsCol="items",
         minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0),
         numPartitions=shuffle_partitions(baskets.sparkSession),
     )
-    found = miner.fit(baskets).freqItemsets.where(f"size(items) <= {max_tokens}")
-    rarest_first = found.selectExpr("transform(sort_array(items), item -> substring_index(item, ' ', -1)) AS tokens")
-    return rarest_first.selectExpr("sort_array(tokens) AS tokens", "tokens[0] AS anchor")
+    found = miner.fit(baskets).freqItemsets.where("size(items) > 1")
+    return found.selectExpr("array_distinct(split(array_join(items, '/'), '/')) AS items")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with the ``rule_tokens`` of every rule whose tokens are all among the row's."""
     index = rules.selectExpr("anchor", "tokens AS rule_tokens")
-    return assign(rows, anchor="explode(tokens)").join(index, "anchor").where(_HAS_RULE_TOKENS)
+    joined = join_dimension(assign(rows, anchor="explode(tokens)"), index, ["anchor"], spread_by="tokens")
+    return joined.where("forall(rule_tokens, token -> array_contains(tokens, token))")
