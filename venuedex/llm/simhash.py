@@ -12,7 +12,7 @@ from venuedex.llm.pigeonhole import BITS, bit_matrix, spanning_links
 from venuedex.llm.tasks import Columns, other_columns, with_text_columns
 from venuedex.operators.columns import summarize
 from venuedex.operators.graphs import connected_components
-from venuedex.operators.joins import with_group_values
+from venuedex.operators.joins import prefilter, with_group_values
 from venuedex.operators.ranking import first_per_group
 from venuedex.sources.scratch import scratch_table
 
@@ -61,11 +61,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The row with the least id of each of the ``near_duplicate_groups``, with all its columns.
 
-    Rows without id go. Of the rows that share a surviving id, the one with the least text stays.
+    Rows without id go. Of the rows that share a surviving id, the one with the least text stays. Ids that lose or
+    repeat are picked out at the scan, so hardly any other text is shuffled.
     """
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", "text", other_columns(docs, "text")).join(firsts.hint("merge"), "doc_id", "left_semi")
-    return first_per_group(rows, ["doc_id"], "text").select("others.*", "text").to(docs.schema)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    ids = summarize(groups, ["doc_id"], uses="count(*)", survives="bool_or(doc_id = component_id)")
+    disputed = scratch_table(ids.where("uses > 1 OR NOT survives"))
+    rows = docs.select("doc_id", "text", other_columns(docs, "text")).where("doc_id IS NOT NULL")
+    suspects = first_per_group(prefilter(rows, disputed, ["doc_id"]), ["doc_id"], "text")
+    cleared = suspects.join(disputed.where("NOT survives").hint("merge"), "doc_id", "left_anti")
+    kept = prefilter(rows, disputed, ["doc_id"], invert=True).unionByName(cleared)
+    return kept.select("others.*", "text").to(docs.schema)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
