@@ -1,16 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. In every stage texts may have any length, further columns are ignored whatever
+their names, and an empty table gives no rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuedex.llm.decontamination import find_contamination
-from venuedex.llm.language_id import identify_language, train_language_model
+from venuedex.llm.language_id import LanguageModel, identify_language, train_language_model
 from venuedex.llm.packing import pack_documents
 from venuedex.llm.queries import read_table
 from venuedex.llm.simhash import drop_near_duplicates
@@ -21,33 +23,51 @@ from venuedex.sources.scratch import RollingTable
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that the model rejects.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that a model rejects, by default one that is learned from the labelled documents.
 
-    Null, empty and letterless texts go. A document without a label is judged like any other.
+    Null, empty and letterless texts go. A document without a label is judged like any other, and repeated rows alike.
+    If there are texts with letters but no language to know them by, the stage refuses to run rather than drop them all.
     """
-    return identify_language(docs, train_language_model(docs)).where("NOT rejected").select(*DOCUMENT_COLUMNS)
+    model = model or train_language_model(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No document with letters has a lang. Label some, or give a model trained on other documents")
+    return identify_language(docs, model).where("NOT rejected").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id, once. Rows without id go."""
+    """Of each group of exact and near copies, keep the document with the least id, once.
+
+    Null and empty texts form one group. Rows without id go, and of rows that tie in id the least text stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all repeats of 35 words or more, measure shortened texts anew, and drop documents with no word left."""
+    """Cut all repeats of 35 words or more, measure shortened texts anew, and drop documents with no word left.
+
+    So null and empty texts go. Repeated rows are repeats of each other, and rows without id take part like any other.
+    """
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), min_words=35).where("n_removed < n_words")
     return cut.withColumn("n_chars", F.expr("IF(n_removed > 0, length(text), n_chars)")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which benchmark passages make up a twentieth of the words. All others stay unchanged."""
+    """Drop the documents in which benchmark passages make up a twentieth of the words. All others stay unchanged.
+
+    Exactly a twentieth is enough. Null and empty texts stay, and repeated rows and rows without id are judged alike.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), window_words=13, min_hit_percent=5)
     return found.where("NOT contaminated").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every document into sequences of up to 1,024 tokens. A piece has its token ids and their checksum."""
+    """Pack every document into sequences of up to 1,024 tokens. A piece has its token ids and their checksum.
+
+    A null or empty text is just its end token. Repeated rows and rows without id are each packed.
+    """
     pieces = pack_documents(docs)
     return pieces.select(*pieces.columns[:3], F.crc32("token_ids").alias("ids_crc32"), *pieces.columns[3:])
 
@@ -61,13 +81,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, language_model: LanguageModel | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Between two stages the rows are written as Parquet to the shared folder.
 
     Each of those tables is removed once the next is written, so the folder holds two copies of the corpus at most.
+    A corpus without language labels needs a ``language_model``.
     """
     docs, kept = read_table(spark, sf_dir, "documents"), RollingTable()
     for number, (_, stage) in enumerate(STAGES):
+        stage = partial(stage, model=language_model) if stage is keep_known_languages else stage
         docs = stage(spark, kept.advance(docs) if number else docs, sf_dir)
     return docs
 
@@ -76,8 +98,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--out", required=True, help="new folder for the packed pieces")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.out)
+    parser.add_argument("--labelled", help="Parquet table of other documents to learn the languages from")
+    args, spark = parser.parse_args(), build_session()
+    model = train_language_model(spark.read.parquet(args.labelled)) if args.labelled else None
+    run(spark, args.data, model).write.parquet(args.out)
 
 
 if __name__ == "__main__":
