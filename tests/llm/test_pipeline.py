@@ -1,11 +1,13 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
-from tests.llm.corpora import table
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, keep_known_languages, run
+from tests.llm.corpora import documents, long_text, table
 from tests.llm.test_packing import assert_packs
 from tests.support import arrow_table, records
+from venuedex.llm.language_id import train_language_model
 from venuedex.llm.queries import read_table
 from venuedex.sources.scratch import scratch_table
 
@@ -58,3 +60,31 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, co
 
 def test_empty_corpus(spark, tmp_path):
     assert records(run(spark, write_corpus(tmp_path, [], []))) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("substring_dedup", [3, 3, 4, None]),
+        ("benchmark_decontamination", [1, 2, 3, 3, 4]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept_ids):
+    rows = [(1, None), (2, ""), *[(3, "a row that is there twice")] * 2, (4, long_text(1, 50_000)), (None, "No id")]
+    docs = documents(spark, rows, "rejected", "fingerprint", "n_words", "n_removed", "contaminated", "token_ids")
+    docs = docs.selectExpr("*", "'en' AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    kept = records(dict(STAGES)[name](spark, docs, write_corpus(tmp_path, [], [(1, "no ID")])))
+    assert sorted((row["doc_id"] for row in kept if not row.get("start")), key=str) == kept_ids
+    assert name == "packing" or all(tuple(row) == DOCUMENT_COLUMNS and tuple(row.values())[:2] in rows for row in kept)
+
+
+def test_an_unlabelled_corpus_needs_a_model(spark, corpus):
+    labelled = read_table(spark, corpus, "documents").where("lang IS NOT NULL")
+    unlabelled = labelled.selectExpr("* EXCEPT (lang)", "string(NULL) AS lang")
+    with pytest.raises(ValueError, match="Label some"):
+        keep_known_languages(spark, unlabelled, corpus)
+    kept = keep_known_languages(spark, unlabelled, corpus, train_language_model(labelled))
+    assert kept.count() >= 0.97 * labelled.count()
