@@ -18,6 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuedex.functions.sql import literal
 from venuedex.llm.tasks import share_count
 from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import BROADCAST_BYTES, join_salted, prefilter
@@ -33,6 +34,12 @@ _OCCURRENCES_PER_BUCKET = 1_500_000
 _PLACE = ["shard", "piece", "position"]
 # What an entry of a broadcast hash table takes besides its key.
 _ENTRY_BYTES = 48
+# With these, Spark merges buckets as they are stored, although only one of the join's keys made them.
+_JOIN_IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
+_DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": False}
 
 
 def mine_collocations(
@@ -69,8 +76,8 @@ def mine_collocations(
     candidates, frequent, keys = _word_occurrences(docs, buckets), words, ["lang", "word"]
     with _relations(spark, buckets) as store:
         for _ in range(2, max_words + 1):
-            relation = store(_of_frequent_groups(candidates, frequent, keys, buckets, broadcast_bytes))
-            candidates, keys = _extended(relation), ["head", "tail"]
+            heads, tails = store(_of_frequent_groups(candidates, frequent, keys, buckets, broadcast_bytes))
+            candidates, keys = heads.join(tails.hint("merge"), _PLACE), ["head", "tail"]
             frequent = _numbered(summarize(candidates, keys, a="count(*)").where(f"a >= {min_count}"))
             described.append(_described_phrases(frequent, described[-1]))
             if frequent.isEmpty():
@@ -112,12 +119,6 @@ def _numbered(groups: DataFrame) -> DataFrame:
     return scratch_table(assign(groups, phrase="monotonically_increasing_id()"))
 
 
-def _extended(relation: DataFrame) -> DataFrame:
-    heads = relation.selectExpr(*_PLACE, "phrase AS head")
-    tails = relation.selectExpr("shard", "piece", "position - 1 AS position", "phrase AS tail")
-    return heads.join(tails.hint("merge"), _PLACE)
-
-
 def _of_frequent_groups(
     occurrences: DataFrame, frequent: DataFrame, keys: Sequence[str], buckets: int, broadcast_bytes: int
 ) -> DataFrame:
@@ -140,30 +141,40 @@ def _of_frequent_groups(
 
 
 @contextmanager
-def _relations(spark: SparkSession, buckets: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _relations(spark: SparkSession, buckets: int) -> Iterator[Callable[[DataFrame], tuple[DataFrame, DataFrame]]]:
     """Gives a function that stores a relation bucketed and sorted in the shared folder, in place of the one before.
 
-    Meanwhile a setting lets Spark join buckets where they lie, although only one of the join's keys made them.
+    That returns the occurrences twice: each as the ``head`` of what starts one ``position`` later, and as a ``tail``.
+    The same files are sorted by either position, so joining the two takes neither a shuffle nor a sort.
     """
-    setting, folders = "spark.sql.requireAllClusterKeysForCoPartition", []
+    name, folders = f"occurrences_{uuid.uuid4().hex}", []
 
-    def store(rows: DataFrame) -> DataFrame:
-        name = f"occurrences_{uuid.uuid4().hex}"
+    def unlisted(*columns: str) -> DataFrame:
+        rows = spark.table(name).selectExpr("shard", "piece", *columns)
+        spark.sql(f"DROP TABLE {name}")
+        return rows
+
+    def store(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         folders.append(TemporaryFolder(spark, shared_folder(spark)))
+        path, rows = f"{folders[-1].path}/rows", assign(rows, following="position + 1")
         writer = rows.write.bucketBy(buckets, "shard").sortBy(*_PLACE)
-        writer.saveAsTable(name, format="parquet", path=f"{folders[-1].path}/rows")
-        stored = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
+        writer.saveAsTable(name, format="parquet", path=path, **_DELTA_ENCODING)
+        tails = unlisted("position", "phrase AS tail")
+        layout = f"CLUSTERED BY (shard) SORTED BY (shard, piece, following) INTO {buckets} BUCKETS"
+        columns = rows.schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {literal(path)}")
         if len(folders) > 1:
             folders.pop(0).remove()
-        return stored
+        return unlisted("following AS position", "phrase AS head"), tails
 
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
+    before = {setting: spark.conf.get(setting) for setting in _JOIN_IN_PLACE}
     try:
+        for setting in _JOIN_IN_PLACE.items():
+            spark.conf.set(*setting)
         yield store
     finally:
-        spark.conf.set(setting, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
         for folder in folders:
             folder.remove()
 
