@@ -18,6 +18,8 @@ BUCKET_BYTES = 32 << 20
 # A lookup of more keys than this skips only buckets.
 MAX_LISTED_KEYS = 2048
 INDEX_COLUMNS = "key_hash bigint, key_bucket int"
+# On a mounted file system Spark would read 64 KB ahead for every page. A cached client ignores the smaller size.
+POINT_READS = {"io.file.buffer.size": 2048, "fs.file.impl.disable.cache": True}
 
 # No more than the words of a Bloom filter, so that the keys which it confuses share their bucket.
 _MAX_BUCKETS = 1 << 22
