@@ -1,10 +1,11 @@
 import pytest
 
+from tests.event_log import task_metrics, total
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, long_text, patchwork, run_sql
 from tests.support import bag, frame, records, tuples
 from venuedex.llm.decontamination import find_contamination
-from venuedex.llm.queries import benchmark_contamination
+from venuedex.llm.queries import benchmark_contamination, read_table
 from venuedex.llm.queries_sql import BENCHMARK_CONTAMINATION
 
 
@@ -29,11 +30,21 @@ def test_query_matches_sql(spark, corpus):
     assert bag(rows) == bag(run_sql(corpus, BENCHMARK_CONTAMINATION))
 
 
-@pytest.mark.parametrize(("size", "vocabulary"), [(6, 2), (13, 300)])
-def test_many_shards_and_benchmark_blocks(small_batches, size, vocabulary):
+@pytest.mark.parametrize(("size", "vocabulary", "blocks_per_pass"), [(6, 2, 1), (13, 300, 2)])
+def test_many_shards_and_benchmark_blocks(small_batches, size, vocabulary, blocks_per_pass):
     texts = [*patchwork(size, 120, vocabulary), *ODD_TEXTS, *ODD_TEXTS]
     items = [*enumerate(texts[::5]), *enumerate(ODD_TEXTS[:-1]), (None, texts[11]), *[(99, "AGAIN, again")] * 2]
-    assert_matches_brute_force(small_batches, texts, items, size, shard_bytes=3000, block_bytes=15_000)
+    sizes = {"shard_bytes": 3000, "block_bytes": 8000, "blocks_per_pass": blocks_per_pass}
+    assert_matches_brute_force(small_batches, texts, items, size, **sizes)
+
+
+def test_several_blocks_share_one_pass_and_no_copy_of_the_corpus_is_written(spark, corpus):
+    docs, benchmark = (read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    found = []
+    stages = task_metrics(spark, lambda: found.extend(records(find_contamination(docs, benchmark, block_bytes=10_000))))
+    assert found == records(find_contamination(docs, benchmark))
+    assert total(stages, "Output Metrics", "Bytes Written") == 0
+    assert sum(total([stage], "Input Metrics", "Records Read") == len(found) for stage in stages) == 1
 
 
 def test_very_long_text(spark):

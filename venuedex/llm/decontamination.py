@@ -1,7 +1,8 @@
 """Finding benchmark passages in training text, with an FM-index over the words of each shard."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -30,10 +31,13 @@ class _Phrases:
         words = _words(Texts.of(items["text"]))
         self.item_ids = items["item_id"].combine_chunks()
         self.numbers, self.vocabulary = words.numbered()
-        windows = np.where(words.counts > 0, np.maximum(words.counts - window_words + 1, 1), 0)
-        self.items = owners(offsets_of(windows))
-        self.starts = ranges(words.offsets[:-1], windows)
-        self.ends = self.starts + np.minimum(words.counts, window_words)[self.items]
+        self._first_words, self._widths = words.offsets[:-1], np.minimum(words.counts, window_words)
+        self._counts = np.where(words.counts > 0, words.counts - self._widths + 1, 0)
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's item, start and end. They are not kept, so a waiting block is no larger than its text."""
+        items, starts = owners(offsets_of(self._counts)), ranges(self._first_words, self._counts)
+        return items, starts, starts + self._widths[items]
 
 
 def find_contamination(
@@ -44,6 +48,7 @@ def find_contamination(
     min_hit_percent: int = 5,
     shard_bytes: int = CHUNK_BYTES,
     block_bytes: int = 8 << 20,
+    blocks_per_pass: int = 32,
 ) -> DataFrame:
     """Mark the words of each ``text`` that lie in an occurrence of a window of a benchmark item's ``text``.
 
@@ -53,7 +58,8 @@ def find_contamination(
     ``contaminated``: whether any words, and at least ``min_hit_percent`` of them, are hit.
 
     Tasks index ``shard_bytes`` of text at a time where it lies, so the corpus is never shuffled. The benchmark is
-    measured and broadcast in blocks of about ``block_bytes``, and each further block costs another pass.
+    measured and broadcast in blocks of about ``block_bytes``, which go through a shard's index one after the other.
+    Workers hold at most ``blocks_per_pass`` of them for a pass, so only a still larger benchmark costs another one.
 
     A null or empty text has no words, in a document and in an item, and texts may have any length. Repeated
     documents are judged alike and repeated items count once. An item without id makes hits but is not listed. With
@@ -63,8 +69,9 @@ def find_contamination(
         raise ValueError("A window needs at least one word")
     found = docs.withColumns({"hits": F.lit(None).cast(SPAN_LIST), "item_ids": F.lit(None).cast("array<string>")})
     so_far = RollingTable()
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        step = partial(_search_shard, phrases=PerWorker(docs.sparkSession, partial(_Phrases, items, window_words)))
+    recipes = (partial(_Phrases, items, window_words) for items in _item_blocks(benchmark, block_bytes))
+    for number, blocks in enumerate(batched(map(partial(PerWorker, docs.sparkSession), recipes), blocks_per_pass)):
+        step = partial(_search_shard, blocks=blocks)
         found = so_far.advance(found.drop("clean_text")) if number else found
         found = with_text_columns(found, _FINDINGS, step, ["text", "hits", "item_ids"], shard_bytes)
     return found.withColumns(
@@ -87,37 +94,39 @@ def _words(texts: Texts) -> Words:
 
 
 def _search_shard(
-    shard: pa.Array, earlier_hits: pa.Array, earlier_items: pa.Array, phrases: PerWorker[_Phrases]
+    shard: pa.Array, earlier_hits: pa.Array, earlier_items: pa.Array, blocks: Sequence[PerWorker[_Phrases]]
 ) -> Columns:
-    """Add one block's findings to those of earlier blocks. Only texts that change are sent back."""
+    """Index a shard and add each block's findings to those of earlier passes. Only texts that change are sent back."""
     texts = Texts.of(shard)
     words = _words(texts)
-    new_hits, new_items = _occurrences(words, phrases.get())
-    hits = Spans(*map(np.concatenate, zip(Spans.from_lists(earlier_hits, words.offsets), new_hits))).merged()
+    numbers, vocabulary = words.numbered()
+    index = FmIndex(np.insert(numbers + _FIRST_WORD, words.offsets[1:], _SEPARATOR))
+    hits = Spans.from_lists(earlier_hits, words.offsets)
+    items = pa.table({"row": pc.list_parent_indices(earlier_items), "item_id": earlier_items.flatten()})
+    for block in blocks:
+        new_hits, new_items = _occurrences(words, vocabulary, index, block.get())
+        hits = Spans(*map(np.concatenate, zip(hits, new_hits))).merged()
+        items = _distinct(pa.concat_tables([items.cast(new_items.schema), new_items]).drop_null())
     hit_counts = hits.covered(len(texts))
     clean = texts.without(Spans(hits.owner, words.starts[hits.start], words.ends[hits.end - 1]))
 
-    known_items = pa.table([pc.list_parent_indices(earlier_items), earlier_items.flatten()], schema=new_items.schema)
-    items = _distinct(pa.concat_tables([known_items, new_items]).drop_null())
     items = items.sort_by([("row", "ascending"), ("item_id", "ascending")])
     item_lists = list_array(np.searchsorted(items["row"], np.arange(len(texts) + 1)), items["item_id"].combine_chunks())
     return words.counts, hit_counts, hits.to_lists(words.offsets), item_lists, clean.to_arrow(hit_counts > 0)
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[Spans, pa.Table]:
+def _occurrences(words: Words, vocabulary: pa.Array, index: FmIndex, phrases: _Phrases) -> tuple[Spans, pa.Table]:
     """Where the phrases occur among a shard's words, and which ``item_id`` occurs in which ``row``."""
-    numbers, vocabulary = words.numbered()
-    index = FmIndex(np.insert(numbers + _FIRST_WORD, words.offsets[1:], _SEPARATOR))
-
+    in_item, starts, ends = phrases.windows()
     symbols = pc.index_in(phrases.vocabulary, vocabulary).fill_null(-1).to_numpy()[phrases.numbers]
     unknown_before = offsets_of(symbols < 0)
-    possible = np.flatnonzero(unknown_before[phrases.starts] == unknown_before[phrases.ends])
-    first_rows, counts = index.search(symbols + _FIRST_WORD, phrases.starts[possible], phrases.ends[possible])
+    possible = np.flatnonzero(unknown_before[starts] == unknown_before[ends])
+    first_rows, counts = index.search(symbols + _FIRST_WORD, starts[possible], ends[possible])
 
     # Equal phrases have the same rows, which are located once however many items hold the phrase.
-    results = np.column_stack([first_rows, counts, phrases.ends[possible] - phrases.starts[possible]])[counts > 0]
+    results = np.column_stack([first_rows, counts, ends[possible] - starts[possible]])[counts > 0]
     distinct, match_of_phrase = np.unique(results, axis=0, return_inverse=True)
-    in_items = pa.table({"match": match_of_phrase, "item": phrases.items[possible[counts > 0]]})
+    in_items = pa.table({"match": match_of_phrase, "item": in_item[possible[counts > 0]]})
     first_rows, counts, lengths = distinct.T
     positions, match = index.locate(ranges(first_rows, counts)), owners(offsets_of(counts))
     rows = np.searchsorted(words.offsets + np.arange(len(words.offsets)), positions, "right") - 1
