@@ -161,6 +161,7 @@ def _logits_and_labels(examples: DataFrame, model: LanguageModel) -> tuple[np.nd
     shared = PerWorker(examples.sparkSession, lambda: model)
     scored = with_text_columns(examples, "logits array<double>", lambda texts: [shared.get().logits(texts).tolist()])
     rows = scored.select("example", "lang", "logits").toArrow().sort_by("example")
+    shared.release()
     return np.stack(rows["logits"].to_numpy()), pc.index_in(rows["lang"], pa.array(model.languages)).to_numpy()
 
 
