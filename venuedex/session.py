@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Patterns and HTML make a megabyte of rows seconds of work, so even small shuffles are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Exports have many small folders, and a task for each would take far longer than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unlike the default encoding, this one has statistics, so time filters can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Up to this length a list of keys is checked value by value, so a lookup in a key index skips pages.
@@ -39,7 +43,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then returns their results or raises the first failure.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
