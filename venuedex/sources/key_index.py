@@ -6,7 +6,7 @@ Spark's scan then skips the buckets, row groups and pages that hold none of them
 bucket's bits lead, which keeps the ranges of different buckets apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from ctypes import c_int64
 from itertools import batched
 
@@ -18,15 +18,20 @@ BUCKET_BYTES = 32 << 20
 # A lookup of more keys than this skips only buckets.
 MAX_LISTED_KEYS = 2048
 INDEX_COLUMNS = "key_hash bigint, key_bucket int"
-# On a mounted file system Spark would read 64 KB ahead for every page. A cached client ignores the smaller size.
-POINT_READS = {"io.file.buffer.size": 2048, "fs.file.impl.disable.cache": True}
 
+# Spark would read 64 KB ahead for every page, and the gaps between pages. A cached client ignores the smaller buffer.
+_POINT_READS = {
+    "io.file.buffer.size": 1024,
+    "fs.file.impl.disable.cache": True,
+    "parquet.hadoop.vectored.io.enabled": False,
+}
 # No more than the words of a Bloom filter, so that the keys which it confuses share their bucket.
 _MAX_BUCKETS = 1 << 22
 _MAX_PUSHED_LISTS = 64
 _LAYOUT = {
     "parquet.page.row.count.limit": 64,
     "parquet.block.row.count.limit": 4096,
+    "parquet.size.statistics.enabled": False,
     # A dictionary would have to be read whole for the sake of one page.
     "parquet.enable.dictionary": False,
 }
@@ -58,6 +63,11 @@ class KeyProbe:
         hashes = wanted.selectExpr(_key_hash(keys)).distinct().take(MAX_LISTED_KEYS + 1)
         self._hashes = sorted(row[0] for row in hashes) if len(hashes) <= MAX_LISTED_KEYS else None
 
+    @property
+    def read_options(self) -> Mapping:
+        """The options with which to open an index for this lookup."""
+        return {} if self._hashes is None else _POINT_READS
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows with these keys, without shuffling them."""
         if self._hashes is None:

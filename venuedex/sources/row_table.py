@@ -154,7 +154,10 @@ class RowTable:
             part = f"{name}/{kind}"
             changes[kind].write.parquet(f"{self.path}/{part}")
             files = {f"{part}/{file.name}": file.size for file in self.journal.location(part).files()}
-            return files if len(files) > 1 or not self._scan(files).isEmpty() else {}
+            if len(files) > 1 or not self._scan(files).isEmpty():
+                return files
+            self.journal.vacuum(files)
+            return {}
 
         saved = concurrently(self._spark, *(partial(save, kind) for kind in changes))
         written = {file: size for files in saved for file, size in files.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuedex.schemas import no_rows
 from venuedex.sources.journal import Journal
-from venuedex.sources.key_index import INDEX_COLUMNS, POINT_READS, KeyProbe, bucket_count, index_writer
+from venuedex.sources.key_index import INDEX_COLUMNS, KeyProbe, bucket_count, index_writer
 
 # Reading gets slower with every write, so this many of one level are folded into one of the next level.
 FOLD_AFTER = 10
@@ -155,7 +155,7 @@ class StoredTable:
         for write in writes:
             if write.buckets:
                 reader = self._spark.read.schema(f"{schema.toDDL()}, {INDEX_COLUMNS}")
-                rows = reader.options(**POINT_READS if probe else {}).parquet(f"{self.path}/{write.folder}")
+                rows = reader.options(**probe.read_options if probe else {}).parquet(f"{self.path}/{write.folder}")
                 scans.append((probe.skip(rows, write.buckets) if probe else rows).selectExpr(*schema.names))
         return scans
 
