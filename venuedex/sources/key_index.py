@@ -55,13 +55,16 @@ class KeyProbe:
     """The keys that occur in ``wanted``, ready to be looked up in any number of tables.
 
     A lookup also gives the rows of a few other keys. Those are the same keys in every table, and each comes whole.
+    The keys' hashes are fetched only ``for_index``, since a plain write can skip nothing by them.
     """
 
-    def __init__(self, wanted: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], *, for_index: bool = True) -> None:
         self._wanted = wanted
         self._keys = keys
-        hashes = wanted.selectExpr(_key_hash(keys)).distinct().take(MAX_LISTED_KEYS + 1)
-        self._hashes = sorted(row[0] for row in hashes) if len(hashes) <= MAX_LISTED_KEYS else None
+        self._hashes = None
+        if for_index:
+            hashes = wanted.selectExpr(_key_hash(keys)).distinct().take(MAX_LISTED_KEYS + 1)
+            self._hashes = sorted(row[0] for row in hashes) if len(hashes) <= MAX_LISTED_KEYS else None
 
     @property
     def read_options(self) -> Mapping:

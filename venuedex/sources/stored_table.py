@@ -85,8 +85,9 @@ class StoredTable:
 
         With ``touched_by``, only the keys that occur there are read, along with a few others. See ``KeyProbe``.
         """
-        probe = KeyProbe(touched_by, self._keys) if isinstance(touched_by, DataFrame) else touched_by
-        live = _live(_writes(self._journal))
+        live, probe = _live(_writes(self._journal)), touched_by
+        if isinstance(touched_by, DataFrame):
+            probe = KeyProbe(touched_by, self._keys, for_index=any(write.buckets for write in live))
         initial = [] if live and live[0].is_snapshot else [self._initial]
         rows = reduce(DataFrame.union, [*initial, *self._scans(live, probe)])
         rows = probe.narrow(rows) if probe else rows
