@@ -63,6 +63,24 @@ def with_predecessor(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
+def with_offsets(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: str) -> DataFrame:
+    """Add ``offset``: the sum of the integer ``size`` over a group's earlier rows, ascending by the ``order`` columns.
+
+    A group may have any size. As in ``with_predecessor``, each range is told what its first group has in earlier ones.
+    """
+    placed = assign(_sort_into_ranges(rows, [*keys, *order]), _group=f"struct({', '.join(keys)})")
+    shares = summarize(placed, ["_range", "_group"], _share=f"sum({size})")
+    ranges = summarize(shares, ["_range"], ends="array(min(struct(_group, _share)), max(struct(_group, _share)))")
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    handovers = ranges.selectExpr("_range", "inline(array_distinct(ends))").selectExpr(
+        "_range", "_group", f"sum(_share) OVER (PARTITION BY _group ORDER BY _range {before}) AS _earlier"
+    )
+    in_range = f"sum({size}) OVER (PARTITION BY {', '.join(keys)}, _range ORDER BY _slot {before})"
+    return placed.join(F.broadcast(handovers), ["_range", "_group"], "left").selectExpr(
+        *rows.columns, f"coalesce(_earlier, 0L) + coalesce({in_range}, 0L) AS offset"
+    )
+
+
 def _handovers(placed: DataFrame, values: str) -> DataFrame:
     """One row per range: how many rows of its first group lie in earlier ranges, and the last of them."""
     ranges = summarize(
