@@ -29,13 +29,23 @@ def test_query_matches_brute_force(spark, corpus):
 
 
 @pytest.mark.parametrize(
-    ("size", "vocabulary", "hot_documents"), [(2, 900, 4096), (7, 900, 3), (25, 2, 4096), (50, 40, 4096), (50, 40, 2)]
+    ("size", "vocabulary", "hot_windows", "fan_out"),
+    [
+        (2, 900, 4096, 1024),
+        (7, 900, 3, 1024),
+        (25, 2, 4096, 1024),
+        (50, 40, 4096, 1024),
+        (50, 40, 40, 1024),
+        (2, 900, 4096, 4),
+        (7, 900, 3, 3),
+        (50, 40, 40, 2),
+    ],
 )
-def test_repeats_within_and_across_many_shards(small_batches, size, vocabulary, hot_documents):
+def test_repeats_within_and_across_many_shards(small_batches, size, vocabulary, hot_windows, fan_out):
     near_copies = [f"{text}!" for text in ODD_TEXTS[1:]]
     texts = [*patchwork(size, 120, vocabulary), *ODD_TEXTS * 2, *near_copies, "\0" * 60, "\0" * 49 + "a", "\0" * 70]
     rows = [((number * 37) % 101 - 50, text) for number, text in enumerate(texts)]
-    assert_matches_brute_force(small_batches, rows, size, shard_bytes=1500, hot_documents=hot_documents)
+    assert_matches_brute_force(small_batches, rows, size, shard_bytes=1500, hot_windows=hot_windows, fan_out=fan_out)
 
 
 def test_texts_longer_than_a_shard(spark):

@@ -10,25 +10,27 @@ string of their own. Documents are hashed into bundles of bounded size, and then
 3. *Merge.* Those suffixes are dealt out by anchor, still sorted, so that equal windows of all shards meet. Merging
    the sorted runs by binary search shows the repeats across shards.
 4. *Cut.* The findings return to their bundles.
+
+Anchors and runs travel in packed rows along a ``Route``. In a large corpus they pass stops, which sum the anchors and
+merge the runs that they get. So the rows stay large, and a string that is everywhere is thinned out on its way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuedex.llm.anchor_tally import TALLIES, first_hop, shared_anchors, total_windows
 from venuedex.llm.arrays import (
     Spans,
     blocks,
-    list_array,
-    list_sums,
     mix,
     offsets_of,
     owners,
@@ -37,6 +39,7 @@ from venuedex.llm.arrays import (
     sorting_order,
     window_minima,
 )
+from venuedex.llm.routing import Route
 from venuedex.llm.suffix_arrays import common_prefixes, suffix_array
 from venuedex.llm.suffix_runs import RUN, Run, deal_runs, merge_runs
 from venuedex.llm.tasks import (
@@ -58,18 +61,16 @@ _SHARDS_PER_BUNDLE = 6
 _SHARDS_PER_BUCKET = 16
 _WINDOWS_AT_ONCE = 1 << 15
 
-# An anchor's key is the number of its bucket followed by 32 more bits of its hash. Only those bits are shuffled.
-_ANCHORS = "bucket int, bundle int, anchors array<int>, documents array<int>"
 # The ``windows`` windows from ``start`` on are repeats. If ``source`` is not negative, they equal the windows from
 # there on in the same document, and are repeats only if those are.
 _FINDINGS = "bundle int, start bigint, windows int, source bigint"
-# Indexing has both outputs. Its findings ride through the merge under negative targets, so that it runs only once.
+# Indexing has both outputs. Its findings ride through the merge under negative stops, so that it runs only once.
 _RUNS_OR_FINDINGS = f"{RUN}, {_FINDINGS}"
 _RESULT = f"kept binary, n_bytes bigint, n_removed bigint, spans {SPAN_LIST}"
 
 
 def remove_seen_bytes(
-    docs: DataFrame, min_bytes: int = 50, *, shard_bytes: int = 1 << 19, hot_documents: int = 4096
+    docs: DataFrame, min_bytes: int = 50, *, shard_bytes: int = 1 << 19, hot_windows: int = 1 << 16, fan_out: int = 1024
 ) -> DataFrame:
     """Cut each byte of a string of ``min_bytes`` UTF-8 bytes that also starts in a document with a smaller ``doc_id``.
 
@@ -77,8 +78,9 @@ def remove_seen_bytes(
     maximal byte ranges that went. ``text`` is ``kept`` with U+FFFD where a cut split a character. Strings never cross
     documents and are judged on the input. Identical texts are known by their SHA-256; all other matches compare bytes.
 
-    A suffix array covers at most ``shard_bytes``, also within a longer text. The windows of an anchor that is in over
-    ``hot_documents`` documents are dealt out one by one, so that no task has to merge them all.
+    A suffix array covers at most ``shard_bytes``, also within a longer text. If an anchor has over ``hot_windows``
+    windows, in however few documents, they are dealt out one by one, so that no task has to merge them all. A shard is
+    split into at most ``fan_out`` runs, and each further power of that number in the corpus's size adds a hop.
 
     A null text is empty. Rows that share an id don't count against each other, and a row without id takes no part
     and keeps its text. Other columns are kept, unless named like a new one. An empty table gives no rows.
@@ -91,7 +93,9 @@ def remove_seen_bytes(
     spark, total = docs.sparkSession, sizes.selectExpr("sum(coalesce(size, 0) + 16)").first()[0] or 0
     bundles = share_count(spark, total, _SHARDS_PER_BUNDLE * shard_bytes)
     buckets = share_count(spark, total, _SHARDS_PER_BUCKET * shard_bytes)
-    steps = _Steps(min_bytes, shard_bytes, hot_documents, buckets, share_count(spark, total, 2 * shard_bytes))
+    targets = share_count(spark, total, 2 * shard_bytes)
+    to_buckets, to_targets = Route(bundles, buckets, fan_out), Route(bundles, targets, fan_out)
+    steps = _Steps(min_bytes, shard_bytes, hot_windows, to_buckets, to_targets)
 
     bundle = f"int(pmod(tag, {bundles})) AS bundle"
     rows = rows.selectExpr("*", bundle).repartition("bundle")
@@ -101,13 +105,19 @@ def remove_seen_bytes(
         told = copies if news is None else copies.unionByName(news, allowMissingColumns=True)
         return map_groups([rows, told], "bundle", schema, step)
 
-    shared = map_groups([per_bundle(steps.list_anchors, _ANCHORS)], "bucket", _ANCHORS, _keep_shared_anchors)
-    indexed = per_bundle(steps.index_bundle, _RUNS_OR_FINDINGS, shared)
-    findings = map_partitions(indexed.repartition("target").sortWithinPartitions("target"), _FINDINGS, steps.merge)
+    shared = shared_anchors(per_bundle(steps.list_anchors, TALLIES), to_buckets)
+    runs = per_bundle(steps.index_bundle, _RUNS_OR_FINDINGS, shared.selectExpr("int(stop) AS bundle", "anchors"))
+    for hop in range(2, to_targets.hops + 1):
+        runs = map_partitions(_by_stop(runs), _RUNS_OR_FINDINGS, partial(steps.relay, hop))
+    findings = map_partitions(_by_stop(runs), _FINDINGS, steps.merge)
     result = per_bundle(steps.cut, after_others(rows, _RESULT), findings)
     return result.select("others.*", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"), *result.columns[1:])
 
 
+def _by_stop(runs: DataFrame) -> DataFrame:
+    return runs.repartition("stop").sortWithinPartitions("stop")
+
+
 def _later_copies(sizes: DataFrame) -> DataFrame:
     grouped = with_group_values(
         sizes,
@@ -140,19 +150,15 @@ class _Bundle:
 class _Steps:
     width: int
     shard_bytes: int
-    hot_documents: int
-    buckets: int
-    targets: int
+    hot_windows: int
+    to_buckets: Route
+    to_targets: Route
 
     def list_anchors(self, rows: pa.Table, told: pa.Table) -> Iterator[Columns]:
-        """A bundle's distinct anchors by bucket, each with the number of documents that have it."""
+        """A bundle's distinct anchors, each with the number of documents and of windows that have it."""
         bundle = _Bundle(rows, told)
-        starts, _, keys = self._fragments(bundle)
-        order = sorting_order(keys)
-        sightings = keys[order][run_offsets(keys[order], bundle.texts.owner_of(starts)[order])[:-1]]
-        distinct = run_offsets(sightings)
-        keys = sightings[distinct[:-1]]
-        yield _anchor_rows(keys, np.full(len(keys), bundle.number), np.diff(distinct))
+        starts, counts, keys = self._fragments(bundle)
+        yield first_hop(self.to_buckets, bundle.number, keys, bundle.texts.owner_of(starts), counts)
 
     def index_bundle(self, rows: pa.Table, told: pa.Table) -> Iterator[Columns]:
         """Cut the fragments with shared anchors into shards, and index each."""
@@ -160,25 +166,32 @@ class _Steps:
         if not bundle.news.num_rows:
             return
         starts, counts, keys = self._fragments(bundle)
-        shared_keys, _, documents = _anchor_columns(bundle.news)
-        slots = pc.index_in(keys, pa.array(shared_keys)).fill_null(-1).to_numpy()
-        starts, counts, keys, slots = (column[slots >= 0] for column in (starts, counts, keys, slots))
-        targets = np.where(documents[slots] > self.hot_documents, -1, (mix(keys) % self.targets).astype(np.int64))
+        windows = total_windows(bundle.news, keys)
+        starts, counts, keys, windows = (column[windows > 0] for column in (starts, counts, keys, windows))
+        targets = np.where(windows > self.hot_windows, -1, (mix(keys) % self.to_targets.destinations).astype(np.int64))
         new_bytes = np.minimum(counts + self.width - 1, np.diff(starts + counts, prepend=-self.width))
         for shard in blocks(offsets_of(new_bytes), self.shard_bytes):
             yield from self._index_shard(bundle, starts[shard], counts[shard], targets[shard])
 
+    def relay(self, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Hand on the findings so far. Merge each stop's runs, and deal out all but the repeats for the next hop."""
+        for batch in batches:
+            yield batch.filter(batch["text"].is_null()).columns
+            for stop, rows in self._portions(batch):
+                run, findings = _keep_earliest(merge_runs(rows, self.width))
+                yield _among_runs(findings)
+                stops = self.to_targets.stops(hop, stop, run.targets)
+                yield from map(_among_findings, deal_runs(Texts.of(rows["text"]), self.width, stops, *run[1:]))
+
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Hand on the shards' own findings, and merge each target's runs, about a shard's worth at a time."""
+        """Hand on the findings so far, and merge all runs of each target."""
         target, earliest = None, None
         for batch in batches:
             yield batch.filter(batch["text"].is_null()).select(["bundle", "start", "windows", "source"]).columns
-            runs = batch.filter(batch["text"].is_valid())
-            targets, sizes = numpy_columns(runs, "target", "size")
-            for first, end in pairwise(run_offsets(targets, offsets_of(sizes)[1:] // self.shard_bytes)):
-                run = merge_runs(runs[first:end], self.width)
-                earliest, findings = _keep_earliest(earliest.merged_with(run) if targets[first] == target else run)
-                target = targets[first]
+            for stop, rows in self._portions(batch):
+                run = merge_runs(rows, self.width)
+                earliest, findings = _keep_earliest(earliest.merged_with(run) if stop == target else run)
+                target = stop
                 yield findings
 
     def cut(self, rows: pa.Table, told: pa.Table) -> Iterator[Columns]:
@@ -195,6 +208,13 @@ class _Steps:
         kept = texts.without(spans).to_arrow()
         yield bundle.rows["others"], kept, texts.lengths, spans.covered(len(texts)), spans.to_lists(texts.offsets)
 
+    def _portions(self, batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Each stop with its runs, about a shard's worth at a time."""
+        runs = batch.filter(batch["text"].is_valid())
+        stops, sizes = numpy_columns(runs, "stop", "size")
+        for first, end in pairwise(run_offsets(stops, offsets_of(sizes)[1:] // self.shard_bytes)):
+            yield int(stops[first]), runs[first:end]
+
     def _fragments(self, bundle: _Bundle) -> np.ndarray:
         """The first window, the number of windows and the anchor's key of each stretch of windows that share one.
 
@@ -215,7 +235,7 @@ class _Steps:
             runs = run_offsets(anchors, is_window[first : first + len(least)])
             starts, counts = np.stack([runs[:-1], np.diff(runs)])[:, is_window[first + runs[:-1]]]
             hashes = texts.hashes(anchors[starts] + np.int64(first), self.width - choices + 1)
-            keys = ((hashes >> 32) % self.buckets << 32) | (hashes & 0xFFFFFFFF)
+            keys = ((hashes >> 32) % self.to_buckets.destinations << 32) | (hashes & 0xFFFFFFFF)
             found.append(np.stack([first + starts, counts, keys.view(np.int64)]))
         return np.hstack(found)
 
@@ -239,37 +259,21 @@ class _Steps:
 
         later = np.flatnonzero(leader_at != np.arange(len(positions)))
         sources = np.where(doc_ids[later] > doc_ids[leader_at[later]], -1, positions[leader_at[later]])
-        findings = _findings(np.full(len(later), bundle.number), positions[later], sources)
-        yield -1 - findings[0], *[pa.nulls(len(findings[0]))] * 4, *findings
-
-        targets, leaders = targets[fragment_at[leaders]], positions[leaders]
-        targets[targets < 0] = texts.hashes(leaders[targets < 0], self.width) % self.targets
-        for runs in deal_runs(texts, bundle.doc_ids, leaders, targets, self.width):
-            yield *runs, np.full(len(runs[0]), bundle.number), *[pa.nulls(len(runs[0]))] * 3
-
+        yield _among_runs(_findings(np.full(len(later), bundle.number), positions[later], sources))
 
-def _keep_shared_anchors(bucket: pa.Table) -> Iterator[Columns]:
-    """Tell each bundle which of its anchors are in several documents, and in how many."""
-    keys, bundles, documents = _anchor_columns(bucket)
-    order = sorting_order(keys & 0xFFFFFFFF)
-    equal, totals = run_offsets(keys[order]), np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(list_sums(documents[order], equal), np.diff(equal))
-    is_shared = totals > 1
-    yield _anchor_rows(keys[is_shared], bundles[is_shared], np.minimum(totals[is_shared], np.iinfo(np.int32).max))
+        targets, places = targets[fragment_at[leaders]], positions[leaders]
+        targets[targets < 0] = texts.hashes(places[targets < 0], self.width) % self.to_targets.destinations
+        origins = doc_ids[leaders], np.full(len(leaders), bundle.number), targets, places
+        stops = self.to_targets.stops(1, bundle.number, targets)
+        yield from map(_among_findings, deal_runs(texts, self.width, stops, places, *origins))
 
 
-def _anchor_rows(keys: np.ndarray, bundles: np.ndarray, documents: np.ndarray) -> Columns:
-    rows = run_offsets(keys >> 32, bundles)
-    lists = (list_array(rows, column.astype(np.int32)) for column in (keys, documents))
-    return keys[rows[:-1]] >> 32, bundles[rows[:-1]], *lists
+def _among_runs(findings: Columns) -> Columns:
+    return -1 - findings[0], *[pa.nulls(len(findings[0]))] * 4, *findings
 
 
-def _anchor_columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inverse of ``_anchor_rows``."""
-    sizes = pc.list_value_length(rows["anchors"]).to_numpy()
-    buckets, bundles = (np.repeat(column, sizes) for column in numpy_columns(rows, "bucket", "bundle"))
-    anchors, documents = (pc.list_flatten(rows[name]).to_numpy() for name in ("anchors", "documents"))
-    return buckets.astype(np.int64) << 32 | anchors.view(np.uint32), bundles, documents
+def _among_findings(runs: Columns) -> Columns:
+    return *runs, *[pa.nulls(len(runs[0]))] * 4
 
 
 def _keep_earliest(run: Run) -> tuple[Run, Columns]:
@@ -277,7 +281,7 @@ def _keep_earliest(run: Run) -> tuple[Run, Columns]:
     equal = run_offsets(run.prefixes)
     is_later = run.doc_ids > np.repeat(np.minimum.reduceat(run.doc_ids, equal[:-1]), np.diff(equal))
     bundles, positions = run.bundles[is_later], run.positions[is_later]
-    order = sorting_order(bundles * (positions.max(initial=0) + 1) + positions)
+    order = sorting_order(bundles.astype(np.int64) * (positions.max(initial=0) + 1) + positions)
     return run.take(np.flatnonzero(~is_later)), _findings(bundles[order], positions[order], np.full(len(order), -1))
 
 

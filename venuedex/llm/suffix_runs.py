@@ -13,23 +13,27 @@ import numpy as np
 import pyarrow as pa
 
 from venuedex.llm.arrays import blocks, offsets_of, owners, run_offsets, sorting_order
-from venuedex.llm.tasks import CHUNK_BYTES, Columns, numpy_columns
+from venuedex.llm.tasks import CHUNK_BYTES, Columns
 from venuedex.llm.texts import Texts
 
 # A run's row. Consecutive suffixes form a piece, whose overlapping prefixes are in ``text`` once. ``order`` numbers
 # the run's ``size`` suffixes by position and lists them in sorted order, as integers of the least width that will do.
-RUN = "target int, size int, pieces binary, order binary, text binary"
+RUN = "stop bigint, size int, pieces binary, order binary, text binary"
 
-_PIECE = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("count", "<i4")])
+_PIECE = np.dtype([("doc_id", "<i8"), ("bundle", "<i4"), ("target", "<i4"), ("start", "<u4"), ("count", "<i4")])
 _SUFFIXES_PER_SEARCH = 2048
 
 
 class Run(NamedTuple):
-    """Suffixes in sorted order: their leading bytes, and the document, bundle and position where each starts."""
+    """Suffixes in sorted order: their leading bytes, where those lie in the text that they came with, the document
+    and bundle where each starts, the target that it is bound for, and its position in the bundle.
+    """
 
     prefixes: np.ndarray
+    places: np.ndarray
     doc_ids: np.ndarray
     bundles: np.ndarray
+    targets: np.ndarray
     positions: np.ndarray
 
     def take(self, indices: np.ndarray) -> Run:
@@ -41,19 +45,28 @@ class Run(NamedTuple):
 
 
 def deal_runs(
-    texts: Texts, doc_ids: np.ndarray, suffixes: np.ndarray, targets: np.ndarray, width: int
+    texts: Texts,
+    width: int,
+    stops: np.ndarray,
+    places: np.ndarray,
+    doc_ids: np.ndarray,
+    bundles: np.ndarray,
+    targets: np.ndarray,
+    positions: np.ndarray,
 ) -> Iterator[Columns]:
-    """Split sorted suffixes into one ``RUN`` for each of their targets."""
-    by_target = sorting_order(targets)
-    suffixes, targets = suffixes[by_target], targets[by_target]
-    by_position, runs = sorting_order(targets * len(texts.data) + suffixes), run_offsets(targets)
-    order = np.empty(len(suffixes), np.min_scalar_type(np.diff(runs).max() - 1))
-    order[by_position] = np.arange(len(order)) - runs[owners(runs)]
-
-    pieces = run_offsets(targets, suffixes[by_position] - np.arange(len(suffixes)))
-    starts, counts, first_pieces = suffixes[by_position[pieces[:-1]]], np.diff(pieces), np.searchsorted(pieces, runs)
-    table = np.rec.fromarrays([doc_ids[texts.owner_of(starts)], starts, counts], _PIECE)
-    rows = [targets[runs[:-1]], np.diff(runs), _as_bytes(table, first_pieces), _as_bytes(order, runs)]
+    """Split sorted suffixes, given like those of a ``Run``, into one ``RUN`` for each of their stops."""
+    by_stop = sorting_order(stops)
+    stops, places = stops[by_stop], places[by_stop]
+    runs = run_offsets(stops)
+    by_place = sorting_order(owners(runs) * len(texts.data) + places)
+    order = np.empty(len(places), np.min_scalar_type(np.diff(runs).max() - 1))
+    order[by_place] = np.arange(len(order)) - runs[owners(runs)]
+
+    pieces = run_offsets(targets[by_stop[by_place]], places[by_place] - np.arange(len(places)))
+    heads, counts, first_pieces = by_place[pieces[:-1]], np.diff(pieces), np.searchsorted(pieces, runs)
+    starts, origins = places[heads], (column[by_stop[heads]] for column in (doc_ids, bundles, targets, positions))
+    table = np.rec.fromarrays([*origins, counts], _PIECE)
+    rows = [stops[runs[:-1]], np.diff(runs), _as_bytes(table, first_pieces), _as_bytes(order, runs)]
     text_offsets = offsets_of(counts + width - 1)[first_pieces]
     for some in blocks(text_offsets, CHUNK_BYTES):
         own = slice(first_pieces[some.start], first_pieces[some.stop])
@@ -62,16 +75,19 @@ def deal_runs(
 
 
 def merge_runs(rows: pa.RecordBatch, width: int) -> Run:
-    """One run of all suffixes in some ``RUN`` rows, each of which also names its ``bundle``."""
-    sizes, bundles = numpy_columns(rows, "size", "bundle")
-    doc_ids, starts, counts = (Texts.of(rows["pieces"]).data.view(_PIECE)[name] for name in _PIECE.names)
+    """One run of all suffixes in some ``RUN`` rows."""
+    sizes, table = rows["size"].to_numpy(), Texts.of(rows["pieces"]).data.view(_PIECE)
+    *origins, starts, counts = (table[name] for name in _PIECE.names)
     orders, text = Texts.of(rows["order"]), Texts.of(rows["text"]).data
     runs, pieces, widths = offsets_of(sizes), offsets_of(counts), np.repeat(orders.lengths // sizes, sizes)
     suffixes = orders.packed(offsets_of(widths)[:-1], widths).view(np.int64) + runs[owners(runs)]
     piece = owners(pieces)[suffixes]
-    prefixes = np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))[suffixes + piece * (width - 1)]
-    unmerged = Run(prefixes, doc_ids[piece], np.repeat(bundles, sizes), suffixes + (starts - pieces[:-1])[piece])
-    return unmerged.take(_merged_order(prefixes, runs))
+    places = suffixes + piece * (width - 1)
+    prefixes = np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))[places]
+    order = _merged_order(prefixes, runs)
+    piece = piece[order]
+    positions = suffixes[order] + (starts - pieces[:-1])[piece]
+    return Run(prefixes.take(order), places[order], *(column[piece] for column in origins), positions)
 
 
 def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
