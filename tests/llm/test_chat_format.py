@@ -2,6 +2,7 @@ from collections import defaultdict
 from hashlib import sha256
 from itertools import compress, product
 
+import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, table
@@ -26,7 +27,7 @@ ODD_TURNS = [
 
 def conversations(spark, rows):
     turns = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows)
-    return turns.selectExpr("*", "1 AS part", "2 AS turns", "3 AS count")
+    return turns.selectExpr("*", "1 AS part", "2 AS turns", "3 AS count", "4 AS size", "5 AS offset")
 
 
 def expected_digests(rows) -> dict:
@@ -50,11 +51,32 @@ def test_turns_and_trained_text_read_back_exactly(spark, corpus):
 
 def test_overlong_conversations_are_split_into_parts_that_add_up(small_batches):
     turns = conversations(small_batches, ODD_TURNS)
-    whole, split = format_conversations(turns), format_conversations(turns, max_turns=4)
+    four_turns = 4 * len(f"{TURN_START}assistant{ROLE_END}<<<<{TURN_END}")
+    whole, split = format_conversations(turns), format_conversations(turns, part_bytes=four_turns)
     assert split.where("conv_id = -2").count() == 21
     assert tuples(conversation_digests(split)) == tuples(conversation_digests(whole))
 
 
+def test_parts_are_bounded_by_bytes_and_made_only_on_request(small_batches):
+    rows = [
+        *((1, turn, "user", "") for turn in range(1500)),
+        *((2, turn, "assistant", "é" * 40_000) for turn in range(5)),
+        (3, 0, "assistant", "long " * 200_000),
+        (3, 1, "user", "short"),
+    ]
+    turns = conversations(small_batches, rows)
+    assert tuples(format_conversations(turns).select("conv_id", "is_whole")) == [(1, True), (2, True), (3, True)]
+    split = format_conversations(turns, part_bytes=100_000)
+    turns_per_part = {(row["conv_id"], row["part"]): row["text"].count(TURN_START) for row in records(split)}
+    assert turns_per_part == {(1, 0): 1500, (2, 0): 2, (2, 1): 1, (2, 2): 1, (2, 3): 1, (3, 0): 1, (3, 10): 1}
+    assert {row[0]: row[1:5] for row in tuples(conversation_digests(split))} == expected_digests(rows)
+
+
+def test_parts_without_room_are_refused(spark):
+    with pytest.raises(ValueError, match="at least one byte"):
+        format_conversations(conversations(spark, []), part_bytes=0)
+
+
 def test_masked_tokens_spell_the_trained_text_and_texts_make_no_control_tokens(spark):
     tokenizer = Tokenizer.from_file(str(vocabulary_file()))
     tokenizer.add_special_tokens([TURN_START, ROLE_END, TURN_END])

@@ -8,9 +8,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from venuedex.llm.chat_format import ROLE_END, TURN_END, TURN_START, unescaped
 from venuedex.llm.tasks import Columns, map_partitions
+from venuedex.sources.scratch import scratch_table
 
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -24,7 +26,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` digests each turn's role and text, each followed by a line feed. ``loss_sha256`` digests all text
     under the mask, and ``loss_chars`` counts its code points. Both are unescaped first. A whole conversation is
-    digested where it lies. The parts of an overlong one stream through the hash in order and are never held together.
+    digested where it lies. Only the parts of split ones are shuffled: they stream through the hash in order and are
+    never held together.
     """
     text, turns = F.col("text"), F.col("text")
     for marker, separator in {TURN_START: "", ROLE_END: "\n", TURN_END: "\n"}.items():
@@ -43,7 +46,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.length(text).alias("formatted_chars"),
         F.size("token_ids").alias("n_tokens"),
     )
-    return map_partitions(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _DIGESTS, _join_parts)
+    parts = scratch_table(parts)
+    whole = parts.where("is_whole").withColumnsRenamed({"turns": "turns_sha256", "loss": "loss_sha256"})
+    split = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.to(StructType.fromDDL(_DIGESTS)).union(map_partitions(split, _DIGESTS, _join_parts))
 
 
 def _digest_if_whole(name: str) -> Column:
@@ -65,5 +71,5 @@ def _digest(parts: Iterable[dict]) -> tuple:
             running.update(part[name].encode())
         for name in totals:
             totals[name] += part[name]
-    turns, loss = (part[name] if part["is_whole"] else running.hexdigest() for name, running in hashes.items())
+    turns, loss = (running.hexdigest() for running in hashes.values())
     return totals["n_turns"], turns, totals["loss_chars"], loss, totals["formatted_chars"], totals["n_tokens"]

@@ -12,13 +12,14 @@ from venuedex.llm.arrays import Spans, blocks, list_array, offsets_of, ranges
 from venuedex.llm.tasks import CHUNK_BYTES, SPAN_LIST, Columns, PerWorker, map_partitions
 from venuedex.llm.texts import Texts
 from venuedex.llm.tokenizer import Encoder, encoder_recipe
-from venuedex.operators.ranking import with_predecessor
+from venuedex.operators.ranking import with_offsets
 from venuedex.sources.scratch import scratch_table
 
 # A turn is TURN_START, its role, ROLE_END, its text and TURN_END. Each marker is one token.
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 _TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
+_TURN_BYTES = f"octet_length(role) + octet_length(text) + {len(TURN_START + ROLE_END + TURN_END)}L"
 _FORMATTED = (
     "conv_id bigint, part bigint, is_whole boolean, "
     f"text string, token_ids array<int>, loss_mask array<boolean>, loss_spans {SPAN_LIST}"
@@ -41,7 +42,7 @@ def format_conversations(
     *,
     trained_roles: Collection[str] = ("assistant",),
     train_turn_end: bool = False,
-    max_turns: int = 1024,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation, and encode it once.
 
@@ -49,13 +50,17 @@ def format_conversations(
     trained roles' texts (and their end markers, if ``train_turn_end``), and ``loss_spans``, the ranges of UTF-8 bytes
     under the mask. The vocabulary must be a byte-level ``.json`` one.
 
-    A conversation of over ``max_turns`` rows comes in several rows, numbered by ``part`` and with ``is_whole`` false.
-    Its parts are encoded by different tasks and add up to the whole.
+    Each conversation is one row, which one task holds. Set ``part_bytes`` unless all are known to fit a task. A
+    conversation with more bytes, counted with markers and before escaping, then comes in rows that are ordered by
+    ``part`` and have ``is_whole`` false. Part n has the turns that start in the n-th stretch of that many bytes, so it
+    exceeds them by less than its last turn. The parts are encoded by different tasks and add up to the whole.
 
     Rows are ordered by turn with nulls last, then by role and text. A null role or text is empty, repeated rows are
     all rendered, and rows without ``conv_id`` form one conversation. No text is truncated. Other columns are
     ignored, and an empty table gives no rows.
     """
+    if part_bytes is not None and part_bytes < 1:
+        raise ValueError("A part must have room for at least one byte")
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
         "turn IS NULL AS is_unnumbered",
@@ -63,9 +68,9 @@ def format_conversations(
         "make_valid_utf8(coalesce(role, '')) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
-    parts = _with_parts(rows, max_turns).groupBy("conv_id", "part", "is_whole")
+    parts = _with_parts(rows, part_bytes).groupBy("conv_id", "part", "is_whole")
     parts = parts.agg(
-        F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"), F.sum(F.octet_length("text")).alias("size")
+        F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"), F.sum(F.expr(_TURN_BYTES)).alias("size")
     )
     encoder = PerWorker(turns.sparkSession, encoder_recipe(tokenizer_path, markers=(TURN_START, ROLE_END, TURN_END)))
     trained_roles = frozenset(trained_roles)
@@ -80,16 +85,18 @@ def format_conversations(
     return map_partitions(parts, _FORMATTED, format_partition)
 
 
-def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Only overlong conversations are numbered, by a range sort that spreads each of them over many tasks."""
-    sizes = rows.groupBy(F.col("conv_id").alias("overlong_id")).count()
-    overlong = scratch_table(sizes.where(F.col("count") > max_turns))
+def _with_parts(rows: DataFrame, part_bytes: int | None) -> DataFrame:
+    """Only overlong conversations are measured off, by a range sort that spreads each of them over many tasks."""
     whole = {"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)}
+    if part_bytes is None:
+        return rows.withColumns(whole)
+    sizes = rows.groupBy(F.col("conv_id").alias("overlong_id")).agg(F.sum(F.expr(_TURN_BYTES)).alias("size"))
+    overlong = scratch_table(sizes.where(F.col("size") > part_bytes))
     if overlong.isEmpty():
         return rows.withColumns(whole)
     is_overlong = F.expr("conv_id <=> overlong_id")
-    numbered = with_predecessor(rows.join(overlong, is_overlong, "left_semi"), ["conv_id"], _TURN_ORDER, ["turn"])
-    split = numbered.selectExpr(*rows.columns, f"(sequence_no - 1) div {max_turns} AS part", "false AS is_whole")
+    measured = with_offsets(rows.join(overlong, is_overlong, "left_semi"), ["conv_id"], _TURN_ORDER, _TURN_BYTES)
+    split = measured.selectExpr(*rows.columns, f"offset div {part_bytes} AS part", "false AS is_whole")
     return rows.join(overlong, is_overlong, "left_anti").withColumns(whole).unionByName(split)
 
 

@@ -18,6 +18,8 @@ from venuedex.llm.url_filter import PATH, filter_urls, mine_block_rules
 from venuedex.llm.vector_search import quantized, top_k_search
 
 CONTEXT_TOKENS = 1024
+# A longer conversation is formatted in parts of about this size.
+CHAT_PART_BYTES = 1 << 20
 
 # The hand-written URL rules: verdict, host and path.
 LISTED_URL_RULES = (
@@ -64,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text, with its token ids and a mask over the assistant's words."""
-    return format_conversations(read_table(spark, data_dir, "conversations"))
+    return format_conversations(read_table(spark, data_dir, "conversations"), part_bytes=CHAT_PART_BYTES)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
