@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from venuedex.llm.chat_format import ROLE_END, TURN_END, TURN_START, unescaped
 from venuedex.llm.tasks import Columns, map_partitions
-from venuedex.sources.scratch import scratch_table
+from venuedex.sources.scratch import checkpoint
 
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -46,7 +46,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.length(text).alias("formatted_chars"),
         F.size("token_ids").alias("n_tokens"),
     )
-    parts = scratch_table(parts)
+    parts = checkpoint(parts)
     whole = parts.where("is_whole").withColumnsRenamed({"turns": "turns_sha256", "loss": "loss_sha256"})
     split = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return whole.to(StructType.fromDDL(_DIGESTS)).union(map_partitions(split, _DIGESTS, _join_parts))
