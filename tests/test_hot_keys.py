@@ -10,7 +10,7 @@ from tests.support import frame, records, tuples
 from venuedex.operators import joins
 from venuedex.operators.columns import summarize
 from venuedex.operators.joins import join_lookup, with_group_values
-from venuedex.operators.ranking import first_per_group, number_rows, top_per_group, with_predecessor
+from venuedex.operators.ranking import first_per_group, number_rows, top_per_group, with_offsets, with_predecessor
 
 ROWS = 6000
 
@@ -65,6 +65,15 @@ def test_with_predecessor_equals_a_plain_window(rows):
     assert largest_task_share(result.where("sequence_no > 0")) < 0.35
 
 
+@pytest.mark.parametrize("key", ["key", "nullif(key, 'hot')"])
+def test_with_offsets_equals_a_plain_window(rows, key):
+    rows = rows.selectExpr(f"{key} AS key", "time", "row")
+    result = with_offsets(rows, ["key"], ["time", "row"], "row % 7")
+    expected = rows.selectExpr("*", "sum(row % 7) OVER (PARTITION BY key ORDER BY time, row) - row % 7")
+    assert tuples(result) == tuples(expected)
+    assert largest_task_share(result.where("offset >= 0")) < 0.35
+
+
 def test_with_group_values_spreads_the_hot_group(rows, data):
     result = with_group_values(rows, ["key"], spread_by="row", size="count(*)")
     sizes = Counter(key for key, _, _ in data)
