@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The library adds no artifacts, and without isolation restarted streams reuse their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One job generates more classes than the 100 that Spark keeps, so later batches and jobs would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
