@@ -1,5 +1,6 @@
 """Exports after stops, losses and damage, and the master's revisions and row counts."""
 
+import os
 import shutil
 
 import pytest
@@ -21,7 +22,7 @@ from tests.support import (
 from venuedex import Warehouse
 from venuedex.cli import main
 from venuedex.jobs import master
-from venuedex.jobs.directory import MapJob
+from venuedex.jobs.directory import JOBS, MapJob
 from venuedex.operators.counters import RowCounter
 from venuedex.sources import exports
 from venuedex.sources.journal import Journal
@@ -37,8 +38,8 @@ ROWS = "dataset string, name string"
 def publish(spark, tmp_path):
     """Publishes rows, and returns the exports that were not intact before."""
 
-    def update(rows):
-        found = DatasetExports(spark, str(tmp_path)).update(frame(spark, ROWS, rows), ["dataset", "name"])
+    def update(rows, **options):
+        found = DatasetExports(spark, str(tmp_path)).update(frame(spark, ROWS, rows), ["dataset", "name"], **options)
         return found and tuples(found.where("found != 'intact'"))
 
     return update
@@ -49,6 +50,14 @@ def assert_exports_hold(folder, rows):
         assert sorted((row["dataset"], row["name"]) for row in exported(folder, kind)) == sorted(rows)
 
 
+def spoil_unnoticed(folder, old, new):
+    """Change bytes and keep the files' sizes and times. The damage is made up for the test."""
+    for file in folder.glob("part-*"):
+        before = file.stat()
+        file.write_bytes(file.read_bytes().replace(old, new))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_a_stop_at_any_write_leaves_the_old_exports_whole(publish, tmp_path):
     old, new = [("bars", "A"), ("cafes", "B"), ("", "C")], [("bars", "A"), ("cafes", "D"), ("inns", "E")]
     publish(old)
@@ -87,6 +96,29 @@ def test_only_lost_and_damaged_exports_are_written_again(spark, publish, tmp_pat
     assert_exports_hold(tmp_path, [])
 
 
+def test_reading_back_finds_damage_that_keeps_sizes_and_times(publish, tmp_path):
+    rows = [(dataset, f"Name {number}") for dataset in ("", "bars", "cafes", "inns") for number in range(3)]
+    publish(rows)
+    csv, json = (export_folders(tmp_path, kind) for kind in FORMATS)
+    spoil_unnoticed(csv[""], b"Name 1", b"Name 2")
+    spoil_unnoticed(csv["bars"], b",name", b",fame")
+    spoil_unnoticed(json["bars"], b"}", b"]")
+    spoil_unnoticed(json["cafes"], b"Name 0", b"Fame 0")
+    assert publish(rows) == []
+    shutil.rmtree(csv["cafes"])
+    damaged = [(*own, "damaged") for own in (("", "csv"), ("bars", "csv"), ("bars", "json"), ("cafes", "json"))]
+    assert publish(rows, verify=True) == sorted([*damaged, ("cafes", "csv", "missing")])
+    assert len(list(current_version(tmp_path).glob("*/output=*"))) == 5
+    assert_exports_hold(tmp_path, rows)
+
+
+@pytest.mark.parametrize("source", ["map", "free"])
+def test_sound_exports_of_odd_rows_read_back_as_intact(spark, sample, tmp_path, source):
+    job = JOBS[source](Warehouse(spark, sample), str(tmp_path))
+    job.export_stored()
+    assert tuples(job.exports.verify(job.read_export("json").schema).select("found").distinct()) == [("intact",)]
+
+
 def test_an_ordinary_resume_restores_an_export(spark, tmp_path, capsys):
     stored = [listing(1, "A", rating=4.0, phone="nan", website="http://a", links_on_site="x")]
     stored.append(listing(2, "B", phone="1"))
@@ -100,6 +132,10 @@ def test_an_ordinary_resume_restores_an_export(spark, tmp_path, capsys):
     expected = [("restaurants", "csv", "missing", *counts), ("restaurants", "json", "intact", *counts)]
     assert tuples(job.audit_exports()) == expected
 
+    spoil_unnoticed(export_folders(tmp_path / "map", "json")["restaurants"], b'"rating":4.0', b'"rating":1.0')
+    main(["search", "map", "--verify", "--data", job.warehouse.path, "--out", str(tmp_path)], spark)
+    assert {row["rating"] for row in exported(tmp_path / "map")} == {4.0, None}
+
 
 def test_published_changes_lead_to_the_published_master_after_any_stop(spark, tmp_path):
     stored = [listing(1, "Gone", dataset="cafes"), listing(2, "Kept", dataset="cafes"), listing(3, "Diner")]

@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--terms", nargs="+", help="only these trades, typed before or not (free)")
     search.add_argument("--refresh", action="store_true", help="ignore the stored rows of the chosen datasets")
     search.add_argument("--domains", help="Parquet table of domain lists to use instead of the one in --data")
+    search.add_argument("--verify", action="store_true", help="read all exports back, and restore those that differ")
     search.set_defaults(action=_search)
 
     published = commands.add_parser("exports", parents=[writes], help="Tell where the current exports lie.")
@@ -115,7 +116,7 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit("Source 'free' takes --terms, and the other sources take --types")
     given = {"domain_rules": spark.read.parquet(args.domains)} if args.domains else {}
     job = JOBS[args.source](Warehouse(spark, args.data, **given), args.out, args.terms or args.types)
-    job.run(args.refresh)
+    job.run(args.refresh, verify=args.verify)
     _show_reports(spark, job.folder)
 
 

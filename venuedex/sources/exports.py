@@ -18,6 +18,7 @@ _CSV_WRITE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fals
 _CSV_READ = {"multiLine": True, "enforceSchema": False, **_CSV}
 _JSON_WRITE = {"ignoreNullFields": False, **_TIMES}
 _READ_BACK = {"recursiveFileLookup": True, "mode": "FAILFAST"}
+_READ_DAMAGED = {**_READ_BACK, "mode": "PERMISSIVE", "ignoreCorruptFiles": True}
 
 _PART_COLUMN = "output"
 
@@ -53,6 +54,18 @@ def read_json(
     return spark.read.schema(schema).options(multiLine=as_array, timeZone="UTC", **_READ_BACK).json(path)
 
 
+def read_despite_damage(spark: SparkSession, kind: str, paths: list[str], schema: StructType) -> DataFrame:
+    """What 'csv' or 'json' files still hold. A broken record has nulls, and a file ends where it cannot be read."""
+    options = _CSV_READ if kind == "csv" else {"timeZone": "UTC"}
+    return spark.read.schema(schema).options(**options, **_READ_DAMAGED).format(kind).load(paths)
+
+
+def as_read_back(rows: DataFrame, kind: str) -> list[str]:
+    """Each column's value after a round trip through 'csv' or 'json'. Both lose NaN, and CSV loses empty text."""
+    lossy = {"double": "nanvl({}, NULL)"} | ({"string": "nullif({}, '')"} if kind == "csv" else {})
+    return [lossy.get(data_type, "{}").format(name) for name, data_type in rows.dtypes]
+
+
 def save_table(rows: DataFrame, out_dir: str, name: str, *, partition_by: str | None = None) -> DataFrame:
     """Overwrite the Parquet output ``name`` and return its rows as written."""
     path = f"{out_dir}/{name}"
