@@ -19,6 +19,8 @@ _CSV_READ = {"multiLine": True, "enforceSchema": False, **_CSV}
 _JSON_WRITE = {"ignoreNullFields": False, **_TIMES}
 _READ_BACK = {"recursiveFileLookup": True, "mode": "FAILFAST"}
 _READ_DAMAGED = {**_READ_BACK, "mode": "PERMISSIVE", "ignoreCorruptFiles": True}
+# On a mounted file system, Hadoop would put a hidden checksum file beside each of the many small exports.
+_PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 _PART_COLUMN = "output"
 
@@ -110,4 +112,4 @@ def _prepare(rows: DataFrame, split_by: str | None) -> DataFrame:
 
 def _writer(rows: DataFrame, split_by: str | None = None) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(_PART_COLUMN) if split_by else writer
+    return writer.options(**_PLAIN_FILES).partitionBy(_PART_COLUMN) if split_by else writer
