@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.event_log import task_metrics, total
 from tests.odd_rows import attempt, listing, map_page, visit, web_page
-from tests.support import arrow_table, at, tuples, write_warehouse
+from tests.support import arrow_table, at, frame, tuples, write_warehouse
 from venuedex import Warehouse
 from venuedex.catalog import STREAMS
 from venuedex.plans.arrivals import map_first_arrivals
 from venuedex.schemas import TABLES
+from venuedex.sources import stored_table
 from venuedex.streaming.ingest import MapIngest
 from venuedex.streaming.monitors import ApiErrorHours, RunProgress, UrlDiscovery
 from venuedex.streaming.upserts import MasterUpsert, SiteLinks, SuppressionList
@@ -47,6 +49,27 @@ def test_late_pages_unlock_correct_and_withdraw_venues(deliver):
     assert venues(map_page(10, ["Original"], minute=0)) == {"Original": at(0), "Shared": at(9)}
 
 
+def test_a_chains_earlier_claims_are_read_only_when_its_first_sighting_is_in_doubt(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "INDEX_FROM_BYTES", 20_000)
+    job = MapIngest(Warehouse(spark, write_warehouse(tmp_path / "data")), str(tmp_path / "out"))
+
+    def rows_read(batch_id, *pages):
+        batch = frame(spark, TABLES["map_responses"], pages)
+        return total(task_metrics(spark, lambda: job.merge(batch, batch_id)), "Input Metrics", "Records Read")
+
+    def venues():
+        return dict(tuples(job.result().select("name", "scraped_at")))
+
+    history = [map_page(number, ["Chain"], run=number, minute=number) for number in range(1, 5001)]
+    rows_read(0, *history)
+    rows_read(1, map_page(6000, ["Chain"], run=6000, minute=6000))
+    assert rows_read(2, map_page(6001, ["Chain", "New"], run=6001, minute=6001)) < len(history) / 10
+    assert venues() == {"Chain": at(1), "New": at(6001)}
+    # An earlier answer to the first search displaces the page with the first sighting.
+    assert rows_read(3, map_page(0, [], run=1, minute=7000)) >= len(history)
+    assert venues() == {"Chain": at(2), "New": at(6001)}
+
+
 def crashing(job_type):
     """The job, but stopping between a batch's writes and its entry in the checkpoint."""
 

@@ -77,6 +77,9 @@ class StoredTable:
     def was_written(self) -> bool:
         return bool(_writes(self._journal))
 
+    def has_index(self) -> bool:
+        return any(write.buckets for write in _live(_writes(self._journal)))
+
     def next_number(self) -> int:
         return self._journal.next_number()
 
@@ -104,15 +107,14 @@ class StoredTable:
             return stored
         added = self._write(rows, "added", batch_id)
         live = self._fold(_live(_writes(self._journal)))
-        for earlier in live[:-1] if self._keys else ():
-            if not earlier.buckets and self._size([earlier]) > INDEX_FROM_BYTES:
-                self._index(earlier)
+        for earlier in filter(self._needs_index, live[:-1]):
+            self._index(earlier)
         return self._scans([added])[0]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Swap all rows for these, and return them as stored."""
         snapshot = self._write(rows, "snapshot")
-        return self._scans([self._index(snapshot) if self._keys else snapshot])[0]
+        return self._scans([self._index(snapshot) if self._needs_index(snapshot) else snapshot])[0]
 
     def superseded_folders(self) -> list[str]:
         """The folders that may be removed once no reader uses them."""
@@ -132,6 +134,9 @@ class StoredTable:
         folded = self._write(rows, f"fold_{level + 1}_{peers[0].first}", peers[-1].number, buckets)
         return self._fold([*live[: -len(peers)], folded])
 
+    def _needs_index(self, write: _Write) -> bool:
+        return bool(self._keys) and not write.buckets and self._size([write]) > INDEX_FROM_BYTES
+
     def _index(self, plain: _Write) -> _Write:
         kind = "snapshot" if plain.is_snapshot else "added"
         return self._write(self._scans([plain])[0], kind, plain.number, bucket_count(self._size([plain])))

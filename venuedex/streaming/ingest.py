@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from venuedex.operators import arrivals, responses, results
-from venuedex.operators.columns import assign
+from venuedex.operators.columns import assign, summarize
 from venuedex.operators.joins import not_before
 from venuedex.operators.ranking import first_per_group
 from venuedex.operators.responses import SEARCH
@@ -15,7 +15,7 @@ from venuedex.operators.terms import normalize_terms
 from venuedex.schemas import TABLES, no_rows
 from venuedex.session import concurrently
 from venuedex.sources.key_index import KeyProbe
-from venuedex.sources.scratch import scratch_table
+from venuedex.sources.scratch import RollingTable, scratch_table
 from venuedex.sources.warehouse import Warehouse
 from venuedex.streaming.job import LANDING_ORDER, StreamJob
 
@@ -30,10 +30,11 @@ class VenueIngest(StreamJob):
 
     1. ``pages`` gets the batch's responses, parsed once.
     2. ``claims`` gets the sightings of the searches that the batch touched, judged anew.
-    3. ``venues`` gets a new decision on each key among those claims, which may withdraw the venue.
+    3. ``venues`` gets a new decision on each key that those claims contest, which may withdraw the venue.
 
-    ``pages``, ``claims`` and ``stored``, a copy of the stored keys, are indexed by key. A batch reads only the
-    pages that hold its keys and the last few writes, and no join shuffles a chain's name or the portal's URL.
+    These tables and ``stored``, a copy of the stored keys, are indexed by key. A batch reads only the pages that hold
+    its keys and the last few writes. A chain's name or the portal's URL is sighted in every batch, but its earlier
+    claims are read only when its first sighting is in doubt, and no join shuffles them.
     """
 
     api: ClassVar[responses.SearchApi]
@@ -57,10 +58,12 @@ class VenueIngest(StreamJob):
             "venues",
             f"{self.venue_schema}, is_accepted boolean, batch_id bigint",
             merge=lambda rows: first_per_group(rows, self.keys, "batch_id DESC"),
+            keys=self.keys,
         )
         self.quarantine = self.table(
             "quarantine", f"{landed}, reason string", merge=lambda rows: rows.dropDuplicates(["response_id"])
         )
+        self._contested = RollingTable()
 
     @abstractmethod
     def sightings(self, pages: DataFrame) -> DataFrame:
@@ -80,7 +83,8 @@ class VenueIngest(StreamJob):
         judge = partial(self._judge_searches, batch, batch_id)
         claimed, *_ = concurrently(self.spark, judge, set_aside, self._copy_stored_keys)
 
-        probe = KeyProbe(claimed, self.keys)
+        # Until they have an index, the claims are scanned whole, however few keys are asked for.
+        probe = self._probe(self._contested_keys(claimed) if self.claims.has_index() else claimed)
         stored = assign(self.stored.read(touched_by=probe), is_stored="true")
         contest = self.claims.read(touched_by=probe).unionByName(stored, allowMissingColumns=True)
         winners = first_per_group(contest, self.keys, f"is_stored NULLS LAST, {_ARRIVAL}").where("is_stored IS NULL")
@@ -98,6 +102,29 @@ class VenueIngest(StreamJob):
         judged = responses.with_status(not_before(self.pages.read(touched_by=arrived), arrived, "run_id"))
         return self.claims.add(self._claims(judged, batch_id), batch_id)
 
+    def _contested_keys(self, claimed: DataFrame) -> DataFrame:
+        """The keys, stored ones aside, whose venue these claims can create, replace or withdraw.
+
+        Creating one takes an accepted claim, and the rest a claim no later than the venue's own. That includes the
+        venue's own claim, which comes again whenever its search is judged anew.
+        """
+        probe = self._probe(claimed)
+        claims = claimed.selectExpr(*self.keys, "struct(scraped_at) AS seen", "is_accepted")
+        venues = self.venues.read(touched_by=probe).where("is_accepted")
+        held = venues.selectExpr(*self.keys, "struct(scraped_at) AS first_seen")
+        stored = assign(self.stored.read(touched_by=probe), is_stored="true")
+        known = held.unionByName(stored, allowMissingColumns=True)
+        verdicts = summarize(
+            claims.unionByName(known, allowMissingColumns=True),
+            self.keys,
+            is_contested="count(is_stored) = 0 AND coalesce(min(seen) <= min(first_seen), bool_or(is_accepted))",
+        )
+        return self._contested.advance(verdicts.where("is_contested").drop("is_contested"))
+
+    def _probe(self, wanted: DataFrame) -> KeyProbe:
+        tables = (self.claims, self.stored, self.venues)
+        return KeyProbe(wanted, self.keys, for_index=any(table.has_index() for table in tables))
+
     def _claims(self, judged_pages: DataFrame, batch_id: int) -> DataFrame:
         return self.sightings(judged_pages).selectExpr(
             "* EXCEPT (status)", "status = 'accepted' AS is_accepted", f"{batch_id}L AS batch_id"
