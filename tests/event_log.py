@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -22,12 +22,7 @@ def events(spark: SparkSession, *kinds: str, offset: int = 0) -> Iterator[dict]:
 
 def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[list[dict]]:
     """Run an action, and return the metrics of the tasks of each stage that it or its threads started."""
-    context, tag, offset = spark.sparkContext, uuid.uuid4().hex, _flushed_log(spark).stat().st_size
-    context.setLocalProperty("test.tag", tag)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("test.tag", None)
+    tag, offset = _run_tagged(spark, action)
     own, stages = set(), defaultdict(list)
     for event in events(spark, "StageSubmitted", "TaskEnd", offset=offset):
         if event.get("Properties", {}).get("test.tag") == tag:
@@ -37,10 +32,38 @@ def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[list
     return list(stages.values())
 
 
+def largest_broadcast(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return the most rows that one of its broadcasts had left after filters and aggregations."""
+    tag, offset = _run_tagged(spark, action)
+    steps = {}
+    for event in events(spark, "StageSubmitted", "TaskEnd", offset=offset):
+        if event.get("Properties", {}).get("test.tag") == tag:
+            if any("BroadcastExchange" in rdd.get("Scope", "") for rdd in event["Stage Info"]["RDD Info"]):
+                steps[event["Stage Info"]["Stage ID"]] = Counter()
+        elif event.get("Stage ID") in steps and (task := event.get("Task Metrics")):
+            rows = steps[event["Stage ID"]]
+            rows["read"] += task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+            for metric in event["Task Info"]["Accumulables"]:
+                if metric.get("Name") == "number of output rows":
+                    rows[metric["ID"]] += int(metric["Update"])
+    return max((min((+rows).values(), default=0) for rows in steps.values()), default=0)
+
+
 def total(stages: list[list[dict]], group: str, metric: str) -> int:
     return sum(task[group][metric] for stage in stages for task in stage)
 
 
+def _run_tagged(spark: SparkSession, action: Callable[[], object]) -> tuple[str, int]:
+    """Run an action, and return the tag of its stages and where in the log its events begin."""
+    context, tag, offset = spark.sparkContext, uuid.uuid4().hex, _flushed_log(spark).stat().st_size
+    context.setLocalProperty("test.tag", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("test.tag", None)
+    return tag, offset
+
+
 def _flushed_log(spark: SparkSession) -> Path:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")

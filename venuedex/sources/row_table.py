@@ -21,6 +21,9 @@ LEAST_LIVE_SHARE = 0.75
 MAX_PARTS = 16
 FILE_BYTES = 128 << 20
 
+# A broadcast holds each key twice, and about this many bytes around it.
+_BROADCAST_ENTRY_BYTES = 96
+
 _INSERTED, _UPDATED, _DELETED = _KINDS = ("inserted", "updated", "deleted")
 
 # The size of each file, by its path ``<commit>/<kind>/<name>``.
@@ -44,6 +47,7 @@ class RowTable:
         self._spark = base.sparkSession
         self._base = base.selectExpr("*", "-1L AS _version")
         self._key = key
+        self._broadcast_sizes: dict[frozenset[str], int] = {}
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later commits don't change the returned rows."""
@@ -128,11 +132,21 @@ class RowTable:
         changes = self._scan(outdating)
         later = changes.selectExpr(f"{self._key} AS _changed", "_version AS _changed_in")
         is_outdated = F.expr(f"{self._key} = _changed AND _version < _changed_in")
-        if sum(outdating.values()) <= joins.BROADCAST_BYTES:
+        if self._are_few(outdating):
             return rows.join(F.broadcast(later), is_outdated, "left_anti")
-        suspects = joins.prefilter(rows, changes, [self._key]).join(later, is_outdated, "left_anti")
+        suspects = joins.prefilter(rows, changes, [self._key]).join(later.hint("merge"), is_outdated, "left_anti")
         return joins.prefilter(rows, changes, [self._key], invert=True).union(suspects)
 
+    def _are_few(self, changes: _Files) -> bool:
+        """Whether the keys in these files fit a broadcast, where they take many times their compressed size."""
+        if sum(changes.values()) > joins.BROADCAST_BYTES:
+            return False
+        if (size := self._broadcast_sizes.get(frozenset(changes))) is None:
+            entry = f"2 * octet_length(string({self._key})) + {_BROADCAST_ENTRY_BYTES}"
+            size = self._scan(changes).coalesce(1).selectExpr(f"sum({entry})").first()[0] or 0
+            self._broadcast_sizes = {frozenset(changes): size}
+        return size <= joins.BROADCAST_BYTES
+
     def _mostly_current(self, data: _Files, files: _Files) -> set[str]:
         rows = self._scan(data, with_file=True)
         votes = rows.selectExpr("_file", f"-{LEAST_LIVE_SHARE} AS vote")
