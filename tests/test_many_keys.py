@@ -1,7 +1,11 @@
 """What passes through the driver and the shuffles when the made-up tables here have many keys."""
 
+import pytest
+
 from tests.event_log import largest_broadcast
-from tests.support import tuples
+from tests.odd_rows import term, web_page
+from tests.support import bag, records, run_sql, sql_of, tuples, write_warehouse
+from venuedex.catalog import QUERIES
 from venuedex.sources.row_table import RowTable
 
 FEW_ROWS = 20_000
@@ -12,3 +16,26 @@ def test_many_deleted_keys_are_not_broadcast_however_well_they_compress(spark, t
     table.write(deleted=table.read().where("id >= 3"))
     assert largest_broadcast(spark, lambda: table.read().collect()) < FEW_ROWS
     assert tuples(table.read()) == [(f"base/{number}", number) for number in range(3)]
+
+
+@pytest.fixture(scope="module")
+def idle_terms(tmp_path_factory) -> str:
+    """Many typed trades, of which only two were searched for."""
+    pages = [
+        web_page(number, [f"http://site{number}.example/"], source="free", run=number % 2, neighborhood=f"D{number}")
+        for number in range(6)
+    ]
+    requests = [term(number, f"trade {number}") for number in range(FEW_ROWS + 1)]
+    return write_warehouse(tmp_path_factory.mktemp("idle_terms"), term_requests=requests, web_responses=pages)
+
+
+TERM_READERS = (
+    "stream_web_ingest",
+)
+
+
+@pytest.mark.parametrize("name", TERM_READERS)
+def test_typed_trades_are_not_broadcast(spark, idle_terms, name):
+    found = []
+    assert largest_broadcast(spark, lambda: found.extend(records(QUERIES[name](spark, idle_terms)))) < FEW_ROWS
+    assert len(found) == 6 and bag(found) == bag(run_sql(idle_terms, sql_of(name)))

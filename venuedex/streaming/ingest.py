@@ -45,7 +45,7 @@ class VenueIngest(StreamJob):
         super().__init__(warehouse, out_dir)
         landed = TABLES[self.api.table]
         no_pages = responses.parse_pages(no_rows(self.spark, landed), self.api)
-        no_claims = self._claims(assign(no_pages, status="'accepted'"), batch_id=0)
+        no_claims = self._claims(assign(no_pages, status="'accepted'"), no_pages, batch_id=0)
         self.pages = self.table("pages", no_pages.schema.toDDL(), keys=SEARCH)
         self.claims = self.table(
             "claims",
@@ -66,8 +66,8 @@ class VenueIngest(StreamJob):
         self._contested = RollingTable()
 
     @abstractmethod
-    def sightings(self, pages: DataFrame) -> DataFrame:
-        """The results on judged pages that may become venues, with their key, search and page ``status``."""
+    def sightings(self, pages: DataFrame, searches: DataFrame) -> DataFrame:
+        """The results on these searches' judged pages that may become venues, with key, search and page ``status``."""
 
     @abstractmethod
     def stored_keys(self) -> DataFrame:
@@ -100,7 +100,7 @@ class VenueIngest(StreamJob):
     def _judge_searches(self, batch: DataFrame, batch_id: int) -> DataFrame:
         arrived = self.pages.add(responses.parse_pages(batch, self.api), batch_id)
         judged = responses.with_status(not_before(self.pages.read(touched_by=arrived), arrived, "run_id"))
-        return self.claims.add(self._claims(judged, batch_id), batch_id)
+        return self.claims.add(self._claims(judged, arrived, batch_id), batch_id)
 
     def _contested_keys(self, claimed: DataFrame) -> DataFrame:
         """The keys, stored ones aside, whose venue these claims can create, replace or withdraw.
@@ -125,8 +125,8 @@ class VenueIngest(StreamJob):
         tables = (self.claims, self.stored, self.venues)
         return KeyProbe(wanted, self.keys, for_index=any(table.has_index() for table in tables))
 
-    def _claims(self, judged_pages: DataFrame, batch_id: int) -> DataFrame:
-        return self.sightings(judged_pages).selectExpr(
+    def _claims(self, judged_pages: DataFrame, searches: DataFrame, batch_id: int) -> DataFrame:
+        return self.sightings(judged_pages, searches).selectExpr(
             "* EXCEPT (status)", "status = 'accepted' AS is_accepted", f"{batch_id}L AS batch_id"
         )
 
@@ -142,7 +142,7 @@ class MapIngest(VenueIngest):
         rating double, review_count bigint, phone string, website string, google_maps_url string,
         scraped_at timestamp"""
 
-    def sightings(self, pages: DataFrame) -> DataFrame:
+    def sightings(self, pages: DataFrame, searches: DataFrame) -> DataFrame:
         return arrivals.map_sightings(pages, *SEARCH, "status")
 
     def stored_keys(self) -> DataFrame:
@@ -167,8 +167,8 @@ class WebIngest(VenueIngest):
         self._terms = scratch_table(normalize_terms(warehouse["term_requests"]))
         super().__init__(warehouse, out_dir)
 
-    def sightings(self, pages: DataFrame) -> DataFrame:
-        with_datasets = arrivals.with_datasets(pages, self._terms)
+    def sightings(self, pages: DataFrame, searches: DataFrame) -> DataFrame:
+        with_datasets = arrivals.with_datasets(pages, self._terms, searches)
         return arrivals.web_sightings(with_datasets, self.warehouse.domains, "run_id", "status")
 
     def stored_keys(self) -> DataFrame:
