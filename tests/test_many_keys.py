@@ -6,6 +6,7 @@ from tests.event_log import largest_broadcast
 from tests.odd_rows import term, web_page
 from tests.support import bag, records, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
+from venuedex.operators import joins
 from venuedex.sources.row_table import RowTable
 
 FEW_ROWS = 20_000
@@ -39,3 +40,10 @@ def test_typed_trades_are_not_broadcast(spark, idle_terms, name):
     found = []
     assert largest_broadcast(spark, lambda: found.extend(records(QUERIES[name](spark, idle_terms)))) < FEW_ROWS
     assert len(found) == 6 and bag(found) == bag(run_sql(idle_terms, sql_of(name)))
+
+
+def test_a_prefilter_of_many_keys_is_small_and_selective(spark):
+    passed, counts = joins.prefilter(spark.range(600_000), spark.range(300_000), ["id"]), []
+    counted = passed.selectExpr("count_if(id < 300000)", "count_if(id >= 300000)")
+    assert largest_broadcast(spark, lambda: counts.extend(counted.first())) < FEW_ROWS
+    assert counts[0] == 300_000 and counts[1] < 3000
