@@ -4,10 +4,11 @@ import pytest
 
 from tests.event_log import largest_broadcast
 from tests.odd_rows import term, web_page
-from tests.support import bag, records, run_sql, sql_of, tuples, write_warehouse
+from tests.support import bag, frame, records, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
 from venuedex.operators import joins
 from venuedex.sources.row_table import RowTable
+from venuedex.sources.search_ledger import SearchLedger
 
 FEW_ROWS = 20_000
 
@@ -47,3 +48,15 @@ def test_a_prefilter_of_many_keys_is_small_and_selective(spark):
     counted = passed.selectExpr("count_if(id < 300000)", "count_if(id >= 300000)")
     assert largest_broadcast(spark, lambda: counts.extend(counted.first())) < FEW_ROWS
     assert counts[0] == 300_000 and counts[1] < 3000
+
+
+def test_a_long_ledger_is_not_broadcast(spark, tmp_path):
+    def searches(count: int):
+        columns = ("id AS run_id", "'Doru' AS neighborhood", "'bars' AS dataset", "CAST(1 AS decimal(38)) AS responses")
+        return spark.range(count).selectExpr(*columns)
+
+    ledger, keys = SearchLedger(spark, str(tmp_path)), frame(spark, "dataset string, venue_key string", [("bars", "a")])
+    ledger.start(searches(50_000), keys, "")
+    opened = []
+    assert largest_broadcast(spark, lambda: opened.append(ledger.open_searches(searches(50_001), keys, ""))) < FEW_ROWS
+    assert tuples(opened[0].select("run_id")) == [(50_000,)]
