@@ -3,10 +3,11 @@
 import pytest
 
 from tests.event_log import largest_broadcast
-from tests.odd_rows import term, web_page
+from tests.odd_rows import listing, term, visit, web_page
 from tests.support import bag, frame, records, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
-from venuedex.operators import joins
+from venuedex.operators import joins, links
+from venuedex.schemas import TABLES
 from venuedex.sources.row_table import RowTable
 from venuedex.sources.search_ledger import SearchLedger
 
@@ -60,3 +61,13 @@ def test_a_long_ledger_is_not_broadcast(spark, tmp_path):
     opened = []
     assert largest_broadcast(spark, lambda: opened.append(ledger.open_searches(searches(50_001), keys, ""))) < FEW_ROWS
     assert tuples(opened[0].select("run_id")) == [(50_000,)]
+
+
+def test_link_lists_are_not_broadcast(spark):
+    sites = [f"http://site{number}.example/" for number in range(FEW_ROWS)]
+    listings = frame(spark, TABLES["map_listings"], [listing(n, "A", website=site) for n, site in enumerate(sites)])
+    visits = frame(spark, TABLES["site_pages"], [visit(n, site, "<a href=/menu>") for n, site in enumerate(sites)])
+    filled, counts = links.fill_map_links(listings, visits), []
+    counted = filled.selectExpr("count_if(links_on_site = concat(website, 'menu'))")
+    assert largest_broadcast(spark, lambda: counts.extend(counted.first())) < FEW_ROWS
+    assert counts == [len(sites)]

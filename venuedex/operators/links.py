@@ -101,8 +101,9 @@ def _fill(rows: DataFrame, visits: DataFrame, render: Callable[[DataFrame], Data
     latest = latest_pages(prefilter(visits, pending.selectExpr("pending_url AS url"), ["url"]))
 
     def look_up(wanted: DataFrame) -> DataFrame:
-        pages = with_links(wanted.withColumnRenamed("pending_url", "url").join(latest, "url"))
-        return render(pages).withColumnRenamed("url", "pending_url")
+        # Spark takes every text for a short one, and would broadcast many times its threshold of HTML or link lists.
+        pages = with_links(wanted.withColumnRenamed("pending_url", "url").join(latest.hint("merge"), "url"))
+        return render(pages).withColumnRenamed("url", "pending_url").hint("merge")
 
     joined = with_group_values(pending, ["pending_url"], spread_by="row_id, dataset, name, scraped_at", extend=look_up)
     return assign(joined, links_on_site=f"coalesce({choice}, '')").selectExpr(*rows.columns).union(settled)
