@@ -3,7 +3,7 @@
 import pytest
 
 from tests.event_log import largest_broadcast
-from tests.odd_rows import listing, term, visit, web_page
+from tests.odd_rows import listing, term, venue, visit, web_page
 from tests.support import bag, frame, records, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
 from venuedex.operators import joins, links
@@ -71,3 +71,12 @@ def test_link_lists_are_not_broadcast(spark):
     counted = filled.selectExpr("count_if(links_on_site = concat(website, 'menu'))")
     assert largest_broadcast(spark, lambda: counts.extend(counted.first())) < FEW_ROWS
     assert counts == [len(sites)]
+
+
+def test_a_refresh_does_not_broadcast_the_rows_that_it_replaces(spark, tmp_path):
+    stored = [venue(number, "Old", "old") for number in range(150_000)] + [venue(-1, "Kept", "x", dataset="cafes")]
+    pages = [web_page(1, ["http://new.example/"], query_type="bars")]
+    data_dir, found = write_warehouse(tmp_path, web_venues=stored, web_responses=pages), []
+    refresh = QUERIES["web_directory_refresh"]
+    assert largest_broadcast(spark, lambda: found.extend(tuples(refresh(spark, data_dir).select("name")))) < FEW_ROWS
+    assert found == [("Kept",), ("Venue",)]
