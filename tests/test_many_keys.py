@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.event_log import largest_broadcast
+from tests.event_log import largest_broadcast, task_metrics, total
 from tests.odd_rows import listing, term, venue, visit, web_page
 from tests.support import bag, frame, records, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
@@ -80,3 +80,23 @@ def test_a_refresh_does_not_broadcast_the_rows_that_it_replaces(spark, tmp_path)
     refresh = QUERIES["web_directory_refresh"]
     assert largest_broadcast(spark, lambda: found.extend(tuples(refresh(spark, data_dir).select("name")))) < FEW_ROWS
     assert found == [("Kept",), ("Venue",)]
+
+
+@pytest.mark.parametrize("filter_words", [joins._FILTER_WORDS, 4])
+def test_many_changes_are_read_exactly_and_without_a_shuffle(spark, tmp_path, monkeypatch, filter_words):
+    def rows(start: int, end: int, value: int):
+        return spark.range(start, end, numPartitions=2).selectExpr("nullif(id, 0) AS id", f"{value} AS value")
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    table = RowTable(str(tmp_path), rows(0, 300, 0).union(rows(0, 300, 0)), "id")
+    table.write(updated=rows(100, 200, 1))
+    table.write(deleted=rows(150, 250, 2))
+    before = table.read()
+    table.write(inserted=rows(150, 160, 3))
+    after, found = table.read(), []
+    stages = task_metrics(spark, lambda: found.extend([tuples(before), tuples(after)]))
+    assert total(stages, "Shuffle Write Metrics", "Shuffle Bytes Written") == 0
+    kept = 2 * [(key, 0) for key in (*range(1, 100), *range(250, 300))] + [(key, 1) for key in range(100, 150)]
+    returned, keyless = [(key, 3) for key in range(150, 160)], 2 * [(None, 0)]
+    assert found == [sorted(kept) + keyless, sorted(kept + returned) + keyless]
