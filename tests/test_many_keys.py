@@ -35,6 +35,7 @@ def idle_terms(tmp_path_factory) -> str:
 TERM_READERS = (
     "stream_web_ingest",
     "free_text_directory_build",
+    "page_yield_counters",
 )
 
 
