@@ -1,5 +1,7 @@
 """What passes through the driver and the shuffles when the made-up tables here have many keys."""
 
+import random
+
 import pytest
 
 from tests.event_log import largest_broadcast, task_metrics, total
@@ -103,3 +105,14 @@ def test_many_changes_are_read_exactly_and_without_a_shuffle(spark, tmp_path, mo
     kept = 2 * [(key, 0) for key in (*range(1, 100), *range(250, 300))] + [(key, 1) for key in range(100, 150)]
     returned, keyless = [(key, 3) for key in range(150, 160)], 2 * [(None, 0)]
     assert found == [sorted(kept) + keyless, sorted(kept + returned) + keyless]
+
+
+def test_a_build_shuffles_the_rows_that_get_links_only_once(many_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    texts = [random.Random(number).randbytes(5000).hex() for number in range(500)]
+    stored = [venue(n, "A", f"http://site{n}.example/", description=text) for n, text in enumerate(texts)]
+    data_dir, found = write_warehouse(tmp_path, web_venues=stored), []
+    build = QUERIES["web_directory_build"]
+    stages = task_metrics(many_tasks, lambda: found.extend(records(build(many_tasks, data_dir))))
+    assert total(stages, "Shuffle Write Metrics", "Shuffle Bytes Written") < 1.5 * sum(map(len, texts))
+    assert bag(found) == bag(run_sql(data_dir, sql_of("web_directory_build")))
