@@ -34,6 +34,11 @@ def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[list
 
 def largest_broadcast(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and return the most rows that one of its broadcasts had left after filters and aggregations."""
+    return max(broadcast_rows(spark, action), default=0)
+
+
+def broadcast_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run an action, and return the rows of each of its broadcasts."""
     tag, offset = _run_tagged(spark, action)
     steps = {}
     for event in events(spark, "StageSubmitted", "TaskEnd", offset=offset):
@@ -46,7 +51,7 @@ def largest_broadcast(spark: SparkSession, action: Callable[[], object]) -> int:
             for metric in event["Task Info"]["Accumulables"]:
                 if metric.get("Name") == "number of output rows":
                     rows[metric["ID"]] += int(metric["Update"])
-    return max((min((+rows).values(), default=0) for rows in steps.values()), default=0)
+    return [min((+rows).values(), default=0) for rows in steps.values()]
 
 
 def total(stages: list[list[dict]], group: str, metric: str) -> int:

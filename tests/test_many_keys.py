@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.event_log import largest_broadcast, task_metrics, total
+from tests.event_log import broadcast_rows, largest_broadcast, task_metrics, total
 from tests.odd_rows import listing, term, venue, visit, web_page
 from tests.support import bag, frame, records, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
@@ -87,6 +87,16 @@ def test_a_refresh_does_not_broadcast_the_rows_that_it_replaces(spark, tmp_path)
     assert found == [("Kept",), ("Venue",)]
 
 
+def test_all_broadcasts_of_a_refresh_stay_small_however_many_rows_it_replaces(spark, tmp_path):
+    kept = [venue(-1, "Kept", "x", dataset="cafes"), venue(-2, "Unfiled", "y", dataset=None)]
+    stored = [venue(number, "Old", "old") for number in range(5000)] + kept
+    pages = [web_page(1, ["http://new.example/"], query_type="bars")]
+    data_dir, found = write_warehouse(tmp_path, web_venues=stored, web_responses=pages), []
+    refresh = QUERIES["web_directory_refresh"]
+    assert sum(broadcast_rows(spark, lambda: found.extend(tuples(refresh(spark, data_dir).select("name"))))) < 100
+    assert found == [("Kept",), ("Unfiled",), ("Venue",)]
+
+
 @pytest.mark.parametrize("filter_words", [joins._FILTER_WORDS, 4])
 def test_many_changes_are_read_exactly_and_without_a_shuffle(spark, tmp_path, monkeypatch, filter_words):
     def rows(start: int, end: int, value: int):
