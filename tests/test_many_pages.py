@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.event_log import task_metrics
+from tests.event_log import largest_broadcast, task_metrics
 from tests.odd_rows import term, web_page
-from tests.support import tuples, write_warehouse
+from tests.support import bag, records, run_sql, sql_of, tuples, write_warehouse
+from venuedex.catalog import QUERIES
 from venuedex.jobs.directory import FreeTextJob
 from venuedex.operators import arrivals
 from venuedex.sources.warehouse import Warehouse
@@ -44,3 +45,9 @@ def test_no_task_of_a_free_text_load_sorts_a_quarter_of_the_hits(one_partition,
     assert most_rows_written(stages) < HITS / 4
     expected = sorted(("gyms", url) for page in range(PAGES) for url in sites(page))
     assert tuples(saved[0].select("dataset", "url")) == expected
+
+
+def test_the_counts_of_all_pages_are_not_broadcast(spark, many_pages):
+    count, found = QUERIES["page_yield_counters"], []
+    assert largest_broadcast(spark, lambda: found.extend(records(count(spark, many_pages)))) == 0
+    assert len(found) == PAGES and bag(found) == bag(run_sql(many_pages, sql_of("page_yield_counters")))
