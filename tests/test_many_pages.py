@@ -51,3 +51,10 @@ def test_the_counts_of_all_pages_are_not_broadcast(spark, many_pages):
     count, found = QUERIES["page_yield_counters"], []
     assert largest_broadcast(spark, lambda: found.extend(records(count(spark, many_pages)))) == 0
     assert len(found) == PAGES and bag(found) == bag(run_sql(many_pages, sql_of("page_yield_counters")))
+
+
+def test_no_task_sorts_a_quarter_of_the_hits_for_their_first_arrivals(one_partition, many_pages):
+    find, found = QUERIES["web_first_arrivals"], []
+    stages = task_metrics(one_partition, lambda: found.extend(records(find(one_partition, many_pages))))
+    assert most_rows_written(stages) < HITS / 4
+    assert len(found) == HITS and bag(found) == bag(run_sql(many_pages, sql_of("web_first_arrivals")))
