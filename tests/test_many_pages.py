@@ -3,7 +3,7 @@
 import pytest
 
 from tests.event_log import largest_broadcast, task_metrics
-from tests.odd_rows import term, web_page
+from tests.odd_rows import PORTAL, term, venue, web_page
 from tests.support import bag, records, run_sql, sql_of, tuples, write_warehouse
 from venuedex.catalog import QUERIES
 from venuedex.jobs.directory import FreeTextJob
@@ -34,6 +34,18 @@ def one_partition(spark, monkeypatch):
     return session
 
 
+@pytest.fixture
+def outgrown(one_partition, monkeypatch):
+    """That session for sightings that are worth twenty tasks, none of them small enough to be merged."""
+    monkeypatch.setattr(arrivals, "ROWS_PER_TASK", HITS // 10)
+    one_partition.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return one_partition
+
+
+def most_rows_read(stages: list[list[dict]]) -> int:
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for stage in stages for task in stage)
+
+
 def most_rows_written(stages: list[list[dict]]) -> int:
     return max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for stage in stages for task in stage)
 
@@ -58,3 +70,40 @@ def test_no_task_sorts_a_quarter_of_the_hits_for_their_first_arrivals(one_partit
     stages = task_metrics(one_partition, lambda: found.extend(records(find(one_partition, many_pages))))
     assert most_rows_written(stages) < HITS / 4
     assert len(found) == HITS and bag(found) == bag(run_sql(many_pages, sql_of("web_first_arrivals")))
+
+
+def test_no_task_receives_as_many_rows_as_there_are_pages(outgrown, many_pages):
+    find, found = QUERIES["web_first_arrivals"], []
+    stages = task_metrics(outgrown, lambda: found.extend(records(find(outgrown, many_pages))))
+    assert most_rows_read(stages) < PAGES
+    assert len(found) == HITS and bag(found) == bag(run_sql(many_pages, sql_of("web_first_arrivals")))
+
+
+def test_a_url_on_every_page_and_in_every_stored_row_is_combined_before_its_shuffle(outgrown, tmp_path):
+    pages = [web_page(number, sites(number), full=True, run=number) for number in range(PAGES)]
+    stored = [venue(number, "Portal", PORTAL, dataset="cafes") for number in range(HITS)]
+    data_dir, found = write_warehouse(tmp_path, web_responses=pages, web_venues=stored), []
+    stages = task_metrics(outgrown, lambda: found.extend(records(QUERIES["web_first_arrivals"](outgrown, data_dir))))
+    assert most_rows_read(stages) < PAGES
+    assert len(found) == HITS + 1 and bag(found) == bag(run_sql(data_dir, sql_of("web_first_arrivals")))
+
+
+def test_more_partitions_leave_the_callers_session_as_it_is(outgrown, many_pages):
+    settings = outgrown.conf.getAll
+    assert QUERIES["web_first_arrivals"](outgrown, many_pages).sparkSession is outgrown
+    assert outgrown.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "web_first_arrivals",
+        "page_yield_counters",
+        "map_branch_recovery",
+        "map_resume_after_stop",
+        "free_text_directory_build",
+    ],
+)
+def test_more_partitions_change_no_result(one_partition, sample, monkeypatch, name):
+    monkeypatch.setattr(arrivals, "ROWS_PER_TASK", 2000)
+    assert bag(records(QUERIES[name](one_partition, sample))) == bag(run_sql(sample, sql_of(name)))
